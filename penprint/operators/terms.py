@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -82,12 +83,13 @@ def estimate_distinct_terms(passages: DataFrame, key: str, max_words: int) -> Da
     )
 
 
-def _frequent_in_chunks(batches: Iterator[pa.RecordBatch], precision: int) -> Iterator[pa.RecordBatch]:
-    """Count terms chunk by chunk, and report each chunk's size under the empty term."""
+def _frequent_in_chunks(batches: Iterator[pa.RecordBatch], precision: int, at_least: int) -> Iterator[pa.RecordBatch]:
+    """Each chunk's frequent terms, but ``at_least`` its leaders, and its size under the empty term."""
 
     def frequent(chunk: list[pa.Array], size: int) -> Iterator[pa.RecordBatch]:
-        counts = pc.value_counts(pa.chunked_array(chunk, pa.string()))
-        kept = counts.filter(pc.greater(counts.field("counts"), size // precision))
+        counted = pc.value_counts(pa.chunked_array(chunk, pa.string()))
+        counts = counted.field("counts").to_numpy()
+        kept = counted.take(np.argsort(-counts, kind="stable")[: max(at_least, (counts > size // precision).sum())])
         yield pa.record_batch(kept.flatten(), names=["term", "estimate"])
         yield pa.record_batch({"term": [""], "estimate": [size]})
 
@@ -110,7 +112,7 @@ def estimate_top_terms(passages: DataFrame, max_words: int, n: int, precision: i
     partial = (
         with_terms(passages, max_words)
         .select("terms")
-        .mapInArrow(lambda batches: _frequent_in_chunks(batches, precision), "term string, estimate bigint")
+        .mapInArrow(lambda batches: _frequent_in_chunks(batches, precision, n), "term string, estimate bigint")
     )
     order = [F.desc("estimate"), "term"]
     # The empty term carries the exact total, so it sorts first and takes rank 0.

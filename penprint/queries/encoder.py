@@ -1,19 +1,41 @@
-"""Using the stored output of a text encoder: logits per epoch, and passage vectors."""
+"""Around a text encoder: its input as subword ids, and its stored logits and passage vectors."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penprint.errors import InputError
+from penprint.functions.probabilities import label_of
 from penprint.operators import encoder
+from penprint.operators.labels import class_sizes
 from penprint.operators.predictions import one_column_per_class
+from penprint.operators.subwords import SubwordTokenizer
 from penprint.plans import exports
 from penprint.queries import shared_sql as sql
 from penprint.runtime import scratch_folder
-from penprint.sources.tables import AUTHORS, EMBEDDING_WIDTH, read_table
+from penprint.sources.corpus import both_splits
+from penprint.sources.tables import AUTHORS, EMBEDDING_WIDTH, read_table, read_texts
+
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def saved_head(spark: SparkSession, folder: str) -> encoder.LinearHead:
     return encoder.LinearHead.from_table(read_table(spark, folder, "head_weights"), AUTHORS, EMBEDDING_WIDTH)
 
 
+def _tokenizer(path: str | None) -> SubwordTokenizer:
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise InputError(f"Pass a tokenizer file, or set TOKENIZER_DIR to a folder that holds {DEFAULT_TOKENIZER}.")
+    return SubwordTokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+
+
+def subword_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every passage as windows of at most 128 subword ids, with the class number of labelled passages."""
+    train, test = read_texts(spark, folder), read_texts(spark, folder, "test_texts")
+    label = label_of("author", list(class_sizes(train))).alias("label")
+    return _tokenizer(tokenizer_path).windows(both_splits(train, test).select("split", "id", label, "text"))
+
+
 def logits_to_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Class probabilities and a predicted author from the encoder's raw scores."""
     rows = encoder.with_softmax(read_table(spark, folder, "epoch_logits").distinct(), len(AUTHORS))

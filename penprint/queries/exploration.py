@@ -164,10 +164,12 @@ FEATURE_CORRELATIONS_SQL = f"""
     WITH variables AS (
         SELECT id, metric, value FROM {_values_sql(STYLE_FEATURES)}
         UNION ALL
-        SELECT id, 'target', dense_rank() OVER (ORDER BY author) - 1 FROM train_texts WHERE author IS NOT NULL)
+        SELECT id, 'target', dense_rank() OVER (ORDER BY author) - 1 FROM train_texts WHERE author IS NOT NULL
+        UNION ALL
+        SELECT NULL, unnest({[*STYLE_FEATURES, "target"]}), NULL)
     SELECT a.metric AS feature_a, b.metric AS feature_b,
         if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL) AS correlation
-    FROM variables a JOIN variables b USING (id) GROUP BY ALL"""
+    FROM variables a JOIN variables b ON a.id IS NOT DISTINCT FROM b.id GROUP BY ALL"""
 
 STYLE_PROFILE_BY_AUTHOR_SQL = f"""
     SELECT author, metric AS feature, count(*) AS n_rows, avg(value) AS mean_value, stddev_samp(value) AS std_value,

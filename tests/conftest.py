@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,3 +34,11 @@ def tiny() -> str:
 def small() -> str:
     """A folder of tables with about 3,000 labelled passages."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """A folder of hand-made tables with edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
