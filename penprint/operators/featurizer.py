@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ from penprint.runtime import together
 from penprint.sources import files
 
 
+def with_vector_size(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """Describe a vector column by its size alone. Thousands of attribute names would travel with every task."""
+    return rows.withMetadata(column, {"ml_attr": {"num_attrs": size}})
+
+
 class Featurizer(Estimator):
     """Learns how to turn the column ``text`` into the vector ``features``. Fits into a Spark ML ``Pipeline``.
 
@@ -82,9 +87,10 @@ class FittedFeaturizer(Model):
         if self.log_style:
             rows = rows.withColumns({name: F.log1p(name) for name in self.style_features})
         if self.space is None:
-            sized = VectorSizeHint(inputCol="tfidf", size=max(len(self.vocabulary), 1), handleInvalid="optimistic")
+            width = max(len(self.vocabulary), 1)
             assembler = VectorAssembler(inputCols=[*self.style_features, "tfidf"], outputCol="features")
-            return assembler.transform(sized.transform(rows)).select(*dataset.columns, "features")
+            assembled = assembler.transform(with_vector_size(rows, "tfidf", width)).select(*dataset.columns, "features")
+            return with_vector_size(assembled, "features", len(self.style_features) + width)
         features = array_to_vector(F.concat(F.array(*self.style_features).cast("array<double>"), "latent"))
         return self.space.transform(rows).select(*dataset.columns, features.alias("features"))
 

@@ -7,7 +7,7 @@ size by component count are broadcast or collected.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +21,13 @@ from penprint.operators.tfidf import Vocabulary
 from penprint.runtime import cached, local_table
 
 N_COMPONENTS = 200
-OVERSAMPLING = 10
-PASSES = 4
+OVERSAMPLING = 20
+MAX_PASSES = 8
+# The fit ends when the relative residuals of the first component, the first ten and all are below these.
+RESIDUAL_LIMITS = ((1, 0.002), (10, 0.05), (None, 0.22))
 MAX_BLOCK_CELLS = 12_000_000
 ROWS_PER_TASK = 4_000
-ROWS_PER_TILE = 16
+ROWS_PER_TILE = 12
 FAN_IN = 8
 # Squared lengths below this share of the greatest are rounding noise.
 NOISE = 1e-13
@@ -98,6 +100,28 @@ def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return block
 
 
+def _leading_pairs(
+    gram_times: Callable[[np.ndarray], np.ndarray], block: np.ndarray, n_components: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest non-zero eigenvalues of X'X and their directions, in a subspace that grows with every pass."""
+    basis, images = block[:, :0], block[:, :0]
+    squares, axes = np.zeros(0), np.zeros((0, 0))
+    for _ in range(MAX_PASSES):
+        fresh = _new_directions(block, basis)
+        if not fresh.size:
+            break
+        block = gram_times(fresh)
+        basis, images = np.hstack([basis, fresh]), np.hstack([images, block])
+        squares, axes = np.linalg.eigh(basis.T @ images)
+        strongest = np.flatnonzero(squares > NOISE * squares.sum())[::-1][:n_components]
+        squares, axes = squares[strongest], axes[:, strongest]
+        residuals = np.sqrt(np.abs(np.square(images @ axes).sum(axis=0) / np.square(squares) - 1))
+        # With fewer components than asked for, the subspace grows until it holds all of X.
+        if len(squares) == n_components and all(residuals[:first].max() < limit for first, limit in RESIDUAL_LIMITS):
+            break
+    return squares, basis @ axes
+
+
 @dataclass(frozen=True, eq=False)
 class LatentSpace:
     """Fitted directions, one column per component, strongest first and zero beyond the rank of X.
@@ -118,32 +142,17 @@ class LatentSpace:
         if width * block_size > MAX_BLOCK_CELLS:
             raise InputError(f"{width:,} terms by {n_components} components exceed {MAX_BLOCK_CELLS:,} cells.")
         # Frequent terms carry the leading directions, so the random start leans towards them.
-        leaning = np.sqrt(vocabulary.entries["doc_freq"].to_numpy()) * vocabulary.entries["idf"].to_numpy()
-        block = np.random.default_rng(seed).standard_normal((width, block_size)) * leaning[:, None] ** 2
-        basis, images = np.zeros((width, 0)), np.zeros((width, 0))
+        leaning = vocabulary.entries["doc_freq"].to_numpy() * vocabulary.entries["idf"].to_numpy() ** 2
+        start = np.random.default_rng(seed).standard_normal((width, block_size)) * leaning[:, None] ** 2
         parts = vocabulary.transform(passages).select(F.unwrap_udt("tfidf").alias("parts"))
         with cached(parts.select("parts.indices", "parts.values")) as rows:
             energy = rows.where("size(indices) > 0").count()
             n_tasks = min(energy // ROWS_PER_TASK + 2, passages.sparkSession.sparkContext.defaultParallelism)
-            for _ in range(PASSES):
-                block = _new_directions(block, basis)
-                if not block.size:
-                    break
-                basis = np.hstack([basis, block])
-                block = _gram_times(rows, n_tasks, block)
-                images = np.hstack([images, block])
-        return cls._from_subspace(basis, images, n_components, energy)
-
-    @classmethod
-    def _from_subspace(cls, basis: np.ndarray, images: np.ndarray, n_components: int, energy: float) -> "LatentSpace":
-        """The best directions within a subspace, given X'X times its basis."""
-        squares, axes = np.linalg.eigh(basis.T @ images)
-        strongest = np.flatnonzero(squares > NOISE * energy)[::-1][:n_components]
-        directions, singular_values = np.zeros((len(basis), n_components)), np.zeros(n_components)
-        if rank := len(strongest):
-            found = basis @ axes[:, strongest]
+            squares, found = _leading_pairs(lambda block: _gram_times(rows, n_tasks, block), start, n_components)
+        directions, singular_values = np.zeros((width, n_components)), np.zeros(n_components)
+        if rank := len(squares):
             directions[:, :rank] = found * np.sign(found[np.abs(found).argmax(axis=0), np.arange(rank)])
-            singular_values[:rank] = np.sqrt(squares[strongest])
+            singular_values[:rank] = np.sqrt(squares)
         return cls(directions, singular_values, energy)
 
     @property

@@ -88,6 +88,17 @@ def loss_by_fold(verdicts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def calibration(verdicts: DataFrame, key: str, n_bands: int = 10) -> DataFrame:
+    """Accuracy beside mean confidence, in equal bands of the greatest probability."""
+    band = F.expr(f"int(least(floor(least(greatest(array_max(probs), 0), 1) * {n_bands}), {n_bands - 1})) as band")
+    return verdicts.groupBy(key, band).agg(
+        F.expr("count(*) as n_rows"),
+        F.expr("avg(array_max(probs)) as mean_confidence"),
+        F.expr("avg(double(label = predicted)) as accuracy"),
+        F.expr("avg(loss) as log_loss"),
+    )
+
+
 def on_shared_ids(rows: DataFrame, n_contestants: int) -> DataFrame:
     """The rows of the ids that all contestants have, given one row per contestant and id."""
     counted = rows.withColumn("_contestants", F.count("*").over(Window.partitionBy("id")))

@@ -53,21 +53,17 @@ def correlations(rows: DataFrame, variables: Sequence[str] | None = None) -> Dat
     complete = rows.selectExpr(*[f"double({name}) as {name}" for name in variables])
     # Aggregates ignore this row of nulls; it keeps the matrix whole when there are no other rows.
     placeholder = local_table(rows.sparkSession, [[None] * len(variables)], ", ".join(f"{v} double" for v in variables))
-    entries = [
-        f"named_struct('feature_b', '{name}', 'correlation', "
-        f"if(min(value) < max(value) and min({name}) < max({name}), "
-        f"covar_pop(value, {name}) / sqrt(var_pop(value) * var_pop({name})), null))"
-        for name in variables
-    ]
-    return (
+    covariances = ", ".join(f"'{name}', covar_pop(value, {name})" for name in variables)
+    matrix = (
         stack_metrics(complete.unionByName(placeholder), variables, variables, "feature_a")
         .groupBy("feature_a")
-        .agg(F.expr(f"array({', '.join(entries)}) as entries"))
-        .selectExpr("feature_a", "inline_outer(entries)")
-        .selectExpr(
-            "feature_a",
-            "feature_b",
-            "case when correlation is null then null when feature_a = feature_b then 1d "
-            "else greatest(-1d, least(1d, correlation)) end as correlation",
-        )
+        .agg(F.expr("min(value) < max(value) as varies"), F.expr(f"map({covariances}) as covariances"))
+        .selectExpr("feature_a", "varies", "explode_outer(covariances) as (feature_b, covariance)")
+        .coalesce(1)
+    )
+    variance_a, variance_b = (
+        f"max(if(feature_a = feature_b and varies, covariance, null)) over (partition by {side})"
+        for side in ("feature_a", "feature_b")
     )
+    ratios = matrix.selectExpr("feature_a", "feature_b", f"covariance / sqrt({variance_a} * {variance_b}) as ratio")
+    return ratios.selectExpr("feature_a", "feature_b", "if(abs(ratio) > 1, sign(ratio), ratio) as correlation")

@@ -47,28 +47,55 @@ def passage_term_counts(passages: DataFrame, max_words: int) -> DataFrame:
     )
 
 
-def corpus_term_counts(passages: DataFrame, max_words: int, keys: Sequence[str] = ()) -> DataFrame:
-    """``occurrences`` and ``doc_freq`` of every term, in one pre-aggregated shuffle.
+def _sorted_appearances(lists: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per entry of ``terms``, with the entry that follows it in sorted order.
 
-    In a passage's sorted terms, exactly one appearance of each term differs from the next entry; counting those
-    gives the number of passages without grouping by passage first.
+    Exactly one appearance of each term in a passage differs from its ``next_term``; counting those gives the
+    number of passages without grouping by passage first.
     """
-    ordered = with_terms(passages, max_words).select(*keys, F.sort_array("terms").alias("terms"))
-    return (
-        ordered.selectExpr(*keys, "inline(arrays_zip(terms, slice(terms, 2, size(terms)))) as (term, next_term)")
-        .groupBy(*keys, "term")
-        .agg(F.count("*").alias("occurrences"), F.expr("count_if(not term <=> next_term) as doc_freq"))
+    ordered = lists.select(*keys, F.sort_array("terms").alias("terms"))
+    return ordered.selectExpr(*keys, "inline(arrays_zip(terms, slice(terms, 2, size(terms)))) as (term, next_term)")
+
+
+def _counted(appearances: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return appearances.groupBy(*keys, "term").agg(
+        F.count("*").alias("occurrences"), F.expr("count_if(not term <=> next_term) as doc_freq")
     )
 
 
+def corpus_term_counts(passages: DataFrame, max_words: int, keys: Sequence[str] = ()) -> DataFrame:
+    """``occurrences`` and ``doc_freq`` of every term, in one pre-aggregated shuffle."""
+    return _counted(_sorted_appearances(with_terms(passages, max_words), keys), keys)
+
+
+def most_frequent(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` terms with the most occurrences, ties in code point order. Tasks pass on only their own best."""
+    return counts.orderBy(F.desc("occurrences"), "term").limit(n)
+
+
+def leading_terms(passages: DataFrame, max_words: int, n: int) -> DataFrame:
+    """Exactly the ``most_frequent`` of the ``corpus_term_counts``, without shuffling most of the longer terms.
+
+    A term never ranks ahead of the term that is one token shorter at its end. So from three tokens on, where
+    nearly every term is unique, only the continuations of the ``n`` leaders so far need to be counted.
+    """
+    leaders = most_frequent(corpus_term_counts(passages, min(max_words, 2)), n)
+    for length in range(3, max_words + 1):
+        leaders = passages.sparkSession.createDataFrame(leaders.toArrow(), leaders.schema)
+        longer = _sorted_appearances(passages.select(text.ngrams(text.tokens("text"), length).alias("terms")))
+        continues = F.substring_index("term", " ", length - 1) == F.col("stem")
+        contenders = longer.join(F.broadcast(leaders.selectExpr("term as stem")), continues, "semi")
+        leaders = most_frequent(_counted(contenders).unionByName(leaders), n)
+    return leaders
+
+
 def smoothed_idf(n_passages: Column, doc_freq: Column) -> Column:
     return F.ln((1 + n_passages) / (1 + doc_freq)) + 1
 
 
-def document_frequencies(passages: DataFrame, max_words: int) -> DataFrame:
-    """``corpus_term_counts`` with each term's smoothed inverse document frequency."""
-    n_passages = passages.select(F.count("*")).scalar()
-    return corpus_term_counts(passages, max_words).withColumn("idf", smoothed_idf(n_passages, F.col("doc_freq")))
+def with_idf(counts: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add each term's smoothed inverse document frequency among all the passages."""
+    return counts.withColumn("idf", smoothed_idf(passages.select(F.count("*")).scalar(), F.col("doc_freq")))
 
 
 def estimate_distinct_terms(passages: DataFrame, key: str, max_words: int) -> DataFrame:

@@ -37,10 +37,6 @@ BIGRAMS = TermSettings(max_words=2, max_terms=5_000)
 TRIGRAMS = TermSettings(max_words=3, max_terms=10_000)
 
 
-def _most_frequent(counts: DataFrame, n: int) -> DataFrame:
-    return counts.orderBy(F.desc("occurrences"), "term").limit(n)
-
-
 def vector_entries(rows: DataFrame, keep: Sequence[str], vector: str, index: str, value: str) -> DataFrame:
     """One row per non-zero entry of a sparse or dense vector column."""
     parts = rows.select(*keep, F.unwrap_udt(vector).alias("parts"))
@@ -62,8 +58,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, passages: DataFrame, settings: TermSettings) -> "Vocabulary":
         """Keep the terms with the most occurrences, ties in code point order."""
-        counts = terms.document_frequencies(passages, settings.max_words)
-        kept = _most_frequent(counts, settings.max_terms).toArrow().sort_by("term")
+        counts = terms.leading_terms(passages, settings.max_words, settings.max_terms)
+        kept = terms.with_idf(counts, passages).toArrow().sort_by("term")
         return cls(settings.max_words, kept.add_column(1, "term_index", pa.array(range(len(kept)), pa.int32())))
 
     def __len__(self) -> int:
@@ -133,7 +129,7 @@ def _fold_vocabularies(passages: DataFrame, fold_sizes: dict[int, int], settings
                 F.get("occurrences", position).alias("occurrences"),
                 terms.smoothed_idf(F.lit(n_passages - size), F.get("doc_freq", position)).alias("idf"),
             )
-            vocabularies.append(_most_frequent(others.where("occurrences > 0"), settings.max_terms))
+            vocabularies.append(terms.most_frequent(others.where("occurrences > 0"), settings.max_terms))
         kept = union_all(vocabularies).drop("occurrences").toArrow()
     return passages.sparkSession.createDataFrame(kept)
 

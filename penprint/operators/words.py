@@ -24,7 +24,7 @@ def word_counts(passages: DataFrame, key: str, stop_words: Sequence[str]) -> Dat
 
 
 def rank_words(counts: DataFrame, key: str, n: int = TOP_WORDS, by: str = "occurrences") -> DataFrame:
-    """Each group's ``n`` most frequent words, ties in code point order."""
+    """Each group's ``n`` words with the greatest value of ``by``, ties in code point order."""
     ranked = top_per_group(counts, [key], [F.desc(by), "word"], n, "word_rank")
     return ranked.select(key, "word_rank", *[name for name in counts.columns if name != key])
 
@@ -36,6 +36,29 @@ def rank_words_with_share(counts: DataFrame, key: str, n: int = TOP_WORDS) -> Da
     return ranked.withColumn("share", F.expr("occurrences / total")).drop("total")
 
 
+def rank_distinctive_words(counts: DataFrame, key: str, n: int = TOP_WORDS) -> DataFrame:
+    """Each group's ``n`` words that set it apart most surely from all other groups together.
+
+    ``z_score`` is the smoothed log odds ratio over its standard error (Monroe, Colaresi and Quinn, 2008).
+    """
+    per_word = counts.groupBy("word").agg(F.sum("occurrences").alias("word_total"))
+    per_group = counts.groupBy(key).agg(F.sum("occurrences").alias("group_total"))
+    cells = (
+        counts.join(per_word, "word")
+        .join(per_group, key)
+        .withColumn("grand_total", per_group.select(F.sum("group_total")).scalar())
+        .selectExpr(
+            *counts.columns,
+            "occurrences + 0.5d as own",
+            "group_total - occurrences + 0.5d as own_rest",
+            "word_total - occurrences + 0.5d as others",
+            "grand_total - group_total - word_total + occurrences + 0.5d as others_rest",
+        )
+    )
+    z_score = "ln(own / own_rest * others_rest / others) / sqrt(1 / own + 1 / others) as z_score"
+    return rank_words(cells.selectExpr(*counts.columns, z_score), key, n, by="z_score")
+
+
 def sketch_top_words(
     passages: DataFrame, key: str, stop_words: Sequence[str], n: int = TOP_WORDS, counters: int = 10_000
 ) -> DataFrame:

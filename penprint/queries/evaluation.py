@@ -66,6 +66,11 @@ def metrics_by_work(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.summarise(_verdicts(spark, folder, labels), ["model", "work_id"], len(AUTHORS))
 
 
+def calibration_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each model is right as often as it claims, and at which confidence its log loss arises."""
+    return metrics.calibration(_verdicts(spark, folder), "model")
+
+
 def holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The cross-validated models and the encoder's checkpoints, compared on the very same passages."""
     return report.compare_on_same_passages(
@@ -112,6 +117,11 @@ METRICS_BY_LENGTH_SQL = f"""
 
 METRICS_BY_WORK_SQL = sql.report_metrics(f"(FROM {sql.OOF_VERDICTS} WHERE work_id IS NOT NULL)", "model, work_id")
 
+CALIBRATION_BY_CONFIDENCE_SQL = f"""
+    SELECT model, greatest(0, least(floor(confidence * 10), 9))::INT AS band, count(*) AS n_rows,
+        avg(confidence) AS mean_confidence, avg((author = predicted)::INT) AS accuracy, avg(loss) AS log_loss
+    FROM ({PREDICTED_AUTHORS_SQL}) GROUP BY ALL"""
+
 _CONTESTANTS = f"""(
     SELECT * FROM (
         SELECT 'oof' AS source, model, id, dvk, lmr, tzo FROM {sql.repaired("oof_probs")}

@@ -8,7 +8,7 @@ from penprint.operators import boxes, labels, profile, words
 from penprint.operators.style import KEY_STYLE_FEATURES, LENGTH_FEATURES, STYLE_FEATURES, with_lengths, with_style
 from penprint.plans import exploration
 from penprint.queries import shared_sql as sql
-from penprint.runtime import scratch_folder
+from penprint.runtime import materialize, scratch_folder
 from penprint.sources.tables import read_stop_words, read_table, read_texts
 
 
@@ -73,6 +73,11 @@ def top_words_by_work(spark: SparkSession, folder: str) -> DataFrame:
     return words.rank_words_with_share(_word_counts(spark, folder, "work_id"), "work_id")
 
 
+def distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 words that most set each author apart; the most frequent words are largely shared."""
+    return words.rank_distinctive_words(materialize(_word_counts(spark, folder, "author"), "word-counts"), "author")
+
+
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of the ten style features and the encoded author."""
     return exploration.style_correlations(_styled(spark, folder))
@@ -160,6 +165,17 @@ TOP_WORDS_BY_WORK_SQL = f"""
         word, occurrences, occurrences / sum(occurrences) OVER (PARTITION BY work_id) AS share
     FROM ({_word_counts_sql("work_id")}) QUALIFY word_rank <= 15"""
 
+DISTINCTIVE_WORDS_SQL = f"""
+    SELECT author, row_number() OVER (PARTITION BY author ORDER BY z_score DESC, word)::INT AS word_rank,
+        word, occurrences, z_score
+    FROM (SELECT *, ln(a / b * d / c) / sqrt(1 / a + 1 / c) AS z_score
+          FROM (SELECT *, occurrences + 0.5::DOUBLE AS a,
+                    sum(occurrences) OVER (PARTITION BY author) + 1 - a AS b,
+                    sum(occurrences) OVER (PARTITION BY word) + 1 - a AS c,
+                    sum(occurrences) OVER () + 2 - a - b - c AS d
+                FROM ({WORD_FREQUENCIES_SQL})))
+    QUALIFY word_rank <= 15"""
+
 FEATURE_CORRELATIONS_SQL = f"""
     WITH variables AS (
         SELECT id, metric, value FROM {_values_sql(STYLE_FEATURES)}

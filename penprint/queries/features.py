@@ -50,7 +50,8 @@ def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus count, passage count and smoothed idf of every term, before any vocabulary is cut."""
-    return terms.document_frequencies(read_texts(spark, folder), TRIGRAMS.max_words)
+    passages = read_texts(spark, folder)
+    return terms.with_idf(terms.corpus_term_counts(passages, TRIGRAMS.max_words), passages)
 
 
 def tfidf_vocabularies(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,12 @@ def linear_oof(spark: SparkSession, folder: str) -> DataFrame:
     return studies.cross_validate_text(read_texts(spark, folder), featurizer)
 
 
+def linear_oof_within_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``linear_oof``, but with vocabulary and idf refitted per fold, to see how optimistic one fit is."""
+    featurizer = sparse_featurizer(read_stop_words(spark, folder), log_style=True)
+    return studies.cross_validate_text_strictly(read_texts(spark, folder), featurizer)
+
+
 def boosted_style_oof(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-fold probabilities of boosted trees on the ten style features alone."""
     trees = BoostedTrees(QUICK.boosted_rounds, learning_rate=0.3, max_depth=2)

@@ -15,6 +15,7 @@ STATEMENTS = {
     exploration.word_frequencies: exploration.WORD_FREQUENCIES_SQL,
     exploration.top_words: exploration.TOP_WORDS_SQL,
     exploration.top_words_by_work: exploration.TOP_WORDS_BY_WORK_SQL,
+    exploration.distinctive_words: exploration.DISTINCTIVE_WORDS_SQL,
     exploration.feature_correlations: exploration.FEATURE_CORRELATIONS_SQL,
     exploration.style_profile_by_author: exploration.STYLE_PROFILE_BY_AUTHOR_SQL,
     tables.text_table_checks: tables.TEXT_TABLE_CHECKS_SQL,
@@ -45,6 +46,7 @@ STATEMENTS = {
     evaluation.fold_log_loss: evaluation.FOLD_LOG_LOSS_SQL,
     evaluation.metrics_by_length: evaluation.METRICS_BY_LENGTH_SQL,
     evaluation.metrics_by_work: evaluation.METRICS_BY_WORK_SQL,
+    evaluation.calibration_by_confidence: evaluation.CALIBRATION_BY_CONFIDENCE_SQL,
     evaluation.holdout_comparison: evaluation.HOLDOUT_COMPARISON_SQL,
     blending.blend_equal_weights: blending.BLEND_EQUAL_WEIGHTS_SQL,
     blending.blend_loss_grid: blending.BLEND_LOSS_GRID_SQL,
