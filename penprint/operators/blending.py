@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 # A fit ends once its loss is proven to be this close to the least possible.
 TOLERANCE = 1e-10
-MAX_PASSES = 80
+MAX_PASSES = 40
 
 
 def scaled(weights: Sequence[float]) -> list[float]:
@@ -85,27 +85,50 @@ class _Point:
         """By convexity, no weights lower the loss by more than this."""
         return self.pull.max() - self.pull @ self.weights
 
-    def newton_target(self) -> np.ndarray:
-        """Minimise the local quadratic model on the simplex by moving weight between two models at a time."""
-        target = self.weights.copy()
-        for _ in range(500 * len(target)):
-            pull = self.pull - self.curvature @ (target - self.weights)
-            taker, giver = pull.argmax(), np.where(target > 0, pull, np.inf).argmin()
+    def newton_target(self, floor: np.ndarray) -> np.ndarray:
+        """Minimise the local quadratic model by moving weight between two models at a time, not below ``floor``."""
+        spare = self.weights - floor
+        for _ in range(500 * len(spare)):
+            pull = self.pull - self.curvature @ (floor + spare - self.weights)
+            taker, giver = pull.argmax(), np.where(spare > 0, pull, np.inf).argmin()
             slope = pull[taker] - pull[giver]
             if slope <= TOLERANCE / 100:
                 break
             bend = self.curvature[taker, taker] + self.curvature[giver, giver] - 2 * self.curvature[taker, giver]
-            moved = slope / bend if slope < bend * target[giver] else target[giver]
-            target[taker] += moved
-            target[giver] -= moved
-        return target / target.sum()
-
-    def improves_on(self, other: "_Point") -> bool:
-        """A large gap means the step starved a model that alone rescues some rows, which clipping would hide."""
-        return self.loss <= other.loss + TOLERANCE / 100 and self.gap <= max(1.0, other.gap)
-
-    def as_fit(self) -> BlendFit:
-        return BlendFit(self.weights.tolist(), self.n_rows, min(self.loss, *self.model_losses), self.model_losses)
+            moved = slope / bend if slope < bend * spare[giver] else spare[giver]
+            spare[taker] += moved
+            spare[giver] -= moved
+        return (floor + spare) / (floor + spare).sum()
+
+
+class _Descent:
+    """One fit in progress. ``candidate`` holds the weights to evaluate next, or None when the fit has ended."""
+
+    def __init__(self, n_models: int):
+        self.candidate: np.ndarray | None = np.full(n_models, 1 / n_models)
+        self.result = BlendFit(self.candidate.tolist())
+        self._best: _Point | None = None
+        self._needed = np.zeros(n_models, bool)
+
+    def advance(self, point: _Point | None) -> None:
+        """Take in the candidate's evaluation, which is None if there are no rows."""
+        best = self._best
+        if point is None:
+            self.candidate = None
+        elif best is None or (point.loss <= best.loss + TOLERANCE / 100 and point.gap <= max(1, best.gap)):
+            self._best = point
+            loss = min(point.loss, *point.model_losses)
+            self.result = BlendFit(point.weights.tolist(), point.n_rows, loss, point.model_losses)
+            self.candidate = self._step() if point.gap > TOLERANCE else None
+        elif (starved := (point.pull > 2) & (point.weights == 0) & ~self._needed).any():
+            # These models alone rescue some rows, so their weights may shrink but never jump to zero.
+            self._needed |= starved
+            self.candidate = self._step()
+        else:
+            self.candidate = (point.weights + best.weights) / 2
+
+    def _step(self) -> np.ndarray:
+        return self._best.newton_target(floor=self._needed * self._best.weights / 8)
 
 
 def _mix(n_models: int) -> str:
@@ -142,24 +165,18 @@ def _measure(truths: DataFrame, candidates: Mapping[int, np.ndarray], n_models:
 
 
 def _solve(truths: DataFrame, n_problems: int, n_models: int) -> list[BlendFit]:
-    """Fit weights for each ``problem`` from equal weights, halving a step until it improves."""
-    equal = np.full(n_models, 1 / n_models)
-    candidates = dict.fromkeys(range(n_problems), equal)
-    best: dict[int, _Point] = {}
+    """Fit weights for each ``problem``, starting from equal weights."""
+    descents = [_Descent(n_models) for _ in range(n_problems)]
     for _ in range(MAX_PASSES):
+        candidates = {problem: fit.candidate for problem, fit in enumerate(descents) if fit.candidate is not None}
         if not candidates:
             break
-        points, candidates = _measure(truths, candidates, n_models), {}
-        for problem, point in points.items():
-            if problem in best and not point.improves_on(best[problem]):
-                candidates[problem] = (point.weights + best[problem].weights) / 2
-                continue
-            best[problem] = point
-            if point.gap > TOLERANCE:
-                candidates[problem] = point.newton_target()
-    for problem in candidates:
-        log.warning("A blend fit ended early; its loss is within %.1e of the least.", best[problem].gap)
-    return [best[problem].as_fit() if problem in best else BlendFit(equal.tolist()) for problem in range(n_problems)]
+        points = _measure(truths, candidates, n_models)
+        for problem in candidates:
+            descents[problem].advance(points.get(problem))
+    else:
+        log.warning("The blend weights are the best found in %d passes; they are not proven optimal.", MAX_PASSES)
+    return [descent.result for descent in descents]
 
 
 def fit_weights(truths: DataFrame, n_models: int) -> BlendFit:

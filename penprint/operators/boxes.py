@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from penprint.operators.ranking import with_earlier_bands
+from penprint.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_MEASURES = ("n_rows", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
@@ -69,8 +70,11 @@ def box_summary(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def outliers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that lie strictly beyond a fence of their group, with the ``side`` and the ``fence``."""
-    fences = quartiles(value_counts(values, keys), keys)
+    """The rows that lie strictly beyond a fence of their group, with the ``side`` and the ``fence``.
+
+    The fences are written first. Spark then knows their size, and need not shuffle the rows by a few hot keys.
+    """
+    fences = materialize(quartiles(value_counts(values, keys), keys), "fences")
     return (
         values.join(fences, list(keys))
         .where("value < fence_low or value > fence_high")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.values import is_finite
+from penprint.operators.copies import without_copies
 
 EVAL_LOSS = "eval/log_loss"
 EVAL_ACCURACY = "eval/accuracy"
@@ -42,10 +43,10 @@ def best_checkpoints(events: DataFrame) -> DataFrame:
 def hourly_summary(events: DataFrame) -> DataFrame:
     """Count, mean and range of the distinct events per run, tag and UTC hour; for batches and streams."""
     hour_start = F.expr("timestamp_micros(unix_micros(logged_at) - pmod(unix_micros(logged_at), 3600000000))")
+    # Adding zero turns -0.0 into 0.0, which a stream's state would otherwise tell apart.
+    usable = finite_events(events).withColumn("value", F.expr("value + 0d"))
     return (
-        finite_events(events)
-        .withColumn("value", F.expr("value + 0d"))
-        .distinct()
+        without_copies(usable, usable.columns)
         .groupBy("run_id", "tag", hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("n_events"),

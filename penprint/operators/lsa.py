@@ -26,7 +26,8 @@ MAX_PASSES = 8
 # The fit ends when the relative residuals of the first component, the first ten and all are below these.
 RESIDUAL_LIMITS = ((1, 0.002), (10, 0.05), (None, 0.22))
 MAX_BLOCK_CELLS = 12_000_000
-ROWS_PER_TASK = 4_000
+MIN_TASK_ROWS = 6_000
+MAX_TASK_ROWS = 5_000_000
 ROWS_PER_TILE = 12
 FAN_IN = 8
 # Squared lengths below this share of the greatest are rounding noise.
@@ -89,6 +90,19 @@ def _gram_times(rows: DataFrame, n_tasks: int, block: np.ndarray) -> np.ndarray:
         shared.destroy()
 
 
+def _random_start(vocabulary: Vocabulary, block_size: int, seed: int) -> np.ndarray:
+    """Random directions that lean towards the heavy columns of X, which carry the leading components."""
+    heaviness = vocabulary.entries["doc_freq"].to_numpy() * vocabulary.entries["idf"].to_numpy() ** 2
+    # The cap keeps the directions independent when a few terms outweigh all others.
+    cap = 10 * np.sort(heaviness)[-block_size:].min(initial=np.inf)
+    return np.random.default_rng(seed).standard_normal((len(vocabulary), block_size)) * heaviness.clip(max=cap)[:, None] ** 2
+
+
+def _task_count(spark: SparkSession, n_rows: int) -> int:
+    """Each task returns a whole block, so there is one per core unless tasks would get too small or too large."""
+    return min(n_rows // MIN_TASK_ROWS + 2, max(spark.sparkContext.defaultParallelism, n_rows // MAX_TASK_ROWS))
+
+
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """An orthonormal basis of what ``block`` adds to ``basis``. The second sweep removes rounding errors."""
     for _ in range(2):
@@ -141,13 +155,11 @@ class LatentSpace:
         width, block_size = len(vocabulary), n_components + OVERSAMPLING
         if width * block_size > MAX_BLOCK_CELLS:
             raise InputError(f"{width:,} terms by {n_components} components exceed {MAX_BLOCK_CELLS:,} cells.")
-        # Frequent terms carry the leading directions, so the random start leans towards them.
-        leaning = vocabulary.entries["doc_freq"].to_numpy() * vocabulary.entries["idf"].to_numpy() ** 2
-        start = np.random.default_rng(seed).standard_normal((width, block_size)) * leaning[:, None] ** 2
+        start = _random_start(vocabulary, block_size, seed)
         parts = vocabulary.transform(passages).select(F.unwrap_udt("tfidf").alias("parts"))
         with cached(parts.select("parts.indices", "parts.values")) as rows:
             energy = rows.where("size(indices) > 0").count()
-            n_tasks = min(energy // ROWS_PER_TASK + 2, passages.sparkSession.sparkContext.defaultParallelism)
+            n_tasks = _task_count(passages.sparkSession, energy)
             squares, found = _leading_pairs(lambda block: _gram_times(rows, n_tasks, block), start, n_components)
         directions, singular_values = np.zeros((width, n_components)), np.zeros(n_components)
         if rank := len(squares):

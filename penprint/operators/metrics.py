@@ -106,5 +106,9 @@ def on_shared_ids(rows: DataFrame, n_contestants: int) -> DataFrame:
 
 
 def with_best(summary: DataFrame, loss: str, tie_break: str) -> DataFrame:
-    """Mark the one row with the lowest loss in a summary that has a row per checkpoint."""
-    return summary.withColumn("is_best", F.row_number().over(Window.orderBy(loss, tie_break)) == 1)
+    """Mark the row with the lowest loss in a summary that has one row per checkpoint.
+
+    Losses that differ only by the order of their additions tie, and the lowest ``tie_break`` wins.
+    """
+    tied = summary.withColumn("is_best", F.expr(f"{loss} <= min({loss}) over () * (1 + 1e-12)"))
+    return tied.withColumn("is_best", F.expr(f"{tie_break} = min(if(is_best, {tie_break}, null)) over ()"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from penprint.functions import probabilities as P
 from penprint.functions.values import constant
-from penprint.operators.ranking import without_copies
+from penprint.operators.copies import without_copies
 from penprint.runtime import collect_bounded
 
 MAX_MODELS = 256

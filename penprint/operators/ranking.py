@@ -6,14 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, where rows with equal keys are copies of each other.
-
-    A stream remembers only the keys. A batch compares whole rows, which needs hashing but no sorting.
-    """
-    return rows.dropDuplicates(list(keys)) if rows.isStreaming else rows.distinct()
-
-
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -39,6 +31,8 @@ def with_earlier_bands(
     ``earlier``, the combined value of the group's lower bands (null in the first), and ``overall``, that of the
     whole group. A window within the band then completes the running value.
     """
+    # A nullable join key would push a filter down to the scan, and Spark could not reuse the shuffles below.
+    rows = rows.withColumn("band", F.coalesce("band", F.lit(0)))
     group = Window.partitionBy(*keys).orderBy("band")
     bands = rows.groupBy(*keys, "band").agg(combine(value).alias(value))
     carried = bands.select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from penprint.functions import text
@@ -60,15 +60,23 @@ def rank_distinctive_words(counts: DataFrame, key: str, n: int = TOP_WORDS) -> D
 
 
 def sketch_top_words(
-    passages: DataFrame, key: str, stop_words: Sequence[str], n: int = TOP_WORDS, counters: int = 10_000
+    passages: DataFrame, key: str, stop_words: Sequence[str], n: int = TOP_WORDS, counters: int = 6_000
 ) -> DataFrame:
-    """Each group's ``n`` most frequent words from a frequent-items sketch with a fixed number of counters.
+    """Each group's ``n`` most frequent words from frequent-items sketches with a fixed number of counters.
 
-    An ``estimate`` is off by at most 3.5 times ``total_words`` over the sketch's table size, which is 16,384
-    for the default number of counters.
+    An ``estimate`` is off by at most 3.5 times ``total_words`` over a sketch's table size, which is 8,192 for
+    the default number of counters. A group's words are dealt to several sketches, so no task merges a whole
+    group; a sketch in which no word stands out still offers one word, so the ranking is always full.
     """
-    sketches = content_words(passages, key, stop_words).groupBy(key).agg(
-        F.count("*").alias("total_words"), F.expr(f"approx_top_k(word, {n}, {counters}) as leaders")
+    sketches = (
+        content_words(passages, key, stop_words)
+        .groupBy(key, F.pmod(F.hash("word"), 2 * n))
+        .agg(
+            F.expr("count(*) as n_words"),
+            F.expr(f"approx_top_k(word, {n}, {counters}) as leaders"),
+            F.expr("array(named_struct('item', min(word), 'count', 1L)) as any_word"),
+        )
+        .withColumn("total_words", F.sum("n_words").over(Window.partitionBy(key)))
     )
-    estimates = sketches.selectExpr(key, "inline_outer(leaders) as (word, estimate)", "total_words")
-    return rank_words(estimates.dropna(), key, n, by="estimate")
+    offered = "inline(if(size(leaders) > 0, leaders, any_word)) as (word, estimate)"
+    return rank_words(sketches.selectExpr(key, offered, "total_words"), key, n, by="estimate")

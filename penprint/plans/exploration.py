@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penprint.functions.probabilities import label_of
 from penprint.operators import boxes, labels, profile, words
 from penprint.operators.style import KEY_STYLE_FEATURES, LENGTH_FEATURES, STYLE_FEATURES, with_style
 from penprint.runtime import in_parallel, staged, union_all, write_and_read
@@ -21,9 +22,9 @@ def boxes_by_author(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return boxes.box_summary(boxes.value_counts(values, keys), keys)
 
 
-def style_correlations(styled: DataFrame) -> DataFrame:
+def style_correlations(styled: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Correlations among the style features and ``target``, the class number of the author."""
-    encoded = styled.join(labels.class_table(styled), "author").withColumnRenamed("label", "target")
+    encoded = styled.withColumn("target", label_of("author", classes))
     return profile.correlations(encoded, [*STYLE_FEATURES, "target"])
 
 
@@ -52,7 +53,7 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str, top_word
             "lengths": _long(boxes_by_author(styled.where("has_text"), LENGTH_FEATURES), "author", "metric", boxes.BOX_MEASURES),
             "style": _long(boxes_by_author(styled, KEY_STYLE_FEATURES), "author", "metric", boxes.BOX_MEASURES),
             "words": _long(leaders, "author", "word", ["occurrences"]),
-            "correlation": style_correlations(styled).selectExpr("''", "*"),
+            "correlation": style_correlations(styled, list(labels.class_sizes(styled))).selectExpr("''", "*"),
         }
 
         def write(name: str) -> DataFrame:

@@ -46,7 +46,8 @@ def style_box_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def length_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The passages that are unusually short or long for their author."""
-    values = boxes.stack_metrics(_lengths(spark, folder), ["id", "author"], LENGTH_FEATURES)
+    lengths = materialize(_lengths(spark, folder).select("id", "author", *LENGTH_FEATURES), "lengths")
+    values = boxes.stack_metrics(lengths, ["id", "author"], LENGTH_FEATURES)
     found = boxes.outliers(values, ["author", "metric"])
     return found.select("id", "metric", "author", F.col("value").cast("bigint"), "side", "fence")
 
@@ -80,7 +81,8 @@ def distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation matrix of the ten style features and the encoded author."""
-    return exploration.style_correlations(_styled(spark, folder))
+    classes = list(labels.class_sizes(read_table(spark, folder, "train_texts")))
+    return exploration.style_correlations(_styled(spark, folder), classes)
 
 
 def style_profile_by_author(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.values import named
-from penprint.operators.ranking import without_copies
+from penprint.operators.copies import without_copies
 
 # All quantifiers are possessive, so matching takes linear time and constant stack on fields of any length.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'

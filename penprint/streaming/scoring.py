@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from penprint.functions import probabilities as P
 from penprint.models.classifier import TextClassifier
 from penprint.operators import blending, encoder, predictions
+from penprint.operators.copies import without_copies
 from penprint.operators.featurizer import FittedFeaturizer
 from penprint.operators.tfidf import vector_entries
 from penprint.streaming.runner import StreamRun
@@ -31,7 +32,7 @@ def follow_vector_scores(vectors: DataFrame, head: encoder.LinearHead, run: Stre
 
     Unusable vectors go to the table's partition ``status=quarantined`` with a ``reason``.
     """
-    judged = vectors.dropDuplicates(["id"]).withColumn("reason", encoder.embedding_fault(head.width))
+    judged = without_copies(vectors, ["id"]).withColumn("reason", encoder.embedding_fault(head.width))
     kept = judged.withColumn("rejected_embedding", F.expr("if(reason is null, null, embedding)"))
     scored = encoder.with_class_columns(head.score(kept), ["id", "reason", "rejected_embedding"], head.classes)
     routed = scored.withColumn("status", F.expr("if(reason is null, 'scored', 'quarantined')"))
@@ -45,10 +46,9 @@ def follow_blend(submitted: DataFrame, weights: Mapping[str, float], n_classes:
     """
     shares = blending.scaled(list(weights.values()))
     names = [f"member_{slot}" for slot in range(len(weights))]
+    filled = P.filled(P.cells("probs", n_classes))
     members = [
-        submitted.where(F.col("model") == model)
-        .select("id", P.filled(P.cells("probs", n_classes)).alias(name))
-        .dropDuplicates(["id"])
+        without_copies(submitted.where(F.col("model") == model).select("id", filled.alias(name)), ["id"])
         for model, name in zip(weights, names)
     ]
     matched = reduce(lambda left, right: left.join(right, "id"), members)

@@ -82,7 +82,7 @@ def test_partial_products_may_be_added_in_several_levels(spark, tiny, monkeypatc
     vocabulary = Vocabulary.fit(passages, TermSettings(1, 300))
     direct = lsa.LatentSpace.fit(passages, vocabulary, 5)
     monkeypatch.setattr(lsa, "FAN_IN", 2)
-    monkeypatch.setattr(lsa, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(lsa, "MIN_TASK_ROWS", 10)
     np.testing.assert_allclose(lsa.LatentSpace.fit(passages, vocabulary, 5).directions, direct.directions, atol=1e-7)
 
 

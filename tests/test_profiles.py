@@ -64,7 +64,7 @@ def assert_heavy_hitters(estimates: dict, truth: Counter, n: int, error: float):
     assert list(estimates) == sorted(estimates, key=lambda item: (-estimates[item], item))
 
 
-@pytest.mark.parametrize(("counters", "precision"), [(10_000, 2000), (700, 1024 / 3.5)])
+@pytest.mark.parametrize(("counters", "precision"), [(6_000, 2000), (700, 1024 / 3.5), (20, 32 / 3.5)])
 def test_sketched_top_words_keep_their_error_bound(spark, small, counters, precision):
     truth = defaultdict(Counter)
     for author, word, count in rows_of(run_sql(small, exploration.WORD_FREQUENCIES_SQL)):
@@ -86,6 +86,11 @@ def test_lossy_vocabulary_keeps_its_error_bound(spark, request, data, n, precisi
     assert_heavy_hitters({row.term: row.estimate for row in found}, truth, n, truth.total() / precision)
 
 
+def test_sketched_ranking_is_full_even_if_every_word_is_rare(spark):
+    rows = spark.range(20_000).selectExpr("'x' as author", "translate(string(id), '0123456789', 'abcdefghij') as text")
+    assert words.sketch_top_words(rows, "author", [], counters=20).select("word").distinct().count() == 15
+
+
 def test_lossy_vocabulary_is_full_even_if_every_term_is_rare(spark):
     rows = local_table(spark, [(id_, f"word{id_}") for id_ in range(4000)], "id bigint, text string")
     found = terms.estimate_top_terms(rows, 1, 50, precision=100).collect()
