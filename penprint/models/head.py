@@ -80,7 +80,8 @@ class HeadTrainer:
         if epoch == 0:
             return LinearHead(classes, [0.0] * len(classes), [[0.0] * self._width] * len(classes))
         version = self._checkpoints.versions(self._run_key)[epoch - 1]
-        return LinearHead.from_table(self._checkpoints.read_versions([version], LinearHead.SCHEMA), classes, self._width)
+        table = self._checkpoints.read_versions([version], LinearHead.SCHEMA)
+        return LinearHead.from_table(table, classes, self._width)
 
     def evaluate(self, head: LinearHead, epoch: int) -> EpochResult:
         verdicts = metrics.with_verdict(head.score(self._rows.where("held_out")))

@@ -1,16 +1,13 @@
-"""Weighted blends of several models, and the weights with the least log loss.
+"""Weighted blends of several models, on tables made by ``side_by_side``.
 
-The loss depends only on the probability that each model gives the true class, so the fit works on one short
-array per row, called ``truths``. The loss is convex in the weights. Each Newton step takes one aggregation,
-which returns the loss, gradient and curvature of all fits that are still running.
+A blend's loss depends only on the probability that each model gives the true class. That short array, called
+``truths``, is all that searching for weights needs to keep of a row.
 """
 
-import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +15,6 @@ from penprint.errors import InputError
 from penprint.functions import probabilities as P
 from penprint.functions.values import constant
 
-log = logging.getLogger(__name__)
-
-# A fit ends once its loss is proven to be this close to the least possible.
-TOLERANCE = 1e-10
-MAX_PASSES = 40
-
 
 def scaled(weights: Sequence[float]) -> list[float]:
     """The weights scaled to sum to 1."""
@@ -32,165 +23,58 @@ def scaled(weights: Sequence[float]) -> list[float]:
     return [weight / math.fsum(weights) for weight in weights]
 
 
-def is_complete(n_models: int) -> Column:
-    """Whether every model has the row, for tables made by ``side_by_side``."""
+def _has_all(n_models: int) -> Column:
     return F.expr(" and ".join(f"members[{slot}] is not null" for slot in range(n_models)))
 
 
 def with_blend(aligned: DataFrame, weights: Sequence[float], n_classes: int) -> DataFrame:
     """Keep the rows that every model has, and replace their ``members`` by the blended ``probs``."""
     blend = P.mixture(P.cells("members", len(weights)), scaled(weights), n_classes)
-    return aligned.where(is_complete(len(weights))).withColumn("probs", blend).drop("members")
+    return aligned.where(_has_all(len(weights))).withColumn("probs", blend).drop("members")
 
 
 def with_truths(aligned: DataFrame, n_models: int) -> DataFrame:
-    """Keep the labelled rows that every model has, and add their ``truths``."""
+    """Keep the labelled rows that every model has, and replace their ``members`` by their ``truths``."""
     truths = F.array(*[F.get(member, "label") for member in P.cells("members", n_models)])
-    return aligned.where(is_complete(n_models) & F.isnotnull("label")).withColumn("truths", truths)
-
-
-def loss_grid(truths: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """The log loss of a two-model blend for each ``percent`` given to the first model, in one pass."""
-    blend = F.expr("percent / 100 * truths[0] + (1 - percent / 100) * truths[1]")
-    return (
-        truths.select("truths", F.explode(constant(list(percents), "array<int>")).alias("percent"))
-        .groupBy("percent")
-        .agg(F.count("*").alias("n_rows"), F.avg(P.clipped_loss(blend)).alias("log_loss"))
-    )
+    usable = aligned.where(_has_all(n_models) & F.isnotnull("label"))
+    return usable.withColumn("truths", truths).drop("members", "label")
 
 
 @dataclass(frozen=True)
-class BlendFit:
-    """Fitted weights with the losses of the blend and of each model. Without rows the weights stay equal."""
-
-    weights: list[float]
-    n_rows: int = 0
-    log_loss: float | None = None
-    model_losses: list[float] | None = None
+class Alignment:
+    """How many ids any input has, how many of them lack a model or a label, and how many each model has."""
+
+    n_ids: int
+    n_left_out: int
+    n_ids_by_model: dict[str, int]
+
+    @classmethod
+    def of(cls, aligned: DataFrame, models: Sequence[str]) -> "Alignment":
+        usable = _has_all(len(models))
+        if "label" in aligned.columns:
+            usable &= F.isnotnull("label")
+        per_model = [F.count(member) for member in P.cells("members", len(models))]
+        n_ids, n_usable, *n_by_model = aligned.select(F.count("*"), F.count_if(usable), *per_model).first()
+        return cls(n_ids, n_ids - n_usable, dict(zip(models, n_by_model)))
 
+    @property
+    def absent_models(self) -> list[str]:
+        return [model for model, n_ids in self.n_ids_by_model.items() if not n_ids]
 
-@dataclass(frozen=True, eq=False)
-class _Point:
-    """The loss at some weights, with its negative gradient (``pull``) and its curvature."""
-
-    weights: np.ndarray
-    n_rows: int
-    loss: float
-    model_losses: list[float]
-    pull: np.ndarray
-    curvature: np.ndarray
 
-    @property
-    def gap(self) -> float:
-        """By convexity, no weights lower the loss by more than this."""
-        return self.pull.max() - self.pull @ self.weights
-
-    def newton_target(self, floor: np.ndarray) -> np.ndarray:
-        """Minimise the local quadratic model by moving weight between two models at a time, not below ``floor``."""
-        spare = self.weights - floor
-        for _ in range(500 * len(spare)):
-            pull = self.pull - self.curvature @ (floor + spare - self.weights)
-            taker, giver = pull.argmax(), np.where(spare > 0, pull, np.inf).argmin()
-            slope = pull[taker] - pull[giver]
-            if slope <= TOLERANCE / 100:
-                break
-            bend = self.curvature[taker, taker] + self.curvature[giver, giver] - 2 * self.curvature[taker, giver]
-            moved = slope / bend if slope < bend * spare[giver] else spare[giver]
-            spare[taker] += moved
-            spare[giver] -= moved
-        return (floor + spare) / (floor + spare).sum()
-
-
-class _Descent:
-    """One fit in progress. ``candidate`` holds the weights to evaluate next, or None when the fit has ended."""
-
-    def __init__(self, n_models: int):
-        self.candidate: np.ndarray | None = np.full(n_models, 1 / n_models)
-        self.result = BlendFit(self.candidate.tolist())
-        self._best: _Point | None = None
-        self._needed = np.zeros(n_models, bool)
-
-    def advance(self, point: _Point | None) -> None:
-        """Take in the candidate's evaluation, which is None if there are no rows."""
-        best = self._best
-        if point is None:
-            self.candidate = None
-        elif best is None or (point.loss <= best.loss + TOLERANCE / 100 and point.gap <= max(1, best.gap)):
-            self._best = point
-            loss = min(point.loss, *point.model_losses)
-            self.result = BlendFit(point.weights.tolist(), point.n_rows, loss, point.model_losses)
-            self.candidate = self._step() if point.gap > TOLERANCE else None
-        elif (starved := (point.pull > 2) & (point.weights == 0) & ~self._needed).any():
-            # These models alone rescue some rows, so their weights may shrink but never jump to zero.
-            self._needed |= starved
-            self.candidate = self._step()
-        else:
-            self.candidate = (point.weights + best.weights) / 2
-
-    def _step(self) -> np.ndarray:
-        return self._best.newton_target(floor=self._needed * self._best.weights / 8)
-
-
-def _mix(n_models: int) -> str:
-    return " + ".join(f"weights[{slot}] * truths[{slot}]" for slot in range(n_models))
-
-
-def _measure(truths: DataFrame, candidates: Mapping[int, np.ndarray], n_models: int) -> dict[int, _Point]:
-    """Evaluate each problem's candidate weights. A problem without rows is absent from the result."""
-    by_problem = [candidates[number].tolist() if number in candidates else None for number in range(max(candidates) + 1)]
-    ratios = ", ".join(
-        f"if(mix > 1 or greatest(mix, truths[{slot}]) <= {P.EPSILON}, 0d, truths[{slot}] / greatest(mix, {P.EPSILON}))"
-        for slot in range(n_models)
-    )
-    sums = (
-        truths.where(F.col("problem").isin(*candidates))
-        .withColumn("weights", F.get(constant(by_problem, "array<array<double>>"), "problem"))
-        .selectExpr("problem", "truths", f"{_mix(n_models)} as mix", f"array({ratios}) as ratios")
-        .selectExpr("*", "posexplode_outer(ratios) as (slot, ratio)")
-        .groupBy("problem", "slot")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.avg(P.clipped_loss(F.col("mix"))).alias("loss"),
-            F.avg(P.clipped_loss(F.expr("truths[slot]"))).alias("model_loss"),
-            F.avg("ratio").alias("pull"),
-            F.expr(f"array({', '.join(f'avg(ratio * ratios[{slot}])' for slot in range(n_models))}) as curvature"),
-        )
-    )
-    rows = sorted(sums.collect())
-    points = {}
-    for start in range(0, len(rows), n_models):
-        (problem, *_), _, (n_rows, *_), (loss, *_), model_losses, pull, curvature = zip(*rows[start : start + n_models])
-        points[problem] = _Point(candidates[problem], n_rows, loss, list(model_losses), np.array(pull), np.array(curvature))
-    return points
-
-
-def _solve(truths: DataFrame, n_problems: int, n_models: int) -> list[BlendFit]:
-    """Fit weights for each ``problem``, starting from equal weights."""
-    descents = [_Descent(n_models) for _ in range(n_problems)]
-    for _ in range(MAX_PASSES):
-        candidates = {problem: fit.candidate for problem, fit in enumerate(descents) if fit.candidate is not None}
-        if not candidates:
-            break
-        points = _measure(truths, candidates, n_models)
-        for problem in candidates:
-            descents[problem].advance(points.get(problem))
-    else:
-        log.warning("The blend weights are the best found in %d passes; they are not proven optimal.", MAX_PASSES)
-    return [descent.result for descent in descents]
-
-
-def fit_weights(truths: DataFrame, n_models: int) -> BlendFit:
-    """The non-negative weights, summing to 1, with the least log loss. Cache ``truths`` first."""
-    return _solve(truths.selectExpr("0 as problem", "truths"), 1, n_models)[0]
-
-
-def fit_weights_without_each_fold(truths: DataFrame, folds: Sequence[int], n_models: int) -> list[BlendFit]:
-    """For each fold, the weights fitted on all other folds. The fits share their passes over ``truths``."""
-    problems = truths.select("*", F.posexplode(constant(list(folds), "array<int>")).alias("problem", "left_out"))
-    return _solve(problems.where("fold != left_out"), len(folds), n_models)
+def blended_truth(n_models: int) -> Column:
+    """The blend's probability of the true class, for rows that carry ``truths`` and ``weights``."""
+    return F.expr(" + ".join(f"weights[{slot}] * truths[{slot}]" for slot in range(n_models)))
 
 
 def loss_under_weights(truths: DataFrame, keys: Sequence[str], n_models: int) -> DataFrame:
     """``n_rows`` and ``log_loss`` per group, for rows that carry their own ``weights``."""
-    loss = P.clipped_loss(F.expr(_mix(n_models)))
+    loss = P.clipped_loss(blended_truth(n_models))
     return truths.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg(loss).alias("log_loss"))
+
+
+def loss_grid(truths: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """The log loss of a two-model blend for each ``percent`` given to the first model, in one pass."""
+    tried = truths.select("truths", F.explode(constant(list(percents), "array<int>")).alias("percent"))
+    weighted = tried.withColumn("weights", F.expr("array(percent / 100, 1 - percent / 100)"))
+    return loss_under_weights(weighted, ["percent"], 2)

@@ -1,6 +1,7 @@
 """From raw text to one feature vector: style features beside TF-IDF weights or their latent projection."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -96,7 +97,11 @@ class FittedFeaturizer(Model):
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write stop list, vocabulary, idf and directions into a new folder. The settings file comes last."""
-        settings = {"max_words": self.vocabulary.max_words, "stop_words": self.stop_words, "log_style": self.log_style}
+        settings = {
+            "terms": asdict(self.vocabulary.settings),
+            "stop_words": self.stop_words,
+            "log_style": self.log_style,
+        }
         writes = [lambda: self.vocabulary.table(spark).write.parquet(f"{folder}/vocabulary")]
         if self.space is not None:
             settings |= {"singular_values": self.space.singular_values.tolist(), "energy": self.space.energy}
@@ -118,7 +123,8 @@ class FittedFeaturizer(Model):
             directions = np.zeros((len(entries), len(singular_values)))
             directions[:, :rank] = loadings.combine_chunks().flatten().to_numpy().reshape(len(entries), rank)
             space = LatentSpace(directions, singular_values, settings["energy"])
-        return cls(Vocabulary(settings["max_words"], entries), settings["stop_words"], space, settings["log_style"])
+        vocabulary = Vocabulary(TermSettings(**settings["terms"]), entries)
+        return cls(vocabulary, settings["stop_words"], space, settings["log_style"])
 
 
 def sparse_featurizer(stop_words: Sequence[str] | None, log_style: bool = False) -> Featurizer:

@@ -34,7 +34,7 @@ FAN_IN = 8
 NOISE = 1e-13
 
 
-def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
@@ -95,7 +95,8 @@ def _random_start(vocabulary: Vocabulary, block_size: int, seed: int) -> np.ndar
     heaviness = vocabulary.entries["doc_freq"].to_numpy() * vocabulary.entries["idf"].to_numpy() ** 2
     # The cap keeps the directions independent when a few terms outweigh all others.
     cap = 10 * np.sort(heaviness)[-block_size:].min(initial=np.inf)
-    return np.random.default_rng(seed).standard_normal((len(vocabulary), block_size)) * heaviness.clip(max=cap)[:, None] ** 2
+    noise = np.random.default_rng(seed).standard_normal((len(vocabulary), block_size))
+    return noise * heaviness.clip(max=cap)[:, None] ** 2
 
 
 def _task_count(spark: SparkSession, n_rows: int) -> int:
@@ -180,7 +181,7 @@ class LatentSpace:
             latent = np.zeros((len(indices), shared.value.shape[1]))
             for rows, columns, tile in _tiles(indices, values):
                 latent[rows] = tile @ shared.value[columns]
-            return matrix_to_lists(latent)
+            return _as_lists(latent)
 
         parts = vectors.withColumn("latent", F.unwrap_udt("tfidf"))
         return parts.withColumn("latent", project("latent.indices", "latent.values"))
@@ -194,7 +195,8 @@ class LatentSpace:
 
     def loadings(self, spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
         """One row per ``term``, with its ``loadings`` on all components up to the rank."""
-        table = pa.table({"term": vocabulary.entries["term"], "loadings": matrix_to_lists(self.directions[:, : self.rank])})
+        loadings = _as_lists(self.directions[:, : self.rank])
+        table = pa.table({"term": vocabulary.entries["term"], "loadings": loadings})
         return spark.createDataFrame(table, "term string, loadings array<double>")
 
 

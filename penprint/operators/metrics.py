@@ -62,7 +62,8 @@ def confusion_matrix(verdicts: DataFrame, key: str, classes: Sequence[str]) -> D
         P.name_of(F.expr(f"cell % {n_classes}"), classes).alias("predicted"),
         F.expr("coalesce(counts[cell], 0) as n_rows"),
     )
-    return whole.withColumn("row_share", F.try_divide("n_rows", F.sum("n_rows").over(Window.partitionBy(key, "author"))))
+    row_total = F.sum("n_rows").over(Window.partitionBy(key, "author"))
+    return whole.withColumn("row_share", F.try_divide("n_rows", row_total))
 
 
 def per_class_scores(verdicts: DataFrame, key: str, classes: Sequence[str]) -> DataFrame:

@@ -59,7 +59,6 @@ def correlations(rows: DataFrame, variables: Sequence[str] | None = None) -> Dat
         .groupBy("feature_a")
         .agg(F.expr("min(value) < max(value) as varies"), F.expr(f"map({covariances}) as covariances"))
         .selectExpr("feature_a", "varies", "explode_outer(covariances) as (feature_b, covariance)")
-        .coalesce(1)
     )
     variance_a, variance_b = (
         f"max(if(feature_a = feature_b and varies, covariance, null)) over (partition by {side})"

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.errors import InputError
-from penprint.functions.probabilities import label_of
+from penprint.functions.probabilities import cells, label_of
 from penprint.functions.values import constant, total
 from penprint.operators.labels import class_sizes, labelled
 from penprint.runtime import local_table
@@ -26,13 +26,27 @@ log = logging.getLogger(__name__)
 
 KEY_BITS = 62
 HISTOGRAM_CELLS = 1 << 14
-MAX_PARTS = 100
+MIN_STEP_BITS = 4
+MAX_FOLDS = 100
 
 
 def _shuffle_key(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), "id"), 64 - KEY_BITS)
 
 
+def _histograms(
+    keys: DataFrame, parents: set[tuple[int, int]], shift: int, step: int
+) -> dict[tuple[int, int], list[tuple[int, int]]]:
+    """For each (label, cell), the sorted (finer cell, count) of its keys. A cell is a key less ``shift`` bits."""
+    if shift < KEY_BITS:
+        wanted = local_table(keys.sparkSession, parents, "label int, parent bigint")
+        keys = keys.withColumn("parent", F.shiftright("key", shift)).join(wanted, ["label", "parent"], "semi")
+    histograms = defaultdict(list)
+    for label, cell, count in sorted(keys.groupBy("label", F.shiftright("key", shift - step)).count().collect()):
+        histograms[label, cell >> step].append((cell, count))
+    return histograms
+
+
 def _find_cuts(keys: DataFrame, wanted: set[tuple[int, int]]) -> dict[tuple[int, int], int]:
     """For each (label, rank), a value that exactly ``rank`` of the label's keys lie below.
 
@@ -40,28 +54,22 @@ def _find_cuts(keys: DataFrame, wanted: set[tuple[int, int]]) -> dict[tuple[int,
     falls on the edge of a cell. The number of cells collected does not grow with the data.
     """
     cuts = {}
+    # For each wanted rank, the cell that holds it and its rank within that cell.
     searching = {(label, rank): (0, rank) for label, rank in wanted}
     shift = KEY_BITS
     while searching:
-        open_cells = {(label, cell) for (label, _), (cell, _) in searching.items()}
-        inside = keys
-        if shift < KEY_BITS:
-            parents = local_table(keys.sparkSession, open_cells, "label int, parent bigint")
-            inside = keys.withColumn("parent", F.shiftright("key", shift)).join(parents, ["label", "parent"], "semi")
-        step = min(shift, max(4, int(math.log2(HISTOGRAM_CELLS / len(open_cells)))))
+        parents = {(label, cell) for (label, _), (cell, _) in searching.items()}
+        step = min(shift, max(MIN_STEP_BITS, int(math.log2(HISTOGRAM_CELLS / len(parents)))))
+        histograms = _histograms(keys, parents, shift, step)
         shift -= step
-        histograms = defaultdict(list)
-        for label, cell, count in sorted(inside.groupBy("label", F.shiftright("key", shift)).count().collect()):
-            histograms[label, cell >> step].append((cell, count))
-        for target, (parent, rank) in list(searching.items()):
-            cells, counts = zip(*histograms[target[0], parent])
+        for (label, rank), (parent, within) in list(searching.items()):
+            children, counts = zip(*histograms[label, parent])
             starts = [0, *accumulate(counts)]
-            place = bisect_right(starts, rank) - 1
-            if rank == starts[place] or shift == 0:
-                cuts[target] = cells[place] << shift
-                del searching[target]
-            else:
-                searching[target] = (cells[place], rank - starts[place])
+            place = bisect_right(starts, within) - 1
+            searching[label, rank] = (children[place], within - starts[place])
+            if within == starts[place] or shift == 0:
+                cuts[label, rank] = children[place] << shift
+                del searching[label, rank]
     return cuts
 
 
@@ -81,7 +89,9 @@ class Split:
         classes = list(sizes)
         edges = [list(accumulate(parts)) for parts in sizes.values()]
         keys = labelled(passages).select(label_of("author", classes).alias("label"), _shuffle_key(seed).alias("key"))
-        found = _find_cuts(keys, {(label, rank) for label, ends in enumerate(edges) for rank in ends if rank < ends[-1]})
+        inner_edges = {(label, rank) for label, ends in enumerate(edges) for rank in ends if rank < ends[-1]}
+        found = _find_cuts(keys, inner_edges)
+        # An edge at the very end of a class lies above every key.
         cuts = [[found.get((label, rank), 1 << KEY_BITS) for rank in ends[:-1]] for label, ends in enumerate(edges)]
         return cls(classes, list(sizes.values()), cuts, n_parts, seed)
 
@@ -93,14 +103,15 @@ class Split:
         """The number of rows of each class in all other parts."""
         return [sum(parts) - parts[part] for parts in self.sizes]
 
+    def mark(self, passages: DataFrame, column: str = "fold") -> DataFrame:
+        """Add each row's ``label`` and the number of its part; both are null for unlabelled rows."""
+        rows = passages.withColumns({"label": label_of("author", self.classes), column: _shuffle_key(self.seed)})
+        cuts = cells(F.get(constant(self.cuts, "array<array<bigint>>"), "label"), self.n_parts - 1)
+        return rows.withColumn(column, total([(F.col(column) >= cut).cast("int") for cut in cuts]))
+
     def assign(self, passages: DataFrame, column: str = "fold") -> DataFrame:
         """The labelled passages with their ``label`` and the number of their part."""
-        rows = labelled(passages).withColumns({"label": label_of("author", self.classes), column: _shuffle_key(self.seed)})
-        passed = [
-            (F.col(column) >= F.get(constant([cuts[edge] for cuts in self.cuts], "array<bigint>"), "label")).cast("int")
-            for edge in range(self.n_parts - 1)
-        ]
-        return rows.withColumn(column, total(passed))
+        return self.mark(labelled(passages), column)
 
 
 def fold_sizes(sizes: dict[str, int], n_folds: int) -> dict[str, list[int]]:
@@ -125,8 +136,8 @@ def holdout_sizes(sizes: dict[str, int], share: float) -> dict[str, list[int]]:
 
 def stratified_folds(passages: DataFrame, n_folds: int = 5, seed: int = 42) -> Split:
     """Shuffled folds that keep the class shares."""
-    if not 2 <= n_folds <= MAX_PARTS:
-        raise InputError(f"The number of folds must be 2 to {MAX_PARTS}, not {n_folds}.")
+    if not 2 <= n_folds <= MAX_FOLDS:
+        raise InputError(f"The number of folds must be 2 to {MAX_FOLDS}, not {n_folds}.")
     sizes = class_sizes(passages)
     for name, size in sizes.items():
         if size < n_folds:

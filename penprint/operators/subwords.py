@@ -67,7 +67,8 @@ class SubwordTokenizer:
         room = length - len(self.opening) - len(self.closing)
         if room < 1:
             raise InputError(f"A window of {length} ids leaves no room beside the special ids.")
-        pieces = f"transform(sequence(0, int(greatest(size(subwords) - 1, 0) div {room})), i -> slice(subwords, i * {room} + 1, {room}))"
+        last = f"int(greatest(size(subwords) - 1, 0) div {room})"
+        pieces = f"transform(sequence(0, {last}), i -> slice(subwords, i * {room} + 1, {room}))"
         framed = F.concat(constant(self.opening, "array<int>"), "token_ids", constant(self.closing, "array<int>"))
         return (
             self.with_subwords(passages)

@@ -73,20 +73,11 @@ def most_frequent(counts: DataFrame, n: int) -> DataFrame:
     return counts.orderBy(F.desc("occurrences"), "term").limit(n)
 
 
-def leading_terms(passages: DataFrame, max_words: int, n: int) -> DataFrame:
-    """Exactly the ``most_frequent`` of the ``corpus_term_counts``, without shuffling most of the longer terms.
-
-    A term never ranks ahead of the term that is one token shorter at its end. So from three tokens on, where
-    nearly every term is unique, only the continuations of the ``n`` leaders so far need to be counted.
-    """
-    leaders = most_frequent(corpus_term_counts(passages, min(max_words, 2)), n)
-    for length in range(3, max_words + 1):
-        leaders = passages.sparkSession.createDataFrame(leaders.toArrow(), leaders.schema)
-        longer = _sorted_appearances(passages.select(text.ngrams(text.tokens("text"), length).alias("terms")))
-        continues = F.substring_index("term", " ", length - 1) == F.col("stem")
-        contenders = longer.join(F.broadcast(leaders.selectExpr("term as stem")), continues, "semi")
-        leaders = most_frequent(_counted(contenders).unionByName(leaders), n)
-    return leaders
+def continuation_counts(passages: DataFrame, stems: DataFrame, length: int) -> DataFrame:
+    """``corpus_term_counts`` of just the terms of ``length`` tokens that add one token to a ``term`` in ``stems``."""
+    longer = _sorted_appearances(passages.select(text.ngrams(text.tokens("text"), length).alias("terms")))
+    continues = F.substring_index("term", " ", length - 1) == F.col("stem")
+    return _counted(longer.join(stems.selectExpr("term as stem"), continues, "semi"))
 
 
 def smoothed_idf(n_passages: Column, doc_freq: Column) -> Column:

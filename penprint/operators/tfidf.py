@@ -1,7 +1,7 @@
 """TF-IDF: raw counts times smoothed idf, scaled to unit length, over the most frequent terms."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow as pa
@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from penprint.errors import InputError
-from penprint.functions.values import constant
 from penprint.operators import terms
+from penprint.operators.splits import MAX_FOLDS
 from penprint.runtime import collect_bounded, local_table, staged, union_all
 
 # A vocabulary is collected and sent to every executor, so its size is capped whatever the corpus size.
 MAX_TERMS = 1_000_000
-MAX_FOLDS = 100
 
 
 @dataclass(frozen=True)
@@ -52,15 +51,39 @@ class Vocabulary:
 
     SCHEMA = "term string, term_index int, occurrences bigint, doc_freq bigint, idf double"
 
-    max_words: int
+    settings: TermSettings
     entries: pa.Table
 
     @classmethod
     def fit(cls, passages: DataFrame, settings: TermSettings) -> "Vocabulary":
         """Keep the terms with the most occurrences, ties in code point order."""
-        counts = terms.leading_terms(passages, settings.max_words, settings.max_terms)
-        kept = terms.with_idf(counts, passages).toArrow().sort_by("term")
-        return cls(settings.max_words, kept.add_column(1, "term_index", pa.array(range(len(kept)), pa.int32())))
+        max_words = min(settings.max_words, 2)
+        counts = terms.with_idf(terms.corpus_term_counts(passages, max_words), passages)
+        vocabulary = cls._of_most_frequent(counts, TermSettings(max_words, settings.max_terms))
+        while vocabulary.settings != settings:
+            vocabulary = vocabulary.extended(passages)
+        return vocabulary
+
+    @classmethod
+    def _of_most_frequent(cls, counts: DataFrame, settings: TermSettings) -> "Vocabulary":
+        kept = terms.most_frequent(counts, settings.max_terms).toArrow().sort_by("term")
+        return cls(settings, kept.add_column(1, "term_index", pa.array(range(len(kept)), pa.int32())))
+
+    def extended(self, passages: DataFrame) -> "Vocabulary":
+        """The vocabulary of the same passages and size when terms may be one token longer.
+
+        A term never ranks ahead of the term that lacks its last token. So only the continuations of this
+        vocabulary's terms are counted, and the bulk of long terms, nearly all unique, is never shuffled.
+        """
+        settings = replace(self.settings, max_words=self.settings.max_words + 1)
+        own = self.table(passages.sparkSession).drop("term_index")
+        longer = terms.continuation_counts(passages, F.broadcast(own), settings.max_words)
+        return self._of_most_frequent(terms.with_idf(longer, passages).unionByName(own), settings)
+
+    def shortened(self, spark: SparkSession, max_terms: int) -> "Vocabulary":
+        """The most frequent of these terms, without another pass over the passages."""
+        settings = replace(self.settings, max_terms=min(max_terms, self.settings.max_terms))
+        return self._of_most_frequent(self.table(spark).drop("term_index"), settings)
 
     def __len__(self) -> int:
         return len(self.entries)
@@ -82,7 +105,7 @@ class Vocabulary:
 
     def transform(self, passages: DataFrame) -> DataFrame:
         """Add the sparse vector ``tfidf``, row by row. Terms outside the vocabulary are ignored."""
-        vectors = self._vectoriser.transform(terms.with_terms(passages, self.max_words))
+        vectors = self._vectoriser.transform(terms.with_terms(passages, self.settings.max_words))
         return vectors.drop("terms", "_counts", "_weighted")
 
     def weights(self, passages: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -93,15 +116,15 @@ class Vocabulary:
 
     def coverage(self, passages: DataFrame, splits: Sequence[str]) -> DataFrame:
         """The share of term appearances that the vocabulary keeps, for each ``split`` and term length."""
-        spark = passages.sparkSession
+        spark, max_words = passages.sparkSession, self.settings.max_words
         known = F.broadcast(self.table(spark).select("term", "term_index"))
         counts = (
-            terms.term_appearances(passages, ["split"], self.max_words)
+            terms.term_appearances(passages, ["split"], max_words)
             .join(known, "term", "left")
             .groupBy("split", "n_words")
             .agg(F.count("*").alias("occurrences"), F.count("term_index").alias("covered"))
         )
-        cells = [(split, length) for split in splits for length in range(1, self.max_words + 1)]
+        cells = [(split, length) for split in splits for length in range(1, max_words + 1)]
         whole = local_table(spark, cells, "split string, n_words int").join(counts, ["split", "n_words"], "left")
         return whole.fillna(0).withColumn("coverage", F.try_divide("covered", "occurrences"))
 

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.errors import InputError
-from penprint.operators import blending, metrics, predictions
-from penprint.operators.splits import MAX_PARTS
+from penprint.models.blend_weights import BlendFit, fit_weights, fit_weights_without_each_fold
+from penprint.operators import blending
+from penprint.operators.blending import Alignment
+from penprint.operators.metrics import true_labels
+from penprint.operators.predictions import model_names, side_by_side
+from penprint.operators.splits import MAX_FOLDS
 from penprint.runtime import cached, collect_bounded, local_table, materialize, together
 from penprint.sources import handoff
 from penprint.sources.corpus import open_table
@@ -23,30 +27,25 @@ DEFAULT_MODELS = ("ensemble", "boosted")
 WEIGHT_SCHEMA = "model string, weight double, n_rows bigint, model_log_loss double, blend_log_loss double"
 
 
-def _line_up(aligned: DataFrame, models: Sequence[str]) -> dict:
-    """How many ids there are, how many lack a model or a label, and how many each model has."""
-    usable = blending.is_complete(len(models))
-    if "label" in aligned.columns:
-        usable &= F.isnotnull("label")
-    n_ids, n_usable, *n_by_model = aligned.select(
-        F.count("*"), F.count_if(usable), *[F.count(F.get("members", slot)) for slot in range(len(models))]
-    ).first()
-    return {"n_ids": n_ids, "n_left_out": n_ids - n_usable, "n_ids_by_model": dict(zip(models, n_by_model))}
+def _report(what: str, alignment: Alignment) -> None:
+    level = logging.WARNING if alignment.n_left_out else logging.INFO
+    log.log(level, "%s: %d of %d ids fail to line up and are left out.", what, alignment.n_left_out, alignment.n_ids)
 
 
-def _save_weights(output: Output, models: Sequence[str], fit: blending.BlendFit, notes: Mapping) -> DataFrame:
+def _save_weights(output: Output, models: Sequence[str], fit: BlendFit, **notes) -> DataFrame:
+    log.info("Weights %s give an out-of-fold log loss of %s.", dict(zip(models, fit.weights)), fit.log_loss)
     rows = [
         (model, weight, fit.n_rows, loss, fit.log_loss)
-        for model, weight, loss in zip(models, fit.weights, fit.model_losses or ())
+        for model, weight, loss in zip(models, fit.weights, fit.model_losses)
     ]
-    log.info("Weights %s give an out-of-fold log loss of %s.", dict(zip(models, fit.weights)), fit.log_loss)
-    return output.write_table(local_table(output.spark, rows, WEIGHT_SCHEMA), {"models": models, **asdict(fit), **notes})
+    table = local_table(output.spark, rows, WEIGHT_SCHEMA)
+    return output.write_table(table, {"models": models, **asdict(fit), **notes})
 
 
 def labelled_truths(oof: DataFrame, passages: DataFrame, models: Sequence[str], classes: Sequence[str]) -> DataFrame:
     """``id`` and ``truths`` of the labelled passages that all the models have."""
-    aligned = predictions.side_by_side(oof, "model", models, len(classes))
-    return blending.with_truths(aligned.join(metrics.true_labels(passages, classes), "id"), len(models)).select("id", "truths")
+    aligned = side_by_side(oof, "model", models, len(classes)).join(true_labels(passages, classes), "id")
+    return blending.with_truths(aligned, len(models))
 
 
 def blend_fixed(rows: DataFrame, n_classes: int, weights: Mapping[str, float] | None = None) -> DataFrame:
@@ -54,24 +53,21 @@ def blend_fixed(rows: DataFrame, n_classes: int, weights: Mapping[str, float] |
 
     Without weights, all models in the rows count equally. Logs how many ids were left out.
     """
-    weights = weights or dict.fromkeys(predictions.model_names(rows), 1.0)
+    weights = weights or dict.fromkeys(model_names(rows), 1.0)
     if not weights:
         return rows.select("id", "probs")
-    aligned = materialize(predictions.side_by_side(rows, "model", list(weights), n_classes), "aligned")
-    counts = _line_up(aligned, list(weights))
-    level = logging.WARNING if counts["n_left_out"] else logging.INFO
-    log.log(level, "%d of %d ids are left out of the blend because a model lacks them.", counts["n_left_out"], counts["n_ids"])
+    aligned = materialize(side_by_side(rows, "model", list(weights), n_classes), "aligned")
+    _report(BLEND, Alignment.of(aligned, list(weights)))
     return blending.with_blend(aligned, list(weights.values()), n_classes)
 
 
 def fit_all_weights(oof: DataFrame, passages: DataFrame, classes: Sequence[str], output_folder: str) -> DataFrame:
     """Fit and publish weights over every model in the out-of-fold rows."""
-    models = predictions.model_names(oof)
-    fit = blending.BlendFit([])
+    models, fit = model_names(oof), BlendFit([])
     if models:
         with cached(labelled_truths(oof, passages, models, classes).select("truths")) as truths:
-            fit = blending.fit_weights(truths, len(models))
-    return _save_weights(Output(oof.sparkSession, output_folder, WEIGHTS), models, fit, {})
+            fit = fit_weights(truths, len(models))
+    return _save_weights(Output(oof.sparkSession, output_folder, WEIGHTS), models, fit)
 
 
 def cross_validate_weights(
@@ -80,8 +76,8 @@ def cross_validate_weights(
     """Per fold of the first model: the ``weights`` fitted on the other folds, and their loss there and on it."""
     fold_of = oof.where(F.col("model") == models[0]).groupBy("id").agg(F.max("fold").alias("fold"))
     truths = materialize(labelled_truths(oof, passages, models, classes).join(fold_of, "id").drop("id"), "truths")
-    folds = [row.fold for row in collect_bounded(truths.select("fold").distinct(), MAX_PARTS, "folds")]
-    fits = blending.fit_weights_without_each_fold(truths, folds, len(models))
+    folds = [row.fold for row in collect_bounded(truths.select("fold").distinct(), MAX_FOLDS, "folds")]
+    fits = fit_weights_without_each_fold(truths, folds, len(models))
     fitted = local_table(
         oof.sparkSession,
         [(fold, fit.weights, fit.log_loss) for fold, fit in zip(folds, fits)],
@@ -91,9 +87,23 @@ def cross_validate_weights(
     return held_out.withColumnRenamed("log_loss", "heldout_log_loss")
 
 
-def _refuse_absent(kind: str, folder: str, n_ids_by_model: Mapping[str, int]) -> None:
-    if absent := [model for model, n_ids in n_ids_by_model.items() if not n_ids]:
-        raise InputError(f"Cannot blend: {folder} has no {kind} probabilities of {absent}. Train them first.")
+def _absent(models: Sequence[str], kind: str, folder: str) -> InputError:
+    return InputError(f"Cannot blend: {folder} has no {kind} probabilities of {list(models)}. Train them first.")
+
+
+def _read_both_kinds(
+    spark: SparkSession, folder: str, models: Sequence[str], id_type: str
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """The models' out-of-fold and submitted probabilities, each side by side, and their common classes."""
+    found = {kind: handoff.read(spark, folder, kind, models, id_type) for kind in (handoff.OOF, handoff.SUBMISSION)}
+    for kind, probabilities in found.items():
+        if not probabilities.classes:
+            raise _absent(models, kind, folder)
+    classes = found[handoff.OOF].classes
+    if classes != found[handoff.SUBMISSION].classes:
+        raise InputError(f"Cannot blend: the submissions in {folder} do not have the classes {classes}.")
+    oof, submitted = (side_by_side(part.rows, "model", models, len(classes)) for part in found.values())
+    return oof, submitted, classes
 
 
 def blend_submissions(
@@ -102,36 +112,28 @@ def blend_submissions(
     probability_folder: str,
     output_folder: str,
     models: Sequence[str] = DEFAULT_MODELS,
-) -> tuple[handoff.Probabilities, blending.BlendFit]:
+) -> tuple[handoff.Probabilities, BlendFit]:
     """Fit the models' weights on their out-of-fold probabilities and publish the blended submission.
 
     The weights are published with the loss and with the numbers of ids that fail to line up. Nothing is
     written if a model's probabilities are absent.
     """
-    passages = open_table(spark, input_folder, "train_texts").rows
-    oof, test = (
-        handoff.read(spark, probability_folder, kind, models, dict(passages.dtypes)["id"])
-        for kind in (handoff.OOF, handoff.SUBMISSION)
-    )
-    for kind, found in ((handoff.OOF, oof), (handoff.SUBMISSION, test)):
-        _refuse_absent(kind, probability_folder, dict.fromkeys(models, len(found.classes)))
-    if oof.classes != test.classes:
-        raise InputError(f"Cannot blend: the classes are {oof.classes} out of fold but {test.classes} in submissions.")
-    classes = oof.classes
-    fitting = predictions.side_by_side(oof.rows, "model", models, len(classes))
-    applying = predictions.side_by_side(test.rows, "model", models, len(classes))
-    with cached(fitting.join(metrics.true_labels(passages, classes), "id", "full")) as fitting:
-        counts = together(spark, lambda: _line_up(fitting, models), lambda: _line_up(applying, models))
-        alignment = dict(zip((handoff.OOF, handoff.SUBMISSION), counts))
-        for kind, found in alignment.items():
-            _refuse_absent(kind, probability_folder, found["n_ids_by_model"])
-            if found["n_left_out"]:
-                log.warning("%d of %d %s ids fail to line up and are left out.", found["n_left_out"], found["n_ids"], kind)
-        fit = blending.fit_weights(blending.with_truths(fitting, len(models)), len(models))
-    blended = blending.with_blend(applying, fit.weights, len(classes))
-    together(
-        spark,
-        lambda: _save_weights(Output(spark, output_folder, WEIGHTS), models, fit, {"alignment": alignment}),
-        lambda: handoff.write(blended, classes, output_folder, handoff.SUBMISSION, BLEND),
-    )
+    train = open_table(spark, input_folder, "train_texts")
+    oof, submitted, classes = _read_both_kinds(spark, probability_folder, models, train.id_type)
+    with cached(oof.join(true_labels(train.rows, classes), "id", "full")) as labelled, cached(submitted):
+        counts = together(spark, lambda: Alignment.of(labelled, models), lambda: Alignment.of(submitted, models))
+        alignments = dict(zip((handoff.OOF, handoff.SUBMISSION), counts))
+        for kind, alignment in alignments.items():
+            if alignment.absent_models:
+                raise _absent(alignment.absent_models, kind, probability_folder)
+            _report(kind, alignment)
+
+        fit = fit_weights(blending.with_truths(labelled, len(models)), len(models))
+        blended = blending.with_blend(submitted, fit.weights, len(classes))
+        noted = {kind: asdict(alignment) for kind, alignment in alignments.items()}
+        together(
+            spark,
+            lambda: _save_weights(Output(spark, output_folder, WEIGHTS), models, fit, alignment=noted),
+            lambda: handoff.write(blended, classes, output_folder, handoff.SUBMISSION, BLEND),
+        )
     return handoff.Probabilities(blended.select(F.lit(BLEND).alias("model"), "id", "probs"), classes), fit

@@ -8,11 +8,10 @@ from penprint.functions.probabilities import label_of
 from penprint.operators import boxes, labels, profile, words
 from penprint.operators.style import KEY_STYLE_FEATURES, LENGTH_FEATURES, STYLE_FEATURES, with_style
 from penprint.runtime import in_parallel, staged, union_all, write_and_read
-from penprint.sources.corpus import CheckedTable, open_corpus
+from penprint.sources.corpus import CheckedTable, Corpus, open_corpus
 from penprint.sources.outputs import Output
 
 REPORT = "exploration"
-REPORT_COLUMNS = ("section", "author", "item", "measure", "value")
 
 
 def boxes_by_author(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -28,13 +27,27 @@ def style_correlations(styled: DataFrame, classes: Sequence[str]) -> DataFrame:
     return profile.correlations(encoded, [*STYLE_FEATURES, "target"])
 
 
-def _long(rows: DataFrame, author: str, item: str, measures: Sequence[str]) -> DataFrame:
+def _long(rows: DataFrame, measures: Sequence[str], item: str = "''", author: str = "author") -> DataFrame:
+    """``author``, ``item``, ``measure`` and ``value``; ``item`` and ``author`` are given as SQL expressions."""
     return boxes.stack_metrics(rows, [f"{author} as author", f"{item} as item"], measures, "measure")
 
 
 def _shape(name: str, table: CheckedTable) -> DataFrame:
     counts = table.rows.selectExpr("count(*) as n_rows", f"{table.n_columns} as n_columns")
-    return _long(counts, "''", f"'{name}'", counts.columns)
+    return _long(counts, counts.columns, item=f"'{name}'", author="''")
+
+
+def _sections(corpus: Corpus, styled: DataFrame, top_words: int) -> dict[str, DataFrame]:
+    counts = words.word_counts(corpus.train.texts, "author", corpus.stop_words)
+    correlations = style_correlations(styled, list(labels.class_sizes(styled)))
+    return {
+        "shape": _shape("train_texts", corpus.train).unionByName(_shape("test_texts", corpus.test)),
+        "classes": _long(labels.class_distribution(styled), ["n_rows", "percent"]),
+        "lengths": _long(boxes_by_author(styled.where("has_text"), LENGTH_FEATURES), boxes.BOX_MEASURES, "metric"),
+        "style": _long(boxes_by_author(styled, KEY_STYLE_FEATURES), boxes.BOX_MEASURES, "metric"),
+        "words": _long(words.rank_words(counts, "author", top_words), ["occurrences"], "word"),
+        "correlation": correlations.toDF("item", "measure", "value").selectExpr("'' as author", "*"),
+    }
 
 
 def explore(spark: SparkSession, input_folder: str, output_folder: str, top_words: int = words.TOP_WORDS) -> DataFrame:
@@ -43,20 +56,12 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str, top_word
     Each section is a table in the report. The result stacks them, with one row per number.
     """
     corpus = open_corpus(spark, input_folder)
-    passages = labels.labelled(corpus.train.texts)
-    features = with_style(passages, corpus.stop_words).selectExpr("author", "text is not null as has_text", *STYLE_FEATURES)
-    leaders = words.rank_words(words.word_counts(passages, "author", corpus.stop_words), "author", top_words)
+    features = with_style(labels.labelled(corpus.train.texts), corpus.stop_words)
+    features = features.selectExpr("author", "text is not null as has_text", *STYLE_FEATURES)
     with staged(features, "style") as styled, Output(spark, output_folder, REPORT).publish() as version:
-        sections = {
-            "shape": _shape("train_texts", corpus.train).unionByName(_shape("test_texts", corpus.test)),
-            "classes": _long(labels.class_distribution(styled), "author", "''", ["n_rows", "percent"]),
-            "lengths": _long(boxes_by_author(styled.where("has_text"), LENGTH_FEATURES), "author", "metric", boxes.BOX_MEASURES),
-            "style": _long(boxes_by_author(styled, KEY_STYLE_FEATURES), "author", "metric", boxes.BOX_MEASURES),
-            "words": _long(leaders, "author", "word", ["occurrences"]),
-            "correlation": style_correlations(styled, list(labels.class_sizes(styled))).selectExpr("''", "*"),
-        }
+        sections = _sections(corpus, styled, top_words)
 
         def write(name: str) -> DataFrame:
-            return write_and_read(sections[name].selectExpr(f"'{name}'", "*").toDF(*REPORT_COLUMNS), f"{version}/{name}")
+            return write_and_read(sections[name].selectExpr(f"'{name}' as section", "*"), f"{version}/{name}")
 
         return union_all(in_parallel(spark, write, sections))

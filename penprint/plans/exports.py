@@ -38,13 +38,15 @@ def export_out_of_fold(oof: DataFrame, classes: Sequence[str], folder: str) -> D
 def export_submissions(submitted: DataFrame, passages: DataFrame, classes: Sequence[str], folder: str) -> DataFrame:
     """Publish each model's submission with exactly one row for every passage to attribute."""
     rows = predictions.completed(submitted, passages, predictions.model_names(submitted), len(classes))
-    return _export(rows, classes, folder, handoff.SUBMISSION, "was_missing", "had no prediction and get equal probabilities")
+    warning = "had no prediction and get equal probabilities"
+    return _export(rows, classes, folder, handoff.SUBMISSION, "was_missing", warning)
 
 
 def export_fold_averages(by_fold: DataFrame, classes: Sequence[str], folder: str, n_folds: int = 5) -> DataFrame:
     """Publish the mean of each model's fold predictions as its submission."""
     rows = predictions.fold_average(by_fold, len(classes))
-    return _export(rows, classes, folder, handoff.SUBMISSION, f"n_folds < {n_folds}", f"have fewer than {n_folds} folds")
+    warning = f"have fewer than {n_folds} folds"
+    return _export(rows, classes, folder, handoff.SUBMISSION, f"n_folds < {n_folds}", warning)
 
 
 def export_best_checkpoint(
@@ -59,6 +61,6 @@ def export_best_checkpoint(
     )
     if best is None:
         log.warning("No epoch can be scored, so no submission is written.")
-        return rows.limit(0)
+        return rows.where("epoch is not null")
     handoff.write(rows, classes, folder, handoff.SUBMISSION, ENCODER)
     return rows

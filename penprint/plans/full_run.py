@@ -7,6 +7,7 @@ and a later run with the same inputs and configuration skips it.
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,8 @@ def _written_probabilities(spark: SparkSession, folder: str, id_type: str) -> ha
     return handoff.Probabilities(union_all(parts), oof.classes)
 
 
-def run_all(spark: SparkSession, config: RunConfig, concurrent_stages: int = 4) -> DataFrame:
-    """Run every unfinished stage, publish the comparison, and return one row of metrics per model."""
+def _run_stages(spark: SparkSession, config: RunConfig, key: str, concurrent_stages: int) -> None:
     source, folder = config.input_folder, config.output_folder
-    inputs = {name: open_table(spark, source, name) for name in REQUIRED_COLUMNS}
-    key = files.fingerprint(spark, [table.path for table in inputs.values()], [asdict(config), read_stop_words(spark, source)])
     independent = {
         trainers.BOOSTED: lambda: trainers.train_boosted(spark, config),
         trainers.ENSEMBLE: lambda: trainers.train_ensemble(spark, config),
@@ -61,9 +59,20 @@ def run_all(spark: SparkSession, config: RunConfig, concurrent_stages: int = 4)
     completions = in_parallel(
         spark, lambda name: _run_once(spark, folder, name, key, independent[name]), independent, concurrent_stages
     )
-    _run_once(spark, folder, blend.BLEND, completions, lambda: blend.blend_submissions(spark, source, folder, folder, BLENDED_MODELS))
+    # The blend's key is the completions before it, so it runs again whenever one of them did.
+    mix = partial(blend.blend_submissions, spark, source, folder, folder, BLENDED_MODELS)
+    _run_once(spark, folder, blend.BLEND, completions, mix)
+
+
+def run_all(spark: SparkSession, config: RunConfig, concurrent_stages: int = 4) -> DataFrame:
+    """Run every unfinished stage, publish the comparison, and return one row of metrics per model."""
+    inputs = {name: open_table(spark, config.input_folder, name) for name in REQUIRED_COLUMNS}
+    settings = [asdict(config), read_stop_words(spark, config.input_folder)]
+    key = files.fingerprint(spark, [table.path for table in inputs.values()], settings)
+    _run_stages(spark, config, key, concurrent_stages)
 
-    passages = inputs["train_texts"].rows
-    comparison = report.publish_comparison(_written_probabilities(spark, folder, dict(passages.dtypes)["id"]), passages, folder)
+    train = inputs["train_texts"]
+    written = _written_probabilities(spark, config.output_folder, train.id_type)
+    comparison = report.publish_comparison(written, train.rows, config.output_folder)
     scored_on = F.when(F.col("model") == head.HEAD, handoff.HOLDOUT).otherwise(handoff.OOF)
     return comparison.select("model", scored_on.alias("scored_on"), *comparison.columns[1:])

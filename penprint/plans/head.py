@@ -40,14 +40,15 @@ def _train(spark: SparkSession, config: RunConfig) -> _Training:
     passages, vectors = in_parallel(
         spark, lambda name: open_table(spark, config.input_folder, name), ["train_texts", "text_vectors"]
     )
-    usable = vectors.rows.where(is_finite_array("embedding", config.embedding_width))
-    examples = materialize(usable.distinct().join(labelled(passages.rows).select("id", "author"), "id"), "head-examples")
+    usable = vectors.rows.where(is_finite_array("embedding", config.embedding_width)).distinct()
+    examples = materialize(usable.join(labelled(passages.rows).select("id", "author"), "id"), "head-examples")
     holdout = stratified_holdout(examples, HELD_OUT_SHARE, config.seed)
     if not holdout.n_rows:
         raise InputError(f"No labelled passage has an embedding of {config.embedding_width} finite values.")
     rows = with_held_out(examples, holdout)
     run_key = files.fingerprint(spark, [passages.path, vectors.path], [astuple(holdout), config.embedding_width])
-    trainer = HeadTrainer(rows, holdout, config.embedding_width, Output(spark, config.output_folder, CHECKPOINTS), run_key)
+    checkpoints = Output(spark, config.output_folder, CHECKPOINTS)
+    trainer = HeadTrainer(rows, holdout, config.embedding_width, checkpoints, run_key)
     results = trainer.train(config.budget.epochs)
     ScalarLog(spark, config.output_folder).append_values(
         (HEAD, tag, result.epoch, result.n_validation, value)
@@ -74,7 +75,7 @@ def train_head(spark: SparkSession, config: RunConfig) -> DataFrame:
     epoch = best_epoch(training.results).epoch
     head = training.trainer.load(epoch)
     train = head.score(training.rows).select("id", "held_out", "probs")
-    test = head.score(test_ids.join(training.vectors.distinct(), "id", "left")).select(
+    test = head.score(test_ids.join(training.vectors, "id", "left")).select(
         "id", F.lit(False).alias("held_out"), F.coalesce("probs", P.uniform(len(head.classes))).alias("probs")
     )
     test = materialize(test, "head-submission")

@@ -36,7 +36,8 @@ def load_uploads(csv_files: DataFrame, layout: uploads.Layout, output: Output) -
 def current_metrics(spark: SparkSession, folder: str) -> KeyedTable:
     """The value that each run last logged for each tag and step; ties go to the greatest."""
     schema = "run_id bigint, tag string, step bigint, value double, logged_at timestamp"
-    return KeyedTable(Output(spark, folder, "current_metrics"), schema, ("run_id", "tag", "step"), ("logged_at", "value"))
+    output = Output(spark, folder, "current_metrics")
+    return KeyedTable(output, schema, keys=("run_id", "tag", "step"), precedence=("logged_at", "value"))
 
 
 def merge_metric_load(load: DataFrame, name: str, folder: str) -> None:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.operators import encoder, metrics, predictions
@@ -18,29 +18,38 @@ COMPARISON = "comparison"
 COMPARISON_SCHEMA = "model string, n_rows bigint, accuracy double, f1_macro double, log_loss double"
 # The header of the comparison file.
 COMPARISON_HEADER = {"model": "Model", "accuracy": "Accuracy", "f1_macro": "F1-Macro", "log_loss": "LogLoss"}
+UNMATCHED = ("n_without_label", "n_without_prediction")
+
+
+def _score_models(found: handoff.Probabilities, passages: DataFrame) -> list[Row]:
+    """One row per model: its name, the ``REPORT_METRICS``, and the ``UNMATCHED`` counts."""
+    if not found.classes:
+        return []
+    labels = metrics.true_labels(passages, found.classes)
+    verdicts = metrics.verdicts(found.rows, labels, len(found.classes), "left")
+    summary = verdicts.groupBy("model").agg(
+        *metrics.metric_columns(len(found.classes)),
+        F.expr("count_if(label is null) as n_without_label"),
+        (labels.select(F.count("*")).scalar() - F.count("label")).alias("n_without_prediction"),
+    )
+    return sorted(collect_bounded(summary, predictions.MAX_MODELS, "models"))
 
 
 def publish_comparison(
     found: handoff.Probabilities, passages: DataFrame, output_folder: str, expected: Sequence[str] = ()
 ) -> DataFrame:
     """Score each model on its own ids and publish the comparison file, noting the ids that fail to line up."""
-    spark, scored = passages.sparkSession, []
-    if found.classes:
-        labels = metrics.true_labels(passages, found.classes)
-        summary = metrics.verdicts(found.rows, labels, len(found.classes), "left").groupBy("model").agg(
-            *metrics.metric_columns(len(found.classes)),
-            F.expr("count_if(label is null) as n_without_label"),
-            (labels.select(F.count("*")).scalar() - F.count("label")).alias("n_without_prediction"),
-        )
-        scored = sorted(collect_bounded(summary, predictions.MAX_MODELS, "models"))
+    spark, scored = passages.sparkSession, _score_models(found, passages)
     for model in sorted(set(expected) - {row.model for row in scored}):
         log.warning("Model %r has no probabilities and is skipped.", model)
-    alignment = {row.model: {name: row[name] for name in ("n_without_label", "n_without_prediction")} for row in scored}
+    alignment = {row.model: {name: row[name] for name in UNMATCHED} for row in scored}
     for model, counts in alignment.items():
         if any(counts.values()):
             log.warning("Ids of model %r fail to line up with the labels: %s.", model, counts)
-    comparison = local_table(spark, [row[:5] for row in scored if row.n_rows], COMPARISON_SCHEMA)
+    measured = [(row.model, *[row[name] for name in metrics.REPORT_METRICS]) for row in scored if row.n_rows]
+    comparison = local_table(spark, measured, COMPARISON_SCHEMA)
     with Output(spark, output_folder, COMPARISON).publish({"alignment": alignment}) as version:
+        # One line per model, so it is written as a single file.
         write_csv(comparison.select(*COMPARISON_HEADER).toDF(*COMPARISON_HEADER.values()).coalesce(1), version)
     return comparison
 
@@ -53,9 +62,15 @@ def report_metrics(
     models: Sequence[str] | None = None,
 ) -> DataFrame:
     """Compare the out-of-fold probabilities of the given models, or of all that are there."""
-    passages = open_table(spark, input_folder, "train_texts").rows
-    oof = handoff.read(spark, probability_folder, handoff.OOF, models, dict(passages.dtypes)["id"])
-    return publish_comparison(oof, passages, output_folder, models or ())
+    train = open_table(spark, input_folder, "train_texts")
+    oof = handoff.read(spark, probability_folder, handoff.OOF, models, train.id_type)
+    return publish_comparison(oof, train.rows, output_folder, models or ())
+
+
+def _as_contestants(models: DataFrame, epochs: DataFrame, *columns: str) -> DataFrame:
+    return models.selectExpr("'oof' as source", "model", *columns).unionByName(
+        epochs.selectExpr("'encoder' as source", "concat('epoch_', epoch) as model", *columns)
+    )
 
 
 def compare_on_same_passages(
@@ -63,10 +78,8 @@ def compare_on_same_passages(
 ) -> DataFrame:
     """Score cross-validated models and encoder checkpoints on just the passages that all of them have."""
     n_classes = len(classes)
-    epoch_name = "concat('epoch_', epoch) as model"
-    models = predictions.repaired(oof, n_classes).selectExpr("'oof' as source", "model", "id", "probs")
-    epochs = encoder.usable_logits(epoch_logits, "val", n_classes).selectExpr("'encoder' as source", epoch_name, "id", "probs")
-    entrants = oof.selectExpr("'oof'", "model").union(epoch_logits.where("split = 'val'").selectExpr("'encoder'", epoch_name))
-    shared = metrics.on_shared_ids(models.unionByName(epochs), entrants.distinct().count())
+    n_contestants = _as_contestants(oof, epoch_logits.where("split = 'val'")).distinct().count()
+    models, epochs = predictions.repaired(oof, n_classes), encoder.usable_logits(epoch_logits, "val", n_classes)
+    shared = metrics.on_shared_ids(_as_contestants(models, epochs, "id", "probs"), n_contestants)
     scored = metrics.with_verdict(shared.join(metrics.true_labels(passages, classes), "id"))
     return metrics.summarise(scored, ["source", "model"], n_classes)

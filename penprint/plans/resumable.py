@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from penprint.config import RunConfig
@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 
 def _prepared(spark: SparkSession, config: RunConfig, progress: str) -> tuple[FoldedData, str]:
     """The stored features and folds for these inputs, made now if no earlier run left them, and their key."""
-    train, stop_words = open_table(spark, config.input_folder, "train_texts"), read_stop_words(spark, config.input_folder)
+    train = open_table(spark, config.input_folder, "train_texts")
+    stop_words = read_stop_words(spark, config.input_folder)
     key = files.fingerprint(spark, [train.path], [stop_words, config.seed, config.n_folds])
     output = Output(spark, progress, "features")
     if not output.versions(key):
@@ -34,7 +35,7 @@ def _prepared(spark: SparkSession, config: RunConfig, progress: str) -> tuple[Fo
             lambda: sparse_featurizer(stop_words, log_style=True).fit(train.texts),
             lambda: stratified_folds(train.rows, config.n_folds, config.seed),
         )
-        features = featurizer.transform(labelled(train.texts)).selectExpr("'train' as split", "id", "author", "features")
+        features = featurizer.transform(labelled(train.texts)).select("id", "author", "features")
         with output.publish(asdict(folds), key) as version:
             features.write.parquet(version)
     version = output.versions(key)[-1]
@@ -67,7 +68,7 @@ def advance_folds(
     classes, missing = data.folds.classes, unfinished()
     if missing:
         log.warning("Folds %s of %s are unfinished; their rows get equal probabilities.", missing, model)
-    holes = data.folds.assign(data.features).where(F.col("fold").isin(missing))
+    holes = data.rows.where(F.col("fold").isin(missing))
     holes = ClassShares([1] * len(classes)).score(holes.select("id", "fold"))
     stored = [version for output in outputs for version in output.versions(key)[-1:]]
     rows = spark.read.schema(holes.schema).parquet(*stored).unionByName(holes)

@@ -52,7 +52,8 @@ def checkpoint_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def best_checkpoint_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the test probabilities of the encoder's best epoch as its submission."""
     tables = [read_table(spark, folder, name) for name in ("epoch_logits", "train_texts", "test_texts")]
-    return one_column_per_class(exports.export_best_checkpoint(*tables, AUTHORS, scratch_folder(spark, "export")), AUTHORS)
+    rows = exports.export_best_checkpoint(*tables, AUTHORS, scratch_folder(spark, "export"))
+    return one_column_per_class(rows, AUTHORS)
 
 
 def batch_score_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +79,7 @@ BEST_CHECKPOINT_SUBMISSION_SQL = f"""
 _HEAD_LOGITS = """(
     SELECT id, if(len(embedding) = 32 AND list_count(embedding) = 32, list_transform(head, lambda class:
         class.bias + list_sum(list_transform(range(1, 33), lambda i: class.weights[i] * embedding[i]))), NULL) AS logits
-    FROM (SELECT DISTINCT *, (SELECT list(head_weights ORDER BY author) FROM head_weights) AS head FROM text_vectors))"""
+    FROM (SELECT DISTINCT *, (SELECT list(head_weights ORDER BY author) FROM head_weights) AS head
+          FROM text_vectors))"""
 
 VECTOR_SCORES_SQL = f"SELECT *, {sql.PREDICTED} AS predicted FROM {sql.softmax(_HEAD_LOGITS)}"

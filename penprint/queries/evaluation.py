@@ -62,7 +62,8 @@ def metrics_by_length(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_by_work(spark: SparkSession, folder: str) -> DataFrame:
     """The three report metrics per source book, to find the books that a model fails on."""
-    labels = metrics.true_labels(read_table(spark, folder, "train_texts").where("work_id is not null"), AUTHORS, "work_id")
+    passages = read_table(spark, folder, "train_texts").where("work_id is not null")
+    labels = metrics.true_labels(passages, AUTHORS, "work_id")
     return metrics.summarise(_verdicts(spark, folder, labels), ["model", "work_id"], len(AUTHORS))
 
 

@@ -12,12 +12,16 @@ from penprint.operators.labels import class_sizes
 from penprint.operators.style import STYLE_FEATURES, with_style
 from penprint.operators.tfidf import BIGRAMS, TRIGRAMS, TermSettings, Vocabulary
 from penprint.queries import shared_sql as sql
-from penprint.runtime import in_parallel, scratch_folder, together, union_all
+from penprint.runtime import scratch_folder, together, union_all
 from penprint.sources.corpus import both_splits, read_passages
 from penprint.sources.outputs import Output
 from penprint.sources.tables import read_stop_words, read_table, read_texts
 
 
+def _output(spark: SparkSession, name: str) -> Output:
+    return Output(spark, scratch_folder(spark, "features"), name)
+
+
 def _vocabulary(spark: SparkSession, folder: str, settings: TermSettings) -> Vocabulary:
     return Vocabulary.fit(read_texts(spark, folder), settings)
 
@@ -56,13 +60,11 @@ def document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and publish the two vocabularies that the trainers use, with column positions and idf."""
-    settings = {"bigrams": BIGRAMS, "trigrams": TRIGRAMS}
-
-    def fit(name: str) -> DataFrame:
-        return _vocabulary(spark, folder, settings[name]).table(spark).select(F.lit(name).alias("setting"), "*")
-
-    output = Output(spark, scratch_folder(spark, "features"), "vocabularies")
-    return output.write_table(union_all(in_parallel(spark, fit, settings)))
+    passages = read_texts(spark, folder)
+    shared = Vocabulary.fit(passages, TermSettings(BIGRAMS.max_words, TRIGRAMS.max_terms))
+    fitted = {"bigrams": shared.shortened(spark, BIGRAMS.max_terms), "trigrams": shared.extended(passages)}
+    both = union_all(found.table(spark).select(F.lit(name).alias("setting"), "*") for name, found in fitted.items())
+    return _output(spark, "vocabularies").write_table(both)
 
 
 def tfidf_bigrams(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +108,7 @@ def stats_tfidf_features(spark: SparkSession, folder: str) -> DataFrame:
     features = featurizer.transform(both_splits(train, test)).select(
         "split", "id", label_of("author", list(sizes)).alias("label"), "features"
     )
-    stored = Output(spark, scratch_folder(spark, "features"), "features").write_table(features, {"classes": list(sizes)})
+    stored = _output(spark, "features").write_table(features, {"classes": list(sizes)})
     return tfidf.vector_entries(stored, ["split", "id"], "features", "feature_index", "value")
 
 
@@ -118,7 +120,7 @@ def lsa_spectrum(spark: SparkSession, folder: str) -> DataFrame:
 def lsa_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all loadings, and return the 15 terms that load most strongly on each latent component."""
     vocabulary, space = _latent_space(spark, folder)
-    output = Output(spark, scratch_folder(spark, "features"), "loadings")
+    output = _output(spark, "loadings")
     return lsa.top_loaded_terms(output.write_table(space.loadings(spark, vocabulary)))
 
 
@@ -132,7 +134,7 @@ def stats_lsa_features(spark: SparkSession, folder: str) -> DataFrame:
     """The tuned model's 210 features. Test passages go through a saved and reloaded copy of the featurizer."""
     train, test = read_texts(spark, folder), read_texts(spark, folder, "test_texts")
     fitted = latent_featurizer(read_stop_words(spark, folder)).fit(train)
-    with Output(spark, scratch_folder(spark, "features"), "featurizer").publish() as version:
+    with _output(spark, "featurizer").publish() as version:
         fitted.save(spark, version)
     features = both_splits(fitted.transform(train), FittedFeaturizer.load(spark, version).transform(test))
     n_features = F.lit(len(fitted.feature_names)).alias("n_features")

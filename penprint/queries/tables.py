@@ -67,7 +67,8 @@ def submission_export(spark: SparkSession, folder: str) -> DataFrame:
 def fold_average_submission(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the mean of the fold models' test predictions as one submission per model."""
     by_fold = handoff.read_stored(spark, folder, "test_probs").where("fold >= 0")
-    return one_column_per_class(exports.export_fold_averages(by_fold, AUTHORS, scratch_folder(spark, "export")), AUTHORS)
+    rows = exports.export_fold_averages(by_fold, AUTHORS, scratch_folder(spark, "export"))
+    return one_column_per_class(rows, AUTHORS)
 
 
 def _text_checks_sql(table: str) -> str:

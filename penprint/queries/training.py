@@ -42,7 +42,8 @@ def full_run_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_ablation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the style features add to TF-IDF: the same cross-validated learner with and without them."""
-    return studies.ablate_style(read_texts(spark, folder), read_stop_words(spark, folder), scratch_folder(spark, "ablation"))
+    output_folder = scratch_folder(spark, "ablation")
+    return studies.ablate_style(read_texts(spark, folder), read_stop_words(spark, folder), output_folder)
 
 
 def linear_oof(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,8 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a classifier, then attribute every unlabelled passage with the reloaded copy."""
     output_folder = scratch_folder(spark, "attribution")
     attribution.train_classifier(spark, folder, output_folder)
-    return attribution.attribute(spark, folder, output_folder, output_folder).withColumnRenamed("probs", "probabilities")
+    verdicts = attribution.attribute(spark, folder, output_folder, output_folder)
+    return verdicts.withColumnRenamed("probs", "probabilities")
 
 
 def resume_unfinished_folds(spark: SparkSession, folder: str) -> DataFrame:

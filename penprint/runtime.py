@@ -3,8 +3,9 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import reduce
+from threading import RLock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_THREADS = 16
+_SETTINGS_LOCK = RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,17 +81,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings during the block and restore the earlier ones afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    with _SETTINGS_LOCK if settings else nullcontext():
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:

@@ -30,6 +30,10 @@ class CheckedTable:
     path: str
     n_columns: int
 
+    @property
+    def id_type(self) -> str:
+        return dict(self.rows.dtypes)["id"]
+
     @property
     def texts(self) -> DataFrame:
         """The rows, divided so that text work keeps every core busy."""

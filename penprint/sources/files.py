@@ -30,6 +30,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last path that matches a pattern, without fetching the others."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
 def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
     """The sizes of the data files at or below a path, listed lazily and without markers or checksums."""
     system, location = _locate(spark, path)

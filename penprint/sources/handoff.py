@@ -77,7 +77,7 @@ def locate(spark: SparkSession, folder: str, kind: str) -> dict[str, str]:
 def _read_file(spark: SparkSession, model: str, path: str, id_type: str) -> Probabilities:
     """Read one file. Its class columns are found by name and put in sorted order."""
     options = {"escape": '"', "mode": "FAILFAST"}
-    header = list(spark.read.options(**options).csv(path).head() or ())
+    header = [name or "" for name in spark.read.options(**options).csv(path).head() or ()]
     if "id" not in header:
         raise InputError(f"{path} has no header with an id column.")
     id_place = header.index("id")

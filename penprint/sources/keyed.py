@@ -18,7 +18,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, output: Output, schema: str | StructType, keys: Sequence[str], precedence: Sequence[str], merge_every: int = 16
+        self,
+        output: Output,
+        schema: str | StructType,
+        keys: Sequence[str],
+        precedence: Sequence[str],
+        merge_every: int = 16,
     ):
         self._output = output
         self._schema = schema

@@ -17,6 +17,7 @@ from penprint.runtime import session_settings, write_and_read
 from penprint.sources import files
 
 MARKER = "_COMPLETE.json"
+_NUMBERED = "v" + "[0-9]" * 8
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -39,7 +40,7 @@ class Output:
 
     def versions(self, tag: str | None = None) -> list[str]:
         """The complete versions, oldest first; with a tag, only those published under it."""
-        name = "v*" if tag is None else f"v*.{tag}.-*"
+        name = f"{_NUMBERED}*" if tag is None else f"{_NUMBERED}.{tag}.-*"
         return [marker.rsplit("/", 1)[0] for marker in files.glob(self.spark, f"{self.path}/{name}/{MARKER}")]
 
     def exists(self) -> bool:
@@ -58,8 +59,8 @@ class Output:
     @contextmanager
     def publish(self, notes: Mapping[str, Any] | None = None, tag: str | None = None) -> Iterator[str]:
         """Yield the folder of a new version, which becomes current when the block ends without error."""
-        versions = self.versions()
-        number = int(versions[-1].rsplit("/", 1)[1][1:9]) + 1 if versions else 1
+        last = files.last_name(self.spark, f"{self.path}/{_NUMBERED}*")
+        number = int(last[1:9]) + 1 if last else 1
         folder = files.NewFolder(self.spark, self.path, f"v{number:08d}" + ("" if tag is None else f".{tag}."))
         yield folder.path
         files.write_json(self.spark, f"{folder.path}/{MARKER}", dict(notes or {}))

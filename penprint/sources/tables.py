@@ -55,9 +55,9 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = list(islice(files.file_sizes(rows.sparkSession, path), cores))
-    if len(sizes) + sum(sizes) // ROW_GROUP_BYTES >= cores:
-        return rows
-    return rows.repartition(cores, rows.columns[0])
+    # A Parquet file splits into row groups; a CSV file with line breaks inside its fields does not split at all.
+    n_pieces = sum(size // ROW_GROUP_BYTES + 1 for size in sizes) if path.endswith(".parquet") else len(sizes)
+    return rows if n_pieces >= cores else rows.repartition(cores, rows.columns[0])
 
 
 def read_texts(spark: SparkSession, folder: str, name: str = "train_texts") -> DataFrame:

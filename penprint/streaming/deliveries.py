@@ -21,7 +21,10 @@ def follow_labelled_uploads(csv_files: DataFrame, run: StreamRun) -> DataFrame:
     parsed = uploads.parse(csv_files, uploads.LABELLED)
     stored = [*PASSAGE_COLUMNS, "position"]
     table = KeyedTable(
-        Output(spark, run.folder, "labelled"), parsed.select(*stored).schema, ("id",), ("arrived_at", "file_id", "position")
+        Output(spark, run.folder, "labelled"),
+        parsed.select(*stored).schema,
+        keys=("id",),
+        precedence=("arrived_at", "file_id", "position"),
     )
     quarantine = Output(spark, run.folder, "quarantine")
 

@@ -12,7 +12,8 @@ from penprint.streaming.runner import StreamRun
 
 def follow_model_metrics(oof: DataFrame, passages: DataFrame, classes: Sequence[str], run: StreamRun) -> DataFrame:
     """Publish each model's metrics over everything that has arrived so far, after every batch."""
-    verdicts = metrics.verdicts(oof.select("model", "id", "probs"), metrics.true_labels(passages, classes), len(classes))
+    labels = metrics.true_labels(passages, classes)
+    verdicts = metrics.verdicts(oof.select("model", "id", "probs"), labels, len(classes))
     return run.publish_state(metrics.summarise(verdicts, ["model"], len(classes)), "comparison")
 
 
@@ -21,7 +22,10 @@ def follow_hourly_metrics(logged: DataFrame, run: StreamRun) -> DataFrame:
     hours = events.hourly_summary(logged)
     # An hour's count grows with every update, so the greatest count marks its newest row.
     table = KeyedTable(
-        Output(logged.sparkSession, run.folder, "hourly_metrics"), hours.schema, ("run_id", "tag", "hour_start"), ("n_events",)
+        Output(logged.sparkSession, run.folder, "hourly_metrics"),
+        hours.schema,
+        keys=("run_id", "tag", "hour_start"),
+        precedence=("n_events",),
     )
     run.each_batch(hours, "update", lambda changed, _: table.upsert(changed))
     return table.read()

@@ -28,7 +28,9 @@ def follow_author_profile(passages: DataFrame, run: StreamRun) -> DataFrame:
     return profile.select("author", "n_rows", "percent", "mean_chars", "mean_words")
 
 
-def follow_top_words(passages: DataFrame, stop_words: Sequence[str], run: StreamRun, n: int = words.TOP_WORDS) -> DataFrame:
+def follow_top_words(
+    passages: DataFrame, stop_words: Sequence[str], run: StreamRun, n: int = words.TOP_WORDS
+) -> DataFrame:
     """Publish each author's ``n`` most frequent words after every batch.
 
     Exact counts of all words live in the stream's state. Counts only grow, so the new leaders are among the old

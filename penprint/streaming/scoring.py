@@ -36,7 +36,8 @@ def follow_vector_scores(vectors: DataFrame, head: encoder.LinearHead, run: Stre
     kept = judged.withColumn("rejected_embedding", F.expr("if(reason is null, null, embedding)"))
     scored = encoder.with_class_columns(head.score(kept), ["id", "reason", "rejected_embedding"], head.classes)
     routed = scored.withColumn("status", F.expr("if(reason is null, 'scored', 'quarantined')"))
-    return run.append(routed, "scores", ["status"]).where("status = 'scored'").drop("reason", "rejected_embedding", "status")
+    stored = run.append(routed, "scores", ["status"])
+    return stored.where("status = 'scored'").drop("reason", "rejected_embedding", "status")
 
 
 def follow_blend(submitted: DataFrame, weights: Mapping[str, float], n_classes: int, run: StreamRun) -> DataFrame:

@@ -111,7 +111,9 @@ def write_awkward_tables(folder) -> None:
         "test_texts": list(zip(test_ids, reversed(TEXTS))),
         "stop_words": [(word,) for word in STOP_WORDS],
         "oof_probs": _probabilities([*ids, 999], {"ensemble": [], "boosted": [], "odd/name =%": []}),
-        "test_probs": _probabilities([*test_ids, 999], {"ensemble": [-1], "boosted": [-1, 0], "linear": [0, 1, 2, 3, 4]}),
+        "test_probs": _probabilities(
+            [*test_ids, 999], {"ensemble": [-1], "boosted": [-1, 0], "linear": [0, 1, 2, 3, 4]}
+        ),
         "epoch_logits": epochs + epochs[::5],
         "text_vectors": vectors + vectors[::2],
         "head_weights": [

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from penprint.errors import InputError
+from penprint.models.blend_weights import BlendFit, fit_weights
 from penprint.operators import blending
 from penprint.plans import blend
 from penprint.queries import blending as queries
@@ -27,11 +28,12 @@ def stored_truths(folder, models) -> tuple[np.ndarray, np.ndarray]:
     rows = rows_of(run_sql(folder, f"SELECT id, model, truth, fold FROM {shared_sql.OOF_VERDICTS}"))
     cells = {(id_, model): (truth, fold) for id_, model, truth, fold in rows}
     ids = [id_ for id_ in {row[0] for row in rows} if all((id_, model) in cells for model in models)]
-    return np.array([[cells[id_, model][0] for model in models] for id_ in ids]), np.array([cells[id_, models[0]][1] for id_ in ids])
+    truths = np.array([[cells[id_, model][0] for model in models] for id_ in ids])
+    return truths, np.array([cells[id_, models[0]][1] for id_ in ids])
 
 
-def fit(spark, truths: np.ndarray) -> blending.BlendFit:
-    return blending.fit_weights(local_table(spark, zip(truths.tolist()), "truths array<double>"), truths.shape[1])
+def fit(spark, truths: np.ndarray) -> BlendFit:
+    return fit_weights(local_table(spark, zip(truths.tolist()), "truths array<double>"), truths.shape[1])
 
 
 def _problems() -> dict[str, np.ndarray]:
@@ -64,7 +66,7 @@ def test_fitted_weights_reach_the_least_loss(spark, name, caplog):
 
 def test_weights_stay_equal_when_they_make_no_difference(spark):
     assert fit(spark, np.repeat(np.linspace(0, 1, 50)[:, None], 2, axis=1)).weights == [0.5, 0.5]
-    assert fit(spark, np.zeros((0, 2))) == blending.BlendFit([0.5, 0.5])
+    assert fit(spark, np.zeros((0, 2))) == BlendFit([0.5, 0.5])
 
 
 def test_weights_over_all_stored_models(spark, small):
@@ -90,12 +92,16 @@ def test_blend_job_publishes_a_submission_that_a_rerun_replaces(spark, small, tm
     _, found = blend.blend_submissions(spark, small, small, folder)
     weights, loss = least_loss(stored_truths(small, blend.DEFAULT_MODELS)[0])
     assert (*found.weights, found.log_loss) == pytest.approx((*weights, loss), abs=1e-6)
-    cells = ", ".join(f"sum(if(model = 'ensemble', {found.weights[0]}, {found.weights[1]}) * {name})" for name in ("dvk", "lmr", "tzo"))
-    expected = run_sql(small, f"SELECT id, {cells} FROM {shared_sql.repaired('test_probs')} WHERE fold = -1 GROUP BY id HAVING count(*) = 2")
+    weight = f"if(model = 'ensemble', {found.weights[0]}, {found.weights[1]})"
+    cells = ", ".join(f"sum({weight} * {name})" for name in ("dvk", "lmr", "tzo"))
+    submitted = f"{shared_sql.repaired('test_probs')} WHERE fold = -1"
+    expected = run_sql(small, f"SELECT id, {cells} FROM {submitted} GROUP BY id HAVING count(*) = 2")
     header, records = read_csv_folder(handoff.locate(spark, folder, handoff.SUBMISSION)["blend"])
     assert header == ["id", "dvk", "lmr", "tzo"]
     assert_same_rows([(int(id_), *map(float, values)) for id_, *values in records], expected)
-    assert_same_rows(queries.blend_job(spark, small), [(*row, found.weights[0], found.log_loss) for row in rows_of(expected)])
+    assert_same_rows(
+        queries.blend_job(spark, small), [(*row, found.weights[0], found.log_loss) for row in rows_of(expected)]
+    )
     alignment = Output(spark, folder, blend.WEIGHTS).notes()["alignment"]
     assert alignment["oof"]["n_ids"] - alignment["oof"]["n_left_out"] == found.n_rows
     assert alignment["submission"]["n_ids"] - alignment["submission"]["n_left_out"] == len(records)
@@ -110,10 +116,16 @@ def test_blend_job_writes_nothing_if_a_model_is_absent(spark, tiny, tmp_path, ab
 
 
 def test_fixed_weights_are_scaled_and_unmatched_ids_are_reported(spark, caplog):
-    rows = [("a", 1, [1.0, 0.0]), ("a", 1, [1.0, 0.0]), ("b", 1, [None, 1.0]), ("a", 2, [0.5, 0.5]), ("c", 2, [0.0, 1.0])]
+    rows = [
+        ("a", 1, [1.0, 0.0]),
+        ("a", 1, [1.0, 0.0]),
+        ("b", 1, [None, 1.0]),
+        ("a", 2, [0.5, 0.5]),
+        ("c", 2, [0.0, 1.0]),
+    ]
     table = local_table(spark, rows, "model string, id bigint, probs array<double>")
     assert blend.blend_fixed(table, 2, {"a": 6, "b": 2}).collect() == [(1, [0.875, 0.25])]
-    assert "1 of 2 ids are left out" in caplog.text
+    assert "1 of 2 ids fail to line up and are left out" in caplog.text
 
 
 @pytest.mark.parametrize("weights", [[0, 0], [-1, 2], [float("nan"), 1], [float("inf"), 1]])

@@ -15,7 +15,13 @@ from tests.support import stored_rows
 
 @pytest.mark.parametrize(
     "second",
-    [("c", 0.0, [1.0, 2.0]), ("b", math.nan, [1.0, 2.0]), ("b", 0.0, [1.0]), ("b", 0.0, [1.0, math.inf]), ("b", 0.0, [None, 1.0])],
+    [
+        ("c", 0.0, [1.0, 2.0]),
+        ("b", math.nan, [1.0, 2.0]),
+        ("b", 0.0, [1.0]),
+        ("b", 0.0, [1.0, math.inf]),
+        ("b", 0.0, [None, 1.0]),
+    ],
 )
 def test_a_damaged_head_is_refused(spark, second):
     table = local_table(spark, [("a", 0.0, [1.0, 2.0]), second], LinearHead.SCHEMA)
@@ -28,9 +34,13 @@ def tokenizer_path(tmp_path_factory) -> str:
     """A small tokenizer, made up for the tests, that frames its input with ids 0 and 1."""
     tokenizer = Tokenizer(models.BPE())
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    trainer = trainers.BpeTrainer(vocab_size=300, special_tokens=["<s>", "</s>"], initial_alphabet=pre_tokenizers.ByteLevel.alphabet())
+    trainer = trainers.BpeTrainer(
+        vocab_size=300, special_tokens=["<s>", "</s>"], initial_alphabet=pre_tokenizers.ByteLevel.alphabet()
+    )
     tokenizer.train_from_iterator(TEXTS[1:], trainer)
-    tokenizer.post_processor = processors.TemplateProcessing(single="<s> $A </s>", special_tokens=[("<s>", 0), ("</s>", 1)])
+    tokenizer.post_processor = processors.TemplateProcessing(
+        single="<s> $A </s>", special_tokens=[("<s>", 0), ("</s>", 1)]
+    )
     path = str(tmp_path_factory.mktemp("tokenizer") / "tokenizer.json")
     tokenizer.save(path)
     return path

@@ -63,7 +63,9 @@ def test_saved_featurizer_gives_style_and_latent_features(spark, small, exact):
     assert_close_to_spectrum(np.linalg.norm(matrix[[row.split == "train" for row in rows], 10:], axis=0), exact[1])
     first_seen = {}
     for row in rows:
-        np.testing.assert_allclose(row.features, first_seen.setdefault(texts[row.split][row.id], row.features), atol=1e-12)
+        np.testing.assert_allclose(
+            row.features, first_seen.setdefault(texts[row.split][row.id], row.features), atol=1e-12
+        )
 
 
 def test_projection_of_a_low_rank_corpus_is_exact_and_zero_beyond_its_rank(spark, awkward):
@@ -91,14 +93,20 @@ def test_a_corpus_without_tokens_can_be_fitted_saved_and_loaded(spark, tmp_path,
     passages = local_table(spark, [(1, "?"), (2, "")], "id bigint, text string")
     Featurizer(TermSettings(2, 10), ["a"], n_components).fit(passages).save(spark, f"{tmp_path}/saved")
     rows = FittedFeaturizer.load(spark, f"{tmp_path}/saved").transform(passages).collect()
-    assert [row.features.toArray()[:10].tolist() for row in sorted(rows)] == [list(plain.style(t, [])) for t in ("?", "")]
+    assert [row.features.toArray()[:10].tolist() for row in sorted(rows)] == [
+        list(plain.style(t, [])) for t in ("?", "")
+    ]
     assert not any(row.features.toArray()[10:].any() for row in rows)
 
 
 def test_featurizer_is_a_pipeline_stage(spark):
     rows = [(id_, ["red rose", "blue sea"][id_ % 2], "xy"[id_ % 2]) for id_ in range(20)]
     passages = local_table(spark, rows, "id bigint, text string, author string")
-    stages = [StringIndexer(inputCol="author", outputCol="label"), Featurizer(TermSettings(2, 10), None), LogisticRegression(maxIter=3)]
+    stages = [
+        StringIndexer(inputCol="author", outputCol="label"),
+        Featurizer(TermSettings(2, 10), None),
+        LogisticRegression(maxIter=3),
+    ]
     assert Pipeline(stages=stages).fit(passages).transform(passages).where("prediction != label").isEmpty()
 
 

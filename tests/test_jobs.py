@@ -13,7 +13,19 @@ from penprint.errors import InputError, NotFittedError
 from penprint.models import head as head_model
 from penprint.models.linear import Linear
 from penprint.operators.featurizer import sparse_featurizer
-from penprint.plans import attribution, blend, exploration, exports, full_run, head, ingest, report, resumable, studies, trainers
+from penprint.plans import (
+    attribution,
+    blend,
+    exploration,
+    exports,
+    full_run,
+    head,
+    ingest,
+    report,
+    resumable,
+    studies,
+    trainers,
+)
 from penprint.queries import training, tuning
 from penprint.runtime import local_table
 from penprint.sources import handoff
@@ -49,11 +61,16 @@ def test_the_full_run_resumes_after_a_stop_and_reports_what_it_wrote(spark, smal
     with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="made-up stop"):
         stopping.setattr(blend, "blend_submissions", fail)
         full_run.run_all(spark, config)
-    for module, stage in ((trainers, "train_boosted"), (trainers, "train_ensemble"), (head, "train_head"), (exploration, "explore")):
-        monkeypatch.setattr(module, stage, fail)
+    for stage in ("trainers.train_boosted", "trainers.train_ensemble", "head.train_head", "exploration.explore"):
+        monkeypatch.setattr(f"penprint.plans.{stage}", fail)
     rows = {row.model: row for row in full_run.run_all(spark, config).collect()}
 
-    assert {model: row.scored_on for model, row in rows.items()} == {"ensemble": "oof", "boosted": "oof", "blend": "oof", "head": "holdout"}
+    assert {model: row.scored_on for model, row in rows.items()} == {
+        "ensemble": "oof",
+        "boosted": "oof",
+        "blend": "oof",
+        "head": "holdout",
+    }
     assert rows["blend"].log_loss <= min(rows["ensemble"].log_loss, rows["boosted"].log_loss) + 1e-9
     test_ids = {row["id"] for row in stored_rows(small, "test_texts")}
     for model, row in rows.items():
@@ -68,7 +85,9 @@ def test_the_full_run_resumes_after_a_stop_and_reports_what_it_wrote(spark, smal
     assert {("boosted", "Fold/LogLoss", fold) for fold in range(5)} <= logged.keys()
     assert min(logged["head", "eval/log_loss", epoch] for epoch in (1, 2, 3)) == pytest.approx(rows["head"].log_loss)
     assert trainers.settings_output(spark, folder, "boosted").notes()["settings"]["n_rounds"] == QUICK.boosted_rounds
-    sections = {path.name for path in local(Output(spark, folder, exploration.REPORT).current()).iterdir() if path.is_dir()}
+    sections = {
+        path.name for path in local(Output(spark, folder, exploration.REPORT).current()).iterdir() if path.is_dir()
+    }
     assert sections == {"shape", "classes", "lengths", "style", "words", "correlation"}
     assert len(read_csv_folder(Output(spark, folder, report.COMPARISON).current())[1]) == 4
 
@@ -89,7 +108,9 @@ def test_folds_that_miss_the_time_limit_get_equal_probabilities(spark, tiny, tmp
     assert sum(set(own.values()) != {1 / 3} for own in oof.values()) == math.ceil(len(oof) / 3)
     assert "Folds [1, 2] of ensemble are unfinished" in caplog.text
     files = (("oof", oof), ("test", test))
-    assert_same_rows(result, [(split, id_, *cell) for split, probs in files for id_, own in probs.items() for cell in own.items()])
+    assert_same_rows(
+        result, [(split, id_, *cell) for split, probs in files for id_, own in probs.items() for cell in own.items()]
+    )
 
 
 def test_labels_that_only_memorising_could_predict_are_not_predicted(spark):
@@ -152,7 +173,9 @@ def test_passages_without_a_usable_vector_get_equal_probabilities(spark, awkward
 
 def test_ablation_metrics_follow_from_the_written_files(spark, small, tmp_path):
     authors = authors_of(small)
-    rows = sorted(studies.ablate_style(read_table(spark, small, "train_texts"), ["the"], str(tmp_path), n_folds=2).collect())
+    rows = sorted(
+        studies.ablate_style(read_table(spark, small, "train_texts"), ["the"], str(tmp_path), n_folds=2).collect()
+    )
     assert [row[:3] for row in rows] == [("tfidf", 5000, len(authors)), ("tfidf_stats", 5010, len(authors))]
     for row in rows:
         assert loss_of(published(spark, tmp_path, handoff.OOF, row.feature_set), authors) == pytest.approx(row.log_loss)
@@ -169,10 +192,13 @@ def test_exported_files_read_back_unchanged_and_feed_the_report(spark, awkward,
     submitted = handoff.finished(handoff.read_stored(spark, awkward, "test_probs"))
     exported = {
         handoff.OOF: exports.export_out_of_fold(handoff.read_stored(spark, awkward, "oof_probs"), AUTHORS, folder),
-        handoff.SUBMISSION: exports.export_submissions(submitted, read_table(spark, awkward, "test_texts"), AUTHORS, folder),
+        handoff.SUBMISSION: exports.export_submissions(
+            submitted, read_table(spark, awkward, "test_texts"), AUTHORS, folder
+        ),
     }
     for kind, rows in exported.items():
-        assert sorted(handoff.read(spark, folder, kind).rows.collect()) == sorted(rows.select("model", "id", "probs").collect())
+        read_back = handoff.read(spark, folder, kind).rows
+        assert sorted(read_back.collect()) == sorted(rows.select("model", "id", "probs").collect())
     holes = {
         (row["model"], row["id"])
         for row in stored_rows(awkward, "oof_probs")
@@ -180,7 +206,9 @@ def test_exported_files_read_back_unchanged_and_feed_the_report(spark, awkward,
     }
     warned = [record.args[:2] for record in caplog.records if "had missing probabilities" in record.message]
     assert holes and warned == sorted(Counter(model for model, _ in holes).items())
-    assert_same_rows(report.report_metrics(spark, awkward, folder, folder), report.report_metrics(spark, awkward, awkward, folder))
+    assert_same_rows(
+        report.report_metrics(spark, awkward, folder, folder), report.report_metrics(spark, awkward, awkward, folder)
+    )
 
 
 def test_the_report_skips_an_absent_model_and_counts_unmatched_ids(spark, tmp_path, caplog):
@@ -188,7 +216,9 @@ def test_the_report_skips_an_absent_model_and_counts_unmatched_ids(spark, tmp_pa
     deliver(tmp_path, "oof_probs", [(1, "m", 0, 0.5, 0.25, 0.25), (9, "m", 0, 1.0, 0.0, 0.0)])
     report.report_metrics(spark, str(tmp_path), str(tmp_path), str(tmp_path), ["m", "gone"])
     output = Output(spark, str(tmp_path), report.COMPARISON)
-    assert read_csv_folder(output.current()) == (["Model", "Accuracy", "F1-Macro", "LogLoss"], [["m", "1.0", "1.0", str(math.log(2))]])
+    header, records = read_csv_folder(output.current())
+    assert header == ["Model", "Accuracy", "F1-Macro", "LogLoss"]
+    assert records == [["m", "1.0", "1.0", str(math.log(2))]]
     assert output.notes()["alignment"] == {"m": {"n_without_label": 1, "n_without_prediction": 2}}
     assert "'gone' has no probabilities" in caplog.text
 
@@ -202,21 +232,27 @@ def test_metric_loads_can_be_split_anyhow_and_run_twice(spark, awkward, tmp_path
 
 
 def test_the_command_line_trains_and_attributes_from_csv(spark, tmp_path, capsys):
-    lines = [f'id{number},"{["Red, red rose!", "deep blue sea"][number % 2]}",{"xy"[number % 2]}\n' for number in range(20)]
+    lines = [
+        f'id{number},"{["Red, red rose!", "deep blue sea"][number % 2]}",{"xy"[number % 2]}\n' for number in range(20)
+    ]
     (tmp_path / "train.csv").write_text("id,text,author\n" + "".join(lines))
     (tmp_path / "test.csv").write_text("id,text\nnew,the blue sea\n")
     folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
     assert cli.main(["attribute", *folders]) == 1
     assert "No trained model" in capsys.readouterr().err
     assert cli.main(["fit", *folders]) == cli.main(["attribute", *folders]) == 0
-    header, [(id_, _, second)] = read_csv_folder(handoff.locate(spark, f"{tmp_path}/out", handoff.SUBMISSION)["classifier"])
+    header, [(id_, _, second)] = read_csv_folder(
+        handoff.locate(spark, f"{tmp_path}/out", handoff.SUBMISSION)["classifier"]
+    )
     assert (header, id_) == (["id", "x", "y"], "new") and float(second) > 0.5
 
 
 def test_options_override_the_configuration_file(tmp_path):
     path = tmp_path / "run.toml"
     path.write_text('input_folder = "in"\noutput_folder = "out"\nseed = 1\n[budget]\nn_trials = 7\n')
-    assert cli.parse(["run", "--config", str(path), "--seed", "2"]) == ("run", RunConfig("in", "out", 2, budget=Budget(n_trials=7)))
+    assert cli.parse(["run", "--config", str(path), "--seed", "2"]) == (
+        "run", RunConfig("in", "out", 2, budget=Budget(n_trials=7))
+    )
     for settings in ({"sead": 1}, {"budget": {"n_trials": 0}}):
         with pytest.raises(InputError):
             RunConfig.from_mapping({"input_folder": "in", "output_folder": "out", **settings})

@@ -42,12 +42,15 @@ def test_a_class_absent_from_training_keeps_its_cell(spark, learner):
 
 
 def test_the_learning_curve_equals_the_loss_of_shorter_models(spark):
-    rows, validation = TrainingRows.of(blobs(spark, [0, 1, 2, 3] * 150), [150] * 4 + [0]), blobs(spark, [0, 1, 2, 3, 4] * 40, 1)
+    rows = TrainingRows.of(blobs(spark, [0, 1, 2, 3] * 150), [150] * 4 + [0])
+    validation = blobs(spark, [0, 1, 2, 3, 4] * 40, seed=1)
     settings = {"max_depth": 3, "row_share": 0.8, "min_leaf_rows": 5}
     models = {length: BoostedTrees(length, **settings).fit(rows) for length in (2, 5)}
     curve = models[5].learning_curve(validation)
     for length, model in models.items():
-        assert curve[length - 1] == pytest.approx(log_loss([row.probs[row.label] for row in model.score(validation).collect()]))
+        assert curve[length - 1] == pytest.approx(
+            log_loss([row.probs[row.label] for row in model.score(validation).collect()])
+        )
 
 
 def test_boosting_goes_on_while_it_gains_and_stops_when_it_does_not(spark):
@@ -59,7 +62,8 @@ def test_boosting_goes_on_while_it_gains_and_stops_when_it_does_not(spark):
 
 def test_drawn_settings_are_distinct_repeatable_and_in_range():
     drawn = search.draw_settings(200, 1000, seed=42)
-    assert len(set(drawn)) == 200 and drawn[:5] == search.draw_settings(5, 1000, seed=42) != search.draw_settings(5, 1000, 1)
+    assert len(set(drawn)) == 200
+    assert drawn[:5] == search.draw_settings(5, 1000, seed=42) != search.draw_settings(5, 1000, 1)
     assert {trees.max_depth for trees in drawn} == set(range(3, 11))
     assert all(0.01 <= trees.learning_rate <= 0.3 and 1e-8 <= trees.min_gain <= 1 for trees in drawn)
     assert all(0.5 <= share <= 1 for trees in drawn for share in (trees.row_share, trees.feature_share))
@@ -114,4 +118,6 @@ def test_saved_and_streamed_scores_agree_and_follow_the_class_shares(spark, smal
     means = np.mean([row.probabilities for row in rows], axis=0)
     np.testing.assert_allclose(means, [shares[name] / shares.total() for name in classes], atol=0.05)
     streamed = {(row.id, row.candidate): row.probability for row in streams.stream_text_scoring(spark, small).collect()}
-    assert streamed == pytest.approx({(row.id, name): p for row in rows for name, p in zip(classes, row.probabilities)}, abs=1e-6)
+    assert streamed == pytest.approx(
+        {(row.id, name): p for row in rows for name, p in zip(classes, row.probabilities)}, abs=1e-6
+    )

@@ -58,7 +58,12 @@ def test_only_tables_in_few_files_are_spread(spark, plan_of, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [evaluation.metrics_by_work, blending.blend_loss_grid, tables.handoff_checks, exploration.class_distribution]
+    "query", [
+        evaluation.metrics_by_work,
+        blending.blend_loss_grid,
+        tables.handoff_checks,
+        exploration.class_distribution,
+    ]
 )
 def test_queries_that_need_no_text_do_not_read_it(spark, plan_of, tiny, query):
     assert "text:string" not in plan_of(query(spark, tiny))

@@ -27,7 +27,9 @@ def test_boxes_equal_numpy_for_any_sign_scale_and_group_size(spark):
     for name, group in groups.items():
         q1, median, q3 = np.quantile(group, [0.25, 0.5, 0.75]).tolist()
         inside = group[(group >= q1 - 1.5 * (q3 - q1) - 1e-9) & (group <= q3 + 1.5 * (q3 - q1) + 1e-9)].tolist()
-        expected.append((name, len(group), q1, median, q3, min(q1, *inside), max(q3, *inside), len(group) - len(inside)))
+        expected.append(
+            (name, len(group), q1, median, q3, min(q1, *inside), max(q3, *inside), len(group) - len(inside))
+        )
     assert_same_rows(boxes.box_summary(boxes.value_counts(values, ["name"]), ["name"]), expected)
 
 
@@ -69,7 +71,9 @@ def test_sketched_top_words_keep_their_error_bound(spark, small, counters, preci
     truth = defaultdict(Counter)
     for author, word, count in rows_of(run_sql(small, exploration.WORD_FREQUENCIES_SQL)):
         truth[author][word] = count
-    sketched = words.sketch_top_words(read_texts(spark, small), "author", read_stop_words(spark, small), counters=counters)
+    sketched = words.sketch_top_words(
+        read_texts(spark, small), "author", read_stop_words(spark, small), counters=counters
+    )
     found = sorted(sketched.collect())
     for author, counts in truth.items():
         own = [row for row in found if row.author == author]
@@ -77,12 +81,16 @@ def test_sketched_top_words_keep_their_error_bound(spark, small, counters, preci
         assert_heavy_hitters({row.word: row.estimate for row in own}, counts, 15, counts.total() / precision)
 
 
-@pytest.mark.parametrize(("data", "n", "precision"), [("small", 10_000, 10**6), ("small", 100, 10**4), ("awkward", 10_000, 10**6)])
+@pytest.mark.parametrize(
+    ("data", "n", "precision"), [("small", 10_000, 10**6), ("small", 100, 10**4), ("awkward", 10_000, 10**6)]
+)
 def test_lossy_vocabulary_keeps_its_error_bound(spark, request, data, n, precision):
     folder = request.getfixturevalue(data)
     truth = Counter(term for row in stored_rows(folder, "train_texts") for term in plain.terms(row["text"], 3))
     found = sorted(terms.estimate_top_terms(read_texts(spark, folder), 3, n, precision).collect())
-    assert [(row.term_rank, row.total_terms) for row in found] == [(rank + 1, truth.total()) for rank in range(len(found))]
+    assert [(row.term_rank, row.total_terms) for row in found] == [
+        (rank + 1, truth.total()) for rank in range(len(found))
+    ]
     assert_heavy_hitters({row.term: row.estimate for row in found}, truth, n, truth.total() / precision)
 
 
@@ -105,6 +113,8 @@ def test_distinct_terms_are_within_five_percent(spark, request, data):
         for term in plain.terms(row["text"], 3) if row["author"] is not None else ():
             truth[row["author"], term.count(" ") + 1][term] += 1
     found = features.approx_distinct_terms(spark, folder).collect()
-    assert {(row.author, row.n_words): row.occurrences for row in found} == {key: bag.total() for key, bag in truth.items()}
+    assert {(row.author, row.n_words): row.occurrences for row in found} == {
+        key: bag.total() for key, bag in truth.items()
+    }
     for row in found:
         assert row.distinct_terms == pytest.approx(len(truth[row.author, row.n_words]), rel=0.05)

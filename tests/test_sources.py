@@ -46,7 +46,14 @@ def test_a_tagged_load_is_appended_once(spark, tmp_path):
 def test_upserts_keep_the_greatest_row_through_merges_and_repeats(spark, tmp_path):
     schema = "key int, stamp int, value string"
     table = KeyedTable(Output(spark, str(tmp_path), "table"), schema, ["key"], ["stamp"], merge_every=2)
-    loads = [[(1, 5, "a"), (2, 1, "b")], [(1, 4, "late")], [(2, 2, None)], [], [(1, 5, "a"), (2, 1, "b")], [(3, 0, "c")]]
+    loads = [
+        [(1, 5, "a"), (2, 1, "b")],
+        [(1, 4, "late")],
+        [(2, 2, None)],
+        [],
+        [(1, 5, "a"), (2, 1, "b")],
+        [(3, 0, "c")],
+    ]
     for load in loads:
         table.upsert(local_table(spark, load, schema))
     assert_same_rows(table.read(), [(1, 5, "a"), (2, 2, None), (3, 0, "c")])
@@ -62,7 +69,9 @@ def test_the_scalar_log_keeps_earlier_runs(spark, tmp_path):
 def test_handoff_files_survive_any_model_and_class_name(spark, tmp_path):
     classes, model = sorted(["lmr", "LMR", " lmr", 'a,"b".`c']), "../odd name=%"
     rows = [(" id,1", [0.1, 1e-300, 1 / 3, 0.0]), ("#2", [1.0, None, 0.0, 0.0])]
-    handoff.write(local_table(spark, rows, "id string, probs array<double>"), classes, str(tmp_path), handoff.OOF, model)
+    handoff.write(
+        local_table(spark, rows, "id string, probs array<double>"), classes, str(tmp_path), handoff.OOF, model
+    )
     found = handoff.read(spark, str(tmp_path), handoff.OOF, id_type="string")
     assert found.classes == classes
     assert_same_rows(found.rows, [(model, *row) for row in rows])

@@ -85,7 +85,9 @@ def test_folds_depend_on_the_seed_but_not_on_order_or_ids(spark, small):
 
 def test_folds_stay_exact_when_the_cuts_take_many_passes(spark, monkeypatch):
     monkeypatch.setattr(splits, "HISTOGRAM_CELLS", 16)
-    passages = spark.range(50_003).selectExpr("concat('id', id) as id", "if(id % 10 < 9, 'hot', string(id % 4)) as author")
+    passages = spark.range(50_003).selectExpr(
+        "concat('id', id) as id", "if(id % 10 < 9, 'hot', string(id % 4)) as author"
+    )
     assert_balanced(splits.stratified_folds(passages, 4).assign(passages).collect(), 4)
 
 

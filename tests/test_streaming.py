@@ -72,7 +72,9 @@ def test_hourly_metrics(in_pieces, awkward):
 
 def test_blend(in_pieces, tiny):
     def job(rows, run):
-        return scoring.follow_blend(handoff.finished(handoff.packed(rows, AUTHORS)), {"ensemble": 2, "boosted": 2}, 3, run)
+        return scoring.follow_blend(
+            handoff.finished(handoff.packed(rows, AUTHORS)), {"ensemble": 2, "boosted": 2}, 3, run
+        )
 
     assert_matches_sql(one_column_per_class(in_pieces(tiny, "test_probs", job), AUTHORS), tiny, streams.EVEN_BLEND_SQL)
 
@@ -83,7 +85,9 @@ def test_blend_waits_for_the_partner_and_ignores_later_repeats(spark, tmp_path):
     for delivery in (halves[:1], halves[1:], halves):
         deliver(tmp_path, "test_probs", delivery)
         rows = handoff.packed(stream_table(spark, str(tmp_path), "test_probs"), AUTHORS)
-        results.append(scoring.follow_blend(rows, {"ensemble": 3, "boosted": 1}, 3, StreamRun(f"{tmp_path}/work")).collect())
+        results.append(
+            scoring.follow_blend(rows, {"ensemble": 3, "boosted": 1}, 3, StreamRun(f"{tmp_path}/work")).collect()
+        )
     assert results == [[], *[[(1, [0.75, 0.25, 0.0])]] * 2]
 
 
@@ -115,4 +119,6 @@ def test_uploads_and_their_quarantine(spark, in_pieces, small, tmp_path):
     result = in_pieces(small, "csv_files", deliveries.follow_labelled_uploads)
     assert_same_rows(result, streams.stream_csv_upsert(spark, small))
     quarantine = Output(spark, f"{tmp_path}/work", "quarantine").read_history(uploads.QUARANTINE_SCHEMA)
-    assert_same_rows(quarantine, uploads.rejected(uploads.parse(read_table(spark, small, "csv_files"), uploads.LABELLED)))
+    assert_same_rows(
+        quarantine, uploads.rejected(uploads.parse(read_table(spark, small, "csv_files"), uploads.LABELLED))
+    )

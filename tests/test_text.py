@@ -34,7 +34,9 @@ def test_style_features_follow_python_string_rules(spark, texts):
 def test_cleaning_and_tokens_follow_python_string_rules(spark, texts):
     texts = [*texts, *TEXTS, "ΟΔΟΣ ΟΔΟΣ. Σ"]
     once = text.cleaned("text")
-    found = passages(spark, texts).select("id", once.alias("once"), text.cleaned(once).alias("twice"), text.tokens("text"))
+    found = passages(spark, texts).select(
+        "id", once.alias("once"), text.cleaned(once).alias("twice"), text.tokens("text")
+    )
     expected = [(id_, plain.cleaned(body), plain.cleaned(body), plain.tokens(body)) for id_, body in enumerate(texts)]
     assert_same_rows(found, expected)
 

@@ -15,7 +15,12 @@ from penprint.sources.tables import AUTHORS, read_table
 from tests.awkward import at
 from tests.support import assert_same_rows, deliver, stored_rows
 
-NEEDED = {"train": ("id", "text", "author"), "test": ("id", "text"), "oof": ("id", *AUTHORS), "submission": ("id", *AUTHORS)}
+NEEDED = {
+    "train": ("id", "text", "author"),
+    "test": ("id", "text"),
+    "oof": ("id", *AUTHORS),
+    "submission": ("id", *AUTHORS),
+}
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 END = "end of file"
 
@@ -26,10 +31,16 @@ HAND_MADE = [
     ("train", "id,text,author"),
     ("train", "id,Text,author\n1,a,b\n"),
     ("train", 'id,text,"author'),
-    ("train", '\ufeff"author",row,"text",id\r\n\r\nx,0," a,""b""\r\n\n c\\",1\r\n"",1,,2\r\nNA,2,null,3\r\nx,3,y,""\r\n'),
+    (
+        "train",
+        '\ufeff"author",row,"text",id\r\n\r\nx,0," a,""b""\r\n\n c\\",1\r\n"",1,,2\r\nNA,2,null,3\r\nx,3,y,""\r\n',
+    ),
     ("train", '\nid,text,author\n1,say "hi",x\n1,lone\rreturn,x\n \n2,too,many,fields\n3,few\n4,"cut,x\n5,lost,x\n'),
     ("test", 'id,text,author\n1,"quoted" tail,ignored\n1,"quoted" tail,ignored\n2,"",'),
-    ("oof", "id,dvk,lmr,tzo\n1,.5,5.,-1e-3\n2,,NaN,nan\n3, 1,0,0\n4,inf,0,0\n5,1d,0,0\n6,0x1p3,0,0\n7,1.2.3,0,0\n8,+7,0,0"),
+    (
+        "oof",
+        "id,dvk,lmr,tzo\n1,.5,5.,-1e-3\n2,,NaN,nan\n3, 1,0,0\n4,inf,0,0\n5,1d,0,0\n6,0x1p3,0,0\n7,1.2.3,0,0\n8,+7,0,0",
+    ),
     ("submission", 'tzo,lmr,dvk,id,note\n"0.1",0.2,0.7,a,error\n0.1,0.2,"0.7\n",b,\n'),
     ("other", "id,text\n1,a\n"),
 ]
@@ -38,7 +49,11 @@ HAND_MADE = [
 def judge(kind: str, content: str | None) -> tuple[str, list[tuple], int]:
     """A file's status, accepted records and number of rejected ones, by way of Python's csv module."""
     body = re.sub(r"\r(?!\n)", "\a", (content or "").removeprefix("\ufeff"))
-    records = [[field.replace("\a", "\r") for field in row] for row in csv.reader(io.StringIO(f"{body}\n{END}", newline="")) if row]
+    records = [
+        [field.replace("\a", "\r") for field in row] for row in csv.reader(
+            io.StringIO(f"{body}\n{END}", newline="")
+        ) if row
+    ]
     n_unclosed = int(records.pop() != [END])
     if not records:
         return "bad_header" if n_unclosed else "empty", [], 0
@@ -63,7 +78,11 @@ def distinct_files(folder, kinds=NEEDED) -> list[dict]:
 def broken(spark, tmp_path_factory) -> str:
     source = random.Random(5)
     noise = ["".join(source.choices('ab,,""\n\n\r\\ ', k=source.randrange(40))) for _ in range(400)]
-    contents = [*HAND_MADE, *[("test", f"id,text\n{body}") for body in noise], *[("train", f"id,text,author\n{body}") for body in noise]]
+    contents = [
+        *HAND_MADE,
+        *[("test", f"id,text\n{body}") for body in noise],
+        *[("train", f"id,text,author\n{body}") for body in noise],
+    ]
     rows = [(number, kind, f"{number}.csv", at(number % 3), content) for number, (kind, content) in enumerate(contents)]
     folder = tmp_path_factory.mktemp("uploads")
     deliver(folder, "csv_files", rows + rows[:20])
@@ -82,7 +101,10 @@ def test_audit_agrees_with_the_csv_module(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("query", "kinds"), [(tables.load_text_csv, ("train", "test")), (tables.load_probability_csv, ("oof", "submission"))]
+    ("query", "kinds"), [
+        (tables.load_text_csv, ("train", "test")),
+        (tables.load_probability_csv, ("oof", "submission")),
+    ]
 )
 def test_loaded_records_agree_with_the_csv_module(spark, folder, query, kinds):
     expected = [
@@ -126,6 +148,8 @@ def test_records_go_to_their_tables_and_rejects_to_the_quarantine(spark, broken,
 
 def test_a_huge_field_and_a_long_file_are_read_whole(spark, tmp_path):
     many = "".join(f"{number},short\n" for number in range(100_000))
-    deliver(tmp_path, "csv_files", [(1, "test", "big.csv", at(0), 'id,text\nbig,"' + 'a""b,\n' * 200_000 + f'"\n{many}')])
+    deliver(
+        tmp_path, "csv_files", [(1, "test", "big.csv", at(0), 'id,text\nbig,"' + 'a""b,\n' * 200_000 + f'"\n{many}')]
+    )
     found = tables.load_text_csv(spark, str(tmp_path)).selectExpr("count(*)", "max(length(text))").first()
     assert found == (100_001, 5 * 200_000)
