@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -114,16 +113,12 @@ class FittedFeaturizer(Model):
         if not files.exists(spark, f"{folder}/featurizer.json"):
             raise NotFittedError(f"No fitted featurizer was saved in {folder}.")
         settings = files.read_json(spark, f"{folder}/featurizer.json")
-        entries = spark.read.schema(Vocabulary.SCHEMA).parquet(f"{folder}/vocabulary").toArrow().sort_by("term")
+        entries = spark.read.schema(Vocabulary.SCHEMA).parquet(f"{folder}/vocabulary")
+        vocabulary = Vocabulary.from_table(entries, TermSettings(**settings["terms"]))
         space = None
         if "singular_values" in settings:
-            singular_values = np.array(settings["singular_values"])
-            rank = np.count_nonzero(singular_values)
-            loadings = spark.read.parquet(f"{folder}/loadings").toArrow().sort_by("term")["loadings"]
-            directions = np.zeros((len(entries), len(singular_values)))
-            directions[:, :rank] = loadings.combine_chunks().flatten().to_numpy().reshape(len(entries), rank)
-            space = LatentSpace(directions, singular_values, settings["energy"])
-        vocabulary = Vocabulary(TermSettings(**settings["terms"]), entries)
+            loadings = spark.read.schema(LatentSpace.SCHEMA).parquet(f"{folder}/loadings")
+            space = LatentSpace.from_loadings(loadings, settings["singular_values"], settings["energy"])
         return cls(vocabulary, settings["stop_words"], space, settings["log_style"])
 
 

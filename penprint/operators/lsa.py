@@ -1,13 +1,13 @@
 """Latent semantic analysis: the leading right singular vectors of the uncentred TF-IDF matrix X.
 
 The fit is a randomised block Krylov method (Musco and Musco, 2015). Each pass multiplies a thin block of
-directions by X'X: every task handles its own rows, and the partial products are added up in a tree of shuffles.
+directions by X'X: every task handles its own rows, and a shuffle adds the partial products slab by slab.
 A few passes suffice, where a Lanczos solver would read the data hundreds of times. Only blocks of vocabulary
 size by component count are broadcast or collected.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,8 @@ MAX_BLOCK_CELLS = 12_000_000
 MIN_TASK_ROWS = 6_000
 MAX_TASK_ROWS = 5_000_000
 ROWS_PER_TILE = 12
-FAN_IN = 8
+MAX_SLABS = 256
+SLAB_SCHEMA = "number bigint, slab binary"
 # Squared lengths below this share of the greatest are rounding noise.
 NOISE = 1e-13
 
@@ -53,41 +54,39 @@ def _tiles(indices: pa.ListArray, values: pa.ListArray) -> Iterator[tuple[slice,
         yield slice(first, end), columns, tile
 
 
-def _as_row(partial: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"partial": [partial.tobytes()]})
+def _as_rows(slabs: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for number, slab in slabs.items():
+        yield pa.record_batch({"number": [number], "slab": [slab.tobytes()]})
 
 
-def _added(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
-    result = np.zeros(size)
+def _added(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    """The sum of the slabs with each number."""
+    sums = defaultdict(float)
     for batch in batches:
-        for partial in batch["partial"]:
-            result += np.frombuffer(partial.as_buffer())
-    return result
+        for number, slab in zip(batch["number"].to_pylist(), batch["slab"]):
+            sums[number] += np.frombuffer(slab.as_buffer())
+    return sums
 
 
 def _gram_times(rows: DataFrame, n_tasks: int, block: np.ndarray) -> np.ndarray:
     """X'X times a block, in one pass over the rows of X."""
-    shared, size = rows.sparkSession.sparkContext.broadcast(block), block.size
+    shared, n_slabs = rows.sparkSession.sparkContext.broadcast(block), min(n_tasks, MAX_SLABS)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(shared.value.shape)
         for batch in batches:
             for _, columns, tile in _tiles(batch["indices"], batch["values"]):
                 product[columns] += tile.T @ (tile @ shared.value[columns])
-        yield _as_row(product)
+        return _as_rows(dict(enumerate(np.array_split(product, n_slabs))))
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_row(_added(batches, size))
-
-    partials = rows.coalesce(n_tasks).mapInArrow(multiply, "partial binary")
-    while n_tasks > FAN_IN:
-        n_tasks = math.ceil(n_tasks / FAN_IN)
-        keyed = partials.withColumn("task", F.spark_partition_id())
-        partials = keyed.repartition(n_tasks, "task").mapInArrow(add, "partial binary")
+    partials = rows.coalesce(n_tasks).mapInArrow(multiply, SLAB_SCHEMA)
+    by_slab = partials.repartitionById(n_slabs, F.col("number").cast("int"))
+    sums = by_slab.mapInArrow(lambda batches: _as_rows(_added(batches)), SLAB_SCHEMA)
     try:
-        return _added(partials.toArrow().to_batches(), size).reshape(block.shape)
+        slabs = _added(sums.toArrow().to_batches())
     finally:
         shared.destroy()
+    return np.concatenate([slabs[number] for number in range(n_slabs)]).reshape(block.shape)
 
 
 def _random_start(vocabulary: Vocabulary, block_size: int, seed: int) -> np.ndarray:
@@ -145,6 +144,8 @@ class LatentSpace:
     entries of X, which is its number of non-zero rows.
     """
 
+    SCHEMA = "term string, loadings array<double>"
+
     directions: np.ndarray
     singular_values: np.ndarray
     energy: float
@@ -168,6 +169,15 @@ class LatentSpace:
             singular_values[:rank] = np.sqrt(squares)
         return cls(directions, singular_values, energy)
 
+    @classmethod
+    def from_loadings(cls, loadings: DataFrame, singular_values: Sequence[float], energy: float) -> "LatentSpace":
+        """Restore a space from its saved ``loadings``, which have one row per vocabulary term."""
+        stored = loadings.toArrow().sort_by("term")["loadings"].combine_chunks()
+        rank = np.count_nonzero(singular_values)
+        directions = np.zeros((len(stored), len(singular_values)))
+        directions[:, :rank] = stored.flatten().to_numpy().reshape(len(stored), rank)
+        return cls(directions, np.array(singular_values), energy)
+
     @property
     def rank(self) -> int:
         return int(np.count_nonzero(self.singular_values))
@@ -197,7 +207,7 @@ class LatentSpace:
         """One row per ``term``, with its ``loadings`` on all components up to the rank."""
         loadings = _as_lists(self.directions[:, : self.rank])
         table = pa.table({"term": vocabulary.entries["term"], "loadings": loadings})
-        return spark.createDataFrame(table, "term string, loadings array<double>")
+        return spark.createDataFrame(table, self.SCHEMA)
 
 
 def top_loaded_terms(loadings: DataFrame, n: int = 15) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from penprint.functions import text
 
 CHUNK_TERMS = 4_000_000
+MIN_MERGED_TASKS = 1000
 
 
 def with_terms(passages: DataFrame, max_words: int) -> DataFrame:
@@ -69,8 +70,12 @@ def corpus_term_counts(passages: DataFrame, max_words: int, keys: Sequence[str]
 
 
 def most_frequent(counts: DataFrame, n: int) -> DataFrame:
-    """The ``n`` terms with the most occurrences, ties in code point order. Tasks pass on only their own best."""
-    return counts.orderBy(F.desc("occurrences"), "term").limit(n)
+    """The ``n`` terms with the most occurrences, ties in code point order.
+
+    A limited number of tasks each pass on their own best ``n``, so the final merge does not grow with the data.
+    """
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    return counts.coalesce(max(cores, MIN_MERGED_TASKS)).orderBy(F.desc("occurrences"), "term").limit(n)
 
 
 def continuation_counts(passages: DataFrame, stems: DataFrame, length: int) -> DataFrame:
@@ -132,13 +137,12 @@ def estimate_top_terms(passages: DataFrame, max_words: int, n: int, precision: i
         .select("terms")
         .mapInArrow(lambda batches: _frequent_in_chunks(batches, precision, n), "term string, estimate bigint")
     )
-    order = [F.desc("estimate"), "term"]
     # The empty term carries the exact total, so it sorts first and takes rank 0.
-    leaders = partial.groupBy("term").agg(F.sum("estimate").alias("estimate")).orderBy(*order).limit(n + 1)
-    ranking = Window.orderBy(*order)
+    leaders = most_frequent(partial.groupBy("term").agg(F.sum("estimate").alias("occurrences")), n + 1)
+    ranking = Window.orderBy(F.desc("occurrences"), "term")
     return leaders.select(
         (F.row_number().over(ranking) - 1).alias("term_rank"),
         "term",
-        "estimate",
-        F.first("estimate").over(ranking).alias("total_terms"),
+        F.col("occurrences").alias("estimate"),
+        F.first("occurrences").over(ranking).alias("total_terms"),
     ).where("term_rank > 0")

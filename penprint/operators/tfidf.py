@@ -59,13 +59,15 @@ class Vocabulary:
         """Keep the terms with the most occurrences, ties in code point order."""
         max_words = min(settings.max_words, 2)
         counts = terms.with_idf(terms.corpus_term_counts(passages, max_words), passages)
-        vocabulary = cls._of_most_frequent(counts, TermSettings(max_words, settings.max_terms))
+        vocabulary = cls.from_table(counts, TermSettings(max_words, settings.max_terms))
         while vocabulary.settings != settings:
             vocabulary = vocabulary.extended(passages)
         return vocabulary
 
     @classmethod
-    def _of_most_frequent(cls, counts: DataFrame, settings: TermSettings) -> "Vocabulary":
+    def from_table(cls, counts: DataFrame, settings: TermSettings) -> "Vocabulary":
+        """The most frequent terms in a table of counts and idf, such as a saved vocabulary."""
+        counts = counts.select("term", "occurrences", "doc_freq", "idf")
         kept = terms.most_frequent(counts, settings.max_terms).toArrow().sort_by("term")
         return cls(settings, kept.add_column(1, "term_index", pa.array(range(len(kept)), pa.int32())))
 
@@ -78,12 +80,7 @@ class Vocabulary:
         settings = replace(self.settings, max_words=self.settings.max_words + 1)
         own = self.table(passages.sparkSession).drop("term_index")
         longer = terms.continuation_counts(passages, F.broadcast(own), settings.max_words)
-        return self._of_most_frequent(terms.with_idf(longer, passages).unionByName(own), settings)
-
-    def shortened(self, spark: SparkSession, max_terms: int) -> "Vocabulary":
-        """The most frequent of these terms, without another pass over the passages."""
-        settings = replace(self.settings, max_terms=min(max_terms, self.settings.max_terms))
-        return self._of_most_frequent(self.table(spark).drop("term_index"), settings)
+        return self.from_table(terms.with_idf(longer, passages).unionByName(own), settings)
 
     def __len__(self) -> int:
         return len(self.entries)
@@ -163,7 +160,9 @@ def weights_within_folds(passages: DataFrame, settings: TermSettings) -> DataFra
     All folds share one counting pass over the texts, and one pass applies their vocabularies.
     """
     fold_sizes = dict(collect_bounded(passages.groupBy("fold").count(), MAX_FOLDS, "folds")) or {0: 0}
-    vocabularies = _fold_vocabularies(passages, fold_sizes, settings)
+    if len(fold_sizes) * settings.max_terms > MAX_TERMS:
+        raise InputError(f"The vocabularies of {len(fold_sizes)} folds together exceed {MAX_TERMS:,} terms.")
+    vocabularies = F.broadcast(_fold_vocabularies(passages, fold_sizes, settings))
     weighted = (
         terms.term_appearances(passages, ["id", "fold"], settings.max_words)
         .join(vocabularies, ["fold", "term"])

@@ -15,9 +15,9 @@ REPORT = "exploration"
 
 
 def boxes_by_author(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The box numbers of each metric column for each author."""
-    keys = ["author", "metric"]
-    values = boxes.stack_metrics(labels.labelled(rows), ["author"], metrics)
+    """The box numbers for each author of each of the metrics that the rows have as a column."""
+    keys, present = ["author", "metric"], [metric for metric in metrics if metric in rows.columns]
+    values = boxes.stack_metrics(labels.labelled(rows), ["author"], present)
     return boxes.box_summary(boxes.value_counts(values, keys), keys)
 
 

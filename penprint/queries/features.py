@@ -62,7 +62,7 @@ def tfidf_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and publish the two vocabularies that the trainers use, with column positions and idf."""
     passages = read_texts(spark, folder)
     shared = Vocabulary.fit(passages, TermSettings(BIGRAMS.max_words, TRIGRAMS.max_terms))
-    fitted = {"bigrams": shared.shortened(spark, BIGRAMS.max_terms), "trigrams": shared.extended(passages)}
+    fitted = {"bigrams": Vocabulary.from_table(shared.table(spark), BIGRAMS), "trigrams": shared.extended(passages)}
     both = union_all(found.table(spark).select(F.lit(name).alias("setting"), "*") for name, found in fitted.items())
     return _output(spark, "vocabularies").write_table(both)
 

@@ -24,12 +24,16 @@ MAX_THREADS = 16
 _SETTINGS_LOCK = RLock()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="penprint-")
     if context.getCheckpointDir() is None:
@@ -71,7 +75,9 @@ def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during the block; lost partitions are recomputed."""
-    rows.persist()
+    # Rows are cached to be read many times, so Spark should merge small shuffle partitions first.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from penprint.runtime import session_settings
+from penprint.runtime import is_local, session_settings
 from penprint.sources.outputs import Output
 
 # Repeats and partners may come at any time, so state is never expired and is kept on disk, not on the heap.
@@ -18,6 +18,15 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 KEPT_SNAPSHOTS = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """``DISK_STATE`` where the session says nothing else; on one machine, no more state stores than cores."""
+    settings = {key: value for key, value in DISK_STATE.items() if spark.conf.get(key, None) is None}
+    if is_local(spark):
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    return settings
 
 
 @dataclass(frozen=True)
@@ -57,8 +66,7 @@ class StreamRun:
     def _run(self, stream: DataFrame, writer: DataStreamWriter) -> None:
         spark = stream.sparkSession
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        defaults = {key: value for key, value in DISK_STATE.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, defaults):
+        with session_settings(spark, _state_settings(spark)):
             query = writer.option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
         try:
             query.awaitTermination()

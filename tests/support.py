@@ -67,8 +67,11 @@ def deliver(folder, name: str, rows: list[tuple] | pa.Table) -> None:
     if not isinstance(rows, pa.Table):
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         rows = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    os.makedirs(table_path(folder, name), exist_ok=True)
-    pq.write_table(rows, f"{table_path(folder, name)}/{uuid.uuid4().hex}.parquet")
+    table = Path(table_path(folder, name))
+    table.mkdir(parents=True, exist_ok=True)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(rows, table / ".draft")
+    (table / ".draft").rename(table / f"{uuid.uuid4().hex}.parquet")
 
 
 def local(path: str) -> Path:

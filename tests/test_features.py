@@ -79,11 +79,11 @@ def test_projection_of_a_low_rank_corpus_is_exact_and_zero_beyond_its_rank(spark
     np.testing.assert_allclose(latent @ latent[: len(train)].T, matrix @ matrix[: len(train)].T, atol=1e-9)
 
 
-def test_partial_products_may_be_added_in_several_levels(spark, tiny, monkeypatch):
+def test_directions_do_not_depend_on_the_number_of_tasks(spark, tiny, monkeypatch):
     passages = read_texts(spark, tiny)
     vocabulary = Vocabulary.fit(passages, TermSettings(1, 300))
     direct = lsa.LatentSpace.fit(passages, vocabulary, 5)
-    monkeypatch.setattr(lsa, "FAN_IN", 2)
+    monkeypatch.setattr(lsa, "MAX_SLABS", 3)
     monkeypatch.setattr(lsa, "MIN_TASK_ROWS", 10)
     np.testing.assert_allclose(lsa.LatentSpace.fit(passages, vocabulary, 5).directions, direct.directions, atol=1e-7)
 

@@ -1,5 +1,8 @@
 """Streams must reach the batch result whatever the batch boundaries, restarts and replays."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +16,7 @@ from penprint.sources import handoff, uploads
 from penprint.sources.outputs import Output
 from penprint.sources.tables import AUTHORS, read_stop_words, read_table, stream_table, table_path
 from penprint.streaming import deliveries, monitoring, profiles, scoring
-from penprint.streaming.runner import StreamRun
+from penprint.streaming.runner import DISK_STATE, StreamRun
 from tests.support import assert_matches_sql, assert_same_rows, deliver
 
 
@@ -50,6 +53,30 @@ def test_author_profile(in_pieces, tiny):
     assert_matches_sql(in_pieces(tiny, "train_texts", profiles.follow_author_profile), tiny, streams.AUTHOR_PROFILE_SQL)
 
 
+def test_a_running_stream_publishes_each_delivery_and_keeps_its_state_on_disk(spark, tmp_path):
+    deliver(tmp_path, "train_texts", [(1, "a b", "x", 1)])
+    run, output = StreamRun(f"{tmp_path}/work", "1 second"), Output(spark, f"{tmp_path}/work", "author_profile")
+
+    def wait_for_versions(count):
+        deadline = time.monotonic() + 120
+        while len(output.versions()) < count:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(profiles.follow_author_profile, stream_table(spark, str(tmp_path), "train_texts"), run)
+        try:
+            wait_for_versions(1)
+            deliver(tmp_path, "train_texts", [(2, "a b c", "x", 1)])
+            wait_for_versions(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert result.result().collect() == [("x", 2, 100.0, 4.0, 2.5)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "work/progress/offsets/0").read_text()
+    assert all(spark.conf.get(key, None) is None for key in DISK_STATE)
+
+
 def test_top_words(spark, in_pieces, tiny):
     stop_words = read_stop_words(spark, tiny)
     result = in_pieces(tiny, "train_texts", lambda rows, run: profiles.follow_top_words(rows, stop_words, run))
