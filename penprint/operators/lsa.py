@@ -104,13 +104,17 @@ def _task_count(spark: SparkSession, n_rows: int) -> int:
 
 
 def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of what ``block`` adds to ``basis``. The second sweep removes rounding errors."""
-    for _ in range(2):
-        floor = NOISE * np.square(block).sum()
+    """An orthonormal basis of what ``block`` adds to ``basis``.
+
+    The first sweep only strengthens faint directions, such as all others beside a passage with very many copies.
+    The second drops what is still noise, and the third removes rounding errors.
+    """
+    block = block / (np.linalg.norm(block) or 1)
+    for floor in (-np.inf, NOISE, NOISE):
         block = block - basis @ (basis.T @ block)
         energies, axes = np.linalg.eigh(block.T @ block)
         kept = energies > floor
-        block = block @ (axes[:, kept] / np.sqrt(energies[kept]))
+        block = block @ (axes[:, kept] / np.sqrt(energies[kept].clip(min=NOISE)))
     return block
 
 

@@ -40,9 +40,9 @@ def vector_entries(rows: DataFrame, keep: Sequence[str], vector: str, index: str
     """One row per non-zero entry of a sparse or dense vector column."""
     parts = rows.select(*keep, F.unwrap_udt(vector).alias("parts"))
     entries = parts.selectExpr(*keep, "posexplode(arrays_zip(coalesce(parts.indices, array()), parts.values))")
-    return entries.selectExpr(*keep, f"coalesce(col.`0`, pos) as {index}", f"col.values as {value}").where(
-        f"{value} != 0"
-    )
+    # A dense vector has no indices, so there the position is the index.
+    named = entries.selectExpr(*keep, f"coalesce(col.`0`, pos) as {index}", f"col.values as {value}")
+    return named.where(f"{value} != 0")
 
 
 @dataclass(frozen=True, eq=False)
@@ -127,7 +127,7 @@ class Vocabulary:
 
 
 def _fold_vocabularies(passages: DataFrame, fold_sizes: dict[int, int], settings: TermSettings) -> DataFrame:
-    """For each fold, the terms and idf of all other folds: the corpus totals less the fold's own counts."""
+    """For each fold, the terms and idf of all other folds together."""
     own = F.col("fold")
     per_term = (
         terms.corpus_term_counts(passages, settings.max_words, ["fold"])

@@ -117,8 +117,8 @@ def parse(uploads: DataFrame, layout: Layout) -> DataFrame:
     for name in layout.numeric:
         reason = reason.when(~F.rlike(named(name), F.lit(f"{_DECIMAL}|{_NO_NUMBER}")), "bad_number")
     values = [_typed(name, layout).alias(name) for name in layout.columns]
-    judged = contents.select(*_FILE_COLUMNS, "status", "position", "record", reason.alias("reason"), *values)
-    return judged.withColumn("record", F.expr("if(reason is null, null, record)"))
+    checked = contents.select(*_FILE_COLUMNS, "status", "position", "record", reason.alias("reason"), *values)
+    return checked.withColumn("record", F.expr("if(reason is null, null, record)"))
 
 
 def _typed(name: str, layout: Layout) -> Column:

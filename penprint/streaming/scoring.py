@@ -32,8 +32,8 @@ def follow_vector_scores(vectors: DataFrame, head: encoder.LinearHead, run: Stre
 
     Unusable vectors go to the table's partition ``status=quarantined`` with a ``reason``.
     """
-    judged = without_copies(vectors, ["id"]).withColumn("reason", encoder.embedding_fault(head.width))
-    kept = judged.withColumn("rejected_embedding", F.expr("if(reason is null, null, embedding)"))
+    checked = without_copies(vectors, ["id"]).withColumn("reason", encoder.embedding_fault(head.width))
+    kept = checked.withColumn("rejected_embedding", F.expr("if(reason is null, null, embedding)"))
     scored = encoder.with_class_columns(head.score(kept), ["id", "reason", "rejected_embedding"], head.classes)
     routed = scored.withColumn("status", F.expr("if(reason is null, 'scored', 'quarantined')"))
     stored = run.append(routed, "scores", ["status"])

@@ -79,6 +79,14 @@ def test_projection_of_a_low_rank_corpus_is_exact_and_zero_beyond_its_rank(spark
     np.testing.assert_allclose(latent @ latent[: len(train)].T, matrix @ matrix[: len(train)].T, atol=1e-9)
 
 
+def test_one_overwhelming_component_does_not_hide_the_others():
+    source = np.random.default_rng(0)
+    matrix = source.standard_normal((300, 400)) / np.arange(1, 401) ** 0.5
+    matrix[0] *= 1e5
+    squares, _ = lsa._leading_pairs(lambda block: matrix.T @ (matrix @ block), source.standard_normal((400, 40)), 20)
+    assert_close_to_spectrum(np.sqrt(squares), np.linalg.svd(matrix, compute_uv=False)[:20])
+
+
 def test_directions_do_not_depend_on_the_number_of_tasks(spark, tiny, monkeypatch):
     passages = read_texts(spark, tiny)
     vocabulary = Vocabulary.fit(passages, TermSettings(1, 300))

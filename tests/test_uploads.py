@@ -46,7 +46,7 @@ HAND_MADE = [
 ]
 
 
-def judge(kind: str, content: str | None) -> tuple[str, list[tuple], int]:
+def read_plainly(kind: str, content: str | None) -> tuple[str, list[tuple], int]:
     """A file's status, accepted records and number of rejected ones, by way of Python's csv module."""
     body = re.sub(r"\r(?!\n)", "\a", (content or "").removeprefix("\ufeff"))
     records = [
@@ -95,7 +95,7 @@ def folder(request) -> str:
 
 
 def test_audit_agrees_with_the_csv_module(spark, folder):
-    verdicts = [(row["file_id"], row["kind"], *judge(row["kind"], row["csv_text"])) for row in distinct_files(folder)]
+    verdicts = [(row["file_id"], row["kind"], *read_plainly(row["kind"], row["csv_text"])) for row in distinct_files(folder)]
     expected = [(file_id, kind, status, len(kept), lost) for file_id, kind, status, kept, lost in verdicts]
     assert_same_rows(tables.csv_file_audit(spark, folder), expected)
 
@@ -110,7 +110,7 @@ def test_loaded_records_agree_with_the_csv_module(spark, folder, query, kinds):
     expected = [
         (row["file_id"], row["kind"], *record)
         for row in distinct_files(folder, kinds)
-        for record in judge(row["kind"], row["csv_text"])[1]
+        for record in read_plainly(row["kind"], row["csv_text"])[1]
     ]
     assert_same_rows(query(spark, folder), expected)
 
@@ -118,7 +118,7 @@ def test_loaded_records_agree_with_the_csv_module(spark, folder, query, kinds):
 def test_streamed_table_keeps_the_last_delivery_of_each_id(spark, folder):
     latest = {}
     for row in sorted(distinct_files(folder, ["train"]), key=lambda row: (row["arrived_at"], row["file_id"])):
-        for record in judge("train", row["csv_text"])[1]:
+        for record in read_plainly("train", row["csv_text"])[1]:
             latest[record[0]] = (*record, row["file_id"], row["arrived_at"])
     assert_same_rows(streams.stream_csv_upsert(spark, folder), list(latest.values()))
 
