@@ -81,18 +81,25 @@ class FittedFeaturizer(Model):
         return [*self.style_features, *[f"latent_{number}" for number in range(len(self.space.singular_values))]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows = self.vocabulary.transform(dataset)
-        if self.stop_words is not None:
-            rows = with_style(rows, self.stop_words)
+        return self.assemble(self.vocabulary.transform(dataset)).drop("tfidf")
+
+    def assemble(self, weighted: DataFrame) -> DataFrame:
+        """Add ``features`` to rows that already have the vocabulary's ``tfidf`` beside their ``text``."""
+        rows = weighted if self.stop_words is None else with_style(weighted, self.stop_words)
         if self.log_style:
             rows = rows.withColumns({name: F.log1p(name) for name in self.style_features})
-        if self.space is None:
-            width = max(len(self.vocabulary), 1)
-            assembler = VectorAssembler(inputCols=[*self.style_features, "tfidf"], outputCol="features")
-            assembled = assembler.transform(with_vector_size(rows, "tfidf", width)).select(*dataset.columns, "features")
-            return with_vector_size(assembled, "features", len(self.style_features) + width)
-        features = array_to_vector(F.concat(F.array(*self.style_features).cast("array<double>"), "latent"))
-        return self.space.transform(rows).select(*dataset.columns, features.alias("features"))
+        rows = self._with_sparse_features(rows) if self.space is None else self._with_dense_features(rows)
+        return rows.select(*weighted.columns, "features")
+
+    def _with_sparse_features(self, rows: DataFrame) -> DataFrame:
+        width = max(len(self.vocabulary), 1)
+        assembler = VectorAssembler(inputCols=[*self.style_features, "tfidf"], outputCol="features")
+        assembled = assembler.transform(with_vector_size(rows, "tfidf", width))
+        return with_vector_size(assembled, "features", len(self.style_features) + width)
+
+    def _with_dense_features(self, rows: DataFrame) -> DataFrame:
+        values = F.concat(F.array(*self.style_features).cast("array<double>"), "latent")
+        return self.space.transform(rows).withColumn("features", array_to_vector(values))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write stop list, vocabulary, idf and directions into a new folder. The settings file comes last."""

@@ -25,7 +25,7 @@ from penprint.runtime import local_table
 log = logging.getLogger(__name__)
 
 KEY_BITS = 62
-HISTOGRAM_CELLS = 1 << 14
+HISTOGRAM_CELLS = 1 << 16
 MIN_STEP_BITS = 4
 MAX_FOLDS = 100
 
@@ -47,11 +47,11 @@ def _histograms(
     return histograms
 
 
-def _find_cuts(keys: DataFrame, wanted: set[tuple[int, int]]) -> dict[tuple[int, int], int]:
+def _find_cuts(keys: DataFrame, wanted: set[tuple[int, int]], largest_class: int) -> dict[tuple[int, int], int]:
     """For each (label, rank), a value that exactly ``rank`` of the label's keys lie below.
 
     Every pass counts the keys in finer cells inside the cells that still hold a wanted rank, until each rank
-    falls on the edge of a cell. The number of cells collected does not grow with the data.
+    falls on the edge of a cell. However large the data, a pass collects about ``HISTOGRAM_CELLS`` at most.
     """
     cuts = {}
     # For each wanted rank, the cell that holds it and its rank within that cell.
@@ -60,6 +60,9 @@ def _find_cuts(keys: DataFrame, wanted: set[tuple[int, int]]) -> dict[tuple[int,
     while searching:
         parents = {(label, cell) for (label, _), (cell, _) in searching.items()}
         step = min(shift, max(MIN_STEP_BITS, int(math.log2(HISTOGRAM_CELLS / len(parents)))))
+        if shift == KEY_BITS:
+            # The square root of the rows balances the sizes of the first two histograms.
+            step = min(step, largest_class.bit_length() // 2 + 1)
         histograms = _histograms(keys, parents, shift, step)
         shift -= step
         for (label, rank), (parent, within) in list(searching.items()):
@@ -90,7 +93,7 @@ class Split:
         edges = [list(accumulate(parts)) for parts in sizes.values()]
         keys = labelled(passages).select(label_of("author", classes).alias("label"), _shuffle_key(seed).alias("key"))
         inner_edges = {(label, rank) for label, ends in enumerate(edges) for rank in ends if rank < ends[-1]}
-        found = _find_cuts(keys, inner_edges)
+        found = _find_cuts(keys, inner_edges, max(map(sum, sizes.values()), default=0))
         # An edge at the very end of a class lies above every key.
         cuts = [[found.get((label, rank), 1 << KEY_BITS) for rank in ends[:-1]] for label, ends in enumerate(edges)]
         return cls(classes, list(sizes.values()), cuts, n_parts, seed)

@@ -82,5 +82,6 @@ def read_stop_words(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The folder's stop list, or Spark's English list if the folder has none."""
     if not files.exists(spark, table_path(folder, "stop_words")):
         return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
-    words = read_table(spark, folder, "stop_words").dropna().distinct()
+    # The list is short, so one task removes its repeats without a shuffle.
+    words = read_table(spark, folder, "stop_words").dropna().coalesce(1).distinct()
     return tuple(sorted(row.word for row in collect_bounded(words, MAX_STOP_WORDS, "stop words")))

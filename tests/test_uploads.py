@@ -95,7 +95,9 @@ def folder(request) -> str:
 
 
 def test_audit_agrees_with_the_csv_module(spark, folder):
-    verdicts = [(row["file_id"], row["kind"], *read_plainly(row["kind"], row["csv_text"])) for row in distinct_files(folder)]
+    verdicts = [
+        (row["file_id"], row["kind"], *read_plainly(row["kind"], row["csv_text"])) for row in distinct_files(folder)
+    ]
     expected = [(file_id, kind, status, len(kept), lost) for file_id, kind, status, kept, lost in verdicts]
     assert_same_rows(tables.csv_file_audit(spark, folder), expected)
 
