@@ -12,6 +12,7 @@ from penprint.config import QUICK, RunConfig, read_settings
 from penprint.errors import InputError, NotFittedError
 from penprint.operators.predictions import one_column_per_class
 from penprint.plans import attribution, blend, exploration, full_run, head, report, studies, trainers
+from penprint.runtime import release_intermediates
 from penprint.sources.corpus import open_table
 from penprint.sources.tables import read_stop_words
 
@@ -93,10 +94,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         job, config = parse(arguments)
         result = JOBS[job](SparkSession.builder.appName(f"penprint {job}").getOrCreate(), config)
+        if result is not None:
+            result.show(truncate=False)
     except (InputError, NotFittedError) as error:
         print(f"penprint: {error}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(truncate=False)
+    finally:
+        release_intermediates()
     print(f"Results are in {config.output_folder}.")
     return 0

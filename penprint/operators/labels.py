@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from penprint.runtime import collect_bounded
 
-MAX_CLASSES = 1000
+MAX_CLASSES = 10_000
 
 
 def labelled(passages: DataFrame) -> DataFrame:

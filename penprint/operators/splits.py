@@ -51,7 +51,7 @@ def _find_cuts(keys: DataFrame, wanted: set[tuple[int, int]], largest_class: int
     """For each (label, rank), a value that exactly ``rank`` of the label's keys lie below.
 
     Every pass counts the keys in finer cells inside the cells that still hold a wanted rank, until each rank
-    falls on the edge of a cell. However large the data, a pass collects about ``HISTOGRAM_CELLS`` at most.
+    falls on the edge of a cell. What a pass collects is bounded by the classes and parts, not by the rows.
     """
     cuts = {}
     # For each wanted rank, the cell that holds it and its rank within that cell.

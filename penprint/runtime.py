@@ -22,6 +22,7 @@ Result = TypeVar("Result")
 
 MAX_THREADS = 16
 _SETTINGS_LOCK = RLock()
+_intermediates: list[NewFolder] = []
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -51,6 +52,19 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return _new_scratch(spark, name).path
 
 
+def intermediate_folder(spark: SparkSession, name: str) -> str:
+    """Like ``scratch_folder``, for data that a returned DataFrame still reads but that is no result itself."""
+    folder = _new_scratch(spark, name)
+    _intermediates.append(folder)
+    return folder.path
+
+
+def release_intermediates() -> None:
+    """Remove the intermediate folders that this process made. DataFrames returned so far may stop working."""
+    while _intermediates:
+        _intermediates.pop().remove()
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return its scan, which cuts the lineage of ``rows``."""
     rows.write.parquet(path)
@@ -59,7 +73,7 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows once into shared scratch space, where they outlive executors and this call."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, name))
+    return write_and_read(rows, intermediate_folder(rows.sparkSession, name))
 
 
 @contextmanager

@@ -132,6 +132,13 @@ def test_staged_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert not part.parent.exists()
 
 
+def test_releasing_intermediates_spares_results(spark):
+    intermediate = local(runtime.materialize(spark.range(3), "test").inputFiles()[0])
+    result = runtime.write_and_read(spark.range(3), runtime.scratch_folder(spark, "test"))
+    runtime.release_intermediates()
+    assert not intermediate.parent.exists() and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
