@@ -76,6 +76,10 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--seed", type=int)
         options.add_argument("--folds", dest="n_folds", type=int)
         options.add_argument("--quick", action="store_true", help="few trials and short boosting, for a first look")
+        if job is full_run.run_all:
+            options.add_argument(
+                "--no-head", dest="with_head", action="store_false", default=None, help="run without stored vectors"
+            )
     return parser
 
 

@@ -25,6 +25,12 @@ def total(terms: Sequence[Column]) -> Column:
     return total(terms[:middle]) + total(terms[middle:]) if middle else terms[0]
 
 
+def dot(values: Column | str, weights: Sequence[float]) -> Column:
+    """The dot product of an array with fixed weights; null if the lengths differ."""
+    products = F.zip_with(values, constant(weights, "array<double>"), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from penprint.errors import InputError
 from penprint.functions import probabilities as P
-from penprint.functions.values import constant, is_finite_array
+from penprint.functions.values import dot, is_finite_array
 from penprint.operators import metrics
 from penprint.runtime import collect_bounded, local_table
 
@@ -78,17 +78,6 @@ class LinearHead:
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Replace ``embedding`` by ``logits`` and ``probs``, which are null if it is not usable."""
-        scores = [
-            F.aggregate(F.zip_with("embedding", constant(weights, "array<double>"), _times), F.lit(0.0), _plus) + bias
-            for bias, weights in zip(self.biases, self.weights)
-        ]
+        scores = [dot("embedding", weights) + bias for bias, weights in zip(self.biases, self.weights)]
         # A missing, surplus or non-finite value makes every score null or non-finite.
         return with_softmax(vectors.withColumn("logits", F.array(*scores)).drop("embedding"), len(self.classes))
-
-
-def _times(left: Column, right: Column) -> Column:
-    return left * right
-
-
-def _plus(left: Column, right: Column) -> Column:
-    return left + right

@@ -17,7 +17,7 @@ from penprint.operators import blending, predictions
 from penprint.plans import blend, exploration, head, report, trainers
 from penprint.runtime import in_parallel, union_all
 from penprint.sources import files, handoff
-from penprint.sources.corpus import REQUIRED_COLUMNS, open_table
+from penprint.sources.corpus import open_table
 from penprint.sources.outputs import Output
 from penprint.sources.tables import read_stop_words
 
@@ -38,13 +38,15 @@ def _run_once(spark: SparkSession, folder: str, name: str, key: object, stage: C
     return marker.current().rsplit("/", 1)[1]
 
 
-def _written_probabilities(spark: SparkSession, folder: str, id_type: str) -> handoff.Probabilities:
+def _written_probabilities(spark: SparkSession, config: RunConfig, id_type: str) -> handoff.Probabilities:
     """Both out-of-fold files, their blend under the published weights, and the head's held-out file."""
+    folder = config.output_folder
     oof = handoff.read(spark, folder, handoff.OOF, BLENDED_MODELS, id_type)
-    held_out = handoff.read(spark, folder, handoff.HOLDOUT, [head.HEAD], id_type)
     aligned = predictions.side_by_side(oof.rows, "model", BLENDED_MODELS, len(oof.classes))
     blended = blending.with_blend(aligned, Output(spark, folder, blend.WEIGHTS).notes()["weights"], len(oof.classes))
-    parts = [oof.rows, blended.withColumn("model", F.lit(blend.BLEND)), held_out.over(oof.classes)]
+    parts = [oof.rows, blended.withColumn("model", F.lit(blend.BLEND))]
+    if config.with_head:
+        parts.append(handoff.read(spark, folder, handoff.HOLDOUT, [head.HEAD], id_type).over(oof.classes))
     return handoff.Probabilities(union_all(parts), oof.classes)
 
 
@@ -53,9 +55,10 @@ def _run_stages(spark: SparkSession, config: RunConfig, key: str, concurrent_sta
     independent = {
         trainers.BOOSTED: lambda: trainers.train_boosted(spark, config),
         trainers.ENSEMBLE: lambda: trainers.train_ensemble(spark, config),
-        head.HEAD: lambda: head.train_head(spark, config),
         exploration.REPORT: lambda: exploration.explore(spark, source, folder, config.top_words),
     }
+    if config.with_head:
+        independent[head.HEAD] = lambda: head.train_head(spark, config)
     completions = in_parallel(
         spark, lambda name: _run_once(spark, folder, name, key, independent[name]), independent, concurrent_stages
     )
@@ -66,13 +69,14 @@ def _run_stages(spark: SparkSession, config: RunConfig, key: str, concurrent_sta
 
 def run_all(spark: SparkSession, config: RunConfig, concurrent_stages: int = 4) -> DataFrame:
     """Run every unfinished stage, publish the comparison, and return one row of metrics per model."""
-    inputs = {name: open_table(spark, config.input_folder, name) for name in REQUIRED_COLUMNS}
+    needed = ["train_texts", "test_texts", *(["text_vectors"] if config.with_head else [])]
+    inputs = {name: open_table(spark, config.input_folder, name) for name in needed}
     settings = [asdict(config), read_stop_words(spark, config.input_folder)]
     key = files.fingerprint(spark, [table.path for table in inputs.values()], settings)
     _run_stages(spark, config, key, concurrent_stages)
 
     train = inputs["train_texts"]
-    written = _written_probabilities(spark, config.output_folder, train.id_type)
+    written = _written_probabilities(spark, config, train.id_type)
     comparison = report.publish_comparison(written, train.rows, config.output_folder)
     scored_on = F.when(F.col("model") == head.HEAD, handoff.HOLDOUT).otherwise(handoff.OOF)
     return comparison.select("model", scored_on.alias("scored_on"), *comparison.columns[1:])

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.values import named
-from penprint.operators.copies import without_copies
 
 # All quantifiers are possessive, so matching takes linear time and constant stack on fields of any length.
 _IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -70,7 +69,10 @@ def _content(field: Column) -> Column:
 
 
 def _split_into_records(uploads: DataFrame, layout: Layout) -> DataFrame:
-    """The raw records of each distinct file, beside its ``status`` and what its header says."""
+    """The raw records of each distinct file, beside its ``status`` and what its header says.
+
+    Repeated files are removed record by record, so the same shuffle also spreads a huge file over all tasks.
+    """
     delivered = uploads.where(F.col("kind").isin(*layout.needed)).select(*_FILE_COLUMNS, "csv_text")
     places = [F.when(layout.is_needed(name), F.array_position("names", name).cast("int")) for name in layout.columns]
     status = (
@@ -79,8 +81,7 @@ def _split_into_records(uploads: DataFrame, layout: Layout) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        without_copies(delivered, ["file_id"])
-        .withColumn("lines", F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), ""))
+        delivered.withColumn("lines", F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), ""))
         .withColumn("header", _fields(F.get("lines", 0)))
         .withColumn("names", F.transform("header", _content))
         .withColumn("places", F.array(*places))
@@ -92,6 +93,7 @@ def _split_into_records(uploads: DataFrame, layout: Layout) -> DataFrame:
             "width",
             "posexplode_outer(if(status = 'ok', slice(lines, 2, size(lines)), null)) as (position, record)",
         )
+        .distinct()
     )
 
 

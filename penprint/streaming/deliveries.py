@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from penprint.operators.copies import without_copies
 from penprint.runtime import cached
 from penprint.sources import uploads
 from penprint.sources.keyed import KeyedTable
 from penprint.sources.outputs import Output
 from penprint.streaming.runner import StreamRun
 
-PASSAGE_COLUMNS = ("id", "text", "author", "file_id", "arrived_at")
+SCHEMA = "id string, text string, author string, file_id bigint, arrived_at timestamp, position int"
 
 
 def follow_labelled_uploads(csv_files: DataFrame, run: StreamRun) -> DataFrame:
@@ -18,20 +19,15 @@ def follow_labelled_uploads(csv_files: DataFrame, run: StreamRun) -> DataFrame:
     file met late overwrites nothing, and a repeated file or batch changes nothing.
     """
     spark = csv_files.sparkSession
-    parsed = uploads.parse(csv_files, uploads.LABELLED)
-    stored = [*PASSAGE_COLUMNS, "position"]
     table = KeyedTable(
-        Output(spark, run.folder, "labelled"),
-        parsed.select(*stored).schema,
-        keys=("id",),
-        precedence=("arrived_at", "file_id", "position"),
+        Output(spark, run.folder, "labelled"), SCHEMA, keys=("id",), precedence=("arrived_at", "file_id", "position")
     )
     quarantine = Output(spark, run.folder, "quarantine")
 
     def load(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            table.upsert(uploads.accepted(batch).select(*stored))
-            quarantine.append_once(uploads.rejected(batch), f"batch_{number}")
+        with cached(uploads.parse(batch, uploads.LABELLED)) as parsed:
+            table.upsert(uploads.accepted(parsed).select("id", "text", "author", "file_id", "arrived_at", "position"))
+            quarantine.append_once(uploads.rejected(parsed), f"batch_{number}")
 
-    run.each_batch(parsed, "append", load)
-    return table.read().select(*PASSAGE_COLUMNS)
+    run.each_batch(without_copies(csv_files.where("kind = 'train'"), ["file_id"]), "append", load)
+    return table.read().drop("position")

@@ -13,6 +13,7 @@ def spark():
         .appName("penprint-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Results must not depend on the session's time zone, so the tests use one that is off the full hour.

@@ -231,13 +231,25 @@ def test_metric_loads_can_be_split_anyhow_and_run_twice(spark, awkward, tmp_path
     assert sorted(row.reason for row in reasons.collect()) == ["infinite", "missing", "not_a_number"]
 
 
-def test_the_command_line_trains_and_attributes_from_csv(spark, tmp_path, capsys):
-    lines = [
-        f'id{number},"{["Red, red rose!", "deep blue sea"][number % 2]}",{"xy"[number % 2]}\n' for number in range(20)
-    ]
+@pytest.fixture
+def folders(spark, tmp_path) -> list[str]:
+    """Command-line options for a corpus of two classes in CSV files with string ids."""
+    samples = ['"Red, red rose!",x', "deep blue sea,y"]
+    lines = [f"id{number},{samples[number % 2]}\n" for number in range(20)]
     (tmp_path / "train.csv").write_text("id,text,author\n" + "".join(lines))
     (tmp_path / "test.csv").write_text("id,text\nnew,the blue sea\n")
-    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+    return ["--input", str(tmp_path), "--output", f"{tmp_path}/out"]
+
+
+def test_the_command_line_runs_everything_but_the_head_from_csv(spark, tmp_path, folders):
+    (tmp_path / "run.toml").write_text("[budget]\nn_trials=1\nsearch_rounds=1\nboosted_rounds=1\nensemble_rounds=1")
+    assert cli.main(["run", "--no-head", "--folds", "2", "--config", f"{tmp_path}/run.toml", *folders]) == 0
+    _, records = read_csv_folder(Output(spark, f"{tmp_path}/out", report.COMPARISON).current())
+    accuracies = {model: float(accuracy) for model, accuracy, *_ in records}
+    assert accuracies.keys() == {"ensemble", "boosted", "blend"} and accuracies["blend"] == 1
+
+
+def test_the_command_line_trains_and_attributes_from_csv(spark, tmp_path, folders, capsys):
     assert cli.main(["attribute", *folders]) == 1
     assert "No trained model" in capsys.readouterr().err
     assert cli.main(["fit", *folders]) == cli.main(["attribute", *folders]) == 0
