@@ -21,8 +21,8 @@ def named(name: str) -> Column:
 
 def total(terms: Sequence[Column]) -> Column:
     """The sum of columns, added pairwise so that the expression stays shallow."""
-    middle = len(terms) // 2
-    return total(terms[:middle]) + total(terms[middle:]) if middle else terms[0]
+    middle = (len(terms) + 1) // 2
+    return total(terms[:middle]) + total(terms[middle:]) if len(terms) > 1 else terms[0]
 
 
 def dot(values: Column | str, weights: Sequence[float]) -> Column:
