@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from penprint.operators.ranking import with_earlier_bands
-from penprint.runtime import materialize
+from penprint.operators.ranking import never_null, with_earlier_bands
+from penprint.runtime import broadcast_if_small, materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BOX_MEASURES = ("n_rows", *QUARTILES, "whisker_low", "whisker_high", "n_outliers")
 FENCE_FACTOR = 1.5
 FENCE_TOLERANCE = 1e-9
+RANK_BANDS = 64
+JOIN_BANDS = 4
 
 
 def stack_metrics(rows: DataFrame, keep: Sequence[str], metrics: Sequence[str], name: str = "metric") -> DataFrame:
@@ -29,9 +31,9 @@ def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys, "value").agg(F.count("*").alias("n"))
 
 
-def _band(value: Column) -> Column:
-    """An order-preserving band number; the values in one band differ by about 2% at most."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1024) * 64)
+def _band(value: str, fineness: int) -> Column:
+    """An order-preserving band number; away from zero, a band is about ``1 / fineness`` of its values wide."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) * 1024) * fineness)
 
 
 def _quantile(share: float) -> Column:
@@ -41,12 +43,15 @@ def _quantile(share: float) -> Column:
 
 
 def quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Size, linearly interpolated quartiles and outlier fences of each group, from its ``value_counts``."""
-    banded = with_earlier_bands(counts.withColumn("band", _band(F.col("value"))), keys, "n", F.sum)
+    """Size, range, linearly interpolated quartiles and outlier fences of each group, from its ``value_counts``."""
+    banded = with_earlier_bands(counts.withColumn("band", _band("value", RANK_BANDS)), keys, "n", F.sum)
     in_band = F.sum("n").over(Window.partitionBy(*keys, "band").orderBy("value"))
     ranked = banded.withColumn("reached", F.coalesce("earlier", F.lit(0)) + in_band)
     boxes = ranked.groupBy(*keys).agg(
-        F.max("overall").alias("n_rows"), *[_quantile(share).alias(name) for name, share in QUARTILES.items()]
+        F.max("overall").alias("n_rows"),
+        F.min("value").alias("least"),
+        *[_quantile(share).alias(name) for name, share in QUARTILES.items()],
+        F.max("value").alias("greatest"),
     )
     reach = f"{FENCE_FACTOR}d * (q3 - q1)"
     return boxes.selectExpr("*", f"q1 - {reach} as fence_low", f"q3 + {reach} as fence_high")
@@ -58,8 +63,11 @@ def box_summary(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     Whiskers end at the furthest values inside the fences, and never inside the box.
     """
     inside = f"value between fence_low - {FENCE_TOLERANCE} and fence_high + {FENCE_TOLERANCE}"
+    # Each box is repeated for the coarse bands that it spans, so that the join does not gather a whole group.
+    spanned = F.explode(F.sequence(_band("least", JOIN_BANDS), _band("greatest", JOIN_BANDS)))
     return (
-        counts.join(quartiles(counts, keys), list(keys))
+        counts.withColumn("band", never_null(_band("value", JOIN_BANDS)))
+        .join(quartiles(counts, keys).withColumn("band", spanned), [*keys, "band"])
         .groupBy(*keys, "n_rows", *QUARTILES)
         .agg(
             F.expr(f"least(q1, min(if({inside}, value, null))) as whisker_low"),
@@ -72,11 +80,11 @@ def box_summary(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def outliers(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that lie strictly beyond a fence of their group, with the ``side`` and the ``fence``.
 
-    The fences are written first. Spark then knows their size, and need not shuffle the rows by a few hot keys.
+    The fences are written and counted first, so that the rows need not be shuffled by a few hot keys.
     """
     fences = materialize(quartiles(value_counts(values, keys), keys), "fences")
     return (
-        values.join(fences, list(keys))
+        values.join(broadcast_if_small(fences), list(keys))
         .where("value < fence_low or value > fence_high")
         .selectExpr(
             *values.columns,

@@ -26,7 +26,7 @@ MAX_PASSES = 8
 # The fit ends when the relative residuals of the first component, the first ten and all are below these.
 RESIDUAL_LIMITS = ((1, 0.002), (10, 0.05), (None, 0.22))
 MAX_BLOCK_CELLS = 12_000_000
-MIN_TASK_ROWS = 6_000
+MIN_TASK_ROWS = 12_000
 MAX_TASK_ROWS = 5_000_000
 ROWS_PER_TILE = 12
 MAX_SLABS = 256

@@ -22,6 +22,14 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return winners.select(*[name if name in keys else f"winner.{name}" for name in rows.columns])
 
 
+def never_null(band: Column | str) -> Column:
+    """Mark a computed join key as not nullable.
+
+    Spark would otherwise push a null filter on it down to the scan, and could not reuse the shuffles in between.
+    """
+    return F.coalesce(band, F.lit(0))
+
+
 def with_earlier_bands(
     rows: DataFrame, keys: Sequence[str], value: str, combine: Callable[[str], Column]
 ) -> DataFrame:
@@ -31,8 +39,7 @@ def with_earlier_bands(
     ``earlier``, the combined value of the group's lower bands (null in the first), and ``overall``, that of the
     whole group. A window within the band then completes the running value.
     """
-    # A nullable join key would push a filter down to the scan, and Spark could not reuse the shuffles below.
-    rows = rows.withColumn("band", F.coalesce("band", F.lit(0)))
+    rows = rows.withColumn("band", never_null("band"))
     group = Window.partitionBy(*keys).orderBy("band")
     bands = rows.groupBy(*keys, "band").agg(combine(value).alias(value))
     carried = bands.select(

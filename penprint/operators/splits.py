@@ -39,7 +39,7 @@ def _histograms(
 ) -> dict[tuple[int, int], list[tuple[int, int]]]:
     """For each (label, cell), the sorted (finer cell, count) of its keys. A cell is a key less ``shift`` bits."""
     if shift < KEY_BITS:
-        wanted = local_table(keys.sparkSession, parents, "label int, parent bigint")
+        wanted = F.broadcast(local_table(keys.sparkSession, parents, "label int, parent bigint"))
         keys = keys.withColumn("parent", F.shiftright("key", shift)).join(wanted, ["label", "parent"], "semi")
     histograms = defaultdict(list)
     for label, cell, count in sorted(keys.groupBy("label", F.shiftright("key", shift - step)).count().collect()):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from penprint.functions import text
 from penprint.operators.ranking import top_per_group
-from penprint.runtime import materialize
+from penprint.runtime import broadcast_if_small, materialize
 
 TOP_WORDS = 15
 
@@ -43,11 +43,10 @@ def rank_distinctive_words(counts: DataFrame, key: str, n: int = TOP_WORDS) -> D
     ``z_score`` is the smoothed log odds ratio over its standard error (Monroe, Colaresi and Quinn, 2008).
     """
     per_word = counts.groupBy("word").agg(F.sum("occurrences").alias("word_total"))
-    # Written first, so that Spark knows how few these rows are and need not shuffle the counts by group.
     per_group = materialize(counts.groupBy(key).agg(F.sum("occurrences").alias("group_total")), "group-totals")
     cells = (
         counts.join(per_word, "word")
-        .join(per_group, key)
+        .join(broadcast_if_small(per_group), key)
         .withColumn("grand_total", per_group.select(F.sum("group_total")).scalar())
         .selectExpr(
             *counts.columns,

@@ -83,7 +83,7 @@ def cross_validate_weights(
         [(fold, fit.weights, fit.log_loss) for fold, fit in zip(folds, fits)],
         "fold int, weights array<double>, fit_log_loss double",
     )
-    held_out = blending.loss_under_weights(truths.join(fitted, "fold"), fitted.columns, len(models))
+    held_out = blending.loss_under_weights(truths.join(F.broadcast(fitted), "fold"), fitted.columns, len(models))
     return held_out.withColumnRenamed("log_loss", "heldout_log_loss")
 
 

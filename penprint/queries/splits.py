@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from penprint.operators import labels, splits
 from penprint.plans.studies import write_fold_sets
-from penprint.runtime import scratch_folder
+from penprint.runtime import broadcast_if_small, scratch_folder
 from penprint.sources.outputs import Output
 from penprint.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def label_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the table of classes, and give every training passage its class number."""
     passages = _authors(spark, folder)
     classes = Output(spark, scratch_folder(spark, "labels"), "classes").write_table(labels.class_table(passages))
-    return passages.join(classes, "author", "left").select("id", "author", "label")
+    return passages.join(broadcast_if_small(classes), "author", "left").select("id", "author", "label")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_THREADS = 16
+MAX_BROADCAST_ROWS = 100_000
 _SETTINGS_LOCK = RLock()
 _intermediates: list[NewFolder] = []
 
@@ -123,6 +125,11 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Broadcast a stored table of narrow rows if it has few; otherwise leave the join to a shuffle."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small table of known size, handed over through Arrow so that no Python task is needed to read it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,6 +10,7 @@ from penprint.operators.featurizer import Featurizer
 from penprint.operators.style import with_style
 from penprint.operators.tfidf import TermSettings
 from penprint.queries import blending, evaluation, exploration, tables, tuning
+from penprint.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, session_settings
 from penprint.sources.tables import read_table, read_texts
 from tests.support import deliver
 
@@ -50,6 +51,20 @@ def test_top_words_are_cut_before_they_meet_in_one_task(plan_of, passages):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_only_small_tables_are_marked_for_broadcast(spark, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for n_rows, expected in ((MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)):
+            joined = spark.range(9).join(broadcast_if_small(spark.range(n_rows)), "id")
+            assert ("BroadcastHashJoin" in plan_of(joined)) == expected
+
+
+def test_box_summaries_and_trial_scores_read_their_input_once(spark, plan_of, tiny):
+    for query in (exploration.length_box_by_work, exploration.top_words_by_work, tuning.trial_mean_loss):
+        rows = query(spark, tiny)
+        rows.collect()
+        assert plan_of(rows).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_only_tables_in_few_files_are_spread(spark, plan_of, tmp_path):
     for number in range(spark.sparkContext.defaultParallelism):
         deliver(tmp_path, "train_texts", [(number, "a", "x", 1)])
