@@ -37,6 +37,11 @@ def stored_rows(folder, name: str) -> list[dict]:
     return pq.read_table(table_path(folder, name)).to_pylist()
 
 
+def authors_of(folder) -> dict:
+    """The author of each labelled passage, by id."""
+    return {row["id"]: row["author"] for row in stored_rows(folder, "train_texts") if row["author"] is not None}
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]

@@ -33,11 +33,7 @@ from penprint.sources.outputs import Output
 from penprint.sources.scalar_log import ScalarLog
 from penprint.sources.tables import AUTHORS, read_table
 from tests.plain import log_loss, share_loss
-from tests.support import assert_matches_sql, assert_same_rows, deliver, local, read_csv_folder, stored_rows
-
-
-def authors_of(folder) -> dict:
-    return {row["id"]: row["author"] for row in stored_rows(folder, "train_texts") if row["author"] is not None}
+from tests.support import assert_matches_sql, assert_same_rows, authors_of, deliver, local, read_csv_folder, stored_rows
 
 
 def published(spark, folder, kind, model) -> dict[int, dict[str, float]]:

@@ -11,7 +11,7 @@ from penprint.models.training import TrainingRows
 from penprint.queries import streams, training
 from penprint.runtime import local_table
 from tests.plain import log_loss, share_loss
-from tests.support import stored_rows
+from tests.support import authors_of, stored_rows
 
 
 def blobs(spark, labels, seed=0, spread=1.0):
@@ -72,7 +72,7 @@ def test_drawn_settings_are_distinct_repeatable_and_in_range():
 
 @pytest.fixture(scope="module")
 def authors(small) -> dict:
-    return {row["id"]: row["author"] for row in stored_rows(small, "train_texts") if row["author"] is not None}
+    return authors_of(small)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from penprint.plans.studies import write_fold_sets
 from penprint.queries import splits as queries
 from penprint.sources.outputs import Output
 from penprint.sources.tables import read_table
-from tests.support import stored_rows
+from tests.support import authors_of
 
 CLASS_SIZES = st.dictionaries(st.text("abcdef", min_size=1, max_size=2), st.integers(1, 60), min_size=1, max_size=8)
 
@@ -22,10 +22,6 @@ def spread_of(counts) -> int:
     return max(counts) - min(counts)
 
 
-def authors_of(folder) -> dict:
-    return {row["id"]: row["author"] for row in stored_rows(folder, "train_texts") if row["author"] is not None}
-
-
 def assert_balanced(rows, n_folds):
     cells = Counter((row.author, row.fold) for row in rows)
     assert {row.fold for row in rows} <= set(range(n_folds))
