@@ -130,6 +130,11 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows by key to a fixed number of tasks, for work that costs too much per byte to have them merged."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small table of known size, handed over through Arrow so that no Python task is needed to read it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
