@@ -1,0 +1,27 @@
+"""Running totals over groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from penprint.runtime import broadcast_if_small, materialize
+
+
+def with_running_total(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], weight: Column, output_col: str
+) -> DataFrame:
+    """Add the weight of a group's rows up to and including each row and its ties. Group columns must not be null.
+
+    The rows are cut into bands by range. A window only ever covers one band, and the bands before it contribute one
+    number each. The result is exact and does not depend on where the bands were cut.
+    """
+    banded = rows.repartitionByRange(*groups, *order).withColumn("band", F.spark_partition_id())
+    # The cuts come from a sample, so they are stored: both readers, and any retry, must see the same ones.
+    banded = materialize(banded, "bands")
+    totals = banded.groupBy(*groups, "band").agg(F.sum(weight).alias("band_weight"))
+    before = F.sum("band_weight").over(Window.partitionBy(*groups).orderBy("band")) - F.col("band_weight")
+    offsets = materialize(totals.select(*groups, "band", before.alias("band_offset")), "band-offsets")
+    within = F.sum(weight).over(Window.partitionBy(*groups, "band").orderBy(*order))
+    placed = banded.join(broadcast_if_small(offsets), [*groups, "band"])
+    return placed.withColumn(output_col, F.col("band_offset") + within).drop("band", "band_offset")
