@@ -12,7 +12,7 @@ from penprint.llm.texts import code_points, text_blocks
 
 ORDER = 3
 MAX_SKIPPED = 2
-DECAY = 0.6
+DECAY = 0.7
 DEGREE = 3
 _BATCH_BYTES = 16 << 10
 _EDGE = ord(" ")

@@ -42,8 +42,9 @@ class ToxicitySettings:
     max_sentences: int = 60_000
     n_landmarks: int = 256
     n_negatives: int = 6_000
+    n_disguised: int = 32
     n_rounds: int = 3
-    cost: float = 1.0
+    cost: float = 2.0
 
 
 def _words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -114,25 +115,36 @@ class _Sentences:
         best = np.maximum.reduceat(np.argsort(order)[self.numbers], self.offsets[filled])
         return order[best[self.is_toxic[filled] == toxic]]
 
-    def first_suspicions(self) -> np.ndarray:
-        """Per word, the evidence that one of its stems is several times as likely in toxic texts as in clean ones.
-
-        Most sentences of a toxic text are harmless, so this picks the first witnesses, before there is an SVM.
-        """
-        sentence = owners_of(np.diff(self.offsets))
-        uses = np.sort((np.cumsum(self.opens_text)[sentence] * len(self.words) + self.numbers) * 2 + self.is_toxic[sentence])
-        uses = uses[run_heads(uses)] % (2 * len(self.words))
-        clean, toxic = np.bincount(uses, minlength=2 * len(self.words)).reshape(-1, 2).T
-        expected = 1 / (1 + clean.sum() / (_MIN_ODDS_RATIO * toxic.sum()))
+    def _stem_evidence(self, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
+        """Per word, the log likelihood ratio that one of its stems is several times as likely in toxic texts."""
+        expected = 1 / (1 + len(clean_uses) / (_MIN_ODDS_RATIO * len(toxic_uses)))
         evidence = np.zeros(len(self.words))
         for length in _STEM_LENGTHS:
             stems, _ = dictionary_encoded(pc.utf8_slice_codeunits(self.words, 0, length))
-            n_toxic, n_clean = np.bincount(stems, toxic), np.bincount(stems, clean)
-            share = np.clip(n_toxic / (n_toxic + n_clean), expected, 1 - 1e-12)
+            n_toxic, n_clean = (np.bincount(stems[uses], minlength=len(stems)) for uses in (toxic_uses, clean_uses))
+            share = np.clip(n_toxic / np.maximum(n_toxic + n_clean, 1), expected, 1 - 1e-12)
             ratio = n_toxic * np.log(share / expected) + n_clean * np.log((1 - share) / (1 - expected))
             evidence = np.maximum(evidence, ratio[stems])
         return evidence
 
+    def first_suspects(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's evidence, and whether it suffices to make the word a witness before there is an SVM.
+
+        Most sentences of a toxic text are harmless, so the labels alone cannot say that. Toxic texts that are left
+        without a suspect get a second look by themselves, which finds the insults of a small language.
+        """
+        texts = np.cumsum(self.opens_text)[owners_of(np.diff(self.offsets))] - 1
+        uses = np.sort(texts * len(self.words) + self.numbers)
+        texts, words = np.divmod(uses[run_heads(uses)], len(self.words))
+        in_toxic = self.is_toxic[self.opens_text][texts]
+        evidence = self._stem_evidence(words[in_toxic], words[~in_toxic])
+        enough = min(_AMPLE_EVIDENCE, evidence.max() / 3)
+        unexplained = in_toxic & ~np.isin(texts, texts[evidence[words] > enough])
+        if unexplained.any():
+            second_look = self._stem_evidence(words[unexplained], words[~in_toxic])
+            evidence = np.where(second_look > _AMPLE_EVIDENCE, np.maximum(evidence, second_look), evidence)
+        return evidence, evidence > enough
+
 
 def _most_frequent(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
     distinct, counts = np.unique(numbers, return_counts=True)
@@ -140,9 +152,11 @@ def _most_frequent(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndar
     return distinct[top], counts[top]
 
 
-def _with_insertions(words: list[str]) -> list[str]:
-    """Each word with one inner character doubled, and with a foreign one put in, at every place."""
-    return [word[:at] + extra + word[at:] for word in words for at in range(1, len(word)) for extra in (word[at], "\0")]
+def _with_insertions(words: list[str], counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Each word with a foreign character at every inner place, and the word's count shared among those variants."""
+    variants = [word[:at] + "\0" + word[at:] for word in words for at in range(1, len(word))]
+    n_places = np.array([len(word) - 1 for word in words])
+    return pa.array(variants, pa.large_string()), np.repeat(counts / np.maximum(n_places, 1), n_places)
 
 
 def _fit_witness_svm(sentences: _Sentences, settings: ToxicitySettings) -> KernelSVM | None:
@@ -150,8 +164,7 @@ def _fit_witness_svm(sentences: _Sentences, settings: ToxicitySettings) -> Kerne
     n_words = np.diff(sentences.offsets)
     if not n_words[sentences.is_toxic].any() or not n_words[~sentences.is_toxic].any():
         return None
-    scores = sentences.first_suspicions()
-    suspect = (scores > 0) & (scores >= min(_AMPLE_EVIDENCE, scores.max() / 3))
+    scores, suspect = sentences.first_suspects()
     svm, negatives = None, np.empty(0, np.int64)
     for _ in range(settings.n_rounds if suspect.any() else 0):
         toxic, clean = sentences.witnesses(scores, True), sentences.witnesses(scores, False)
@@ -163,10 +176,11 @@ def _fit_witness_svm(sentences: _Sentences, settings: ToxicitySettings) -> Kerne
 
         chosen = positives[: settings.n_landmarks * 3 // 4]
         chosen = np.append(chosen, hardest[~np.isin(hardest, chosen)][: settings.n_landmarks - len(chosen)])
-        disguised = pa.array(_with_insertions(sentences.words.take(positives[:32]).to_pylist()), pa.large_string())
+        commonest = sentences.words.take(positives[: settings.n_disguised]).to_pylist()
+        disguised, n_disguised = _with_insertions(commonest, n_positive[: len(commonest)])
         words = pa.concat_arrays([disguised, sentences.words.take(np.append(positives, negatives))])
         signs = np.where(np.arange(len(words)) < len(words) - len(negatives), 1.0, -1.0)
-        costs = settings.cost * np.concatenate([np.full(len(disguised), 0.5), n_positive, n_negative])
+        costs = settings.cost * np.concatenate([n_disguised, n_positive, n_negative])
         svm = fit_svm(Landmarks(sentences.words.take(chosen)), words, signs, costs)
         scores = svm.margins(sentences.words)
         suspect |= scores > 0
