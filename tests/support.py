@@ -2,7 +2,6 @@
 
 import csv
 import math
-import os
 import uuid
 from pathlib import Path
 
@@ -20,11 +19,9 @@ def run_sql(folder, statement: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = table_path(folder, name)
-            if os.path.exists(path):
-                pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        for path in Path(folder).glob("*.parquet"):
+            pattern = f"{path}/*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return pa.table(connection.sql(statement))
 
 
