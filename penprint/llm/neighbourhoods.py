@@ -120,7 +120,7 @@ def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     holders = keys.groupBy("key").agg(F.count("*").alias("n_holders"), F.min("id").alias("first_holder"))
     # Joining the stored table lets Spark split the join's partitions where one key has very many holders.
     holders = materialize(holders.where(F.col("n_holders") > 1), "shared-keys")
-    rarity = F.row_number().over(Window.partitionBy("id", "level").orderBy(F.asc_nulls_first("n_holders"), "key"))
+    rarity = F.dense_rank().over(Window.partitionBy("id", "level").orderBy(F.asc_nulls_first("n_holders"), "key"))
     ranked = keys.join(broadcast_if_small(holders), "key", "left").withColumn("rarity", rarity)
     ties = ranked.where((F.col("rarity") <= F.col("slack") + 1) & (F.col("first_holder") < F.col("id")))
     stars = connected_components(ties.select("id", "first_holder").distinct())
