@@ -128,3 +128,36 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
         _digest(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding))
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM (SELECT own.vec_id AS query_id, other.vec_id, list_dot_product(own.vector, other.vector)::BIGINT AS score
+          FROM vectors own JOIN vectors other ON own.vec_id <> other.vec_id WHERE own.vec_id % 50 = 0)
+    QUALIFY rank <= 5"""
+
+_WORDS_SQL = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words, len(words) AS n_words FROM documents),
+    items AS (SELECT item_id, {_WORDS_SQL} AS words, least(len(words), 13) AS width FROM benchmark WHERE width > 0),
+    phrases AS (
+        SELECT item_id, unnest(list_transform(range(len(words) - width + 1),
+            lambda i: array_to_string(words[i + 1:i + width], ' '))) AS phrase FROM items),
+    runs AS (
+        SELECT doc_id, width, unnest(range(n_words - width + 1)) AS place,
+            unnest(list_transform(range(n_words - width + 1),
+                lambda i: array_to_string(words[i + 1:i + width], ' '))) AS phrase
+        FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items)) AS width FROM docs)),
+    hits AS (
+        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word
+        FROM runs JOIN phrases USING (phrase))
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
