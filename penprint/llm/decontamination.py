@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from penprint.errors import InputError
 from penprint.llm.fm_index import FMIndex
-from penprint.llm.ordering import with_running_total
 from penprint.llm.ragged import as_lists, offsets_of, owners_of, ranges, run_heads
 from penprint.llm.spans import merge_spans, replace_spans
 from penprint.llm.texts import Words, ascii_except, text_of, unused_name, with_text_results
+from penprint.operators.ranking import with_running_total
 from penprint.runtime import materialize
 
 SEPARATORS = ascii_except(string.ascii_letters + string.digits)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from penprint.errors import InputError
-from penprint.llm.ordering import with_running_total
+from penprint.operators.ranking import with_running_total
 from penprint.runtime import broadcast_if_small, materialize
 
 TARGET_BYTES = 256 << 20

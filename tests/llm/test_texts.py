@@ -6,10 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from penprint.llm.ordering import with_running_total
 from penprint.llm.ragged import bounded_slices
 from penprint.llm.sampling import labelled_texts
 from penprint.llm.texts import Words, with_text_results
+from penprint.operators.ranking import with_running_total
 from penprint.runtime import local_table, session_settings
 from tests.llm.support import ascii_lower, documents
 
