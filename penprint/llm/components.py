@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from penprint.runtime import broadcast_if_small, materialize
 
+EDGES_PER_TASK = 500_000
 BATCHES_PER_CONTRACTION = 100
 
 
@@ -32,13 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each round a node adopts its smallest neighbour as its parent and moves on to its grandparent, while its other
     edges move up to the parents (Liu and Tarjan, 2019). Edges never multiply, paths halve, and each round is stored.
     """
+    edges = materialize(edges, "edges")
+    n_tasks = edges.count() // EDGES_PER_TASK + 1
+    edges = edges.coalesce(n_tasks)
     while True:
-        edges = materialize(edges.mapInArrow(_contract, "id bigint, root bigint").distinct(), "edges")
+        edges = materialize(edges.mapInArrow(_contract, "id bigint, root bigint"), "edges")
         roles = edges.select(F.stack(F.lit(2), "id", F.lit(1), "root", F.lit(0)).alias("node", "is_child"))
         roles = roles.groupBy("node").agg(F.sum("is_child").alias("n_parents"), F.min("is_child").alias("only_child"))
         if not roles.where(F.col("n_parents") > F.col("only_child")).count():
             return edges
         parents = broadcast_if_small(materialize(edges.groupBy("id").agg(F.min("root").alias("parent")), "parents"))
-        moved = edges.join(parents, "id").hint("rebalance").join(parents.toDF("root", "above"), "root", "left")
+        moved = materialize(edges.join(parents, "id"), "edges").join(parents.toDF("root", "above"), "root", "left")
         near = F.when(F.col("root") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
-        edges = moved.select(near.alias("id"), F.coalesce("above", "root").alias("root"))
+        edges = moved.select(near.alias("id"), F.coalesce("above", "root").alias("root")).distinct().coalesce(n_tasks)
