@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from penprint.errors import InputError
 from penprint.llm.components import connected_components
-from penprint.llm.neighbourhoods import neighbourhoods, possibly_linked, set_sizes, shingled, unpacked
+from penprint.llm.neighbourhoods import neighbourhoods, possibly_linked, set_sizes, shingled, too_original, unpacked
 from penprint.llm.signature_tree import SignatureTree
 from penprint.runtime import broadcast_if_small, materialize, spread_by, staged
 
@@ -62,8 +62,19 @@ def _prepare(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str
     # The same row may come twice, and only the narrow ids should be shuffled to drop it, so tiles do that themselves.
     sets = candidates.join(firsts.select(F.col("representative").alias("id")), "id", "left_semi")
     sets = sets.select("id", (F.octet_length("shingles") / 8).cast("bigint").alias("size"), "shingles")
-    members = neighbourhoods(sets, settings.ratio).join(sizes.select("id", "size"), "id")
-    return _Prepared(sizes, copies.select("id", "representative").distinct(), sets, materialize(members, "members"))
+    members = materialize(neighbourhoods(sets, settings.ratio).join(sizes.select("id", "size"), "id"), "members")
+    return _Prepared(sizes, copies.select("id", "representative").distinct(), sets, _thinned(members, sets, settings))
+
+
+def _thinned(members: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rid crowded neighbourhoods of the sets that only a common passage brought there, by counting single shingles."""
+    crowded = members.groupBy("neighbourhood").count().where(F.col("count") > settings.tile_sets)
+    crowded = materialize(crowded, "crowded")
+    if crowded.isEmpty():
+        return members
+    crowd = materialize(members.join(broadcast_if_small(crowded), "neighbourhood").select("id"), "crowd")
+    unlinked = too_original(sets.join(broadcast_if_small(crowd), "id", "left_semi"), settings.ratio)
+    return materialize(members.join(unlinked, "id", "left_anti"), "members")
 
 
 def _links_in_tiles(placed: DataFrame, sets: DataFrame, ratio: Fraction, spanning: bool) -> DataFrame:
@@ -78,7 +89,8 @@ def _links_in_tiles(placed: DataFrame, sets: DataFrame, ratio: Fraction, spannin
         ends = np.sort([ids[left], ids[right]], axis=0)
         return pa.table([*ends, similarity], names=["id", "other", "similarity"])
 
-    tiles = spread_by(placed.join(sets.select("id", "shingles"), "id"), "neighbourhood", "tile")
+    placed = broadcast_if_small(materialize(placed, "tiles"))
+    tiles = spread_by(sets.select("id", "shingles").join(placed, "id"), "neighbourhood", "tile")
     return tiles.groupBy("neighbourhood", "tile").applyInArrow(join_tile, "id bigint, other bigint, similarity double")
 
 
@@ -114,7 +126,8 @@ def _spanning_stars(prepared: _Prepared, settings: JoinSettings) -> DataFrame:
     meet the other tiles.
     """
     pilots = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64("id", F.lit(draw))) for draw in range(N_PILOTS)]))
-    large = prepared.members.groupBy("neighbourhood").agg(_n_tiles(settings, F.lit(True)).alias("n"), pilots.alias("ids"))
+    n_tiles = _n_tiles(settings, F.lit(True))
+    large = prepared.members.groupBy("neighbourhood").agg(n_tiles.alias("n"), pilots.alias("ids"))
     large = materialize(large.where(F.col("n") > 1), "large-neighbourhoods")
     members = prepared.members.join(broadcast_if_small(large.drop("ids")), "neighbourhood", "left")
     at_home = members.select("id", "neighbourhood", F.coalesce(F.pmod(F.xxhash64("id"), "n"), F.lit(0)).alias("tile"))
@@ -126,12 +139,15 @@ def _spanning_stars(prepared: _Prepared, settings: JoinSettings) -> DataFrame:
 
     members = members.where(F.col("n").isNotNull()).join(stars, "id", "left")
     members = materialize(members.withColumn("class", F.coalesce("root", "id")), "classes")
-    class_sizes = members.groupBy("neighbourhood", "class").count()
-    largest = class_sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
-    members = members.join(broadcast_if_small(materialize(largest, "largest-classes")), "neighbourhood")
+    classes = members.groupBy("neighbourhood", "class").count().groupBy("neighbourhood")
+    divided = classes.agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("n_classes"))
+    divided = materialize(divided.where(F.col("n_classes") > 1), "divided-neighbourhoods")
+    if divided.isEmpty():
+        return stars
+    members = members.join(broadcast_if_small(divided), "neighbourhood")
     placed = _tile_pairs(members.withColumn("settled", F.col("class") == F.col("largest")), settings)
     more = _links_in_tiles(placed, prepared.sets, settings.ratio, True)
-    return connected_components(stars.union(more.select("id", "other")).distinct())
+    return connected_components(stars.union(more.select("id", "other")))
 
 
 def similarity_classes(
