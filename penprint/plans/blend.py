@@ -17,11 +17,13 @@ from penprint.operators.splits import MAX_FOLDS
 from penprint.runtime import cached, collect_bounded, local_table, materialize, together
 from penprint.sources import handoff
 from penprint.sources.corpus import open_table
-from penprint.sources.outputs import Output
+from penprint.sources.results import Result
 
 log = logging.getLogger(__name__)
 
 BLEND = "blend"
+# The name under which the blended submission is published.
+FINAL_BLEND = "final_blend"
 WEIGHTS = "blend_weights"
 DEFAULT_MODELS = ("ensemble", "boosted")
 WEIGHT_SCHEMA = "model string, weight double, n_rows bigint, model_log_loss double, blend_log_loss double"
@@ -32,13 +34,13 @@ def _report(what: str, alignment: Alignment) -> None:
     log.log(level, "%s: %d of %d ids fail to line up and are left out.", what, alignment.n_left_out, alignment.n_ids)
 
 
-def _save_weights(output: Output, models: Sequence[str], fit: BlendFit, **notes) -> DataFrame:
+def _save_weights(output: Result, models: Sequence[str], fit: BlendFit, **notes) -> DataFrame:
     log.info("Weights %s give an out-of-fold log loss of %s.", dict(zip(models, fit.weights)), fit.log_loss)
     rows = [
         (model, weight, fit.n_rows, loss, fit.log_loss)
         for model, weight, loss in zip(models, fit.weights, fit.model_losses)
     ]
-    table = local_table(output.spark, rows, WEIGHT_SCHEMA)
+    table = local_table(output.spark, rows, WEIGHT_SCHEMA).coalesce(1)
     return output.write_table(table, {"models": models, **asdict(fit), **notes})
 
 
@@ -67,7 +69,7 @@ def fit_all_weights(oof: DataFrame, passages: DataFrame, classes: Sequence[str],
     if models:
         with cached(labelled_truths(oof, passages, models, classes).select("truths")) as truths:
             fit = fit_weights(truths, len(models))
-    return _save_weights(Output(oof.sparkSession, output_folder, WEIGHTS), models, fit)
+    return _save_weights(Result(oof.sparkSession, output_folder, WEIGHTS), models, fit)
 
 
 def cross_validate_weights(
@@ -133,7 +135,7 @@ def blend_submissions(
         noted = {kind: asdict(alignment) for kind, alignment in alignments.items()}
         together(
             spark,
-            lambda: _save_weights(Output(spark, output_folder, WEIGHTS), models, fit, alignment=noted),
-            lambda: handoff.write(blended, classes, output_folder, handoff.SUBMISSION, BLEND),
+            lambda: _save_weights(Result(spark, output_folder, WEIGHTS), models, fit, alignment=noted),
+            lambda: handoff.write(blended, classes, output_folder, handoff.SUBMISSION, FINAL_BLEND),
         )
     return handoff.Probabilities(blended.select(F.lit(BLEND).alias("model"), "id", "probs"), classes), fit

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from penprint.functions.probabilities import label_of
 from penprint.operators import boxes, labels, profile, words
 from penprint.operators.style import KEY_STYLE_FEATURES, LENGTH_FEATURES, STYLE_FEATURES, with_style
-from penprint.runtime import in_parallel, staged, union_all, write_and_read
+from penprint.runtime import in_parallel, staged, union_all
 from penprint.sources.corpus import CheckedTable, Corpus, open_corpus
-from penprint.sources.outputs import Output
+from penprint.sources.results import Result
 
 REPORT = "exploration"
 
@@ -58,10 +58,11 @@ def explore(spark: SparkSession, input_folder: str, output_folder: str, top_word
     corpus = open_corpus(spark, input_folder)
     features = with_style(labels.labelled(corpus.train.texts), corpus.stop_words)
     features = features.selectExpr("author", "text is not null as has_text", *STYLE_FEATURES)
-    with staged(features, "style") as styled, Output(spark, output_folder, REPORT).publish() as version:
+    with staged(features, "style") as styled:
         sections = _sections(corpus, styled, top_words)
 
         def write(name: str) -> DataFrame:
-            return write_and_read(sections[name].selectExpr(f"'{name}' as section", "*"), f"{version}/{name}")
+            rows = sections[name].selectExpr(f"'{name}' as section", "*")
+            return Result(spark, f"{output_folder}/{REPORT}", name).write_table(rows)
 
         return union_all(in_parallel(spark, write, sections))

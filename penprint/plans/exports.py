@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from penprint.functions import probabilities as P
 from penprint.operators import encoder, predictions
-from penprint.runtime import collect_bounded, materialize, together
+from penprint.runtime import collect_bounded, in_parallel, materialize
 from penprint.sources import handoff
 
 log = logging.getLogger(__name__)
@@ -16,16 +16,22 @@ log = logging.getLogger(__name__)
 ENCODER = "encoder"
 
 
-def _export(rows: DataFrame, classes: Sequence[str], folder: str, kind: str, flaw: str, warning: str) -> DataFrame:
+def _export(
+    rows: DataFrame, classes: Sequence[str], folder: str, kind: str, flaw: str, warning: str, is_copy: bool = True
+) -> DataFrame:
     """Publish a file per model, and warn for each model with the number of its rows that meet ``flaw``."""
     stored = materialize(rows, kind)
-    flawed, _ = together(
-        rows.sparkSession,
-        lambda: collect_bounded(stored.where(flaw).groupBy("model").count(), predictions.MAX_MODELS, "models"),
-        lambda: handoff.write_models(stored, classes, folder, kind),
-    )
-    for model, count in sorted(flawed):
-        log.warning("Model %r: %d ids %s.", model, count, warning)
+    spark = rows.sparkSession
+    flaws = stored.groupBy("model").agg(F.count_if(F.expr(flaw)))
+    flawed = dict(sorted(collect_bounded(flaws, predictions.MAX_MODELS, "models")))
+
+    def publish(model: str) -> None:
+        handoff.write(stored.where(F.col("model") == model), classes, folder, kind, model, is_export=is_copy)
+
+    in_parallel(spark, publish, flawed)
+    for model, count in flawed.items():
+        if count:
+            log.warning("Model %r: %d ids %s.", model, count, warning)
     return stored
 
 
@@ -46,7 +52,7 @@ def export_fold_averages(by_fold: DataFrame, classes: Sequence[str], folder: str
     """Publish the mean of each model's fold predictions as its submission."""
     rows = predictions.fold_average(by_fold, len(classes))
     warning = f"have fewer than {n_folds} folds"
-    return _export(rows, classes, folder, handoff.SUBMISSION, f"n_folds < {n_folds}", warning)
+    return _export(rows, classes, folder, handoff.SUBMISSION, f"n_folds < {n_folds}", warning, is_copy=False)
 
 
 def export_best_checkpoint(

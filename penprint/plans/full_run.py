@@ -19,6 +19,7 @@ from penprint.runtime import in_parallel, union_all
 from penprint.sources import files, handoff
 from penprint.sources.corpus import open_table
 from penprint.sources.outputs import Output
+from penprint.sources.results import Result
 from penprint.sources.tables import read_stop_words
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ def _written_probabilities(spark: SparkSession, config: RunConfig, id_type: str)
     folder = config.output_folder
     oof = handoff.read(spark, folder, handoff.OOF, BLENDED_MODELS, id_type)
     aligned = predictions.side_by_side(oof.rows, "model", BLENDED_MODELS, len(oof.classes))
-    blended = blending.with_blend(aligned, Output(spark, folder, blend.WEIGHTS).notes()["weights"], len(oof.classes))
+    blended = blending.with_blend(aligned, Result(spark, folder, blend.WEIGHTS).notes()["weights"], len(oof.classes))
     parts = [oof.rows, blended.withColumn("model", F.lit(blend.BLEND))]
     if config.with_head:
         parts.append(handoff.read(spark, folder, handoff.HOLDOUT, [head.HEAD], id_type).over(oof.classes))

@@ -10,11 +10,11 @@ from penprint.operators import encoder, metrics, predictions
 from penprint.runtime import collect_bounded, local_table
 from penprint.sources import handoff
 from penprint.sources.corpus import open_table
-from penprint.sources.outputs import Output, write_csv
+from penprint.sources.results import Result
 
 log = logging.getLogger(__name__)
 
-COMPARISON = "comparison"
+COMPARISON = "comparison_metrics.csv"
 COMPARISON_SCHEMA = "model string, n_rows bigint, accuracy double, f1_macro double, log_loss double"
 # The header of the comparison file.
 COMPARISON_HEADER = {"model": "Model", "accuracy": "Accuracy", "f1_macro": "F1-Macro", "log_loss": "LogLoss"}
@@ -48,9 +48,9 @@ def publish_comparison(
             log.warning("Ids of model %r fail to line up with the labels: %s.", model, counts)
     measured = [(row.model, *[row[name] for name in metrics.REPORT_METRICS]) for row in scored if row.n_rows]
     comparison = local_table(spark, measured, COMPARISON_SCHEMA)
-    with Output(spark, output_folder, COMPARISON).publish({"alignment": alignment}) as version:
-        # One line per model, so it is written as a single file.
-        write_csv(comparison.select(*COMPARISON_HEADER).toDF(*COMPARISON_HEADER.values()).coalesce(1), version)
+    # One line per model, so it is written as a single file.
+    lines = comparison.select(*COMPARISON_HEADER).toDF(*COMPARISON_HEADER.values()).coalesce(1)
+    Result(spark, output_folder, COMPARISON).write_csv(lines, {"alignment": alignment})
     return comparison
 
 

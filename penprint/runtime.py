@@ -1,6 +1,7 @@
 """Session helpers: shared scratch space, caching, bounded collection and concurrent Spark jobs."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
@@ -28,7 +29,7 @@ _intermediates: list[NewFolder] = []
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,11 +82,21 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table is removed when the block ends."""
-    folder = _new_scratch(rows.sparkSession, name)
-    try:
-        yield write_and_read(rows, folder.path)
-    finally:
-        folder.remove()
+    with _new_scratch(rows.sparkSession, name) as path:
+        yield write_and_read(rows, path)
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Like ``staged``, but stored in sorted buckets, so that joins on ``key`` never shuffle this side again."""
+    spark, table = rows.sparkSession, f"penprint_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _new_scratch(spark, "buckets") as path:
+        spread_by(rows, key).write.bucketBy(n_buckets, key).sortBy(key).saveAsTable(table, "parquet", path=path)
+        try:
+            yield spark.table(table)
+        finally:
+            spark.sql(f"drop table {table}")
 
 
 @contextmanager

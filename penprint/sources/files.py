@@ -37,8 +37,13 @@ def last_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
-def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """The sizes of the data files at or below a path, listed lazily and without markers or checksums."""
+def part_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the data files that a Spark writer left in a folder."""
+    return [path.rsplit("/", 1)[1] for path in glob(spark, f"{folder}/part-*")]
+
+
+def _data_files(spark: SparkSession, path: str) -> Iterator:
+    """The statuses of the files at or below a path, listed lazily and without markers or checksums."""
     system, location = _locate(spark, path)
     listing = system.listStatusIterator(location)
     while listing.hasNext():
@@ -46,32 +51,49 @@ def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
         if status.getPath().getName().startswith(("_", ".")):
             continue
         if status.isDirectory():
-            yield from file_sizes(spark, status.getPath().toString())
+            yield from _data_files(spark, status.getPath().toString())
         else:
-            yield status.getLen()
+            yield status
+
+
+def file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    return (status.getLen() for status in _data_files(spark, path))
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str], settings: Any) -> str:
-    """A short key that changes with the settings, or with the size, file count or date of any of the paths."""
-    facts = [settings]
-    for path in paths:
-        system, location = _locate(spark, path)
-        summary, status = system.getContentSummary(location), system.getFileStatus(location)
-        facts.append([path, summary.getLength(), summary.getFileCount(), status.getModificationTime()])
-    return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()[:16]
+    """A short key that changes with the settings, or with the name, size or time of any data file of the paths."""
+    statuses = (status for path in paths for status in _data_files(spark, path))
+    facts = sorted((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in statuses)
+    return hashlib.sha256(json.dumps([settings, facts], sort_keys=True).encode()).hexdigest()[:16]
+
+
+def move(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its name in one step. A file that has that name is written over."""
+    (system, source), (_, target) = _locate(spark, draft), _locate(spark, path)
+    if system.exists(target):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)
+    elif not system.rename(source, target):
+        raise OSError(f"Could not create {path}")
+
+
+def copy(spark: SparkSession, original: str, path: str) -> None:
+    (system, source), (_, target) = _locate(spark, original), _locate(spark, path)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(system, source, system, target, False, system.getConf())
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a JSON file that readers see whole or not at all."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    """Write a JSON file that readers see whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(value, indent=1).encode())
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+    move(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -97,3 +119,9 @@ class NewFolder:
     def remove(self) -> None:
         system, location = _locate(self._spark, self._path)
         system.delete(location, True)
+
+    def __enter__(self) -> str:
+        return self._path
+
+    def __exit__(self, *_) -> None:
+        self.remove()

@@ -1,7 +1,6 @@
 """Probability files that jobs hand to one another: header CSV with ``id`` and one column per class.
 
-``<folder>/<kind>`` is an ``Output`` whose versions hold a ``model=<name>`` folder for each model they publish.
-A model's current file is the one in the newest version that has it, so a rerun replaces only its own models.
+A model's file is the ``Result`` at ``<folder>/<kind>_<model>.csv``. Other tools may put a plain file at such a path.
 """
 
 from collections.abc import Sequence
@@ -15,14 +14,14 @@ from penprint.errors import InputError
 from penprint.functions import probabilities as P
 from penprint.runtime import in_parallel, local_table, union_all
 from penprint.sources import files
-from penprint.sources.outputs import Output, write_csv
+from penprint.sources.results import Result
 from penprint.sources.tables import AUTHORS, read_table, table_path
 
 OOF = "oof"
 SUBMISSION = "submission"
 HOLDOUT = "holdout"
 
-# The stored table that holds each kind when there are no files, and the fold that marks a finished submission.
+# The stored table that holds each kind for models without a file, and the fold that marks a finished submission.
 STORED_TABLES = {OOF: "oof_probs", SUBMISSION: "test_probs"}
 FINISHED_FOLD = -1
 
@@ -53,25 +52,25 @@ def finished(test_probs: DataFrame) -> DataFrame:
     return test_probs.where(f"fold = {FINISHED_FOLD}").drop("fold")
 
 
-def write(rows: DataFrame, classes: Sequence[str], folder: str, kind: str, model: str) -> None:
-    """Publish one model's ``id`` and ``probs``."""
-    with Output(rows.sparkSession, folder, kind).publish() as version:
-        write_csv(rows.select("id", *P.to_class_columns("probs", classes)), f"{version}/model={quote(model, safe='')}")
+def file_name(kind: str, model: str) -> str:
+    return f"{kind}_{quote(model, safe='')}.csv"
 
 
-def write_models(rows: DataFrame, classes: Sequence[str], folder: str, kind: str) -> None:
-    """Publish a file for every ``model`` in the rows, in one pass."""
-    with Output(rows.sparkSession, folder, kind).publish() as version:
-        write_csv(rows.select("model", "id", *P.to_class_columns("probs", classes)), version, ["model"])
+def write(rows: DataFrame, classes: Sequence[str], folder: str, kind: str, model: str, is_export: bool = False) -> None:
+    """Publish one model's ``id`` and ``probs``. An export is a tidied copy of the model's stored rows."""
+    cells = rows.select("id", *P.to_class_columns("probs", classes))
+    Result(rows.sparkSession, folder, file_name(kind, model)).write_csv(cells, {"is_export": is_export})
 
 
 def locate(spark: SparkSession, folder: str, kind: str) -> dict[str, str]:
-    """The path of each model's current file. Files made elsewhere may lie in the folder as ``<kind>_<model>.csv``."""
-    loose = files.glob(spark, f"{folder}/{kind}_*.csv")
-    paths = {path.rsplit("/", 1)[1].removeprefix(f"{kind}_").removesuffix(".csv"): path for path in loose}
-    for version in Output(spark, folder, kind).versions():
-        paths |= {unquote(path.rsplit("/model=", 1)[1]): path for path in files.glob(spark, f"{version}/model=*")}
-    return paths
+    """The path of each model's file."""
+    paths = files.glob(spark, f"{folder}/{kind}_*.csv")
+    return {unquote(path.rsplit("/", 1)[1].removeprefix(f"{kind}_").removesuffix(".csv")): path for path in paths}
+
+
+def _is_export(spark: SparkSession, path: str) -> bool:
+    result = Result(spark, *path.rsplit("/", 1))
+    return files.is_folder(spark, path) and result.exists() and result.notes()["is_export"]
 
 
 def _read_file(spark: SparkSession, model: str, path: str, id_type: str) -> Probabilities:
@@ -89,8 +88,9 @@ def _read_file(spark: SparkSession, model: str, path: str, id_type: str) -> Prob
     return Probabilities(rows, [header[place] for place in places])
 
 
-def _read_table(spark: SparkSession, path: str, kind: str, models: Sequence[str] | None) -> Probabilities:
-    table = spark.read.parquet(path)
+def read_stored_models(spark: SparkSession, folder: str, kind: str, models: Sequence[str] | None) -> Probabilities:
+    """The given models, or all, in the folder's stored table of one kind."""
+    table = spark.read.parquet(table_path(folder, STORED_TABLES[kind]))
     classes = sorted(set(table.columns) - {"id", "model", "fold"})
     rows = packed(table if models is None else table.where(F.col("model").isin(*models)), classes)
     return Probabilities(finished(rows) if kind == SUBMISSION else rows.drop("fold"), classes)
@@ -101,16 +101,22 @@ def read(
 ) -> Probabilities:
     """The folder's probabilities of one kind, for the given models or for all. Absent models give no rows.
 
-    Files are read if the folder has any; otherwise its stored Parquet table is.
+    Each model comes from its file if it has one, and otherwise from the stored table. Where there is a stored
+    table, exports are passed over, so that they cannot hide the rows that they were made from.
     """
-    paths = locate(spark, folder, kind)
-    if not paths and kind in STORED_TABLES and files.exists(spark, table_path(folder, STORED_TABLES[kind])):
-        return _read_table(spark, table_path(folder, STORED_TABLES[kind]), kind, models)
-    present = [model for model in paths if models is None or model in models]
-    parts = in_parallel(spark, lambda model: _read_file(spark, model, paths[model], id_type), present)
+    has_table = kind in STORED_TABLES and files.exists(spark, table_path(folder, STORED_TABLES[kind]))
+    paths = {
+        model: path
+        for model, path in locate(spark, folder, kind).items()
+        if (models is None or model in models) and not (_is_export(spark, path) and has_table)
+    }
+    parts = dict(zip(paths, in_parallel(spark, lambda model: _read_file(spark, model, paths[model], id_type), paths)))
+    if has_table and (models is None or set(models) - paths.keys()):
+        stored = read_stored_models(spark, folder, kind, models)
+        parts[STORED_TABLES[kind]] = Probabilities(stored.rows.where(~F.col("model").isin(*paths)), stored.classes)
     if not parts:
         return Probabilities(local_table(spark, [], f"model string, id {id_type}, probs array<double>"), ())
-    if len({tuple(part.classes) for part in parts}) > 1:
-        found = {model: part.classes for model, part in zip(present, parts)}
-        raise InputError(f"The {kind} files in {folder} disagree on the classes: {found}.")
-    return Probabilities(union_all(part.rows for part in parts), parts[0].classes)
+    classes = {name: part.classes for name, part in parts.items()}
+    if len(set(map(tuple, classes.values()))) > 1:
+        raise InputError(f"The {kind} probabilities in {folder} disagree on the classes: {classes}.")
+    return Probabilities(union_all(part.rows for part in parts.values()), next(iter(classes.values())))

@@ -6,15 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from penprint.operators.ranking import greatest_per_key
+from penprint.sources import files
 from penprint.sources.outputs import Output
 
+# A layer is rewritten only once the layers above it have reached this share of its size.
+MERGE_SHARE = 0.5
+
 
 class KeyedTable:
     """A stored table with one row per key: the row that is greatest by the ``precedence`` columns.
 
-    The winner does not depend on arrival order, so a load may come late or be applied twice. An upsert writes
-    only its own rows, which readers merge with the last full copy; every ``merge_every`` loads a new full copy
-    is written.
+    The winner does not depend on arrival order, so a load may come late or be applied twice. The table is a stack of
+    layers that readers merge, and an upsert adds its own rows on top. At ``max_layers`` it also takes in the upper
+    layers of comparable size. So a row is rewritten only a logarithmic number of times, and small loads never touch
+    a large base.
     """
 
     def __init__(
@@ -23,34 +28,42 @@ class KeyedTable:
         schema: str | StructType,
         keys: Sequence[str],
         precedence: Sequence[str],
-        merge_every: int = 16,
+        max_layers: int = 8,
     ):
         self._output = output
         self._schema = schema
         self._keys = keys
         self._precedence = precedence
-        self._merge_every = merge_every
+        self._max_layers = max_layers
 
     def upsert(self, rows: DataFrame) -> None:
-        live = self._live_versions()
-        merging = len(live) >= self._merge_every
-        if merging:
-            rows = self._output.read_versions(live, self._schema).unionByName(rows)
-        self._output.write_table(self._winners(rows), {"full_copy": merging or not live})
-        self._output.retire(keep=2 * self._merge_every)
+        layers = self.layers()
+        n_kept = self._n_kept(layers) if len(layers) >= self._max_layers else len(layers)
+        if layers[n_kept:]:
+            rows = self._output.read_versions(layers[n_kept:], self._schema).unionByName(rows)
+        self._output.write_table(self._winners(rows), {"below": [layer.rsplit("/", 1)[1] for layer in layers[:n_kept]]})
+        # The layers from before this load stay a little longer, for readers that are still at work on them.
+        self._output.retire(keep=1, spared=layers)
 
     def read(self) -> DataFrame:
-        live = self._live_versions()
-        rows = self._output.read_versions(live, self._schema)
-        return self._winners(rows) if len(live) > 1 else rows
+        layers = self.layers()
+        rows = self._output.read_versions(layers, self._schema)
+        return self._winners(rows) if len(layers) > 1 else rows
+
+    def layers(self) -> list[str]:
+        """The versions that make up the table, oldest first. All others are superseded."""
+        if not self._output.exists():
+            return []
+        top = self._output.current()
+        return [*(f"{top.rsplit('/', 1)[0]}/{name}" for name in self._output.notes(top)["below"]), top]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self._keys, self._precedence)
 
-    def _live_versions(self) -> list[str]:
-        live = []
-        for version in reversed(self._output.versions()):
-            live.append(version)
-            if self._output.notes(version)["full_copy"]:
-                break
-        return live
+    def _n_kept(self, layers: Sequence[str]) -> int:
+        sizes = [sum(files.file_sizes(self._output.spark, layer)) for layer in layers]
+        n_kept = len(layers) - 1
+        while n_kept and sum(sizes[n_kept:]) >= MERGE_SHARE * sizes[n_kept - 1]:
+            n_kept -= 1
+        # Rewriting the top layer alone would gain nothing.
+        return n_kept if n_kept < len(layers) - 1 else len(layers)

@@ -1,11 +1,11 @@
-"""Results that a rerun replaces in one step.
+"""Versioned outputs: saved models, checkpoints, logs and the state that streams publish.
 
-Overwriting a folder deletes the old result before the new one exists. Here every write goes to a new numbered
-version, which counts only once its marker file is in place. Readers take the newest such version, so they never
-meet a half-written result, and a failed run leaves the previous result standing.
+Every write goes to a new numbered version, which counts only once its marker file is in place. Readers take the
+newest such version, so they never meet a half-written one, and a failed run leaves the previous one standing.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -13,21 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from penprint.errors import InputError
-from penprint.runtime import session_settings, write_and_read
+from penprint.runtime import write_and_read
 from penprint.sources import files
 
 MARKER = "_COMPLETE.json"
 _NUMBERED = "v" + "[0-9]" * 8
-
-
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write header CSV with doubled quotes, keeping blanks and the case of column names as they are."""
-    writer = rows.write.options(
-        header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    ).partitionBy(*partition_by)
-    differ_by_case = len({name.lower() for name in rows.columns}) < len(rows.columns)
-    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"} if differ_by_case else {}):
-        writer.csv(path)
+# The versions that this process published under each path. No others are ever removed.
+_published: defaultdict[str, list[files.NewFolder]] = defaultdict(list)
 
 
 class Output:
@@ -36,7 +28,6 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.path = f"{folder}/{name}"
-        self._published: list[files.NewFolder] = []
 
     def versions(self, tag: str | None = None) -> list[str]:
         """The complete versions, oldest first; with a tag, only those published under it."""
@@ -58,13 +49,13 @@ class Output:
 
     @contextmanager
     def publish(self, notes: Mapping[str, Any] | None = None, tag: str | None = None) -> Iterator[str]:
-        """Yield the folder of a new version, which becomes current when the block ends without error."""
+        """Yield the folder of a new version. If the block ends well, the notes are written and it becomes current."""
         last = files.last_name(self.spark, f"{self.path}/{_NUMBERED}*")
         number = int(last[1:9]) + 1 if last else 1
         folder = files.NewFolder(self.spark, self.path, f"v{number:08d}" + ("" if tag is None else f".{tag}."))
         yield folder.path
         files.write_json(self.spark, f"{folder.path}/{MARKER}", dict(notes or {}))
-        self._published.append(folder)
+        _published[self.path].append(folder)
 
     def write_notes(self, notes: Mapping[str, Any]) -> None:
         """Publish a result that is only a few named values."""
@@ -76,10 +67,6 @@ class Output:
         with self.publish(notes) as version:
             return write_and_read(rows, version)
 
-    def write_csv(self, rows: DataFrame) -> None:
-        with self.publish() as version:
-            write_csv(rows, version)
-
     def read_table(self, schema: str | StructType) -> DataFrame:
         """The current version, or no rows if nothing has been published."""
         return self.read_versions(self.versions()[-1:], schema)
@@ -97,7 +84,10 @@ class Output:
     def read_versions(self, versions: Sequence[str], schema: str | StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*versions)
 
-    def retire(self, keep: int) -> None:
-        """Remove all but the newest ``keep`` of the versions that this very object published."""
-        while len(self._published) > keep:
-            self._published.pop(0).remove()
+    def retire(self, keep: int, spared: Collection[str] = ()) -> None:
+        """Remove the versions that this process published here, but for the newest ``keep`` and the ``spared``."""
+        own, spared_names = _published[self.path], {version.rsplit("/", 1)[1] for version in spared}
+        for folder in own[: max(0, len(own) - keep)]:
+            if folder.path.rsplit("/", 1)[1] not in spared_names:
+                own.remove(folder)
+                folder.remove()

@@ -17,7 +17,7 @@ _PROBABILITIES = "id bigint, model string, fold int, " + ", ".join(f"{author} do
 SCHEMAS = {
     "train_texts": "id bigint, text string, author string, work_id bigint",
     "test_texts": "id bigint, text string",
-    "documents": "doc_id bigint, text string, lang string",
+    "documents": "doc_id bigint, text string, lang string, source string",
     "stop_words": "word string",
     "csv_files": "file_id bigint, kind string, file_name string, arrived_at timestamp, csv_text string",
     "oof_probs": _PROBABILITIES,

@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from penprint.operators import events, metrics
+from penprint.runtime import bucketed
 from penprint.sources.keyed import KeyedTable
 from penprint.sources.outputs import Output
 from penprint.streaming.runner import StreamRun
 
 
 def follow_model_metrics(oof: DataFrame, passages: DataFrame, classes: Sequence[str], run: StreamRun) -> DataFrame:
-    """Publish each model's metrics over everything that has arrived so far, after every batch."""
-    labels = metrics.true_labels(passages, classes)
-    verdicts = metrics.verdicts(oof.select("model", "id", "probs"), labels, len(classes))
-    return run.publish_state(metrics.summarise(verdicts, ["model"], len(classes)), "comparison")
+    """Publish each model's metrics over everything that has arrived so far, after every batch.
+
+    The labels are stored once in buckets by id, so a batch shuffles only its own rows to meet them.
+    """
+    with bucketed(metrics.true_labels(passages, classes), "id") as labels:
+        verdicts = metrics.verdicts(oof.select("model", "id", "probs"), labels, len(classes))
+        return run.publish_state(metrics.summarise(verdicts, ["model"], len(classes)), "comparison")
 
 
 def follow_hourly_metrics(logged: DataFrame, run: StreamRun) -> DataFrame:

@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 from penprint import runtime
 from penprint.errors import InputError
 from penprint.runtime import local_table
-from penprint.sources import handoff
+from penprint.sources import files, handoff
 from penprint.sources.corpus import open_table
 from penprint.sources.keyed import KeyedTable
 from penprint.sources.outputs import Output
@@ -28,14 +29,26 @@ def test_a_failed_write_leaves_the_previous_version_current(spark, tmp_path):
 
 
 def test_retiring_spares_versions_of_other_runs(spark, tmp_path):
-    Output(spark, str(tmp_path), "result").write_notes({"run": "earlier"})
-    output = Output(spark, str(tmp_path), "result")
+    (tmp_path / "result/v00000001-other").mkdir(parents=True)
+    (tmp_path / "result/v00000001-other/_COMPLETE.json").write_text('{"run": "earlier"}')
     for number in range(3):
-        output.write_notes({"run": number})
+        Output(spark, str(tmp_path), "result").write_notes({"run": number})
+    output = Output(spark, str(tmp_path), "result")
     output.retire(keep=1)
     assert [output.notes(version)["run"] for version in output.versions()] == ["earlier", 2]
 
 
+def test_a_rewrite_of_equal_size_inside_a_partition_changes_the_fingerprint(spark, tmp_path):
+    part = tmp_path / "day=1/part-0"
+    part.parent.mkdir()
+    keys = []
+    for content, time in (("aa", 1000), ("aa", 1000), ("bb", 2000)):
+        part.write_text(content)
+        os.utime(part, (time, time))
+        keys.append(files.fingerprint(spark, [str(tmp_path)], None))
+    assert keys[0] == keys[1] != keys[2]
+
+
 def test_a_tagged_load_is_appended_once(spark, tmp_path):
     output = Output(spark, str(tmp_path), "log")
     for tag in ("batch_1", "batch_11", "batch_1"):
@@ -45,7 +58,7 @@ def test_a_tagged_load_is_appended_once(spark, tmp_path):
 
 def test_upserts_keep_the_greatest_row_through_merges_and_repeats(spark, tmp_path):
     schema = "key int, stamp int, value string"
-    table = KeyedTable(Output(spark, str(tmp_path), "table"), schema, ["key"], ["stamp"], merge_every=2)
+    table = KeyedTable(Output(spark, str(tmp_path), "table"), schema, ["key"], ["stamp"], max_layers=2)
     loads = [
         [(1, 5, "a"), (2, 1, "b")],
         [(1, 4, "late")],
@@ -59,6 +72,18 @@ def test_upserts_keep_the_greatest_row_through_merges_and_repeats(spark, tmp_pat
     assert_same_rows(table.read(), [(1, 5, "a"), (2, 2, None), (3, 0, "c")])
 
 
+def test_forty_small_loads_leave_the_base_alone_and_few_versions(spark, tmp_path):
+    def table() -> KeyedTable:
+        return KeyedTable(Output(spark, str(tmp_path), "table"), "key bigint, stamp bigint", ["key"], ["stamp"], 4)
+
+    table().upsert(spark.range(100_000).selectExpr("id as key", "-id as stamp"))
+    (base,) = table().layers()
+    for load in range(40):
+        table().upsert(spark.range(1, numPartitions=1).selectExpr(f"{load % 10}L as key", f"{load + 1}L as stamp"))
+    assert table().layers()[0] == base and len(list((tmp_path / "table").iterdir())) <= 6
+    assert_same_rows(table().read().where("stamp > 0"), [(key, key + 31) for key in range(10)])
+
+
 def test_the_scalar_log_keeps_earlier_runs(spark, tmp_path):
     for run in ("first", "second"):
         ScalarLog(spark, str(tmp_path), run).append_values([("model", "tag", 0, 10, 0.5)])
@@ -79,8 +104,8 @@ def test_handoff_files_survive_any_model_and_class_name(spark, tmp_path):
 
 def test_a_rerun_replaces_only_its_own_models(spark, tmp_path):
     schema, folder = "model string, id bigint, probs array<double>", str(tmp_path)
-    handoff.write_models(local_table(spark, [("a", 1, [0.1]), ("b b/", 1, [0.2])], schema), ["x"], folder, handoff.OOF)
-    handoff.write(local_table(spark, [("b b/", 2, [0.3])], schema), ["x"], folder, handoff.OOF, "b b/")
+    for row in [("a", 1, [0.1]), ("b b/", 1, [0.2]), ("b b/", 2, [0.3])]:
+        handoff.write(local_table(spark, [row], schema), ["x"], folder, handoff.OOF, row[0])
     assert_same_rows(handoff.read(spark, folder, handoff.OOF).rows, [("a", 1, [0.1]), ("b b/", 2, [0.3])])
 
 
@@ -139,7 +164,8 @@ def test_releasing_intermediates_spares_results(spark):
     assert not intermediate.parent.exists() and result.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -12,6 +12,7 @@ from penprint.operators.featurizer import sparse_featurizer
 from penprint.operators.predictions import one_column_per_class, one_row_per_class
 from penprint.plans import attribution
 from penprint.queries import encoder, evaluation, exploration, streams
+from penprint.runtime import session_settings
 from penprint.sources import handoff, uploads
 from penprint.sources.outputs import Output
 from penprint.sources.tables import AUTHORS, read_stop_words, read_table, stream_table, table_path
@@ -92,6 +93,20 @@ def test_model_metrics(spark, in_pieces, awkward):
     assert_matches_sql(in_pieces(awkward, "oof_probs", job), awkward, evaluation.MODEL_METRICS_SQL)
 
 
+def test_a_batch_of_model_metrics_does_not_shuffle_the_labels(spark, tiny, tmp_path, capsys):
+    class ExplainingRun(StreamRun):
+        def each_batch(self, stream, mode, action):
+            super().each_batch(stream, mode, lambda *batch: action(*batch) or spark.streams.active[0].explain())
+
+    oof = handoff.packed(stream_table(spark, tiny, "oof_probs"), AUTHORS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        passages = read_table(spark, tiny, "train_texts")
+        monitoring.follow_model_metrics(oof, passages, AUTHORS, ExplainingRun(str(tmp_path)))
+    arriving, labels, _ = capsys.readouterr().out.split("FileScan")
+    assert "SortMergeJoin" in arriving and "Exchange" not in labels
+    assert not spark.catalog.listTables()
+
+
 def test_hourly_metrics(in_pieces, awkward):
     result = in_pieces(awkward, "scalar_events", monitoring.follow_hourly_metrics)
     assert_matches_sql(result, awkward, streams.HOURLY_METRICS_SQL)
