@@ -7,3 +7,7 @@ class InputError(ValueError):
 
 class NotFittedError(RuntimeError):
     """A model was asked to predict or transform before one was fitted or saved."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit did not reach its accuracy."""

@@ -15,19 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penprint.errors import InputError
+from penprint.errors import ConvergenceError, InputError
 from penprint.operators.ranking import top_per_group
 from penprint.operators.tfidf import Vocabulary
 from penprint.runtime import cached, local_table
 
 N_COMPONENTS = 200
 OVERSAMPLING = 20
-MAX_PASSES = 8
+MAX_PASSES = 16
 # The fit ends when the relative residuals of the first component, the first ten and all are below these.
 RESIDUAL_LIMITS = ((1, 0.002), (10, 0.05), (None, 0.22))
 MAX_BLOCK_CELLS = 12_000_000
 MIN_TASK_ROWS = 12_000
-MAX_TASK_ROWS = 5_000_000
+MAX_TASK_ROWS = 1_000_000
 ROWS_PER_TILE = 12
 MAX_SLABS = 256
 SLAB_SCHEMA = "number bigint, slab binary"
@@ -42,16 +42,17 @@ def _as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def _tiles(indices: pa.ListArray, values: pa.ListArray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Cut sparse rows into small dense tiles over just the columns they use: (rows, columns, tile)."""
-    offsets = indices.offsets.to_numpy() - indices.offsets[0].as_py()
-    owners = np.repeat(np.arange(len(indices)), np.diff(offsets))
-    all_columns, all_values = indices.flatten().to_numpy(), values.flatten().to_numpy()
-    for first in range(0, len(indices), ROWS_PER_TILE):
-        end = min(first + ROWS_PER_TILE, len(indices))
-        entries = slice(offsets[first], offsets[end])
-        columns, places = np.unique(all_columns[entries], return_inverse=True)
-        tile = np.zeros((end - first, len(columns)))
-        tile[owners[entries] - first, places] = all_values[entries]
-        yield slice(first, end), columns, tile
+    owners = np.repeat(np.arange(len(indices)), np.diff(indices.offsets.to_numpy()))
+    tiles = owners // ROWS_PER_TILE
+    # One sort for the whole batch finds every tile's columns, and one assignment fills all tiles.
+    used, places = np.unique(tiles << 32 | indices.flatten().to_numpy(), return_inverse=True)
+    cells = np.zeros((len(used), ROWS_PER_TILE))
+    cells[places, owners % ROWS_PER_TILE] = values.flatten().to_numpy()
+    firsts = range(0, len(indices), ROWS_PER_TILE)
+    bounds, columns = np.searchsorted(used >> 32, np.arange(len(firsts) + 1)).tolist(), used & 0xFFFFFFFF
+    for first, start, end in zip(firsts, bounds, bounds[1:]):
+        n_rows = min(ROWS_PER_TILE, len(indices) - first)
+        yield slice(first, first + n_rows), columns[start:end], cells[start:end, :n_rows].T
 
 
 def _as_rows(slabs: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +138,8 @@ def _leading_pairs(
         # With fewer components than asked for, the subspace grows until it holds all of X.
         if len(squares) == n_components and all(residuals[:first].max() < limit for first, limit in RESIDUAL_LIMITS):
             break
+    else:
+        raise ConvergenceError(f"The latent components have not settled after {MAX_PASSES} passes.")
     return squares, basis @ axes
 
 
@@ -176,7 +179,10 @@ class LatentSpace:
     @classmethod
     def from_loadings(cls, loadings: DataFrame, singular_values: Sequence[float], energy: float) -> "LatentSpace":
         """Restore a space from its saved ``loadings``, which have one row per vocabulary term."""
-        stored = loadings.toArrow().sort_by("term")["loadings"].combine_chunks()
+        max_terms = MAX_BLOCK_CELLS // len(singular_values)
+        stored = loadings.limit(max_terms + 1).toArrow().sort_by("term")["loadings"].combine_chunks()
+        if len(stored) > max_terms:
+            raise InputError(f"The saved loadings exceed {MAX_BLOCK_CELLS:,} cells.")
         rank = np.count_nonzero(singular_values)
         directions = np.zeros((len(stored), len(singular_values)))
         directions[:, :rank] = stored.flatten().to_numpy().reshape(len(stored), rank)
