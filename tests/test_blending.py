@@ -9,7 +9,7 @@ from penprint.queries import blending as queries
 from penprint.queries import shared_sql
 from penprint.runtime import local_table
 from penprint.sources import handoff
-from penprint.sources.outputs import Output
+from penprint.sources.results import Result
 from tests.plain import log_loss
 from tests.support import assert_same_rows, read_csv_folder, rows_of, run_sql
 
@@ -69,6 +69,14 @@ def test_weights_stay_equal_when_they_make_no_difference(spark):
     assert fit(spark, np.zeros((0, 2))) == BlendFit([0.5, 0.5])
 
 
+def test_nearly_equal_models_still_get_their_best_weights(spark):
+    good = np.random.default_rng(0).uniform(0.3, 0.9, 1000)
+    # Each row's mirror image cancels its slope at the weights 0.8 and 0.2.
+    apart, middle = np.repeat([1e-5, -1e-5], 1000), np.tile(good, 2)
+    found = fit(spark, np.column_stack([middle + 0.2 * apart, middle - 0.8 * apart]))
+    assert found.weights == pytest.approx([0.8, 0.2], abs=1e-4)
+
+
 def test_weights_over_all_stored_models(spark, small):
     rows = sorted(queries.blend_weights(spark, small).collect())
     truths, _ = stored_truths(small, [row.model for row in rows])
@@ -96,13 +104,13 @@ def test_blend_job_publishes_a_submission_that_a_rerun_replaces(spark, small, tm
     cells = ", ".join(f"sum({weight} * {name})" for name in ("dvk", "lmr", "tzo"))
     submitted = f"{shared_sql.repaired('test_probs')} WHERE fold = -1"
     expected = run_sql(small, f"SELECT id, {cells} FROM {submitted} GROUP BY id HAVING count(*) = 2")
-    header, records = read_csv_folder(handoff.locate(spark, folder, handoff.SUBMISSION)["blend"])
+    header, records = read_csv_folder(handoff.locate(spark, folder, handoff.SUBMISSION)["final_blend"])
     assert header == ["id", "dvk", "lmr", "tzo"]
     assert_same_rows([(int(id_), *map(float, values)) for id_, *values in records], expected)
     assert_same_rows(
         queries.blend_job(spark, small), [(*row, found.weights[0], found.log_loss) for row in rows_of(expected)]
     )
-    alignment = Output(spark, folder, blend.WEIGHTS).notes()["alignment"]
+    alignment = Result(spark, folder, blend.WEIGHTS).notes()["alignment"]
     assert alignment["oof"]["n_ids"] - alignment["oof"]["n_left_out"] == found.n_rows
     assert alignment["submission"]["n_ids"] - alignment["submission"]["n_left_out"] == len(records)
     assert "fail to line up" in caplog.text
