@@ -6,13 +6,14 @@ from dataclasses import asdict
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.errors import NotFittedError
 from penprint.operators.lsa import N_COMPONENTS, LatentSpace
 from penprint.operators.style import STYLE_FEATURES, with_style
-from penprint.operators.tfidf import BIGRAMS, TRIGRAMS, TermSettings, Vocabulary
+from penprint.operators.tfidf import BIGRAMS, TRIGRAMS, TermSettings, Vocabulary, fold_vocabularies
 from penprint.runtime import together
 from penprint.sources import files
 
@@ -46,7 +47,14 @@ class Featurizer(Estimator):
         self.seed = seed
 
     def _fit(self, dataset: DataFrame) -> "FittedFeaturizer":
-        vocabulary = Vocabulary.fit(dataset, self.terms)
+        return self._fit_with(Vocabulary.fit(dataset, self.terms), dataset)
+
+    def fit_without_each_fold(self, passages: DataFrame, n_folds: int) -> list["FittedFeaturizer"]:
+        """For each ``fold``, the featurizer of all other folds' passages. Terms are counted only once."""
+        vocabularies = fold_vocabularies(passages, self.terms, range(n_folds))
+        return [self._fit_with(vocabularies[fold], passages.where(F.col("fold") != fold)) for fold in range(n_folds)]
+
+    def _fit_with(self, vocabulary: Vocabulary, dataset: DataFrame) -> "FittedFeaturizer":
         space = LatentSpace.fit(dataset, vocabulary, self.n_components, self.seed) if self.n_components else None
         return FittedFeaturizer(vocabulary, self.stop_words, space, self.log_style)
 
@@ -54,7 +62,7 @@ class Featurizer(Estimator):
         raise NotFittedError("The featurizer is not fitted; transform with the model that fit() returns.")
 
 
-class FittedFeaturizer(Model):
+class FittedFeaturizer(Model, MLReadable, MLWritable):
     """Adds ``features`` row by row, without a shuffle, to batches and streams alike."""
 
     def __init__(
@@ -85,11 +93,22 @@ class FittedFeaturizer(Model):
 
     def assemble(self, weighted: DataFrame) -> DataFrame:
         """Add ``features`` to rows that already have the vocabulary's ``tfidf`` beside their ``text``."""
-        rows = weighted if self.stop_words is None else with_style(weighted, self.stop_words)
-        if self.log_style:
-            rows = rows.withColumns({name: F.log1p(name) for name in self.style_features})
-        rows = self._with_sparse_features(rows) if self.space is None else self._with_dense_features(rows)
-        return rows.select(*weighted.columns, "features")
+        return self._with_features(self._with_style(weighted)).select(*weighted.columns, "features")
+
+    def measure(self, passages: DataFrame) -> DataFrame:
+        """The first half of ``transform``: add the terms and style, which do not depend on anything fitted."""
+        return self._with_style(self.vocabulary.with_terms(passages))
+
+    def weigh(self, measured: DataFrame) -> DataFrame:
+        """The second half of ``transform``: add ``features`` to measured rows."""
+        return self._with_features(self.vocabulary.weigher.weigh(measured))
+
+    def _with_style(self, rows: DataFrame) -> DataFrame:
+        rows = rows if self.stop_words is None else with_style(rows, self.stop_words)
+        return rows.withColumns({name: F.log1p(name) for name in self.style_features}) if self.log_style else rows
+
+    def _with_features(self, rows: DataFrame) -> DataFrame:
+        return self._with_sparse_features(rows) if self.space is None else self._with_dense_features(rows)
 
     def _with_sparse_features(self, rows: DataFrame) -> DataFrame:
         width = max(len(self.vocabulary), 1)
@@ -101,32 +120,49 @@ class FittedFeaturizer(Model):
         values = F.concat(F.array(*self.style_features).cast("array<double>"), "latent")
         return self.space.transform(rows).withColumn("features", array_to_vector(values))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write stop list, vocabulary, idf and directions into a new folder. The settings file comes last."""
-        settings = {
-            "terms": asdict(self.vocabulary.settings),
-            "stop_words": self.stop_words,
-            "log_style": self.log_style,
-        }
-        writes = [lambda: self.vocabulary.table(spark).write.parquet(f"{folder}/vocabulary")]
-        if self.space is not None:
-            settings |= {"singular_values": self.space.singular_values.tolist(), "energy": self.space.energy}
-            writes.append(lambda: self.space.loadings(spark, self.vocabulary).write.parquet(f"{folder}/loadings"))
-        together(spark, *writes)
-        files.write_json(spark, f"{folder}/featurizer.json", settings)
+    def write(self) -> MLWriter:
+        return _FeaturizerWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FittedFeaturizer":
-        if not files.exists(spark, f"{folder}/featurizer.json"):
-            raise NotFittedError(f"No fitted featurizer was saved in {folder}.")
-        settings = files.read_json(spark, f"{folder}/featurizer.json")
-        entries = spark.read.schema(Vocabulary.SCHEMA).parquet(f"{folder}/vocabulary")
+    def read(cls) -> MLReader:
+        return _FeaturizerReader()
+
+
+class _FeaturizerWriter(MLWriter):
+    """Writes stop list, vocabulary, idf and directions into a new folder. The settings file comes last."""
+
+    def __init__(self, fitted: FittedFeaturizer):
+        super().__init__()
+        self._fitted = fitted
+
+    def saveImpl(self, path: str) -> None:
+        spark, fitted = self.sparkSession, self._fitted
+        vocabulary, space = fitted.vocabulary, fitted.space
+        settings = {"terms": asdict(vocabulary.settings), "stop_words": fitted.stop_words, "log_style": fitted.log_style}
+        writes = [
+            lambda: DefaultParamsWriter.saveMetadata(fitted, path, spark),
+            lambda: vocabulary.table(spark).write.parquet(f"{path}/vocabulary"),
+        ]
+        if space is not None:
+            settings |= {"singular_values": space.singular_values.tolist(), "energy": space.energy}
+            writes.append(lambda: space.loadings(spark, vocabulary).write.parquet(f"{path}/loadings"))
+        together(spark, *writes)
+        files.write_json(spark, f"{path}/featurizer.json", settings)
+
+
+class _FeaturizerReader(MLReader):
+    def load(self, path: str) -> FittedFeaturizer:
+        spark = self.sparkSession
+        if not files.exists(spark, f"{path}/featurizer.json"):
+            raise NotFittedError(f"No fitted featurizer was saved in {path}.")
+        settings = files.read_json(spark, f"{path}/featurizer.json")
+        entries = spark.read.schema(Vocabulary.SCHEMA).parquet(f"{path}/vocabulary")
         vocabulary = Vocabulary.from_table(entries, TermSettings(**settings["terms"]))
         space = None
         if "singular_values" in settings:
-            loadings = spark.read.schema(LatentSpace.SCHEMA).parquet(f"{folder}/loadings")
+            loadings = spark.read.schema(LatentSpace.SCHEMA).parquet(f"{path}/loadings")
             space = LatentSpace.from_loadings(loadings, settings["singular_values"], settings["energy"])
-        return cls(vocabulary, settings["stop_words"], space, settings["log_style"])
+        return FittedFeaturizer(vocabulary, settings["stop_words"], space, settings["log_style"])
 
 
 def sparse_featurizer(stop_words: Sequence[str] | None, log_style: bool = False) -> Featurizer:

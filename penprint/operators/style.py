@@ -28,13 +28,15 @@ def with_lengths(passages: DataFrame) -> DataFrame:
     return passages.withColumns({"char_count": F.length("text"), "word_count": text.word_count("text")})
 
 
-def with_style(passages: DataFrame, stop_words: Sequence[str], missing_text: str = text.MISSING_TEXT) -> DataFrame:
-    """Add the ``STYLE_FEATURES`` of the column ``text``, row by row.
+def with_style(
+    passages: DataFrame, stop_words: Sequence[str], missing_text: str = text.MISSING_TEXT, text_col: str = "text"
+) -> DataFrame:
+    """Add the ``STYLE_FEATURES`` of a text column, row by row.
 
     Ratios divide by the count plus one, so an empty text gives zeros. Words keep their punctuation when they
     are looked up in the stop list.
     """
-    body = text.or_missing("text", missing_text)
+    body = text.or_missing(text_col, missing_text)
     split = passages.withColumns({"_body": body, "_words": text.words(text.lower_case(body))})
     n_chars, n_words = F.length("_body"), F.size("_words")
     return split.withColumns(

@@ -14,10 +14,10 @@ CHUNK_TERMS = 4_000_000
 MIN_MERGED_TASKS = 1000
 
 
-def with_terms(passages: DataFrame, max_words: int) -> DataFrame:
-    """Add ``terms``: every term of one to ``max_words`` tokens in ``text``, repeats included."""
-    tokenised = passages.withColumn("terms", text.tokens("text"))
-    return tokenised.withColumn("terms", text.terms(F.col("terms"), max_words))
+def with_terms(passages: DataFrame, max_words: int, text_col: str = "text", output: str = "terms") -> DataFrame:
+    """Add every term of one to ``max_words`` tokens in the text, repeats included."""
+    tokenised = passages.withColumn(output, text.tokens(text_col))
+    return tokenised.withColumn(output, text.terms(F.col(output), max_words))
 
 
 def terms_by_length(passages: DataFrame, keep: Sequence[str], max_words: int) -> DataFrame:

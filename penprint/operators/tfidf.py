@@ -1,6 +1,6 @@
 """TF-IDF: raw counts times smoothed idf, scaled to unit length, over the most frequent terms."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from penprint.errors import InputError
 from penprint.operators import terms
 from penprint.operators.splits import MAX_FOLDS
-from penprint.runtime import collect_bounded, local_table, staged, union_all
+from penprint.runtime import collect_bounded, in_parallel, local_table, staged, union_all
 
 # A vocabulary is collected and sent to every executor, so its size is capped whatever the corpus size.
 MAX_TERMS = 1_000_000
@@ -45,6 +45,26 @@ def vector_entries(rows: DataFrame, keep: Sequence[str], vector: str, index: str
     return named.where(f"{value} != 0")
 
 
+class TermWeigher:
+    """Turns lists of terms in the column ``INPUT`` into sparse TF-IDF vectors. Unknown terms are ignored."""
+
+    INPUT = "_terms"
+
+    def __init__(self, names: Sequence[str], idf: Sequence[float]):
+        # Spark refuses an empty vocabulary; the empty term stands in and matches nothing.
+        self._stages = PipelineModel(
+            [
+                CountVectorizerModel.from_vocabulary(names or [""], inputCol=self.INPUT, outputCol="_counts"),
+                ElementwiseProduct(scalingVec=Vectors.dense(idf or [1.0]), inputCol="_counts", outputCol="_weighted"),
+                Normalizer(p=2.0, inputCol="_weighted", outputCol="_unit"),
+            ]
+        )
+
+    def weigh(self, rows: DataFrame, output: str = "tfidf") -> DataFrame:
+        vectors = self._stages.transform(rows).withColumn(output, F.col("_unit"))
+        return vectors.drop(self.INPUT, "_counts", "_weighted", "_unit")
+
+
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
     """A fitted vocabulary. ``entries`` has the columns of ``SCHEMA``, in code point order of the terms."""
@@ -89,21 +109,16 @@ class Vocabulary:
         return spark.createDataFrame(self.entries, self.SCHEMA)
 
     @cached_property
-    def _vectoriser(self) -> PipelineModel:
-        # Spark refuses an empty vocabulary; the empty term stands in and matches nothing.
-        names, idf = self.entries["term"].to_pylist() or [""], self.entries["idf"].to_pylist() or [1.0]
-        return PipelineModel(
-            [
-                CountVectorizerModel.from_vocabulary(names, inputCol="terms", outputCol="_counts"),
-                ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_weighted"),
-                Normalizer(p=2.0, inputCol="_weighted", outputCol="tfidf"),
-            ]
-        )
+    def weigher(self) -> TermWeigher:
+        return TermWeigher(self.entries["term"].to_pylist(), self.entries["idf"].to_pylist())
+
+    def with_terms(self, passages: DataFrame) -> DataFrame:
+        """Add the input of the ``weigher``."""
+        return terms.with_terms(passages, self.settings.max_words, output=TermWeigher.INPUT)
 
     def transform(self, passages: DataFrame) -> DataFrame:
         """Add the sparse vector ``tfidf``, row by row. Terms outside the vocabulary are ignored."""
-        vectors = self._vectoriser.transform(terms.with_terms(passages, self.settings.max_words))
-        return vectors.drop("terms", "_counts", "_weighted")
+        return self.weigher.weigh(self.with_terms(passages))
 
     def weights(self, passages: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The same weights with one row per passage and vocabulary ``term`` in it."""
@@ -126,8 +141,12 @@ class Vocabulary:
         return whole.fillna(0).withColumn("coverage", F.try_divide("covered", "occurrences"))
 
 
-def _fold_vocabularies(passages: DataFrame, fold_sizes: dict[int, int], settings: TermSettings) -> DataFrame:
-    """For each fold, the terms and idf of all other folds together."""
+def fold_vocabularies(passages: DataFrame, settings: TermSettings, folds: Iterable[int] = ()) -> dict[int, Vocabulary]:
+    """For each ``fold`` of the passages, and each given one, the vocabulary of all other folds, from one pass."""
+    found = dict(collect_bounded(passages.groupBy("fold").count(), MAX_FOLDS, "folds"))
+    fold_sizes = (dict.fromkeys(folds, 0) | found) or {0: 0}
+    if len(fold_sizes) * settings.max_terms > MAX_TERMS:
+        raise InputError(f"The vocabularies of {len(fold_sizes)} folds together exceed {MAX_TERMS:,} terms.")
     own = F.col("fold")
     per_term = (
         terms.corpus_term_counts(passages, settings.max_words, ["fold"])
@@ -141,17 +160,14 @@ def _fold_vocabularies(passages: DataFrame, fold_sizes: dict[int, int], settings
     )
     n_passages = sum(fold_sizes.values())
     with staged(per_term, "fold-term-counts") as counts:
-        vocabularies = []
-        for position, (fold, size) in enumerate(fold_sizes.items()):
-            others = counts.select(
-                F.lit(fold).alias("fold"),
-                "term",
-                F.get("occurrences", position).alias("occurrences"),
-                terms.smoothed_idf(F.lit(n_passages - size), F.get("doc_freq", position)).alias("idf"),
-            )
-            vocabularies.append(terms.most_frequent(others.where("occurrences > 0"), settings.max_terms))
-        kept = union_all(vocabularies).drop("occurrences").toArrow()
-    return passages.sparkSession.createDataFrame(kept)
+
+        def without(fold: int) -> Vocabulary:
+            position, n_others = list(fold_sizes).index(fold), F.lit(n_passages - fold_sizes[fold])
+            others = counts.withColumns({count: F.get(count, position) for count in ("occurrences", "doc_freq")})
+            others = others.where("occurrences > 0").withColumn("idf", terms.smoothed_idf(n_others, F.col("doc_freq")))
+            return Vocabulary.from_table(others, settings)
+
+        return dict(zip(fold_sizes, in_parallel(passages.sparkSession, without, fold_sizes)))
 
 
 def weights_within_folds(passages: DataFrame, settings: TermSettings) -> DataFrame:
@@ -159,10 +175,11 @@ def weights_within_folds(passages: DataFrame, settings: TermSettings) -> DataFra
 
     All folds share one counting pass over the texts, and one pass applies their vocabularies.
     """
-    fold_sizes = dict(collect_bounded(passages.groupBy("fold").count(), MAX_FOLDS, "folds")) or {0: 0}
-    if len(fold_sizes) * settings.max_terms > MAX_TERMS:
-        raise InputError(f"The vocabularies of {len(fold_sizes)} folds together exceed {MAX_TERMS:,} terms.")
-    vocabularies = F.broadcast(_fold_vocabularies(passages, fold_sizes, settings))
+    tables = [
+        vocabulary.table(passages.sparkSession).select(F.lit(fold).alias("fold"), "term", "idf")
+        for fold, vocabulary in fold_vocabularies(passages, settings).items()
+    ]
+    vocabularies = F.broadcast(union_all(tables))
     weighted = (
         terms.term_appearances(passages, ["id", "fold"], settings.max_words)
         .join(vocabularies, ["fold", "term"])

@@ -1,5 +1,6 @@
 """From text to model input: style features, tokens, terms, TF-IDF and latent features."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from penprint.functions.probabilities import label_of
 from penprint.operators import lsa, terms, tfidf
 from penprint.operators.featurizer import FittedFeaturizer, latent_featurizer, sparse_featurizer
 from penprint.operators.labels import class_sizes
+from penprint.operators.stages import StyleFeatures, TextCleaner, Tfidf
 from penprint.operators.style import STYLE_FEATURES, with_style
 from penprint.operators.tfidf import BIGRAMS, TRIGRAMS, TermSettings, Vocabulary
 from penprint.queries import shared_sql as sql
@@ -135,12 +137,24 @@ def stats_lsa_features(spark: SparkSession, folder: str) -> DataFrame:
     train, test = read_texts(spark, folder), read_texts(spark, folder, "test_texts")
     fitted = latent_featurizer(read_stop_words(spark, folder)).fit(train)
     with _output(spark, "featurizer").publish() as version:
-        fitted.save(spark, version)
-    features = both_splits(fitted.transform(train), FittedFeaturizer.load(spark, version).transform(test))
+        fitted.save(version)
+    features = both_splits(fitted.transform(train), FittedFeaturizer.load(version).transform(test))
     n_features = F.lit(len(fitted.feature_names)).alias("n_features")
     return features.select("split", "id", n_features, vector_to_array("features").alias("features"))
 
 
+def reusable_text_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' style, cleaned text and TF-IDF, from a pipeline of three stages that was saved and reloaded."""
+    documents = read_texts(spark, folder, "documents").withColumnRenamed("text", "body")
+    stages = [StyleFeatures("body", read_stop_words(spark, folder)), TextCleaner("body", "cleaned"), Tfidf("cleaned")]
+    with _output(spark, "stages").publish() as version:
+        Pipeline(stages=stages).fit(documents).save(version)
+    described = PipelineModel.load(version).transform(documents)
+    vector = F.unwrap_udt("tfidf")
+    entries = {"term_indexes": vector["indices"], "term_weights": vector["values"]}
+    return described.withColumns(entries).drop("body", "tfidf")
+
+
 def _frequencies_sql(max_words: int) -> str:
     return f"""
         SELECT term, count(*) AS occurrences, count(DISTINCT id) AS doc_freq,

@@ -4,7 +4,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 
-from penprint.errors import InputError, NotFittedError
+from penprint.errors import ConvergenceError, InputError, NotFittedError
 from penprint.operators import lsa
 from penprint.operators.featurizer import Featurizer, FittedFeaturizer
 from penprint.operators.tfidf import TermSettings, Vocabulary
@@ -87,6 +87,14 @@ def test_one_overwhelming_component_does_not_hide_the_others():
     assert_close_to_spectrum(np.sqrt(squares), np.linalg.svd(matrix, compute_uv=False)[:20])
 
 
+def test_a_fit_that_has_not_settled_is_refused(monkeypatch):
+    source = np.random.default_rng(0)
+    matrix = source.standard_normal((300, 400))
+    monkeypatch.setattr(lsa, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        lsa._leading_pairs(lambda block: matrix.T @ (matrix @ block), source.standard_normal((400, 40)), 20)
+
+
 def test_directions_do_not_depend_on_the_number_of_tasks(spark, tiny, monkeypatch):
     passages = read_texts(spark, tiny)
     vocabulary = Vocabulary.fit(passages, TermSettings(1, 300))
@@ -99,8 +107,8 @@ def test_directions_do_not_depend_on_the_number_of_tasks(spark, tiny, monkeypatc
 @pytest.mark.parametrize("n_components", [0, 3])
 def test_a_corpus_without_tokens_can_be_fitted_saved_and_loaded(spark, tmp_path, n_components):
     passages = local_table(spark, [(1, "?"), (2, "")], "id bigint, text string")
-    Featurizer(TermSettings(2, 10), ["a"], n_components).fit(passages).save(spark, f"{tmp_path}/saved")
-    rows = FittedFeaturizer.load(spark, f"{tmp_path}/saved").transform(passages).collect()
+    Featurizer(TermSettings(2, 10), ["a"], n_components).fit(passages).save(f"{tmp_path}/saved")
+    rows = FittedFeaturizer.load(f"{tmp_path}/saved").transform(passages).collect()
     assert [row.features.toArray()[:10].tolist() for row in sorted(rows)] == [
         list(plain.style(t, [])) for t in ("?", "")
     ]
@@ -122,7 +130,7 @@ def test_transforming_before_fitting_is_refused(spark, tmp_path):
     with pytest.raises(NotFittedError):
         Featurizer(TermSettings(1, 10), None).transform(spark.range(1))
     with pytest.raises(NotFittedError):
-        FittedFeaturizer.load(spark, str(tmp_path))
+        FittedFeaturizer.load(str(tmp_path))
 
 
 def test_a_vocabulary_too_large_to_broadcast_is_refused():
