@@ -1,43 +1,45 @@
 """Training and cross-validating classifiers.
 
-These queries read every row and whole texts, but boost and search with the ``QUICK`` budget, which their outputs
-record. Call the jobs in ``penprint.plans`` for the full default budget.
+These queries read every row and whole texts, and by default boost and search with the ``QUICK`` budget, which their
+outputs record. Pass ``Budget()`` for the full one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penprint.config import QUICK, RunConfig
+from penprint.config import QUICK, Budget, RunConfig
 from penprint.models.boosting import BoostedTrees
 from penprint.operators.featurizer import sparse_featurizer
 from penprint.operators.predictions import one_row_per_class
-from penprint.plans import attribution, full_run, head, resumable, studies, trainers
-from penprint.runtime import scratch_folder
+from penprint.plans import attribution, blend, delivered, full_run, head, resumable, studies, trainers
+from penprint.runtime import scratch_folder, together
+from penprint.sources import handoff
+from penprint.sources.corpus import both_splits
 from penprint.sources.tables import read_stop_words, read_texts
 
 
-def _quick_run(spark: SparkSession, folder: str, name: str) -> RunConfig:
-    return RunConfig(folder, scratch_folder(spark, name), budget=QUICK)
+def _new_run(spark: SparkSession, folder: str, name: str, budget: Budget = QUICK) -> RunConfig:
+    return RunConfig(folder, scratch_folder(spark, name), budget=budget)
 
 
-def ensemble_train_job(spark: SparkSession, folder: str) -> DataFrame:
+def ensemble_train_job(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
     """The baseline job: a cross-validated ensemble on style features and TF-IDF."""
-    return trainers.train_ensemble(spark, _quick_run(spark, folder, "ensemble"))
+    return trainers.train_ensemble(spark, _new_run(spark, folder, "ensemble", budget))
 
 
-def boosted_train_job(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_train_job(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
     """The tuned job: a search, then five boosted-tree fold models on style and latent features."""
-    return trainers.train_boosted(spark, _quick_run(spark, folder, "boosted"))
+    return trainers.train_boosted(spark, _new_run(spark, folder, "boosted", budget))
 
 
-def encoder_head_job(spark: SparkSession, folder: str) -> DataFrame:
+def encoder_head_job(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
     """The encoder job: a head trained on stored vectors, with a tenth held out and the best epoch kept."""
-    return head.train_head(spark, _quick_run(spark, folder, "head"))
+    return head.train_head(spark, _new_run(spark, folder, "head", budget))
 
 
-def full_run_job(spark: SparkSession, folder: str) -> DataFrame:
+def full_run_job(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
     """From texts to the final comparison: exploration, three trainers, blend and report."""
-    return full_run.run_all(spark, _quick_run(spark, folder, "full-run"))
+    return full_run.run_all(spark, _new_run(spark, folder, "full-run", budget))
 
 
 def feature_ablation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,32 +60,34 @@ def linear_oof_within_folds(spark: SparkSession, folder: str) -> DataFrame:
     return studies.cross_validate_text_strictly(read_texts(spark, folder), featurizer)
 
 
-def boosted_style_oof(spark: SparkSession, folder: str) -> DataFrame:
+def boosted_style_oof(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
     """Out-of-fold probabilities of boosted trees on the ten style features alone."""
-    trees = BoostedTrees(QUICK.boosted_rounds, learning_rate=0.3, max_depth=2)
+    trees = BoostedTrees(budget.boosted_rounds, learning_rate=0.3, max_depth=2)
     return studies.cross_validate_style(read_texts(spark, folder), read_stop_words(spark, folder), trees)
 
 
 def document_language_oof(spark: SparkSession, folder: str) -> DataFrame:
     """The same cross-validated text classifier on long documents, with their languages as the classes."""
-    documents = read_texts(spark, folder, "documents").where("lang is not null").toDF("id", "text", "author")
+    documents = read_texts(spark, folder, "documents").where("lang is not null")
+    documents = documents.selectExpr("doc_id as id", "text", "lang as author")
     return studies.cross_validate_text(documents, sparse_featurizer(stop_words=None)).withColumnRenamed("id", "doc_id")
 
 
-def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
     """Every trial of a three-fold search over boosted-tree settings."""
-    return trainers.search_settings(spark, _quick_run(spark, folder, "search")).drop("folds")
+    return trainers.search_settings(spark, _new_run(spark, folder, "search", budget)).drop("folds")
 
 
-def early_stopping_fit(spark: SparkSession, folder: str) -> DataFrame:
+def early_stopping_fit(spark: SparkSession, folder: str, budget: Budget = Budget()) -> DataFrame:
     """The learning curve of boosted trees on the style features, until the validation fold stops improving."""
-    trees = BoostedTrees(n_rounds=100, learning_rate=0.3, max_depth=2)
-    return studies.style_learning_curve(read_texts(spark, folder), read_stop_words(spark, folder), trees)
+    trees = BoostedTrees(budget.search_rounds, learning_rate=0.3, max_depth=2)
+    passages = read_texts(spark, folder)
+    return studies.style_learning_curve(passages, read_stop_words(spark, folder), trees, budget.patience)
 
 
-def head_epoch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def head_epoch_metrics(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
     """Held-out metrics of the classification head after each epoch, with the best marked."""
-    return head.train_epochs(spark, _quick_run(spark, folder, "head"))
+    return head.train_epochs(spark, _new_run(spark, folder, "head", budget))
 
 
 def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +98,40 @@ def saved_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.withColumnRenamed("probs", "probabilities")
 
 
+def saved_models_predict_job(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
+    """Train, blend and save both models, then score all passages from the saved files, beside what was submitted."""
+    config = _new_run(spark, folder, "saved-models", budget)
+    saved_in = config.output_folder
+    together(spark, lambda: trainers.train_ensemble(spark, config), lambda: trainers.train_boosted(spark, config))
+    blend.blend_submissions(spark, folder, saved_in, saved_in)
+
+    saved = attribution.SavedBlend(spark, saved_in)
+    train, test = together(
+        spark,
+        lambda: saved.predict(read_texts(spark, folder), saved_in, "train_prediction"),
+        lambda: saved.predict(read_texts(spark, folder, "test_texts"), saved_in),
+    )
+    submitted = handoff.read(spark, saved_in, handoff.SUBMISSION).rows.replace(blend.FINAL_BLEND, blend.BLEND, "model")
+    test = test.join(submitted.withColumnRenamed("probs", "submitted"), ["model", "id"], "left")
+    return one_row_per_class(both_splits(train, test), saved.classes).select(
+        "model",
+        "split",
+        "id",
+        "candidate",
+        "probability",
+        F.get("submitted", "position").alias("submitted"),
+        F.lit(saved.weights[trainers.ENSEMBLE]).alias("ensemble_weight"),
+    )
+
+
+def csv_to_submission_job(spark: SparkSession, folder: str, budget: Budget = QUICK) -> DataFrame:
+    """From delivered CSV files to the ensemble's probabilities under the delivered ids."""
+    return delivered.train_from_uploads(spark, _new_run(spark, folder, "delivered", budget))
+
+
 def resume_unfinished_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Stop cross-validation after three folds and finish it in a second run; return what each run published."""
-    config = _quick_run(spark, folder, "resumable")
+    config = _new_run(spark, folder, "resumable")
     interim = resumable.advance_folds(spark, config, only=range(3))
     final = resumable.advance_folds(spark, config)
     both = final.rows.join(interim.rows.selectExpr("id", "probs as interim"), "id")

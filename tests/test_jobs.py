@@ -1,14 +1,18 @@
 """Whole jobs: what they publish, and how they behave when stopped and run again."""
 
 import math
+import os
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field, replace
+from pathlib import Path
 
 import pytest
 
 from penprint import cli
-from penprint.config import QUICK, Budget, RunConfig
+from penprint.config import Budget, RunConfig
 from penprint.errors import InputError, NotFittedError
 from penprint.models import head as head_model
 from penprint.models.linear import Linear
@@ -16,6 +20,7 @@ from penprint.operators.featurizer import sparse_featurizer
 from penprint.plans import (
     attribution,
     blend,
+    delivered,
     exploration,
     exports,
     full_run,
@@ -30,10 +35,14 @@ from penprint.queries import training, tuning
 from penprint.runtime import local_table
 from penprint.sources import handoff
 from penprint.sources.outputs import Output
+from penprint.sources.results import Result
 from penprint.sources.scalar_log import ScalarLog
 from penprint.sources.tables import AUTHORS, read_table
 from tests.plain import log_loss, share_loss
-from tests.support import assert_matches_sql, assert_same_rows, authors_of, deliver, local, read_csv_folder, stored_rows
+from tests.support import assert_matches_sql, assert_same_rows, authors_of, deliver, read_csv_folder, stored_rows
+
+BRIEF = Budget(n_trials=2, search_rounds=8, boosted_rounds=10, ensemble_rounds=6)
+LEAST = Budget(n_trials=1, search_rounds=1, boosted_rounds=2, ensemble_rounds=1)
 
 
 def published(spark, folder, kind, model) -> dict[int, dict[str, float]]:
@@ -53,7 +62,7 @@ def fail(*_):
 
 def test_the_full_run_resumes_after_a_stop_and_reports_what_it_wrote(spark, small, tmp_path, monkeypatch):
     folder, authors = str(tmp_path), authors_of(small)
-    config = RunConfig(small, folder, budget=QUICK)
+    config = RunConfig(small, folder, budget=BRIEF)
     with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="made-up stop"):
         stopping.setattr(blend, "blend_submissions", fail)
         full_run.run_all(spark, config)
@@ -72,7 +81,7 @@ def test_the_full_run_resumes_after_a_stop_and_reports_what_it_wrote(spark, smal
     for model, row in rows.items():
         assert row.log_loss < 0.9 * share_loss(authors.values())
         assert row.scored_on == "holdout" or row.n_rows == len(authors)
-        assert published(spark, folder, handoff.SUBMISSION, model).keys() == test_ids
+        assert published(spark, folder, handoff.SUBMISSION, model.replace("blend", "final_blend")).keys() == test_ids
         if model != "blend":
             assert loss_of(published(spark, folder, row.scored_on, model), authors) == pytest.approx(row.log_loss)
     logged = {(row.model, row.tag, row.step): row.value for row in ScalarLog(spark, folder).read().collect()}
@@ -80,12 +89,10 @@ def test_the_full_run_resumes_after_a_stop_and_reports_what_it_wrote(spark, smal
     assert logged["boosted", "Metric/Final_OOF_LogLoss", 0] == pytest.approx(rows["boosted"].log_loss)
     assert {("boosted", "Fold/LogLoss", fold) for fold in range(5)} <= logged.keys()
     assert min(logged["head", "eval/log_loss", epoch] for epoch in (1, 2, 3)) == pytest.approx(rows["head"].log_loss)
-    assert trainers.settings_output(spark, folder, "boosted").notes()["settings"]["n_rounds"] == QUICK.boosted_rounds
-    sections = {
-        path.name for path in local(Output(spark, folder, exploration.REPORT).current()).iterdir() if path.is_dir()
-    }
+    assert trainers.settings_output(spark, folder, "boosted").notes()["settings"]["n_rounds"] == BRIEF.boosted_rounds
+    sections = {path.name for path in (tmp_path / exploration.REPORT).iterdir()}
     assert sections == {"shape", "classes", "lengths", "style", "words", "correlation"}
-    assert len(read_csv_folder(Output(spark, folder, report.COMPARISON).current())[1]) == 4
+    assert len(read_csv_folder(f"{folder}/comparison_metrics.csv")[1]) == 4
 
 
 def test_the_full_run_checks_all_inputs_before_any_stage(spark, tmp_path):
@@ -117,6 +124,13 @@ def test_labels_that_only_memorising_could_predict_are_not_predicted(spark):
     assert log_loss([row.probability for row in oof if row.candidate == rows[row.id][2]]) > 0.95 * math.log(2)
 
 
+def test_a_held_out_fold_does_not_shape_its_own_vocabulary(spark):
+    rows = [(id_, f"word{id_}", "xy"[id_ % 2]) for id_ in range(40)]
+    passages, learner = local_table(spark, rows, "id bigint, text string, author string"), CountingLearner()
+    studies.cross_validate_text_strictly(passages, sparse_featurizer(None), learner, n_folds=2)
+    assert [fit.rows.schema["features"].metadata["ml_attr"]["num_attrs"] for fit in learner.fits] == [20, 20]
+
+
 @dataclass(frozen=True)
 class CountingLearner:
     fits: list = field(default_factory=list, repr=False)
@@ -181,6 +195,43 @@ def test_ablation_metrics_follow_from_the_written_files(spark, small, tmp_path):
 def test_scoring_without_a_saved_model_is_refused(spark, tiny, tmp_path):
     with pytest.raises(NotFittedError, match="No trained model"):
         attribution.attribute(spark, tiny, str(tmp_path), str(tmp_path))
+    with pytest.raises(NotFittedError, match="No trained model"):
+        attribution.predict_saved(spark, tiny, str(tmp_path), str(tmp_path))
+
+
+def test_scoring_without_a_fitted_blend_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(attribution, "load_classifier", lambda *_: None)
+    with pytest.raises(NotFittedError, match="No blend"):
+        attribution.SavedBlend(spark, str(tmp_path))
+
+
+def test_reloaded_models_repeat_their_submissions(spark, tiny):
+    rows = {row[:4]: row for row in training.saved_models_predict_job(spark, tiny, LEAST).collect()}
+    assert len(rows) == 9 * (len(stored_rows(tiny, "train_texts")) + len(stored_rows(tiny, "test_texts")))
+    for (model, *cell), row in rows.items():
+        assert row.submitted == (None if row.split == "train" else pytest.approx(row.probability, abs=1e-9))
+        if model == "blend":
+            ensemble, boosted = (rows[member, *cell].probability for member in ("ensemble", "boosted"))
+            assert row.probability == pytest.approx(boosted + row.ensemble_weight * (ensemble - boosted))
+
+
+def test_uploads_become_a_submission_under_their_latest_records(spark, tmp_path):
+    first = "id,text,author\n" + "".join(f"00{n},{['red rose,dvk', 'blue sea,lmr'][n % 2]}\n" for n in range(8))
+    uploads = [
+        (2, "train", "a", 1, first + "broken\n"),
+        (1, "train", "b", 2, "id,text,author\n000,x,tzo\n000,red,dvk\n001,blue,nobody\n002,red,\n"),
+        (3, "test", "c", 1, 'id,text\n" 7,a",blue sea\n000,\n'),
+        (4, "test", "d", 1, None),
+    ]
+    deliver(tmp_path, "csv_files", [*uploads, uploads[1]])
+    rows = delivered.train_from_uploads(spark, RunConfig(str(tmp_path), f"{tmp_path}/out", n_folds=2, budget=LEAST))
+    kept = [("oof", "000", 1), *(("oof", f"00{n}", 2) for n in range(3, 8)), ("test", " 7,a", 3), ("test", "000", 3)]
+    assert_same_rows(rows.drop("probability"), [(*row[:2], name, row[2]) for row in kept for name in ("dvk", "lmr")])
+    header, records = read_csv_folder(f"{tmp_path}/out/submission_ensemble.csv")
+    assert header == ["id", "dvk", "lmr"] and sorted(record[0] for record in records) == [" 7,a", "000"]
+    quarantine = spark.read.parquet(f"{tmp_path}/out/corpus/quarantine").collect()
+    assert sorted(row.file_id for row in quarantine) == [1, 1, 2, 4]
+    assert {row.reason for row in quarantine if row.file_id == 1} == {"unknown_author"}
 
 
 def test_exported_files_read_back_unchanged_and_feed_the_report(spark, awkward, tmp_path, caplog):
@@ -211,8 +262,8 @@ def test_the_report_skips_an_absent_model_and_counts_unmatched_ids(spark, tmp_pa
     deliver(tmp_path, "train_texts", [(1, "a", "dvk", 1), (2, "b", "lmr", 1), (3, "c", "lmr", 1)])
     deliver(tmp_path, "oof_probs", [(1, "m", 0, 0.5, 0.25, 0.25), (9, "m", 0, 1.0, 0.0, 0.0)])
     report.report_metrics(spark, str(tmp_path), str(tmp_path), str(tmp_path), ["m", "gone"])
-    output = Output(spark, str(tmp_path), report.COMPARISON)
-    header, records = read_csv_folder(output.current())
+    output = Result(spark, str(tmp_path), report.COMPARISON)
+    header, records = read_csv_folder(output.path)
     assert header == ["Model", "Accuracy", "F1-Macro", "LogLoss"]
     assert records == [["m", "1.0", "1.0", str(math.log(2))]]
     assert output.notes()["alignment"] == {"m": {"n_without_label": 1, "n_without_prediction": 2}}
@@ -240,9 +291,19 @@ def folders(spark, tmp_path) -> list[str]:
 def test_the_command_line_runs_everything_but_the_head_from_csv(spark, tmp_path, folders):
     (tmp_path / "run.toml").write_text("[budget]\nn_trials=1\nsearch_rounds=1\nboosted_rounds=1\nensemble_rounds=1")
     assert cli.main(["run", "--no-head", "--folds", "2", "--config", f"{tmp_path}/run.toml", *folders]) == 0
-    _, records = read_csv_folder(Output(spark, f"{tmp_path}/out", report.COMPARISON).current())
+    _, records = read_csv_folder(f"{tmp_path}/out/comparison_metrics.csv")
     accuracies = {model: float(accuracy) for model, accuracy, *_ in records}
     assert accuracies.keys() == {"ensemble", "boosted", "blend"} and accuracies["blend"] == 1
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later/test.csv").write_text("id,text\nnew,the blue sea\n")
+    # A process of its own has nothing to go by but the saved files.
+    arguments = ["predict", "--input", f"{tmp_path}/later", "--output", f"{tmp_path}/out"]
+    quiet = {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"}
+    root = Path(cli.__file__).parents[1]
+    subprocess.run([sys.executable, "-m", "penprint", *arguments], cwd=root, env=os.environ | quiet, check=True)
+    later = read_csv_folder(f"{tmp_path}/out/prediction_blend.csv")
+    submitted = read_csv_folder(f"{tmp_path}/out/submission_final_blend.csv")
+    assert later[0] == submitted[0] and float(later[1][0][1]) == pytest.approx(float(submitted[1][0][1]), abs=1e-9)
 
 
 def test_the_command_line_trains_and_attributes_from_csv(spark, tmp_path, folders, capsys):

@@ -4,12 +4,19 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
-from penprint.models import search
+from penprint.config import QUICK, Budget, RunConfig
+from penprint.models import boosting, search
 from penprint.models.boosting import BoostedTrees, best_step, class_choices
+from penprint.models.crossval import FoldedData, feature_table
+from penprint.models.ensemble import Ensemble
 from penprint.models.linear import Linear
-from penprint.models.training import TrainingRows
-from penprint.queries import streams, training
+from penprint.models.training import ClassShares, TrainingRows
+from penprint.operators.featurizer import sparse_featurizer
+from penprint.operators.splits import stratified_folds
+from penprint.plans import trainers
+from penprint.queries import features, streams, training
 from penprint.runtime import local_table
+from penprint.sources.tables import read_stop_words, read_texts
 from tests.plain import log_loss, share_loss
 from tests.support import authors_of, stored_rows
 
@@ -60,6 +67,14 @@ def test_boosting_goes_on_while_it_gains_and_stops_when_it_does_not(spark):
     assert len(trees.early_stopped_curve(rows, rows.rows.selectExpr("1 - label as label", "features"), patience=2)) == 3
 
 
+def test_a_curve_that_keeps_falling_needs_only_two_fits(spark, monkeypatch):
+    rows, lengths, fit = TrainingRows.of(blobs(spark, [0, 1] * 100, spread=0.05), [100, 100]), [], BoostedTrees.fit
+    monkeypatch.setattr(boosting, "EXPECTED_TRAVEL", 0.3)
+    monkeypatch.setattr(BoostedTrees, "fit", lambda trees, own: lengths.append(trees.n_rounds) or fit(trees, own))
+    BoostedTrees(n_rounds=9, learning_rate=0.3, max_depth=1).early_stopped_curve(rows, rows.rows, patience=1)
+    assert lengths == [2, 9]
+
+
 def test_drawn_settings_are_distinct_repeatable_and_in_range():
     drawn = search.draw_settings(200, 1000, seed=42)
     assert len(set(drawn)) == 200
@@ -88,6 +103,28 @@ def test_out_of_fold_probabilities_beat_the_class_shares(spark, small, authors,
     assert log_loss([probs[id_][author] for id_, author in authors.items()]) < (1 - gain) * share_loss(authors.values())
 
 
+def test_every_ensemble_member_gets_all_features_and_beats_the_class_shares(spark, small, authors):
+    passages = read_texts(spark, small)
+    featurizer = sparse_featurizer(read_stop_words(spark, small), log_style=True).fit(passages)
+    with feature_table(featurizer.transform, passages) as table:
+        data = FoldedData(table, stratified_folds(passages))
+        members = Ensemble(QUICK.ensemble_rounds).fit(data.outside(0))
+        rows = members.score(data.inside(0)).collect()
+    assert [model.numFeatures for trees in members.scorers[1:] for model in trees.models] == [5010] * 4
+    for member in range(3):
+        assert log_loss([row.members[member][row.label] for row in rows]) < 0.9 * share_loss(authors.values())
+
+
+def test_the_boosted_job_trains_on_the_exact_latent_features(spark, tiny, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(
+        BoostedTrees, "fit", lambda _, own: seen.extend(own.rows.collect()) or ClassShares(own.class_sizes)
+    )
+    trainers.train_boosted(spark, RunConfig(tiny, str(tmp_path), n_folds=2, budget=Budget(n_trials=1)))
+    exact = np.array([row.features for row in features.stats_lsa_features(spark, tiny).collect()])
+    assert seen and all(np.abs(exact - row.features.toArray()).max(axis=1).min() < 1e-6 for row in seen)
+
+
 def test_languages_of_long_documents_are_recognised(spark, tiny):
     languages = {row["doc_id"]: row["lang"] for row in stored_rows(tiny, "documents")}
     rows = sorted(training.document_language_oof(spark, tiny).collect(), key=lambda row: row.probability)
@@ -99,14 +136,14 @@ def test_languages_of_long_documents_are_recognised(spark, tiny):
 def test_the_style_curve_ends_fifty_steps_after_its_best(spark, small, authors):
     rows = sorted(training.early_stopping_fit(spark, small).collect())
     (best,) = [row for row in rows if row.is_best]
-    assert [row.boost_round for row in rows] == list(range(min(best.boost_round + 51, best.max_rounds)))
+    assert [row.boost_round for row in rows] == list(range(best.boost_round + 51)) and len(rows) < best.max_rounds
     assert best.val_loss == min(row.val_loss for row in rows) < 0.95 * share_loss(authors.values())
 
 
 def test_the_search_marks_its_best_trial(spark, small, authors):
     rows = sorted(training.hyperparameter_search(spark, small).collect())
     (best,) = [row for row in rows if row.is_best]
-    assert [row.trial for row in rows] == list(range(len(rows)))
+    assert [row.trial for row in rows] == list(range(len(rows))) and best.max_rounds > QUICK.patience
     assert best.mean_loss == min(row.mean_loss for row in rows) < 0.9 * share_loss(authors.values())
 
 
