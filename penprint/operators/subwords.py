@@ -1,5 +1,6 @@
 """Encoder input: passages as windows of subword ids. Needs the optional ``tokenizers`` package."""
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -46,6 +47,14 @@ class SubwordTokenizer:
         own = [place for place, special in enumerate(sample.special_tokens_mask) if not special]
         return cls(definition, sample.ids[: own[0]], sample.ids[own[-1] + 1 :])
 
+    @property
+    def padding_id(self) -> int:
+        """The id that the tokenizer pads with. One that names none pads with its last special token."""
+        config = json.loads(self.definition)
+        if config["padding"]:
+            return config["padding"]["pad_id"]
+        return max((token["id"] for token in config["added_tokens"] if token["special"]), default=0)
+
     def with_subwords(self, passages: DataFrame) -> DataFrame:
         """Replace ``text`` by ``subwords``: the ids of the whole text, without special ids."""
         shared = passages.sparkSession.sparkContext.broadcast(self.definition)
@@ -54,8 +63,8 @@ class SubwordTokenizer:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _build(shared.value)
             for texts in batches:
-                ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-                yield pa.array(ids, pa.list_(pa.int32()))
+                encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+                yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
         return passages.withColumn("subwords", encode(or_missing("text"))).drop("text")
 

@@ -10,7 +10,7 @@ from penprint.operators import encoder
 from penprint.operators.labels import class_sizes
 from penprint.operators.predictions import one_column_per_class
 from penprint.operators.subwords import SubwordTokenizer
-from penprint.plans import exports
+from penprint.plans import exports, finetuning
 from penprint.queries import shared_sql as sql
 from penprint.runtime import scratch_folder
 from penprint.sources.corpus import both_splits
@@ -36,6 +36,11 @@ def subword_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None
     return _tokenizer(tokenizer_path).windows(both_splits(train, test).select("split", "id", label, "text"))
 
 
+def finetune_batches_job(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Publish padded training, validation and test batches with labels, for an outside encoder trainer."""
+    return finetuning.write_batches(spark, folder, scratch_folder(spark, "batches"), _tokenizer(tokenizer_path))
+
+
 def logits_to_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Class probabilities and a predicted author from the encoder's raw scores."""
     rows = encoder.with_softmax(read_table(spark, folder, "epoch_logits").distinct(), len(AUTHORS))

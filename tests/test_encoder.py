@@ -8,9 +8,9 @@ from penprint.errors import InputError
 from penprint.operators.encoder import LinearHead
 from penprint.operators.subwords import SubwordTokenizer
 from penprint.queries import encoder as queries
-from penprint.runtime import local_table
+from penprint.runtime import local_table, session_settings
 from tests.awkward import TEXTS
-from tests.support import stored_rows
+from tests.support import authors_of, stored_rows
 
 
 @pytest.mark.parametrize(
@@ -69,3 +69,21 @@ def test_a_missing_tokenizer_is_reported(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR", raising=False)
     with pytest.raises(InputError, match="TOKENIZER_DIR"):
         queries.subword_tokens(spark, awkward)
+
+
+def test_fine_tuning_batches_are_full_padded_ordered_and_repeatable(spark, small):
+    rows, authors = queries.finetune_batches_job(spark, small).collect(), authors_of(small)
+    windows = {(row.split, row.id, row.window): row for row in queries.subword_tokens(spark, small).collect()}
+    assert sorted(row[:3] for row in rows) == sorted(key for key in windows if key[0] == "test" or key[1] in authors)
+    assert len({row.id for row in rows if row.held_out}) == math.ceil(len(authors) / 10)
+    for part in (("train", False), ("train", True), ("test", False)):
+        own = sorted((row for row in rows if (row.split, row.held_out) == part), key=lambda row: (row.batch, row.slot))
+        assert [(row.batch, row.slot) for row in own] == [divmod(number, 32) for number in range(len(own))]
+        assert (own == sorted(own)) == (part != ("train", False))
+        for row in own:
+            n_padding = max(other.n_tokens for other in own[32 * row.batch : 32 * row.batch + 32]) - row.n_tokens
+            window = windows[row[:3]]
+            assert (row.label, row.input_ids) == (window.label, window.token_ids + [50256] * n_padding)
+            assert row.attention_mask == [1] * row.n_tokens + [0] * n_padding
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(queries.finetune_batches_job(spark, small).collect()) == sorted(rows)
