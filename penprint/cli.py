@@ -9,9 +9,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from penprint.config import QUICK, RunConfig, read_settings
-from penprint.errors import InputError, NotFittedError
+from penprint.errors import ConvergenceError, InputError, NotFittedError
 from penprint.operators.predictions import one_column_per_class
-from penprint.plans import attribution, blend, exploration, full_run, head, report, studies, trainers
+from penprint.plans import attribution, blend, exploration, full_run, head, publishing, report, studies, trainers
 from penprint.runtime import release_intermediates
 from penprint.sources.corpus import open_table
 from penprint.sources.tables import read_stop_words
@@ -50,6 +50,16 @@ def _attribute(spark: SparkSession, config: RunConfig) -> DataFrame:
     return attribution.attribute(spark, config.input_folder, config.output_folder, config.output_folder)
 
 
+def _predict(spark: SparkSession, config: RunConfig) -> DataFrame:
+    """Score the unlabelled passages with the ensemble, boosted models and blend saved in the output folder."""
+    return attribution.predict_saved(spark, config.input_folder, config.output_folder, config.output_folder)
+
+
+def _publish(spark: SparkSession, config: RunConfig) -> None:
+    """Turn the stored probability tables into hand-off files, a blend and a comparison."""
+    publishing.publish_results(spark, config.input_folder, config.output_folder)
+
+
 JOBS: dict[str, Callable[[SparkSession, RunConfig], DataFrame | None]] = {
     "run": full_run.run_all,
     "explore": _explore,
@@ -62,6 +72,8 @@ JOBS: dict[str, Callable[[SparkSession, RunConfig], DataFrame | None]] = {
     "report": _report,
     "fit": _fit,
     "attribute": _attribute,
+    "predict": _predict,
+    "publish": _publish,
 }
 
 
@@ -100,7 +112,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result = JOBS[job](SparkSession.builder.appName(f"penprint {job}").getOrCreate(), config)
         if result is not None:
             result.show(truncate=False)
-    except (InputError, NotFittedError) as error:
+    except (ConvergenceError, InputError, NotFittedError) as error:
         print(f"penprint: {error}", file=sys.stderr)
         return 1
     finally:

@@ -100,6 +100,26 @@ def calibration(verdicts: DataFrame, key: str, n_bands: int = 10) -> DataFrame:
     )
 
 
+def pair_comparison(verdicts: DataFrame) -> DataFrame:
+    """For each pair of models, on the ids that both have: who alone is right, and the gain in loss with its error.
+
+    Gains are positive where the first model is the better one. An id has one row per model, so its pairs are few.
+    """
+    verdict = F.struct("model", (F.col("label") == F.col("predicted")).alias("is_right"), "loss")
+    per_id = verdicts.groupBy("id").agg(F.sort_array(F.collect_list(verdict)).alias("all"))
+    firsts = per_id.select("all", F.posexplode("all").alias("place", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("all", F.col("place") + 2, F.size("all"))).alias("b"))
+    return pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.expr("count(*) as n_rows"),
+        F.expr("count_if(a.is_right and not b.is_right) as n_only_a"),
+        F.expr("count_if(b.is_right and not a.is_right) as n_only_b"),
+        F.expr("count_if(not a.is_right and not b.is_right) as n_neither"),
+        F.expr("avg(int(a.is_right) - int(b.is_right)) as accuracy_gain"),
+        F.expr("avg(b.loss - a.loss) as loss_gain"),
+        F.expr("stddev_samp(b.loss - a.loss) / sqrt(count(*)) as loss_gain_error"),
+    )
+
+
 def on_shared_ids(rows: DataFrame, n_contestants: int) -> DataFrame:
     """The rows of the ids that all contestants have, given one row per contestant and id."""
     counted = rows.withColumn("_contestants", F.count("*").over(Window.partitionBy("id")))

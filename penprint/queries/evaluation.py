@@ -72,6 +72,11 @@ def calibration_by_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.calibration(_verdicts(spark, folder), "model")
 
 
+def model_pair_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether one model's lead over another is more than noise, and whether the two miss different passages."""
+    return metrics.pair_comparison(_verdicts(spark, folder))
+
+
 def holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The cross-validated models and the encoder's checkpoints, compared on the very same passages."""
     return report.compare_on_same_passages(
@@ -123,6 +128,16 @@ CALIBRATION_BY_CONFIDENCE_SQL = f"""
         avg(confidence) AS mean_confidence, avg((author = predicted)::INT) AS accuracy, avg(loss) AS log_loss
     FROM ({PREDICTED_AUTHORS_SQL}) GROUP BY ALL"""
 
+MODEL_PAIR_COMPARISON_SQL = f"""
+    WITH scored AS ({PREDICTED_AUTHORS_SQL})
+    SELECT a.model AS model_a, b.model AS model_b, count(*) AS n_rows,
+        count(*) FILTER (a.is_correct > b.is_correct) AS n_only_a,
+        count(*) FILTER (a.is_correct < b.is_correct) AS n_only_b,
+        count(*) FILTER (NOT (a.is_correct OR b.is_correct)) AS n_neither,
+        (n_only_a - n_only_b) / n_rows AS accuracy_gain, avg(b.loss - a.loss) AS loss_gain,
+        stddev_samp(b.loss - a.loss) / sqrt(n_rows) AS loss_gain_error
+    FROM scored a JOIN scored b ON a.id = b.id AND a.model < b.model GROUP BY a.model, b.model"""
+
 _CONTESTANTS = f"""(
     SELECT * FROM (
         SELECT 'oof' AS source, model, id, dvk, lmr, tzo FROM {sql.repaired("oof_probs")}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from penprint.operators import checks
 from penprint.operators.predictions import one_column_per_class
-from penprint.plans import exports, ingest
+from penprint.plans import exports, ingest, publishing
 from penprint.queries import shared_sql as sql
 from penprint.runtime import scratch_folder, union_all
 from penprint.sources import handoff, uploads
@@ -71,6 +71,14 @@ def fold_average_submission(spark: SparkSession, folder: str) -> DataFrame:
     return one_column_per_class(rows, AUTHORS)
 
 
+def publish_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all hand-over files twice into one folder, and return what a plain CSV reader finds there."""
+    output_folder = scratch_folder(spark, "published")
+    for _ in range(2):
+        names = publishing.publish_results(spark, folder, output_folder)
+    return publishing.read_published(spark, output_folder, names)
+
+
 def _text_checks_sql(table: str) -> str:
     return f"""
         count(*) AS n_rows, (SELECT count(*) FROM (DESCRIBE {table}))::INT AS n_columns,

@@ -48,6 +48,7 @@ STATEMENTS = {
     evaluation.metrics_by_work: evaluation.METRICS_BY_WORK_SQL,
     evaluation.calibration_by_confidence: evaluation.CALIBRATION_BY_CONFIDENCE_SQL,
     evaluation.holdout_comparison: evaluation.HOLDOUT_COMPARISON_SQL,
+    evaluation.model_pair_comparison: evaluation.MODEL_PAIR_COMPARISON_SQL,
     blending.blend_equal_weights: blending.BLEND_EQUAL_WEIGHTS_SQL,
     blending.blend_loss_grid: blending.BLEND_LOSS_GRID_SQL,
     tuning.early_stopping_rounds: tuning.EARLY_STOPPING_ROUNDS_SQL,
