@@ -138,7 +138,11 @@ class _FeaturizerWriter(MLWriter):
     def saveImpl(self, path: str) -> None:
         spark, fitted = self.sparkSession, self._fitted
         vocabulary, space = fitted.vocabulary, fitted.space
-        settings = {"terms": asdict(vocabulary.settings), "stop_words": fitted.stop_words, "log_style": fitted.log_style}
+        settings = {
+            "terms": asdict(vocabulary.settings),
+            "stop_words": fitted.stop_words,
+            "log_style": fitted.log_style,
+        }
         writes = [
             lambda: DefaultParamsWriter.saveMetadata(fitted, path, spark),
             lambda: vocabulary.table(spark).write.parquet(f"{path}/vocabulary"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from penprint.runtime import collect_bounded
+from penprint.runtime import collect_bounded, local_table
 
 MAX_CLASSES = 10_000
 
@@ -23,8 +23,8 @@ def class_sizes(passages: DataFrame) -> dict[str, int]:
 
 def class_table(passages: DataFrame) -> DataFrame:
     """One row per class: ``author`` and ``label``."""
-    authors = labelled(passages).select("author").distinct()
-    return authors.withColumn("label", F.row_number().over(Window.orderBy("author")) - 1)
+    numbered = [(author, label) for label, author in enumerate(class_sizes(passages))]
+    return local_table(passages.sparkSession, numbered, "author string, label int")
 
 
 def with_percent(counts: DataFrame) -> DataFrame:
@@ -35,4 +35,5 @@ def with_percent(counts: DataFrame) -> DataFrame:
 def class_distribution(passages: DataFrame) -> DataFrame:
     """Count, share and size rank of each class."""
     size_rank = F.row_number().over(Window.orderBy(F.desc("n_rows"), "author"))
-    return with_percent(class_counts(passages)).withColumn("size_rank", size_rank)
+    counts = local_table(passages.sparkSession, class_sizes(passages).items(), "author string, n_rows bigint")
+    return with_percent(counts).withColumn("size_rank", size_rank)

@@ -67,17 +67,19 @@ def sketch_top_words(
 
     An ``estimate`` is off by at most 3.5 times ``total_words`` over a sketch's table size, which is 8,192 for
     the default number of counters. A group's words are dealt to several sketches, so no task merges a whole
-    group; a sketch in which no word stands out still offers one word, so the ranking is always full.
+    group. A sketch in which no word stands out offers its first word, counted exactly, so the ranking is always full.
     """
-    sketches = (
-        content_words(passages, key, stop_words)
-        .groupBy(key, F.pmod(F.hash("word"), 2 * n))
-        .agg(
-            F.expr("count(*) as n_words"),
-            F.expr(f"approx_top_k(word, {n}, {counters}) as leaders"),
-            F.expr("array(named_struct('item', min(word), 'count', 1L)) as any_word"),
-        )
-        .withColumn("total_words", F.sum("n_words").over(Window.partitionBy(key)))
+    words = content_words(passages, key, stop_words)
+    sketches = words.groupBy(key, F.pmod(F.hash("word"), 2 * n).alias("sketch")).agg(
+        F.expr("count(*) as n_words"),
+        F.expr(f"approx_top_k(word, {n}, {counters}) as leaders"),
+        F.expr("min(word) as word"),
     )
-    offered = "inline(if(size(leaders) > 0, leaders, any_word)) as (word, estimate)"
-    return rank_words(sketches.selectExpr(key, offered, "total_words"), key, n, by="estimate")
+    sketches = sketches.withColumn("total_words", F.sum("n_words").over(Window.partitionBy(key)))
+    sketches = materialize(sketches, "word-sketches")
+    offered = sketches.selectExpr(key, "inline(leaders) as (word, estimate)", "total_words")
+    flat = sketches.where("size(leaders) = 0").select(key, "word", "total_words")
+    if not flat.isEmpty():
+        counted = words.join(broadcast_if_small(flat), [key, "word"]).groupBy(flat.columns)
+        offered = offered.unionByName(counted.agg(F.count("*").alias("estimate")))
+    return rank_words(offered, key, n, by="estimate")
