@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.errors import InputError
+from penprint.functions.values import named
 from penprint.llm.components import connected_components
 from penprint.llm.neighbourhoods import neighbourhoods, possibly_linked, set_sizes, shingled, too_original, unpacked
 from penprint.llm.signature_tree import SignatureTree
@@ -42,7 +43,7 @@ class JoinSettings:
 
 @dataclass(frozen=True)
 class _Prepared:
-    """``sizes`` of all documents, the ``copies`` (id, representative), and the ``members`` of neighbourhoods."""
+    """All documents' ``sizes``, the ``copies``, the representatives' ``sets``, and the neighbourhoods' ``members``."""
 
     sizes: DataFrame
     copies: DataFrame
@@ -59,7 +60,7 @@ def _prepare(docs: DataFrame, settings: JoinSettings, id_col: str, text_col: str
     firsts = materialize(candidates.groupBy("digest").agg(F.min("id").alias("representative")), "representatives")
     firsts = broadcast_if_small(firsts)
     copies = candidates.join(firsts, "digest").where(F.col("id") != F.col("representative"))
-    # The same row may come twice, and only the narrow ids should be shuffled to drop it, so tiles do that themselves.
+    # A repeated row leaves its set here twice. Later steps tolerate that, which saves a shuffle of the sets.
     sets = candidates.join(firsts.select(F.col("representative").alias("id")), "id", "left_semi")
     sets = sets.select("id", (F.octet_length("shingles") / 8).cast("bigint").alias("size"), "shingles")
     members = materialize(neighbourhoods(sets, settings.ratio).join(sizes.select("id", "size"), "id"), "members")
@@ -184,7 +185,17 @@ def similar_pairs(
 def drop_near_duplicates(
     docs: DataFrame, settings: JoinSettings = JoinSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Keep, with all its columns, only the document with the smallest id of each class. Rows without an id stay."""
+    """Keep, with all its columns, only the document with the smallest id of each class.
+
+    A repeated row stays once. Rows without an id or without words all stay.
+    """
     classes = similarity_classes(docs, settings, id_col, text_col)
     dropped = materialize(classes.where(F.col(id_col) != F.col("component_id")).select(id_col), "duplicates")
-    return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(docs["*"])
+    kept = docs.join(broadcast_if_small(dropped), id_col, "left_anti")
+    repeated = materialize(docs.groupBy(id_col).count().where(F.col("count") > 1).select(id_col), "repeated")
+    if not repeated.isEmpty():
+        # Only the repeated rows are shuffled to keep one of each.
+        repeated = broadcast_if_small(repeated)
+        once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+        kept = kept.join(repeated, id_col, "left_anti").union(once)
+    return kept.select(*map(named, docs.columns))

@@ -26,7 +26,7 @@ def corpus(spark, tmp_path_factory) -> tuple[str, list]:
     texts += [prose(12) + " nitwit" * (number % 2) for number in range(60)]
     extras = {"n_chars": F.length("text"), "score": F.lit("own"), "spans": F.lit(None).cast("int")}
     docs = documents(spark, texts).withColumns(extras)
-    docs.union(docs.where("doc_id = 1")).write.parquet(f"{folder}/documents.parquet")
+    docs.union(docs.where("doc_id < 2")).write.parquet(f"{folder}/documents.parquet")
     labels = [(doc_id, doc_id % 2) for doc_id in range(10, 70)]
     local_table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     local_table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -44,7 +44,7 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, corpus, mo
     assert all(docs.dtypes == inputs[0].dtypes for docs in inputs)
     kept = [{row.doc_id: row for row in docs.collect()} for docs in inputs]
     removed = [before.keys() - after.keys() for before, after in zip(kept, kept[1:])]
-    assert removed == [set(range(9, 70, 2)), {1, 2}, {3}, set()]
+    assert removed == [set(range(9, 70, 2)), {1, 2}, {3}, set()] and inputs[2].count() == len(kept[2])
     assert [doc_id for doc_id, row in kept[-1].items() if row != kept[0][doc_id]] == [7]
     redacted = texts[7].replace("k9.made.up.value", "[SECRET]")
     assert kept[-1][7][1:3] == (redacted, len(redacted))
