@@ -1,6 +1,8 @@
 """From raw documents to training tokens: remove toxic, duplicate and contaminated documents, redact, and encode.
 
-Every stage takes the documents that the one before it kept. All but the last return them with the same columns.
+Every stage takes the documents that the one before it kept. All but the last return them with the same columns,
+whatever those are named. Null and empty texts pass every filter and get no tokens, and an empty table stays empty.
+Repeated rows are treated alike, until the near-duplicate stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
