@@ -109,14 +109,15 @@ def _reestimate(word_counts: DataFrame, trie: PieceTrie, languages: Sequence[str
         expected = np.zeros_like(log_probs)
         for batch in batches:
             for language, rows in _by_language(batch):
-                column = languages.index(language)
+                column, counts = languages.index(language), rows["n"].to_numpy()
+                own = np.ascontiguousarray(log_probs[:, column])
                 for block in text_blocks(rows["word"], LATTICE_BYTES):
-                    lattice = Lattice(trie, rows["word"][block])
-                    expected[:, column] += lattice.expected_counts(log_probs[:, column].copy(), rows["n"][block].to_numpy())
+                    expected[:, column] += Lattice(trie, rows["word"][block]).expected_counts(own, counts[block])
         cells = np.flatnonzero(expected)
         yield pa.record_batch([cells, expected.flat[cells]], names=["cell", "n"])
 
-    totals = word_counts.mapInArrow(expect, "cell bigint, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    partial = word_counts.mapInArrow(expect, "cell bigint, n double")
+    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.full_like(log_probs, PIECE_PRIOR)
     counts.flat[totals["cell"].to_numpy()] += totals["n"].to_numpy()
     return np.log(counts / counts.sum(axis=0))

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from penprint.llm.histogram_trees import BoostingSettings, FlatForest, fit_forest
 from penprint.llm.ragged import as_lists, mix, owners_of, run_heads, sums

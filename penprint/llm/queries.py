@@ -112,9 +112,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of near equal bytes. Equal texts are one point, so they stay together."""
     data = F.coalesce("text", F.lit("")).cast("binary")
-    size = F.octet_length(data).cast("bigint") + 1
-    docs = read_table(spark, folder, "documents").select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"))
-    shards = assign_shards(docs, ["size", "text_crc32"], n_shards=16)
+    metadata = {"size": F.octet_length(data).cast("bigint") + 1, "text_crc32": F.crc32(data)}
+    shards = assign_shards(read_table(spark, folder, "documents").withColumns(metadata), list(metadata), n_shards=16)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return shards.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

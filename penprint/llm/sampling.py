@@ -13,7 +13,7 @@ def bounded_sample(rows: DataFrame, bound: int, key: Column, n_rows: int) -> Dat
         return rows
     draw = F.xxhash64(key, F.lit("sample")) / 2.0**64 + 0.5
     # Thinning first keeps the final merge near the bound, however many partitions there are.
-    return rows.where(draw < (1.2 * bound + 100) / n_rows).orderBy(draw).limit(bound)
+    return rows.where(draw < (1.2 * bound + 100) / n_rows).orderBy(draw, *rows.columns).limit(bound)
 
 
 def labelled_texts(

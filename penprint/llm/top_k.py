@@ -28,9 +28,8 @@ def quantized(rows: DataFrame, scale: int, id_col: str, vector_col: str) -> Data
     """The usable rows as (id, vector), with ``floor(scale * x)`` for each component and one row per id."""
     scaled = F.transform(vector_col, lambda x: x.cast("double") * scale)
     usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_NORM
-    rows = rows.where(usable & F.col(id_col).isNotNull())
-    rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
+    by_id = rows.where(usable & F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("bigint").alias("id"))
+    return by_id.agg(F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:

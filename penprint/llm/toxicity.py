@@ -1,71 +1,34 @@
 """A toxicity classifier: a subsequence string-kernel SVM with Nyström landmarks, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, its witness, as in a multiple-instance SVM (Andrews et al., 2002). So the
-kernel is evaluated once per distinct word of a block, and a long clean text cannot drown an insult. Punctuation
-inside a word is dropped and spelled-out letters are joined; the kernel's gaps absorb inserted letters and digits.
+A sentence is as toxic as its worst word. So the kernel is evaluated once per distinct word of a block, and a long
+clean text cannot hide an insult. Punctuation inside a word is dropped and spelled-out letters are joined; the
+kernel's gaps absorb inserted letters and digits.
 """
 
-import re
-import string
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.llm.histogram_trees import sigmoid
-from penprint.llm.ragged import offsets_of, owners_of, run_heads, sums
 from penprint.llm.sampling import bounded_sample, labelled_texts
-from penprint.llm.string_kernel import KernelSVM, Landmarks, fit_svm
-from penprint.llm.texts import Words, as_strings, dictionary_encoded, flat_bytes, unused_name, with_text_results
+from penprint.llm.string_kernel import KernelSVM
+from penprint.llm.texts import unused_name, with_text_results
+from penprint.llm.witnesses import Sentences, ToxicitySettings, fit_witness_svm, plain_words
 from penprint.runtime import staged, union_all
 
 TOXIC_SCORE = 0.3
 BLOCK_BYTES = 8 << 20
-# A longer run of characters is read as several words, which bounds the work and memory per word.
-MAX_WORD_LENGTH = 48
 # A sentence ends at a line break, at its closing punctuation, or at the last blank within 300 characters.
 _SENTENCE = r"\S[^\n]{0,300}?(?:[.!?](?=\s)|(?=\n)|\z)|\S[^\n]{0,300}(?=\s)|\S{1,300}"
-_SPELLED_OUT = r"(?:^|\s)(?:[A-Za-z]\s+){3,}[A-Za-z](?:\s|$)"
-_STEM_LENGTHS = (5, 7, 9)
-_MIN_ODDS_RATIO = 4.0
-_AMPLE_EVIDENCE = 7.0
 
 
-@dataclass(frozen=True)
-class ToxicitySettings:
-    """The fit reads at most ``max_texts`` labelled texts and collects ``max_sentences`` of theirs, both per class."""
-
-    max_texts: int = 2_000
-    max_sentences: int = 60_000
-    n_landmarks: int = 256
-    n_negatives: int = 6_000
-    n_disguised: int = 32
-    n_rounds: int = 3
-    cost: float = 2.0
-
-
-def _words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Each word's number, the distinct words, and where each text's words start."""
-    data, lengths = flat_bytes(texts)
-    is_mark = np.frombuffer(data.tobytes().translate(bytes(chr(b) in string.punctuation for b in range(256))), bool)
-    plain = as_strings(data[~is_mark], lengths - sums(is_mark, offsets_of(lengths)))
-    unusual = pc.match_substring_regex(plain, rf"{_SPELLED_OUT}|\S{{{MAX_WORD_LENGTH}}}")
-    mended = [
-        re.sub(rf"\S{{{MAX_WORD_LENGTH}}}", r"\g<0> ", re.sub(_SPELLED_OUT, lambda run: f" {''.join(run[0].split())} ", text))
-        for text in plain.filter(unusual).to_pylist()
-    ]
-    words = Words(pc.replace_with_mask(plain, unusual, pa.array(mended, pa.large_string())))
-    numbers, distinct = words.encoded()
-    lowered, distinct = dictionary_encoded(pc.utf8_lower(distinct))
-    return lowered[numbers], distinct, words.offsets
-
-
-def _text_evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text a constant, its worst margin and the density of suspect words, from the margins of its words."""
-    suspicion = np.clip(margins + 0.5, 0, 1)
+def _text_evidence(svm: KernelSVM | None, numbers: np.ndarray, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Per text of ``plain_words``: a constant, the suspicion of its worst word, and the density of suspect words."""
+    margins = svm.margins(words) if svm else np.full(len(words), -1.0)
+    suspicion = np.clip(margins + 0.5, 0, 1).astype(np.float32)[numbers]
     suspects = np.flatnonzero(suspicion)
     texts, n_words = np.searchsorted(offsets, suspects, "right") - 1, np.diff(offsets)
     worst = np.zeros(len(n_words))
@@ -82,9 +45,7 @@ class ToxicityModel:
     calibration: np.ndarray
 
     def _score(self, texts: pa.Array) -> list[np.ndarray]:
-        numbers, distinct, offsets = _words_of(texts)
-        margins = self.svm.margins(distinct) if self.svm else np.full(len(distinct), -1.0)
-        return [sigmoid(_text_evidence(margins.astype(np.float32)[numbers], offsets) @ self.calibration)]
+        return [sigmoid(_text_evidence(self.svm, *plain_words(texts)) @ self.calibration)]
 
     def transform(self, docs: DataFrame, text_col: str = "text", output_col: str = "score") -> DataFrame:
         """Add the probability that a text is toxic, replacing a column of that name.
@@ -99,96 +60,8 @@ class ToxicityModel:
         return self.transform(docs, text_col, score).where(F.col(score) < threshold).drop(score)
 
 
-class _Sentences:
-    """Labelled sentences, ordered by the text that they come from, as numbers of distinct words."""
-
-    def __init__(self, table: pa.Table):
-        table = table.sort_by([(name, "ascending") for name in ("label", "text_key", "position")]).combine_chunks()
-        self.numbers, self.words, self.offsets = _words_of(table["sentence"].combine_chunks())
-        self.is_toxic = table["label"].to_numpy() == 1
-        self.opens_text = run_heads(table["text_key"].to_numpy()) | run_heads(self.is_toxic)
-
-    def witnesses(self, scores: np.ndarray, toxic: bool) -> np.ndarray:
-        """The highest-scoring word of every sentence with the given label."""
-        order = np.argsort(scores, kind="stable")
-        filled = np.flatnonzero(np.diff(self.offsets))
-        best = np.maximum.reduceat(np.argsort(order)[self.numbers], self.offsets[filled])
-        return order[best[self.is_toxic[filled] == toxic]]
-
-    def _stem_evidence(self, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-        """Per word, the log likelihood ratio that one of its stems is several times as likely in toxic texts."""
-        expected = 1 / (1 + len(clean_uses) / (_MIN_ODDS_RATIO * len(toxic_uses)))
-        evidence = np.zeros(len(self.words))
-        for length in _STEM_LENGTHS:
-            stems, _ = dictionary_encoded(pc.utf8_slice_codeunits(self.words, 0, length))
-            n_toxic, n_clean = (np.bincount(stems[uses], minlength=len(stems)) for uses in (toxic_uses, clean_uses))
-            share = np.clip(n_toxic / np.maximum(n_toxic + n_clean, 1), expected, 1 - 1e-12)
-            ratio = n_toxic * np.log(share / expected) + n_clean * np.log((1 - share) / (1 - expected))
-            evidence = np.maximum(evidence, ratio[stems])
-        return evidence
-
-    def first_suspects(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's evidence, and whether it suffices to make the word a witness before there is an SVM.
-
-        Most sentences of a toxic text are harmless, so the labels alone cannot say that. Toxic texts that are left
-        without a suspect get a second look by themselves, which finds the insults of a small language.
-        """
-        texts = np.cumsum(self.opens_text)[owners_of(np.diff(self.offsets))] - 1
-        uses = np.sort(texts * len(self.words) + self.numbers)
-        texts, words = np.divmod(uses[run_heads(uses)], len(self.words))
-        in_toxic = self.is_toxic[self.opens_text][texts]
-        evidence = self._stem_evidence(words[in_toxic], words[~in_toxic])
-        enough = min(_AMPLE_EVIDENCE, evidence.max() / 3)
-        unexplained = in_toxic & ~np.isin(texts, texts[evidence[words] > enough])
-        if unexplained.any():
-            second_look = self._stem_evidence(words[unexplained], words[~in_toxic])
-            evidence = np.where(second_look > _AMPLE_EVIDENCE, np.maximum(evidence, second_look), evidence)
-        return evidence, evidence > enough
-
-
-def _most_frequent(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(numbers, return_counts=True)
-    top = np.argsort(-counts, kind="stable")[:bound]
-    return distinct[top], counts[top]
-
-
-def _with_insertions(words: list[str], counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Each word with a foreign character at every inner place, and the word's count shared among those variants."""
-    variants = [word[:at] + "\0" + word[at:] for word in words for at in range(1, len(word))]
-    n_places = np.array([len(word) - 1 for word in words])
-    return pa.array(variants, pa.large_string()), np.repeat(counts / np.maximum(n_places, 1), n_places)
-
-
-def _fit_witness_svm(sentences: _Sentences, settings: ToxicitySettings) -> KernelSVM | None:
-    """Alternate between choosing each sentence's witness and fitting the SVM to the witnesses."""
-    n_words = np.diff(sentences.offsets)
-    if not n_words[sentences.is_toxic].any() or not n_words[~sentences.is_toxic].any():
-        return None
-    scores, suspect = sentences.first_suspects()
-    svm, negatives = None, np.empty(0, np.int64)
-    for _ in range(settings.n_rounds if suspect.any() else 0):
-        toxic, clean = sentences.witnesses(scores, True), sentences.witnesses(scores, False)
-        positives, n_positive = _most_frequent(toxic[suspect[toxic]], settings.n_negatives)
-        hardest = np.unique(clean)
-        hardest = hardest[np.argsort(-scores[hardest], kind="stable")[: settings.n_negatives // settings.n_rounds]]
-        negatives = np.union1d(negatives, hardest)
-        n_negative = np.maximum(np.bincount(clean, minlength=len(scores))[negatives], 1)
-
-        chosen = positives[: settings.n_landmarks * 3 // 4]
-        chosen = np.append(chosen, hardest[~np.isin(hardest, chosen)][: settings.n_landmarks - len(chosen)])
-        commonest = sentences.words.take(positives[: settings.n_disguised]).to_pylist()
-        disguised, n_disguised = _with_insertions(commonest, n_positive[: len(commonest)])
-        words = pa.concat_arrays([disguised, sentences.words.take(np.append(positives, negatives))])
-        signs = np.where(np.arange(len(words)) < len(words) - len(negatives), 1.0, -1.0)
-        costs = settings.cost * np.concatenate([n_disguised, n_positive, n_negative])
-        svm = fit_svm(Landmarks(sentences.words.take(chosen)), words, signs, costs)
-        scores = svm.margins(sentences.words)
-        suspect |= scores > 0
-    return svm
-
-
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Platt scaling: a lightly regularised logistic fit. Each step minimises a bound on the loss, so none overshoots."""
+    """Platt scaling: a lightly regularised logistic fit, in steps that each minimise a bound on the loss."""
     ridge = 0.02 * np.eye(evidence.shape[1])
     inverse_bound, weights = np.linalg.inv(evidence.T @ evidence / 4 + ridge), np.zeros(evidence.shape[1])
     while True:
@@ -207,15 +80,6 @@ def _sample_sentences(texts: DataFrame, bound: int) -> pa.Table:
         return union_all(bounded_sample(own, bound, F.col("text_key"), n_rows) for own, n_rows in classes).toArrow()
 
 
-def fit_on_sentences(table: pa.Table, settings: ToxicitySettings) -> ToxicityModel:
-    sentences = _Sentences(table)
-    svm = _fit_witness_svm(sentences, settings)
-    margins = svm.margins(sentences.words) if svm else np.full(len(sentences.words), -1.0)
-    text_offsets = sentences.offsets[np.append(sentences.opens_text, True)]
-    evidence = _text_evidence(margins[sentences.numbers], text_offsets)
-    return ToxicityModel(svm, _calibrate(evidence, sentences.is_toxic[sentences.opens_text]))
-
-
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -225,4 +89,8 @@ def fit_toxicity_model(
     texts get the same score; without any label that is one half.
     """
     texts = labelled_texts(docs, labels, label_col, settings.max_texts, per_class=True)
-    return fit_on_sentences(_sample_sentences(texts, settings.max_sentences), settings)
+    sentences = Sentences(_sample_sentences(texts, settings.max_sentences))
+    svm = fit_witness_svm(sentences, settings)
+    text_offsets = sentences.offsets[np.append(sentences.opens_text, True)]
+    evidence = _text_evidence(svm, sentences.numbers, sentences.words, text_offsets)
+    return ToxicityModel(svm, _calibrate(evidence, sentences.is_toxic[sentences.opens_text]))

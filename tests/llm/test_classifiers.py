@@ -72,9 +72,10 @@ def test_insults_are_found_when_gapped_stretched_or_buried(spark):
     texts = [" ".join(source.sample(harmless, 6) + source.sample(insults, n % 2)) + "." for n in range(300)]
     labels = local_table(spark, [(n, 1, n % 2) for n in range(300)], LABELS)
     model = fit_toxicity_model(documents(spark, texts), labels)
-    toxic = ["NITWIT!", "you n i t w i t", "d.u.n.d.e.r.h.e.a.d", "a numbxskull", "nittwit", "river " * 50_000 + "nitwit"]
-    clean = ["the garden under a window", "a number with a head", "river " * 50_000, "unheard words", "", None]
-    assert sorted(row.doc_id for row in model.drop_toxic(documents(spark, clean + toxic)).collect()) == [0, 1, 2, 3, 4, 5]
+    long = "river " * 50_000
+    toxic = ["NITWIT!", "you n i t w i t", "d.u.n.d.e.r.h.e.a.d", "a numbxskull", "nittwit", f"{long} nitwit"]
+    clean = ["the garden under a window", "a number with a head", long, "unheard words", "", None]
+    assert sorted(model.drop_toxic(documents(spark, clean + toxic)).collect()) == list(enumerate(clean))
 
 
 @pytest.mark.parametrize(
@@ -97,6 +98,7 @@ def test_odd_rows_missing_labels_and_empty_tables(spark, fit, marks):
     model = fit(docs, local_table(spark, [(doc_id, mark, mark) for doc_id, mark in enumerate(marks)], LABELS))
     rows = model.transform(docs).collect()
     scores = {row.text: row.score for row in rows}
-    assert len(rows) == docs.count() and all(0 <= row.score == scores[row.text] <= 1 and row["a.b"] == 7 for row in rows)
+    assert len(rows) == docs.count()
+    assert all(0 <= row.score == scores[row.text] <= 1 and row["a.b"] == 7 for row in rows)
     assert scores[None] == scores[""] and (marks or set(scores.values()) == {0.5})
     assert model.transform(docs.limit(0)).isEmpty()

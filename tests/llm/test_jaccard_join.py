@@ -72,7 +72,8 @@ def test_the_tree_finds_exactly_the_links_and_linked_sets_share_a_key(threshold,
     found = SignatureTree(shingles, sizes, np.arange(len(texts)), threshold).links(spanning=False)
     assert {(min(pair), max(pair)): overlap for *pair, overlap in found} == expected
 
-    forest = [link[:2] for link in SignatureTree(shingles, sizes, np.arange(len(texts)), threshold).links(spanning=True)]
+    spanning = SignatureTree(shingles, sizes, np.arange(len(texts)), threshold).links(spanning=True)
+    forest = [link[:2] for link in spanning]
     roots = plain_roots(len(texts), expected)
     assert plain_roots(len(texts), forest) == roots and len(forest) == len(texts) - len(set(roots))
 

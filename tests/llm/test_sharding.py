@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from penprint.llm import queries
@@ -15,7 +16,7 @@ SCHEMA = "doc_id bigint, size bigint, x double, y double"
 def plain_tree(rows: list[tuple], first: int, n_leaves: int, ranges: dict[int, float]) -> dict[int, int]:
     if n_leaves == 1:
         return {row[0]: first for row in rows}
-    axis = max(ranges, key=lambda axis: (max(row[axis] for row in rows) - min(row[axis] for row in rows)) / ranges[axis])
+    axis = max(ranges, key=lambda axis: np.ptp([row[axis] for row in rows]) / ranges[axis])
     n_left, total, sides, before = n_leaves // 2, sum(row[1] for row in rows), ([], []), 0
     for row in sorted(rows, key=lambda row: row[axis]):
         sides[(before + row[1] / 2) / total > n_left / n_leaves].append(row)
