@@ -71,7 +71,7 @@ class SubwordTokenizer:
     def windows(self, passages: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
         """Cut every passage into encoder inputs (``token_ids``) of at most ``length`` ids, special ids included.
 
-        ``window`` 0 is what a truncating encoder would see; later windows carry the rest, so no text is lost.
+        ``window_index`` 0 is what a truncating encoder would see; later windows carry the rest, so no text is lost.
         """
         room = length - len(self.opening) - len(self.closing)
         if room < 1:
@@ -81,7 +81,7 @@ class SubwordTokenizer:
         framed = F.concat(constant(self.opening, "array<int>"), "token_ids", constant(self.closing, "array<int>"))
         return (
             self.with_subwords(passages)
-            .selectExpr("* except (subwords)", f"posexplode({pieces}) as (window, token_ids)")
+            .selectExpr("* except (subwords)", f"posexplode({pieces}) as (window_index, token_ids)")
             .withColumn("token_ids", framed)
             .withColumn("n_tokens", F.size("token_ids"))
         )

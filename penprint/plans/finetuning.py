@@ -30,7 +30,7 @@ def write_batches(
     train, test = in_parallel(spark, lambda name: open_table(spark, input_folder, name), ["train_texts", "test_texts"])
     holdout = stratified_holdout(train.rows, seed=seed)
     passages = both_splits(with_held_out(train.texts, holdout), test.texts.withColumn("held_out", F.lit(False)))
-    windows = tokenizer.windows(passages.drop("author")).withColumnRenamed("window", "window_index")
+    windows = tokenizer.windows(passages.drop("author"))
     part = F.when(F.col("split") == "test", "test").when(F.col("held_out"), "validation").otherwise("training")
     draw = F.when(part == "training", F.xxhash64(F.lit(f"batches {seed}"), "id", "window_index"))
     with staged(windows.withColumns({"part": part, "draw": draw}), "windows") as stored:

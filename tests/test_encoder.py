@@ -48,7 +48,7 @@ def tokenizer_path(tmp_path_factory) -> str:
 
 def test_subword_windows_are_framed_full_and_lose_no_text(spark, awkward, tokenizer_path):
     tokenizer, windows = Tokenizer.from_file(tokenizer_path), defaultdict(list)
-    for row in sorted(queries.subword_tokens(spark, awkward, tokenizer_path).collect(), key=lambda row: row.window):
+    for row in sorted(queries.subword_tokens(spark, awkward, tokenizer_path).collect(), key=lambda row: row.window_index):
         assert (row.token_ids[0], row.token_ids[-1], row.n_tokens) == (0, 1, len(row.token_ids))
         windows[row.split, row.id].append(row.token_ids[1:-1])
     for split in ("train", "test"):
@@ -73,7 +73,7 @@ def test_a_missing_tokenizer_is_reported(spark, awkward, tmp_path, monkeypatch):
 
 def test_fine_tuning_batches_are_full_padded_ordered_and_repeatable(spark, small):
     rows, authors = queries.finetune_batches_job(spark, small).collect(), authors_of(small)
-    windows = {(row.split, row.id, row.window): row for row in queries.subword_tokens(spark, small).collect()}
+    windows = {(row.split, row.id, row.window_index): row for row in queries.subword_tokens(spark, small).collect()}
     assert sorted(row[:3] for row in rows) == sorted(key for key in windows if key[0] == "test" or key[1] in authors)
     assert len({row.id for row in rows if row.held_out}) == math.ceil(len(authors) / 10)
     for part in (("train", False), ("train", True), ("test", False)):
