@@ -48,7 +48,7 @@ def tokenizer_path(tmp_path_factory) -> str:
 
 def test_subword_windows_are_framed_full_and_lose_no_text(spark, awkward, tokenizer_path):
     tokenizer, windows = Tokenizer.from_file(tokenizer_path), defaultdict(list)
-    for row in sorted(queries.subword_tokens(spark, awkward, tokenizer_path).collect(), key=lambda row: row.window_index):
+    for row in queries.subword_tokens(spark, awkward, tokenizer_path).orderBy("window_index").collect():
         assert (row.token_ids[0], row.token_ids[-1], row.n_tokens) == (0, 1, len(row.token_ids))
         windows[row.split, row.id].append(row.token_ids[1:-1])
     for split in ("train", "test"):
