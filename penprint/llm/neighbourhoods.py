@@ -22,7 +22,6 @@ from penprint.runtime import broadcast_if_small, materialize
 KEYS_PER_BUCKET = 1 << 20
 KEYS_PER_PACKET = 1 << 20
 SHINGLES_PER_BATCH = 1 << 19
-_PACKET_COLUMNS = ["bucket", "keys", "ids", "levels", "claims"]
 
 
 def set_sizes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -36,12 +35,6 @@ def set_sizes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return with_text_results(docs, "text", measure, "size bigint, slack bigint, n_levels int").drop("text").distinct()
 
 
-def _tally(ids: np.ndarray, levels: np.ndarray) -> list[pa.Array]:
-    """The distinct (id, level) and how often each occurs."""
-    groups = pa.table({"id": ids, "level": levels}).group_by(["id", "level"], use_threads=False)
-    return [column.combine_chunks() for column in groups.aggregate([([], "count_all")]).columns]
-
-
 def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of the keys, and in that order whether each is the first and whether it is the only of its value."""
     order = np.argsort(keys)
@@ -49,40 +42,26 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, heads, heads & np.roll(heads, -1)
 
 
-def _packets(ids: np.ndarray, levels: np.ndarray, keys: np.ndarray, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with its distinct keys, and one that claims for each document the keys it alone has here.
+def _packets(ids: np.ndarray, levels: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its distinct keys. A key that is already shared here travels once, with level 0.
 
-    A key that is already shared here travels once, with level 0. Within its bucket a key is known by its low 32
-    bits; a collision can only make a key look shared, which loses nothing.
+    Within its bucket a key is known by its low 32 bits. A collision only makes a key look shared, which loses nothing.
     """
-    if not len(keys):
-        return
     order, heads, alone = _sorted_runs(keys.view(np.uint64))
     order, alone = order[heads], alone[heads]
     ids, levels, keys = ids[order] * alone, levels[order] * alone, keys[order]
     buckets, lengths = np.unique(((keys.view(np.uint64) >> 32) * n_buckets >> 32).astype(np.int32), return_counts=True)
     lists = [as_lists(column, lengths) for column in (keys.astype(np.int32), ids, levels)]
-    nothing = as_lists(np.empty(0, np.int32), 0 * lengths)
-    yield pa.record_batch([buckets, *lists, nothing], names=_PACKET_COLUMNS)
-    ids, levels, claims = (as_lists(column, [len(column)]) for column in _tally(ids[alone], levels[alone]))
-    anywhere = (keys[:1] % n_buckets).astype(np.int32)
-    yield pa.record_batch([anywhere, nothing[:1], ids, levels, claims.cast(nothing.type)], names=_PACKET_COLUMNS)
-
-
-def _settle_claims(packets: pa.Table) -> pa.Table:
-    """Pass the claims on, and take one off for every claimed key that another packet also has."""
+    return pa.record_batch([buckets, *lists], names=["bucket", "keys", "ids", "levels"])
 
-    def flat(rows: pa.Table, *names: str) -> list[np.ndarray]:
-        return [rows[name].combine_chunks().flatten().to_numpy() for name in names]
 
-    has_keys = packets["keys"].combine_chunks().value_lengths().to_numpy() > 0
-    keys, ids, levels = flat(packets.filter(has_keys), "keys", "ids", "levels")
+def _count_own_keys(packets: pa.Table) -> pa.Table:
+    """How many keys of a bucket each document has to itself. A retry that packs them anew gives the same counts."""
+    keys, ids, levels = (packets[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids", "levels"))
     order, _, alone = _sorted_runs(keys)
-    lost = order[~alone & (levels[order] > 0)]
-    *holders, n_lost = _tally(ids[lost], levels[lost])
-    *claimants, claims = flat(packets.filter(~has_keys), "ids", "levels", "claims")
-    parts = [[*claimants, claims.astype(np.int64)], [*holders, -n_lost.to_numpy()]]
-    return pa.concat_tables(pa.table(columns, names=["id", "level", "n_own"]) for columns in parts)
+    own = order[alone & (levels[order] > 0)]
+    counts = pa.table({"id": ids[own], "level": levels[own]}).group_by(["id", "level"], use_threads=False)
+    return counts.aggregate([([], "count_all")]).rename_columns(["id", "level", "n_own"])
 
 
 def possibly_linked(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -99,14 +78,14 @@ def possibly_linked(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fr
                 for sets, levels, keys in part_keys(*shingle_sets(batch["text"][block], width), threshold):
                     pending.append((batch["id"][block].to_numpy()[sets], levels, keys))
                 if sum(len(keys) for *_, keys in pending) >= KEYS_PER_PACKET:
-                    yield from _packets(*map(np.concatenate, zip(*pending)), n_buckets)
+                    yield _packets(*map(np.concatenate, zip(*pending)), n_buckets)
                     pending = []
         if pending:
-            yield from _packets(*map(np.concatenate, zip(*pending)), n_buckets)
+            yield _packets(*map(np.concatenate, zip(*pending)), n_buckets)
 
-    schema = "bucket int, keys array<int>, ids array<bigint>, levels array<tinyint>, claims array<int>"
+    schema = "bucket int, keys array<int>, ids array<bigint>, levels array<tinyint>"
     packets = docs.select("id", text_of("text").alias("text")).mapInArrow(send, schema).repartition(n_tasks, "bucket")
-    own = packets.groupBy("bucket").applyInArrow(_settle_claims, "id bigint, level tinyint, n_own bigint")
+    own = packets.groupBy("bucket").applyInArrow(_count_own_keys, "id bigint, level tinyint, n_own bigint")
     own = own.groupBy("id", "level").agg(F.sum("n_own").alias("n_own"))
     own = own.groupBy("id").agg(F.min("n_own").alias("fewest"), F.count("*").alias("n_counted"))
     alone = (F.col("n_counted") == F.col("n_levels")) & (F.col("fewest") > F.col("slack"))
