@@ -1,91 +1,34 @@
 """Byte-pair encoding and decoding of documents with a byte-level ``tokenizer.json`` file.
 
-A task cuts a block of texts into words, merges each distinct word once, and copies its tokens to its occurrences.
+A task cuts a block of texts into chunks at spaces. It splits each distinct chunk into words once, merges each distinct
+word once, and copies the tokens back to all occurrences.
 """
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from penprint.errors import InputError
 from penprint.llm.merge_table import MergeTable
 from penprint.llm.ragged import as_lists, bounded_slices, offsets_of, ranges, sums
 from penprint.llm.texts import dictionary_encoded, flat_bytes, text_blocks, with_text_results
+from penprint.llm.word_splitter import WordSplitter, byte_alphabet, chunks_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 SYMBOLS_PER_BATCH = 1 << 18
-# How a byte-level tokenizer splits a text unless its file gives a pattern.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for. Visible Latin-1 stands for itself."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(256 + number): byte for number, byte in enumerate(others)}
-
-
-def _steps(stage: dict | None, key: str) -> list[dict]:
-    return [] if stage is None else stage.get(key, [stage])
-
-
-def _is_recent(character: str) -> bool:
-    """Whether libraries built on different Unicode versions may normalise or classify a character differently."""
-    return unicodedata.ucd_3_2_0.category(character) == "Cn" and unicodedata.category(character)[0] not in "SP"
-
-
-class WordSplitter:
-    """The normalisation and word splitting that a tokenizer file describes."""
-
-    def __init__(self, config: dict):
-        self._alphabet = _byte_alphabet()
-        self._normalizers = _steps(config["normalizer"], "normalizers")
-        match _steps(config["pre_tokenizer"], "pretokenizers"):
-            case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-                self._word = regex.compile(BYTE_LEVEL_PATTERN)
-            case [
-                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
-                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ]:
-                self._word = regex.compile(pattern)
-            case other:
-                raise InputError(f"Unsupported pre-tokenizer: {other}")
-        without_merges = config | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        self._native = Tokenizer.from_str(json.dumps(without_merges))
-        self._normalize("")
-
-    def _normalize(self, text: str) -> str:
-        for step in self._normalizers:
-            match step:
-                case {"type": "NFC" | "NFD" as form}:
-                    text = unicodedata.normalize(form, text)
-                case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
-                    text = content.join(regex.split(pattern, text))
-                case {"type": "Lowercase"}:
-                    # Characters are lowered one by one, so a sigma never takes its final form.
-                    text = text.replace("Σ", "σ").lower()
-                case _:
-                    raise InputError(f"Unsupported normalizer: {step}")
-        return text
-
-    def __call__(self, text: str) -> list[str]:
-        if text.isascii() or not any(map(_is_recent, set(text))):
-            return self._word.findall(self._normalize(text))
-        # For the newest characters, only the Unicode tables of the file's own library give the same words.
-        if self._native.normalizer is not None:
-            text = self._native.normalizer.normalize_str(text)
-        spelled = self._native.pre_tokenizer.pre_tokenize_str(text)
-        return [bytes(map(self._alphabet.get, word)).decode() for word, _ in spelled]
+
+
+def _gathered(tokens: np.ndarray, lengths: np.ndarray, parts: np.ndarray, n_parts: np.ndarray) -> pa.ListArray:
+    """For each whole, the token sequences of its numbered ``parts`` end to end."""
+    flat = tokens[ranges(offsets_of(lengths)[parts], lengths[parts])]
+    return as_lists(flat, sums(lengths[parts], offsets_of(n_parts)))
 
 
 class BytePairCodec:
@@ -98,11 +41,12 @@ class BytePairCodec:
         decoder = (config["decoder"] or {}).get("type")
         options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
         options += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
+        options += [" " in token["content"] for token in added]
         if model["type"] != "BPE" or decoder not in (None, "ByteLevel") or any(options):
             raise InputError(f"{path} is not a plain byte-level BPE tokenizer.")
         self._split = WordSplitter(config)
 
-        ids, alphabet, word_end = model["vocab"], _byte_alphabet(), model["end_of_word_suffix"] or ""
+        ids, alphabet, word_end = model["vocab"], byte_alphabet(), model["end_of_word_suffix"] or ""
         spellings = sorted(alphabet, key=alphabet.get)
         self._byte_ids = np.array([ids[spelling] for spelling in spellings])
         self._last_byte_ids = np.array([ids[spelling + word_end] for spelling in spellings])
@@ -121,17 +65,16 @@ class BytePairCodec:
             pieces[number] = bytes(map(alphabet.get, token)) if decoder and token not in specials else token.encode()
         self._pieces = pa.array(pieces, pa.large_binary())
 
-    def _words(self, texts: pa.Array) -> tuple[pa.Array, list[int], list[int]]:
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, list[int]]:
         """All words with a null for each special token, the number of them per text, and the special tokens' ids."""
-        per_text, special_ids = [], []
+        words, offsets, special_ids = [], [0], []
         for text in texts.to_pylist():
-            plain, *rest = self._special.split(text)
-            words = self._split(plain)
-            for special, plain in zip(rest[::2], rest[1::2]):
-                special_ids.append(self._special_ids[special])
-                words += [None, *self._split(plain)]
-            per_text.append(pa.array(words, pa.large_string()))
-        return pa.concat_arrays(per_text), [len(words) for words in per_text], special_ids
+            for place, piece in enumerate(self._special.split(text)):
+                if place % 2:
+                    special_ids.append(self._special_ids[piece])
+                words += [None] if place % 2 else self._split(piece)
+            offsets.append(len(words))
+        return pa.array(words, pa.large_string()), np.diff(offsets), special_ids
 
     def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, lengths = flat_bytes(words)
@@ -139,7 +82,7 @@ class BytePairCodec:
         symbols[last] = self._last_byte_ids[data[last]]
         return self._merges.apply(symbols, lengths)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         words, n_words, special_ids = self._words(texts)
         numbers, distinct = dictionary_encoded(words.drop_null())
         parts = [self._merge(distinct[batch]) for batch in text_blocks(distinct, SYMBOLS_PER_BATCH)]
@@ -148,8 +91,13 @@ class BytePairCodec:
 
         is_word, entries = words.is_valid().to_numpy(zero_copy_only=False), np.empty(len(words), np.int64)
         entries[is_word], entries[~is_word] = numbers, len(distinct) + np.arange(len(special_ids))
-        flat = tokens[ranges(offsets_of(lengths)[entries], lengths[entries])]
-        return as_lists(flat, sums(lengths[entries], offsets_of(n_words)))
+        return _gathered(tokens, lengths, entries, n_words)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        chunks, n_chunks = chunks_of(texts)
+        numbers, distinct = dictionary_encoded(chunks)
+        ids = self._encode_each(distinct)
+        return _gathered(ids.flatten().to_numpy(), ids.value_lengths().to_numpy(), numbers, n_chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat, lengths = ids.flatten().fill_null(-1).to_numpy(), ids.value_lengths().fill_null(0).to_numpy()
