@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.llm.histogram_trees import sigmoid
+from penprint.llm.ragged import as_lists, sums
 from penprint.llm.sampling import bounded_sample, labelled_texts
 from penprint.llm.string_kernel import KernelSVM
 from penprint.llm.texts import unused_name, with_text_results
-from penprint.llm.witnesses import Sentences, ToxicitySettings, fit_witness_svm, plain_words
+from penprint.llm.witnesses import Sentences, ToxicitySettings, WitnessTrainer, plain_words
 from penprint.runtime import staged, union_all
 
 TOXIC_SCORE = 0.3
 BLOCK_BYTES = 8 << 20
+# A word counts as suspect from this margin on, and fully so from one above it.
+SUSPECT_MARGIN = -0.5
 # A sentence ends at a line break, at its closing punctuation, or at the last blank within 300 characters.
 _SENTENCE = r"\S[^\n]{0,300}?(?:[.!?](?=\s)|(?=\n)|\z)|\S[^\n]{0,300}(?=\s)|\S{1,300}"
 
@@ -28,7 +31,7 @@ _SENTENCE = r"\S[^\n]{0,300}?(?:[.!?](?=\s)|(?=\n)|\z)|\S[^\n]{0,300}(?=\s)|\S{1
 def _text_evidence(svm: KernelSVM | None, numbers: np.ndarray, words: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """Per text of ``plain_words``: a constant, the suspicion of its worst word, and the density of suspect words."""
     margins = svm.margins(words) if svm else np.full(len(words), -1.0)
-    suspicion = np.clip(margins + 0.5, 0, 1).astype(np.float32)[numbers]
+    suspicion = np.clip(margins - SUSPECT_MARGIN, 0, 1).astype(np.float32)[numbers]
     suspects = np.flatnonzero(suspicion)
     texts, n_words = np.searchsorted(offsets, suspects, "right") - 1, np.diff(offsets)
     worst = np.zeros(len(n_words))
@@ -72,12 +75,27 @@ def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _sample_sentences(texts: DataFrame, bound: int) -> pa.Table:
-    """At most ``bound`` sentences per class, text by text, each with its text's label. Copies count once."""
-    sentences = F.posexplode(F.regexp_extract_all("text", F.lit(_SENTENCE), 0)).alias("position", "sentence")
-    with staged(texts.distinct().select("label", F.xxhash64("text").alias("text_key"), sentences), "sentences") as rows:
-        sizes = dict(rows.groupBy("label").count().collect())
-        classes = [(rows.where(F.col("label") == label), sizes.get(label, 0)) for label in (0, 1)]
-        return union_all(bounded_sample(own, bound, F.col("text_key"), n_rows) for own, n_rows in classes).toArrow()
+    """At most ``bound`` sentences per class, text by text, each with its text's label."""
+    sizes = dict(texts.groupBy("label").agg(F.sum(F.size("sentences"))).collect())
+    rows = texts.select("label", "text_key", F.posexplode("sentences").alias("position", "sentence"))
+    classes = [(rows.where(F.col("label") == label), sizes.get(label, 0)) for label in (0, 1)]
+    return union_all(bounded_sample(own, bound, F.col("text_key"), n_rows) for own, n_rows in classes).toArrow()
+
+
+def _false_suspects(clean: DataFrame, svm: KernelSVM, bound: int) -> dict[str, int]:
+    """The ``bound`` words that the SVM most wrongly suspects in clean texts, with their numbers of texts."""
+
+    def suspects(texts: pa.Array) -> list[pa.Array]:
+        numbers, words, offsets = plain_words(texts)
+        excess = svm.margins(words) - SUSPECT_MARGIN
+        is_suspect = (excess > 0)[numbers]
+        found = pa.StructArray.from_arrays([words, excess], ["word", "excess"]).take(numbers[is_suspect])
+        return [as_lists(found, sums(is_suspect, offsets))]
+
+    found = with_text_results(clean, "text", suspects, "found array<struct<word: string, excess: double>>", BLOCK_BYTES)
+    per_word = found.select(F.inline(F.array_distinct("found"))).groupBy("word")
+    worst = per_word.agg(F.count("*"), F.max("excess").alias("excess")).orderBy(F.desc(F.round("excess", 6)), "word")
+    return dict(worst.limit(bound).drop("excess").collect())
 
 
 def fit_toxicity_model(
@@ -85,12 +103,19 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on a bounded sample of the (doc_id, text) rows that ``labels`` marks with 0 or 1.
 
-    A row may be one sentence or a whole document, whose sentences then take its label. If a class is missing, all
-    texts get the same score; without any label that is one half.
+    A row may be one sentence or a whole document, whose sentences then take its label. Copies count once. The SVM is
+    fitted on the collected sentences, and then corrected by the mistakes that the executors find in all sampled clean
+    texts. If a class is missing, all texts get the same score; without any label that is one half.
     """
-    texts = labelled_texts(docs, labels, label_col, settings.max_texts, per_class=True)
-    sentences = Sentences(_sample_sentences(texts, settings.max_sentences))
-    svm = fit_witness_svm(sentences, settings)
+    sample = labelled_texts(docs, labels, label_col, settings.max_texts, per_class=True)
+    split = F.regexp_extract_all("text", F.lit(_SENTENCE), 0).alias("sentences")
+    sample = sample.distinct().select("label", F.xxhash64("text").alias("text_key"), split)
+    with staged(sample, "sentences") as texts:
+        sentences = Sentences(_sample_sentences(texts, settings.max_sentences))
+        trainer = WitnessTrainer(sentences, settings)
+        if trainer.svm:
+            clean = texts.where("label = 0").select(F.array_join("sentences", " ").alias("text"))
+            trainer.correct(_false_suspects(clean, trainer.svm, settings.negatives_per_round))
     text_offsets = sentences.offsets[np.append(sentences.opens_text, True)]
-    evidence = _text_evidence(svm, sentences.numbers, sentences.words, text_offsets)
-    return ToxicityModel(svm, _calibrate(evidence, sentences.is_toxic[sentences.opens_text]))
+    evidence = _text_evidence(trainer.svm, sentences.numbers, sentences.words, text_offsets)
+    return ToxicityModel(trainer.svm, _calibrate(evidence, sentences.is_toxic[sentences.opens_text]))

@@ -6,6 +6,7 @@ That word is the sentence's witness, as in a multiple-instance SVM (Andrews et a
 import re
 import string
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,19 @@ _AMPLE_EVIDENCE = 7.0
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The fit reads at most ``max_texts`` labelled texts and collects ``max_sentences`` of theirs, both per class."""
+    """The fit reads at most ``max_texts`` labelled texts and collects ``max_sentences`` of theirs, both per class.
 
-    max_texts: int = 2_000
+    Each round adds up to ``negatives_per_round`` harmless words, the hardest ``landmarks_per_round`` as landmarks.
+    """
+
+    max_texts: int = 20_000
     max_sentences: int = 60_000
-    n_landmarks: int = 256
-    n_negatives: int = 6_000
+    n_rounds: int = 2
+    max_positives: int = 4_000
+    positive_landmarks: int = 192
     n_disguised: int = 32
-    n_rounds: int = 3
+    negatives_per_round: int = 2_000
+    landmarks_per_round: int = 48
     cost: float = 2.0
 
 
@@ -67,12 +73,19 @@ class Sentences:
         self.is_toxic = table["label"].to_numpy() == 1
         self.opens_text = run_heads(table["text_key"].to_numpy()) | run_heads(self.is_toxic)
 
-    def witnesses(self, scores: np.ndarray, toxic: bool) -> np.ndarray:
-        """The highest-scoring word of every sentence with the given label."""
+    def witness_counts(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In how many toxic and how many clean sentences each word is the one with the highest score."""
         order = np.argsort(scores, kind="stable")
         filled = np.flatnonzero(np.diff(self.offsets))
         best = np.maximum.reduceat(np.argsort(order)[self.numbers], self.offsets[filled])
-        return order[best[self.is_toxic[filled] == toxic]]
+        witnesses, is_toxic = order[best], self.is_toxic[filled]
+        return tuple(np.bincount(witnesses[side], minlength=len(scores)) for side in (is_toxic, ~is_toxic))
+
+    def leading(self, counts: np.ndarray, scores: np.ndarray, bound: int) -> dict[str, int]:
+        """The ``bound`` highest-scoring words that have a count, with that count."""
+        counted = np.flatnonzero(counts)
+        top = counted[np.argsort(-scores[counted], kind="stable")[:bound]]
+        return dict(zip(self.words.take(top).to_pylist(), counts[top].tolist()))
 
     def _stem_evidence(self, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
         """Per word, the log likelihood ratio that one of its stems is several times as likely in toxic texts."""
@@ -105,42 +118,42 @@ class Sentences:
         return evidence, evidence > enough
 
 
-def _most_frequent(numbers: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
-    distinct, counts = np.unique(numbers, return_counts=True)
-    top = np.argsort(-counts, kind="stable")[:bound]
-    return distinct[top], counts[top]
+def _with_insertions(words: dict[str, int]) -> dict[str, float]:
+    """Each word with a foreign character at every inner place, and the word's count shared among those variants."""
+    return {f"{word[:at]}\0{word[at:]}": n / (len(word) - 1) for word, n in words.items() for at in range(1, len(word))}
+
 
+class WitnessTrainer:
+    """Alternates between choosing each sentence's witness and fitting the SVM to the witnesses.
 
-def _with_insertions(words: list[str], counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Each word with a foreign character at every inner place, and the word's count shared among those variants."""
-    variants = [word[:at] + "\0" + word[at:] for word in words for at in range(1, len(word))]
-    n_places = np.array([len(word) - 1 for word in words])
-    return pa.array(variants, pa.large_string()), np.repeat(counts / np.maximum(n_places, 1), n_places)
-
-
-def fit_witness_svm(sentences: Sentences, settings: ToxicitySettings) -> KernelSVM | None:
-    """Alternate between choosing each sentence's witness and fitting the SVM to the witnesses."""
-    n_words = np.diff(sentences.offsets)
-    if not n_words[sentences.is_toxic].any() or not n_words[~sentences.is_toxic].any():
-        return None
-    scores, suspect = sentences.first_suspects()
-    svm, negatives = None, np.empty(0, np.int64)
-    for _ in range(settings.n_rounds if suspect.any() else 0):
-        toxic, clean = sentences.witnesses(scores, True), sentences.witnesses(scores, False)
-        positives, n_positive = _most_frequent(toxic[suspect[toxic]], settings.n_negatives)
-        hardest = np.unique(clean)
-        hardest = hardest[np.argsort(-scores[hardest], kind="stable")[: settings.n_negatives // settings.n_rounds]]
-        negatives = np.union1d(negatives, hardest)
-        n_negative = np.maximum(np.bincount(clean, minlength=len(scores))[negatives], 1)
-
-        chosen = positives[: settings.n_landmarks * 3 // 4]
-        chosen = np.append(chosen, hardest[~np.isin(hardest, chosen)][: settings.n_landmarks - len(chosen)])
-        commonest = sentences.words.take(positives[: settings.n_disguised]).to_pylist()
-        disguised, n_disguised = _with_insertions(commonest, n_positive[: len(commonest)])
-        words = pa.concat_arrays([disguised, sentences.words.take(np.append(positives, negatives))])
-        signs = np.where(np.arange(len(words)) < len(words) - len(negatives), 1.0, -1.0)
-        costs = settings.cost * np.concatenate([n_disguised, n_positive, n_negative])
-        svm = fit_svm(Landmarks(sentences.words.take(chosen)), words, signs, costs)
-        scores = svm.margins(sentences.words)
-        suspect |= scores > 0
-    return svm
+    ``svm`` stays None if the sentences give no reason to suspect any word.
+    """
+
+    def __init__(self, sentences: Sentences, settings: ToxicitySettings):
+        self.svm: KernelSVM | None = None
+        self._settings = settings
+        self._positives, self._negatives, self._negative_landmarks = {}, {}, []
+        n_words = np.diff(sentences.offsets)
+        if not n_words[sentences.is_toxic].any() or not n_words[~sentences.is_toxic].any():
+            return
+        scores, suspect = sentences.first_suspects()
+        for _ in range(settings.n_rounds if suspect.any() else 0):
+            if self.svm:
+                scores = self.svm.margins(sentences.words)
+                suspect |= scores > 0
+            toxic, clean = sentences.witness_counts(scores)
+            self._positives = sentences.leading(toxic * suspect, toxic, settings.max_positives)
+            self.correct(sentences.leading(clean, scores, settings.negatives_per_round))
+
+    def correct(self, harmless: dict[str, int]) -> None:
+        """Fit again with more harmless words and their counts, given hardest first."""
+        settings, positives = self._settings, self._positives
+        self._negatives |= harmless
+        unused = (word for word in harmless if word not in self._negative_landmarks)
+        self._negative_landmarks += list(islice(unused, settings.landmarks_per_round))
+        landmarks = dict.fromkeys([*islice(positives, settings.positive_landmarks), *self._negative_landmarks])
+
+        toxic = positives | _with_insertions(dict(islice(positives.items(), settings.n_disguised)))
+        signs = np.repeat([1.0, -1.0], [len(toxic), len(self._negatives)])
+        costs = settings.cost * np.array([*toxic.values(), *self._negatives.values()])
+        self.svm = fit_svm(Landmarks(pa.array(list(landmarks))), pa.array([*toxic, *self._negatives]), signs, costs)
