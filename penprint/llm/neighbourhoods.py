@@ -10,16 +10,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from penprint.llm.components import connected_components
-from penprint.llm.ragged import as_lists, bounded_slices, offsets_of, owners_of, run_heads
+from penprint.llm.ragged import as_lists, bounded_slices, mix, offsets_of, owners_of, run_heads
 from penprint.llm.shingles import level_range, max_differences, part_keys, shingle_sets
 from penprint.llm.texts import text_blocks, text_of, with_text_results
 from penprint.runtime import broadcast_if_small, materialize
 
-KEYS_PER_BUCKET = 1 << 20
+KEYS_PER_BUCKET = 2 << 20
 KEYS_PER_PACKET = 1 << 20
 SHINGLES_PER_BATCH = 1 << 19
 
@@ -42,34 +42,59 @@ def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, heads, heads & np.roll(heads, -1)
 
 
-def _packets(ids: np.ndarray, levels: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket with its distinct keys. A key that is already shared here travels once, with level 0.
+def _packed(hashes: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with a list of its values for each column. The 64-bit ``hashes`` must be ascending."""
+    buckets, lengths = np.unique(((hashes >> 32) * n_buckets >> 32).astype(np.int32), return_counts=True)
+    return pa.record_batch({"bucket": buckets} | {name: as_lists(values, lengths) for name, values in columns.items()})
+
+
+def _flattened(packets: pa.Table) -> list[np.ndarray]:
+    return [column.combine_chunks().flatten().to_numpy() for column in packets.columns[1:]]
+
+
+def _key_packets(ids: np.ndarray, levels: np.ndarray, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """The distinct keys with their holders, by bucket. A key that is already shared here travels once, with level 0.
 
     Within its bucket a key is known by its low 32 bits. A collision only makes a key look shared, which loses nothing.
     """
     order, heads, alone = _sorted_runs(keys.view(np.uint64))
     order, alone = order[heads], alone[heads]
     ids, levels, keys = ids[order] * alone, levels[order] * alone, keys[order]
-    buckets, lengths = np.unique(((keys.view(np.uint64) >> 32) * n_buckets >> 32).astype(np.int32), return_counts=True)
-    lists = [as_lists(column, lengths) for column in (keys.astype(np.int32), ids, levels)]
-    return pa.record_batch([buckets, *lists], names=["bucket", "keys", "ids", "levels"])
+    return _packed(keys.view(np.uint64), n_buckets, ids=ids, levels=levels, values=keys.astype(np.int32))
+
+
+def _summed(ids: np.ndarray, levels: np.ndarray, counts: np.ndarray) -> pa.Table:
+    groups = pa.table({"id": ids, "level": levels, "n": counts}).group_by(["id", "level"], use_threads=False)
+    return groups.aggregate([("n", "sum")])
 
 
-def _count_own_keys(packets: pa.Table) -> pa.Table:
-    """How many keys of a bucket each document has to itself. A retry that packs them anew gives the same counts."""
-    keys, ids, levels = (packets[name].combine_chunks().flatten().to_numpy() for name in ("keys", "ids", "levels"))
+def _count_own_keys(packets: pa.Table, n_buckets: int) -> pa.Table:
+    """How many of a bucket's keys each document has to itself, packed by the document's own bucket.
+
+    The counts do not depend on how the keys were packed, so a retried task cannot change them.
+    """
+    ids, levels, keys = _flattened(packets)
     order, _, alone = _sorted_runs(keys)
     own = order[alone & (levels[order] > 0)]
-    counts = pa.table({"id": ids[own], "level": levels[own]}).group_by(["id", "level"], use_threads=False)
-    return counts.aggregate([([], "count_all")]).rename_columns(["id", "level", "n_own"])
+    counts = _summed(ids[own], levels[own], np.ones(len(own), np.int8))
+    ids, levels, n_own = (column.to_numpy() for column in counts.take(np.argsort(mix(counts["id"].to_numpy()))).columns)
+    return pa.table(_packed(mix(ids), n_buckets, ids=ids, levels=levels, values=n_own.astype(np.int32)))
+
+
+def _fewest_own_keys(packets: pa.Table) -> pa.Table:
+    """Per document, its least number of own keys over the levels at which it has any, and the number of those."""
+    by_id = _summed(*_flattened(packets)).group_by("id", use_threads=False)
+    return by_id.aggregate([("n_sum", "min"), ([], "count_all")]).rename_columns(["id", "fewest", "n_counted"])
 
 
 def possibly_linked(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The ids of the documents that, at some level, have no more keys of their own than a similar set could lack."""
     spark = docs.sparkSession
     n_keys = (sizes.agg(F.sum("size")).first()[0] or 0) * 2 // 3
-    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_keys // (4 * KEYS_PER_BUCKET))
-    n_buckets = 4 * n_tasks
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_keys // KEYS_PER_BUCKET)
+
+    def by_bucket(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(n_buckets, "bucket").groupBy("bucket")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
@@ -78,16 +103,15 @@ def possibly_linked(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fr
                 for sets, levels, keys in part_keys(*shingle_sets(batch["text"][block], width), threshold):
                     pending.append((batch["id"][block].to_numpy()[sets], levels, keys))
                 if sum(len(keys) for *_, keys in pending) >= KEYS_PER_PACKET:
-                    yield _packets(*map(np.concatenate, zip(*pending)), n_buckets)
+                    yield _key_packets(*map(np.concatenate, zip(*pending)), n_buckets)
                     pending = []
         if pending:
-            yield _packets(*map(np.concatenate, zip(*pending)), n_buckets)
+            yield _key_packets(*map(np.concatenate, zip(*pending)), n_buckets)
 
-    schema = "bucket int, keys array<int>, ids array<bigint>, levels array<tinyint>"
-    packets = docs.select("id", text_of("text").alias("text")).mapInArrow(send, schema).repartition(n_tasks, "bucket")
-    own = packets.groupBy("bucket").applyInArrow(_count_own_keys, "id bigint, level tinyint, n_own bigint")
-    own = own.groupBy("id", "level").agg(F.sum("n_own").alias("n_own"))
-    own = own.groupBy("id").agg(F.min("n_own").alias("fewest"), F.count("*").alias("n_counted"))
+    schema = "bucket int, ids array<bigint>, levels array<tinyint>, values array<int>"
+    keys = docs.select("id", text_of("text").alias("text")).mapInArrow(send, schema)
+    counts = by_bucket(keys).applyInArrow(lambda packets: _count_own_keys(packets, n_buckets), schema)
+    own = by_bucket(counts).applyInArrow(_fewest_own_keys, "id bigint, fewest bigint, n_counted bigint")
     alone = (F.col("n_counted") == F.col("n_levels")) & (F.col("fewest") > F.col("slack"))
     return sizes.where(F.col("size") > 0).join(own, "id", "left").where(~alone.eqNullSafe(True)).select("id")
 
