@@ -21,7 +21,7 @@ from penprint.llm.signature_tree import SignatureTree
 from penprint.runtime import broadcast_if_small, materialize, spread_by, staged
 
 SHINGLES_PER_TILE = 1 << 20
-N_PILOTS = 4
+N_RANDOM_PILOTS = 3
 
 
 @dataclass(frozen=True)
@@ -122,11 +122,12 @@ def _tile_pairs(members: DataFrame, settings: JoinSettings) -> DataFrame:
 def _spanning_stars(prepared: _Prepared, settings: JoinSettings) -> DataFrame:
     """(id, root) of the linked representatives, without comparing sets that are known to be connected.
 
-    First every tile is joined with itself and with a few pilots that all tiles of its neighbourhood share, which
-    unites a large group of near copies in linear time. Then only the sets outside the largest class are left to
-    meet the other tiles.
+    First every tile is joined with itself and with a few pilots that all tiles of its neighbourhood share: the most
+    typical set and some random ones. That unites a large group of near copies in linear time. Then only the sets
+    outside the largest class are left to meet the other tiles.
     """
-    pilots = F.array_distinct(F.array(*[F.min_by("id", F.xxhash64("id", F.lit(draw))) for draw in range(N_PILOTS)]))
+    merits = [F.struct("typicality", "size", "id"), *(F.xxhash64("id", F.lit(draw)) for draw in range(N_RANDOM_PILOTS))]
+    pilots = F.array_distinct(F.array(*[F.max_by("id", merit) for merit in merits]))
     n_tiles = _n_tiles(settings, F.lit(True))
     large = prepared.members.groupBy("neighbourhood").agg(n_tiles.alias("n"), pilots.alias("ids"))
     large = materialize(large.where(F.col("n") > 1), "large-neighbourhoods")

@@ -134,10 +134,11 @@ def unpacked(shingles: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(id, neighbourhood) of those of the (id, size, shingles) sets that may have a link.
+    """(id, neighbourhood, typicality) of those of the (id, size, shingles) sets that may have a link.
 
     With the keys in order of rarity, the first one that two similar sets share is among the first ``slack + 1`` of
-    both, so both are tied to its first holder. Keys of boilerplate come last and tie nothing together.
+    both, so both are tied to its first holder. Keys of boilerplate come last and tie nothing together. A set's
+    typicality is the number of holders of its rarest key; the original of many edited copies has the highest.
     """
 
     def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,9 +155,13 @@ def neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     holders = materialize(holders.where(F.col("n_holders") > 1), "shared-keys")
     rarity = F.dense_rank().over(Window.partitionBy("id", "level").orderBy(F.asc_nulls_first("n_holders"), "key"))
     ranked = keys.join(broadcast_if_small(holders), "key", "left").withColumn("rarity", rarity)
-    ties = ranked.where((F.col("rarity") <= F.col("slack") + 1) & (F.col("first_holder") < F.col("id")))
-    stars = connected_components(ties.select("id", "first_holder").distinct())
-    return stars.union(stars.select("root", "root").distinct()).toDF("id", "neighbourhood")
+    prefixes = ranked.where(F.col("rarity") <= F.col("slack") + 1).groupBy("id").agg(
+        F.collect_set("first_holder").alias("ties"), F.min(F.coalesce("n_holders", F.lit(1))).alias("typicality")
+    )
+    prefixes = materialize(prefixes, "prefixes")
+    stars = connected_components(prefixes.select("id", F.explode("ties")))
+    members = stars.union(stars.select("root", "root").distinct()).toDF("id", "neighbourhood")
+    return members.join(prefixes.drop("ties"), "id")
 
 
 def too_original(sets: DataFrame, threshold: Fraction) -> DataFrame:

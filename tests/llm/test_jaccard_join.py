@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from penprint.llm import queries
+from penprint.llm import jaccard_join, queries
 from penprint.llm.components import connected_components
 from penprint.llm.jaccard_join import JoinSettings, similar_pairs, similarity_classes
 from penprint.llm.shingles import part_keys, shingle_sets
@@ -110,6 +110,14 @@ def test_small_tiles_odd_rows_and_the_exact_threshold_equal_brute_force(spark):
     assert_same_rows(classes, expected)
 
 
+def test_copies_that_only_link_with_their_original_need_no_pairs_of_tiles(spark, monkeypatch):
+    words = [f"w{place}" for place in range(60)]
+    texts = [" ".join([*words[: 5 + n % 50], f"own{n}", *words[6 + n % 50 :]]) for n in range(300)]
+    monkeypatch.delattr(jaccard_join, "_tile_pairs")
+    classes = similarity_classes(documents(spark, [*texts, " ".join(words)]), JoinSettings(tile_sets=8))
+    assert_same_rows(classes, [(id_, 56, 0) for id_ in range(301)])
+
+
 def test_all_links_between_different_sets_are_listed_once(spark):
     texts = edited_families(8, 120)
     sets = [plain_set(text, 5) for text in texts]
