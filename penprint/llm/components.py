@@ -38,9 +38,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.coalesce(n_tasks)
     while True:
         edges = materialize(edges.mapInArrow(_contract, "id bigint, root bigint"), "edges")
+        # The edges form stars once no node has two parents, or a parent and a child.
         roles = edges.select(F.stack(F.lit(2), "id", F.lit(1), "root", F.lit(0)).alias("node", "is_child"))
-        roles = roles.groupBy("node").agg(F.sum("is_child").alias("n_parents"), F.min("is_child").alias("only_child"))
-        if not roles.where(F.col("n_parents") > F.col("only_child")).count():
+        roles = roles.groupBy("node").agg(F.sum("is_child").alias("n_parents"), F.min("is_child").alias("is_leaf"))
+        if not roles.where(F.col("n_parents") > F.col("is_leaf")).count():
             return edges
         parents = broadcast_if_small(materialize(edges.groupBy("id").agg(F.min("root").alias("parent")), "parents"))
         moved = materialize(edges.join(parents, "id"), "edges").join(parents.toDF("root", "above"), "root", "left")

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from penprint.llm.fitting import sigmoid
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -17,10 +19,6 @@ class BoostingSettings:
     seed: int = 42
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
 @dataclass(frozen=True)
 class FlatForest:
     """Complete binary trees, one per row, in heap order: node ``i`` has the children ``2i + 1`` and ``2i + 2``.

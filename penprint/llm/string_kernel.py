@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from penprint.llm.fitting import minimise
 from penprint.llm.ragged import owners_of, ranges, run_heads
 from penprint.llm.texts import code_points, text_blocks
 
@@ -16,7 +17,7 @@ DECAY = 0.7
 DEGREE = 3
 _BATCH_BYTES = 16 << 10
 _EDGE = ord(" ")
-# A subsequence is a number of 16 bits per character, which leaves the other 16 bits for the word's number.
+# A subsequence is a number of 16 bits per character, which leaves 14 bits for its word and 2 for its gaps.
 _CHARACTER_BITS = 16
 
 
@@ -100,12 +101,10 @@ def fit_svm(landmarks: Landmarks, words: pa.Array, signs: np.ndarray, costs: np.
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + costs @ slacks(weights) ** 2
 
-    weights = np.zeros(features.shape[1])
-    while True:
+    def newton_step(weights: np.ndarray) -> np.ndarray:
         active = slacks(weights) > 0
         weighted = features[active].T * costs[active]
-        target = np.linalg.solve(np.eye(len(weights)) + weighted @ features[active], weighted @ (signs[active] - bias))
-        better = min((weights + (target - weights) / 2**halvings for halvings in range(12)), key=loss)
-        if loss(better) >= loss(weights) * (1 - 1e-6):
-            return KernelSVM(landmarks, whitening @ better, bias)
-        weights = better
+        curvature = np.eye(len(weights)) + weighted @ features[active]
+        return np.linalg.solve(curvature, weighted @ (signs[active] - bias)) - weights
+
+    return KernelSVM(landmarks, whitening @ minimise(loss, newton_step, features.shape[1]), bias)

@@ -1,8 +1,8 @@
 """A toxicity classifier: a subsequence string-kernel SVM with Nyström landmarks, trained on labelled sentences.
 
-A sentence is as toxic as its worst word. So the kernel is evaluated once per distinct word of a block, and a long
-clean text cannot hide an insult. Punctuation inside a word is dropped and spelled-out letters are joined; the
-kernel's gaps absorb inserted letters and digits.
+A sentence is as toxic as its worst word. So the kernel is evaluated once per distinct word of a block. A text's
+score weighs its worst word and its density of suspect words as the labels suggest. Punctuation inside a word is
+dropped and spelled-out letters are joined; the kernel's gaps absorb inserted letters and digits.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.llm.histogram_trees import sigmoid
+from penprint.llm.fitting import minimise, sigmoid
 from penprint.llm.ragged import as_lists, sums
 from penprint.llm.sampling import bounded_sample, labelled_texts
 from penprint.llm.string_kernel import KernelSVM
@@ -24,6 +24,7 @@ TOXIC_SCORE = 0.3
 BLOCK_BYTES = 4 << 20
 # A word counts as suspect from this margin on, and fully so from one above it.
 SUSPECT_MARGIN = -0.5
+CALIBRATION_RIDGE = 0.02
 # A sentence ends at a line break, at its closing punctuation, or at the last blank within 300 characters.
 _SENTENCE = r"\S[^\n]{0,300}?(?:[.!?](?=\s)|(?=\n)|\z)|\S[^\n]{0,300}(?=\s)|\S{1,300}"
 
@@ -64,14 +65,18 @@ class ToxicityModel:
 
 
 def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
-    """Platt scaling: a lightly regularised logistic fit, in steps that each minimise a bound on the loss."""
-    ridge = 0.02 * np.eye(evidence.shape[1])
-    inverse_bound, weights = np.linalg.inv(evidence.T @ evidence / 4 + ridge), np.zeros(evidence.shape[1])
-    while True:
-        step = inverse_bound @ (evidence.T @ (is_toxic - sigmoid(evidence @ weights)) - ridge @ weights)
-        weights += step
-        if np.abs(step).max() < 1e-4:
-            return weights
+    """Platt scaling: the weights of a lightly regularised logistic fit."""
+
+    def loss(weights: np.ndarray) -> float:
+        margins = np.where(is_toxic, 1, -1) * (evidence @ weights)
+        return np.logaddexp(0, -margins).sum() + CALIBRATION_RIDGE / 2 * weights @ weights
+
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        predicted = sigmoid(evidence @ weights)
+        curvature = evidence.T * (predicted * (1 - predicted)) @ evidence + CALIBRATION_RIDGE * np.eye(len(weights))
+        return np.linalg.solve(curvature, evidence.T @ (is_toxic - predicted) - CALIBRATION_RIDGE * weights)
+
+    return minimise(loss, newton_step, evidence.shape[1])
 
 
 def _sample_sentences(texts: DataFrame, bound: int) -> pa.Table:

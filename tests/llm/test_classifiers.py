@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from penprint.llm import queries, string_kernel
-from penprint.llm.histogram_trees import BoostingSettings, fit_forest, sigmoid
+from penprint.llm.fitting import sigmoid
+from penprint.llm.histogram_trees import BoostingSettings, fit_forest
 from penprint.llm.quality import document_statistics, fit_quality_model
 from penprint.llm.toxicity import fit_toxicity_model
 from penprint.runtime import local_table
