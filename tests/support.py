@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from penprint.config import Budget
 from penprint.sources.tables import SCHEMAS, table_path
 
+BRIEF = Budget(n_trials=2, search_rounds=8, boosted_rounds=10, ensemble_rounds=6)
+
 
 def run_sql(folder, statement: str) -> pa.Table:
     """Run DuckDB SQL with the folder's tables as views."""

@@ -39,9 +39,16 @@ from penprint.sources.results import Result
 from penprint.sources.scalar_log import ScalarLog
 from penprint.sources.tables import AUTHORS, read_table
 from tests.plain import log_loss, share_loss
-from tests.support import assert_matches_sql, assert_same_rows, authors_of, deliver, read_csv_folder, stored_rows
+from tests.support import (
+    BRIEF,
+    assert_matches_sql,
+    assert_same_rows,
+    authors_of,
+    deliver,
+    read_csv_folder,
+    stored_rows,
+)
 
-BRIEF = Budget(n_trials=2, search_rounds=8, boosted_rounds=10, ensemble_rounds=6)
 LEAST = Budget(n_trials=1, search_rounds=1, boosted_rounds=2, ensemble_rounds=1)
 
 

@@ -18,7 +18,7 @@ from penprint.queries import features, streams, training
 from penprint.runtime import local_table
 from penprint.sources.tables import read_stop_words, read_texts
 from tests.plain import log_loss, share_loss
-from tests.support import authors_of, stored_rows
+from tests.support import BRIEF, authors_of, stored_rows
 
 
 def blobs(spark, labels, seed=0, spread=1.0):
@@ -140,10 +140,14 @@ def test_the_style_curve_ends_fifty_steps_after_its_best(spark, small, authors):
     assert best.val_loss == min(row.val_loss for row in rows) < 0.95 * share_loss(authors.values())
 
 
+def test_the_quick_search_is_long_enough_to_stop_early():
+    assert QUICK.search_rounds > QUICK.patience + 1
+
+
 def test_the_search_marks_its_best_trial(spark, small, authors):
-    rows = sorted(training.hyperparameter_search(spark, small).collect())
+    rows = sorted(training.hyperparameter_search(spark, small, BRIEF).collect())
     (best,) = [row for row in rows if row.is_best]
-    assert [row.trial for row in rows] == list(range(len(rows))) and best.max_rounds > QUICK.patience
+    assert [row.trial for row in rows] == list(range(len(rows))) and best.max_rounds == BRIEF.search_rounds
     assert best.mean_loss == min(row.mean_loss for row in rows) < 0.9 * share_loss(authors.values())
 
 
