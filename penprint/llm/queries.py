@@ -17,6 +17,7 @@ from penprint.llm.sharding import assign_shards
 from penprint.llm.tables import is_held_out, read_documents, read_table, tokenizer_path, training_labels
 from penprint.llm.top_k import top_k_search
 from penprint.llm.toxicity import TOXIC_SCORE, fit_toxicity_model
+from penprint.runtime import broadcast_if_small, materialize
 
 GOOD_QUALITY_SCORE = 0.7
 
@@ -48,21 +49,41 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def chat_digests(chats: DataFrame) -> DataFrame:
-    """Per conversation, digests of the messages and of the trained text, read back from ``format_chats``."""
+def _whole_conversations(segments: DataFrame) -> DataFrame:
+    """Put the read-back segments of each conversation together. Only those that have several are shuffled."""
+    divided = segments.where(F.col("segment") != 0).select(F.col("conv_id").alias("divided_id")).distinct()
+    divided = materialize(divided, "divided-conversations")
+    if divided.isEmpty():
+        return segments.drop("segment")
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "").alias(name)
+
+    divided, is_divided = broadcast_if_small(divided), F.col("conv_id").eqNullSafe(F.col("divided_id"))
+    totals = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
+    rejoined = segments.join(divided, is_divided, "left_semi").groupBy("conv_id")
+    rejoined = rejoined.agg(in_order("spelled"), in_order("trained"), *totals)
+    return segments.join(divided, is_divided, "left_anti").drop("segment").unionByName(rejoined)
 
-    def in_order(column: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", column.alias("part"))))["part"], "")
 
-    chats = chats.withColumn("messages", read_messages(F.col("formatted")))
+def chat_digests(chats: DataFrame) -> DataFrame:
+    """Per conversation, digests of the messages and of the trained text, read back from ``format_chats``."""
     spelled = F.transform("messages", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    trained = in_order(text_under_mask(F.col("formatted"), F.col("loss_spans")))
-    return chats.groupBy("conv_id").agg(
-        F.sum(F.size("messages")).alias("n_turns"),
-        F.sha2(in_order(F.array_join(spelled, "")), 256).alias("turns_sha256"),
-        F.length(trained).cast("bigint").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    segments = chats.withColumn("messages", read_messages(F.col("formatted"))).select(
+        "conv_id",
+        "segment",
+        F.size("messages").cast("bigint").alias("n_turns"),
+        F.array_join(spelled, "").alias("spelled"),
+        text_under_mask(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+    return _whole_conversations(segments).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("spelled", 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
