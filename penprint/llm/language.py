@@ -5,6 +5,7 @@ never span words, so that sum is a product over words, and each distinct word of
 are runs of ASCII letters and non-ASCII characters, with A-Z in lower case.
 """
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ MAX_LANGUAGES = 256
 SEPARATORS = ascii_except(string.ascii_letters)
 BLOCK_BYTES = 8 << 20
 LATTICE_BYTES = 128 << 10
+# A longer run of characters is read as several words, which bounds the size of a lattice.
+MAX_WORD_LENGTH = 512
 PIECE_PRIOR = 0.01
 # Any word may be borrowed from the other languages with this probability, so that no single word decides a text.
 BORROWED_SHARE = 0.01
@@ -39,6 +42,14 @@ def read_pieces(path: str) -> list[str]:
     return [model.id_to_piece(piece) for piece in range(len(model)) if not any(kind(piece) for kind in kinds)]
 
 
+def _words_of(texts: pa.Array) -> Words:
+    words = Words(texts, SEPARATORS)
+    if words.lengths.max(initial=0) <= MAX_WORD_LENGTH:
+        return words
+    long_run = re.compile(f"[^{re.escape(SEPARATORS.decode())}]{{{MAX_WORD_LENGTH}}}")
+    return Words(pa.array([long_run.sub(r"\g<0> ", text) for text in texts.to_pylist()]), SEPARATORS)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``log_probs`` has a row per piece and a column per language."""
@@ -63,7 +74,7 @@ class LanguageModel:
     def _predict(self, texts: pa.Array) -> list[np.ndarray | pa.Array]:
         if not self.languages:
             return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))]
-        words = Words(texts, SEPARATORS)
+        words = _words_of(texts)
         numbers, distinct = words.encoded()
         totals = np.array([sums(scores[numbers], words.offsets, np.float64) for scores in self._word_scores(distinct)])
         totals += self.log_priors[:, None]
@@ -94,7 +105,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for language, rows in _by_language(batch):
                 for block in text_blocks(rows["text"], BLOCK_BYTES):
-                    words, counts = Words(rows["text"][block], SEPARATORS).strings().value_counts().flatten()
+                    words, counts = _words_of(rows["text"][block]).strings().value_counts().flatten()
                     columns = [pa.repeat(language, len(words)), words.cast(pa.string()), counts]
                     yield pa.record_batch(columns, names=["lang", "word", "n"])
 

@@ -13,8 +13,6 @@ WORD_START = "▁"
 _BLOCK_BITS = 7
 _N_BLOCKS = 0x110000 >> _BLOCK_BITS
 _CODE_BITS = 21
-# A run without a break is scored in stretches of this many characters; all of it counts, but no piece spans two.
-MAX_STRETCH = 512
 
 
 class PieceTrie:
@@ -58,24 +56,21 @@ class Lattice:
     def __init__(self, trie: PieceTrie, words: pa.Array):
         characters, lengths = code_points(words)
         characters, lengths = np.insert(characters, offsets_of(lengths)[:-1], ord(WORD_START)), lengths + 1
-        n_stretches = -(-lengths // MAX_STRETCH)
-        self._first_stretches, self._words = offsets_of(n_stretches)[:-1], owners_of(n_stretches)
-        lengths = np.minimum(lengths[self._words] - MAX_STRETCH * ranges(0, n_stretches), MAX_STRETCH)
-        offsets, stretch_of = offsets_of(lengths), owners_of(lengths)
-        starts, ends, pieces = trie.matches(characters, offsets[1:][stretch_of])
+        offsets, word_of = offsets_of(lengths), owners_of(lengths)
+        starts, ends, pieces = trie.matches(characters, offsets[1:][word_of])
 
-        # Edges that start equally far into their stretches end in different states, so they advance in one step.
-        depths = ranges(0, lengths).astype(np.int16)[starts]
+        # Edges that start equally far into their words end in different states, so they advance in one step.
+        depths = ranges(0, lengths).astype(np.min_scalar_type(lengths.max()))[starts]
         order = np.argsort(depths, kind="stable")
         bounds = offsets_of(np.bincount(depths))
         self._steps = [slice(*step) for step in zip(bounds[:-1], bounds[1:])]
-        self._stretches, self._pieces = stretch_of[starts[order]], pieces[order]
-        self._sources, self._targets = starts[order] + self._stretches, ends[order] + self._stretches
+        self._words, self._pieces = word_of[starts[order]], pieces[order]
+        self._sources, self._targets = starts[order] + self._words, ends[order] + self._words
         self._initial = offsets[:-1] + np.arange(len(lengths))
         self._final = self._initial + lengths
 
     def _sweep(self, log_probs: np.ndarray, backward: bool = False) -> np.ndarray:
-        """Per state, the log probability of all paths from its stretch's start, or to its end."""
+        """Per state, the log probability of all paths from its word's start, or to its end."""
         origins, sources, targets = self._initial, self._sources, self._targets
         if backward:
             origins, sources, targets = self._final, targets, sources
@@ -91,11 +86,11 @@ class Lattice:
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Each word's log probability over all its segmentations, for every column of piece log probabilities."""
-        return np.add.reduceat(self._sweep(log_probs)[self._final], self._first_stretches)
+        return self._sweep(log_probs)[self._final]
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used in the words, under one model."""
         forward, backward = self._sweep(log_probs), self._sweep(log_probs, backward=True)
         through = forward[self._sources] + log_probs[self._pieces] + backward[self._targets]
-        shares = np.exp(through - forward[self._final][self._stretches])
-        return np.bincount(self._pieces, shares * word_counts[self._words][self._stretches], len(log_probs))
+        shares = np.exp(through - forward[self._final][self._words])
+        return np.bincount(self._pieces, shares * word_counts[self._words], len(log_probs))

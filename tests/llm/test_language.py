@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from penprint.llm import queries
 from penprint.llm.language import fit_language_model
-from penprint.llm.piece_lattice import MAX_STRETCH, Lattice, PieceTrie
+from penprint.llm.piece_lattice import Lattice, PieceTrie
 from penprint.runtime import local_table
-from tests.llm.support import is_held_out, odd_documents
+from tests.llm.support import documents, is_held_out, odd_documents
 from tests.support import stored_rows
 
 PIECES = ["▁", "a", "b", "é", "▁a", "ab", "ba", "▁abab", "bé"]
@@ -35,8 +35,8 @@ def test_forward_and_backward_sums_equal_an_enumeration_of_all_segmentations():
     np.testing.assert_allclose(lattice.expected_counts(log_probs[:, 0], np.arange(1, 5)), counts, atol=1e-12)
 
 
-def test_every_character_of_an_endless_unknown_word_counts():
-    trie, length = PieceTrie(PIECES), 3 * MAX_STRETCH + 5
+def test_every_character_of_a_long_unknown_word_counts():
+    trie, length = PieceTrie(PIECES), 1541
     found = Lattice(trie, pa.array(["漢" * length])).log_likelihoods(np.full((trie.n_pieces, 1), -20.0))
     assert math.isclose(found.item(), -20 * (length + 1))
 
@@ -52,7 +52,9 @@ def test_held_out_languages_are_recognised(spark, small):
 def test_odd_rows_ties_and_empty_tables(spark):
     known = [("same words", "aa"), ("same words", "ab"), ("漢字 漢", "zh"), (None, "zh"), ("é", None)]
     training, docs = local_table(spark, known, "text string, lang string"), odd_documents(spark, "score")
-    rows = fit_language_model(training, PIECES).transform(docs).collect()
+    model = fit_language_model(training, PIECES)
+    assert model.transform(documents(spark, ["words" * 1000 + "漢" * 50_000])).first().lang_pred == "zh"
+    rows = model.transform(docs).collect()
     found = {row.text: (row.lang_pred, row.score) for row in rows}
     assert len(rows) == docs.count() and {found[text] for text in (None, "", " \t\n", "12 34")} == {("und", 0)}
     assert found["same words"] == ("aa", pytest.approx(0.5, abs=0.01)) and found["ÄÖ ß 漢字 🙂"][0] == "zh"
