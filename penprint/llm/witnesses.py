@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from penprint.llm.ragged import offsets_of, owners_of, run_heads, sums
+from penprint.llm.ragged import offsets_of, run_heads, sums
 from penprint.llm.string_kernel import KernelSVM, Landmarks, fit_svm
 from penprint.llm.texts import Words, as_strings, dictionary_encoded, flat_bytes
 
@@ -65,20 +65,26 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
 
 
 class Sentences:
-    """Labelled sentences, ordered by the text that they come from, as numbers of distinct words."""
+    """Labelled sentences, ordered by the text that they come from, as numbers of distinct words.
+
+    A repeated sentence counts once, or else many edited copies of one toxic text would incriminate all its words.
+    """
 
     def __init__(self, table: pa.Table):
         table = table.sort_by([(name, "ascending") for name in ("label", "text_key", "position")]).combine_chunks()
         self.numbers, self.words, self.offsets = plain_words(table["sentence"].combine_chunks())
         self.is_toxic = table["label"].to_numpy() == 1
         self.opens_text = run_heads(table["text_key"].to_numpy()) | run_heads(self.is_toxic)
+        wordings, _ = dictionary_encoded(table["sentence"].combine_chunks())
+        self._is_new = np.zeros(len(table), bool)
+        self._is_new[np.unique(2 * wordings + self.is_toxic, return_index=True)[1]] = True
 
     def witness_counts(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """In how many toxic and how many clean sentences each word is the one with the highest score."""
         order = np.argsort(scores, kind="stable")
         filled = np.flatnonzero(np.diff(self.offsets))
         best = np.maximum.reduceat(np.argsort(order)[self.numbers], self.offsets[filled])
-        witnesses, is_toxic = order[best], self.is_toxic[filled]
+        witnesses, is_toxic = order[best][self._is_new[filled]], self.is_toxic[filled][self._is_new[filled]]
         return tuple(np.bincount(witnesses[side], minlength=len(scores)) for side in (is_toxic, ~is_toxic))
 
     def leading(self, counts: np.ndarray, scores: np.ndarray, bound: int) -> dict[str, int]:
@@ -105,13 +111,14 @@ class Sentences:
         Most sentences of a toxic text are harmless, so the labels alone cannot say that. Toxic texts that are left
         without a suspect get a second look by themselves, which finds the insults of a small language.
         """
-        texts = np.cumsum(self.opens_text)[owners_of(np.diff(self.offsets))] - 1
-        uses = np.sort(texts * len(self.words) + self.numbers)
+        n_words = np.diff(self.offsets)
+        text_of_word = np.repeat(np.cumsum(self.opens_text) - 1, n_words)
+        uses = np.sort((text_of_word * len(self.words) + self.numbers)[np.repeat(self._is_new, n_words)])
         texts, words = np.divmod(uses[run_heads(uses)], len(self.words))
         in_toxic = self.is_toxic[self.opens_text][texts]
         evidence = self._stem_evidence(words[in_toxic], words[~in_toxic])
         enough = min(_AMPLE_EVIDENCE, evidence.max() / 3)
-        unexplained = in_toxic & ~np.isin(texts, texts[evidence[words] > enough])
+        unexplained = in_toxic & ~np.isin(texts, text_of_word[evidence[self.numbers] > enough])
         if unexplained.any():
             second_look = self._stem_evidence(words[unexplained], words[~in_toxic])
             evidence = np.where(second_look > _AMPLE_EVIDENCE, np.maximum(evidence, second_look), evidence)

@@ -12,6 +12,7 @@ from penprint.llm.fitting import sigmoid
 from penprint.llm.histogram_trees import BoostingSettings, fit_forest
 from penprint.llm.quality import document_statistics, fit_quality_model
 from penprint.llm.toxicity import fit_toxicity_model
+from penprint.llm.witnesses import Sentences, ToxicitySettings, WitnessTrainer
 from penprint.runtime import local_table
 from tests.llm.support import documents, is_held_out, odd_documents
 from tests.support import stored_rows
@@ -66,6 +67,16 @@ def test_the_kernel_equals_a_count_of_all_subsequences():
     np.testing.assert_allclose(string_kernel.Landmarks(pa.array(words)).kernel(pa.array(words)), expected)
 
 
+def test_edited_copies_of_a_toxic_text_do_not_incriminate_its_harmless_words():
+    # Sentences and an insult made up for this test.
+    texts = [(1, ["lovely marigolds.", f"you nitwit a{n}"]) for n in range(80)]
+    texts += [(0, [f"you walk b{n}"]) for n in range(80)]
+    rows = [(label, key, *sentence) for key, (label, own) in enumerate(texts) for sentence in enumerate(own)]
+    table = pa.table(list(zip(*rows)), names=["label", "text_key", "position", "sentence"])
+    margins = WitnessTrainer(Sentences(table), ToxicitySettings()).svm.margins(pa.array(["nitwit", "marigolds"]))
+    assert margins[0] > 0.5 > -0.5 > margins[1]
+
+
 def test_insults_are_found_when_gapped_stretched_or_buried(spark):
     # Sentences and insults made up for this test.
     source, insults = random.Random(0), ["nitwit", "dunderhead", "numbskull"]
