@@ -5,18 +5,13 @@ import unicodedata
 from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
 from penprint.errors import InputError
-from penprint.llm.ragged import offsets_of
-from penprint.llm.texts import SPACE, as_strings, flat_bytes
 
-# How byte-level tokenizers split a text by default, and how those with word-end marks do.
+# How a byte-level tokenizer splits a text unless its file gives a pattern.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORD_END_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -40,7 +35,8 @@ def _normalizer(step: dict) -> Callable[[str], str]:
         case {"type": "NFC" | "NFD" as form}:
             return partial(unicodedata.normalize, form)
         case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(regex.compile(r"\s+").sub, " ")
+            # Lone spaces, which are nearly all matches, need no replacing.
+            return partial(regex.compile(r"[^\S ]\s*| \s+").sub, " ")
         case {"type": "Lowercase"}:
             # Characters are lowered one by one, so a sigma never takes its final form.
             return lambda text: text.replace("Σ", "σ").lower()
@@ -54,24 +50,11 @@ def _word_pattern(steps: list[dict]) -> str:
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-        ] if pattern in (BYTE_LEVEL_PATTERN, WORD_END_PATTERN):
+        ] if not regex.compile(pattern).groups:
             return pattern
     raise InputError(f"Unsupported pre-tokenizer: {steps}")
 
 
-def chunks_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that follows visible ASCII, and the number of chunks per text.
-
-    No supported normalizer or pattern reaches across such a cut, so equal chunks have equal words anywhere.
-    """
-    data, lengths = flat_bytes(texts)
-    offsets, opens = offsets_of(lengths), np.zeros(len(data) + 1, bool)
-    opens[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE) & (data[:-1] < 0x7F)
-    opens[offsets] = True
-    cuts = np.flatnonzero(opens)
-    return as_strings(data, np.diff(cuts)), np.diff(np.searchsorted(cuts, offsets))
-
-
 class WordSplitter:
     """Turns a text into the words within which symbols are merged."""
 
