@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from penprint.llm.ragged import bounded_slices, mix, offsets_of, ranges, run_heads, sums
 
 BLOCK_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 WHITE_SPACE = b" \t\n\v\f\r"
 SPACE = ord(" ")
 
@@ -33,6 +35,12 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
     return bounded_slices(pc.binary_length(texts).to_numpy() + 1, block_bytes)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size unless it was chosen. A task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def with_text_results(
     docs: DataFrame,
     text_col: str,
@@ -41,6 +49,7 @@ def with_text_results(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from each block of texts. Nothing is shuffled."""
+    prefer_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
