@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from penprint.errors import InputError
+from penprint.functions.values import named
+from penprint.llm.texts import unused_name
 from penprint.operators.ranking import with_running_total
 from penprint.runtime import broadcast_if_small, materialize
 
@@ -100,8 +102,21 @@ def assign_shards(
     return placed.select(*[F.col("row")[name].alias(name) for name in kept], "shard", slot.alias("slot"))
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write documents with distinct ids to a new folder, with one Parquet partition per shard, in slot order."""
-    placed = docs.drop("shard", "slot").join(shards.select(id_col, "shard", "slot"), id_col)
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+def write_shards(docs: DataFrame, shards: DataFrame, path: str) -> None:
+    """Write the documents that ``assign_shards`` dealt to a new folder: a Parquet partition per shard, in slot order.
+
+    A row is recognised by the columns that both tables have, nulls included, and is written exactly once. Rows that
+    agree in all of those, such as repeated ones, are written together under the first of their slots.
+    """
+    docs = docs.drop("shard", "slot")
+    shared = [named(name) for name in shards.columns if name in docs.columns]
+    if not shared:
+        raise InputError("The documents have none of the columns by which they were dealt into shards.")
+    key, origin = unused_name(), unused_name()
+    places = shards.groupBy(F.struct(*shared).alias(key)).agg(F.min(F.struct("shard", "slot")).alias("place"))
+    places = materialize(places.select(key, "place.*"), "places")
+    # Ordering by the source partition too lets several tasks write one endlessly repeated row.
+    keyed = docs.withColumns({key: F.struct(*shared), origin: F.spark_partition_id()})
+    placed = keyed.join(broadcast_if_small(places), key).drop(key)
+    ordered = placed.repartitionByRange("shard", "slot", origin).drop(origin).sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

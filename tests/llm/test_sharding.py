@@ -56,6 +56,15 @@ def test_a_hot_point_is_split_and_odd_rows_get_slots(spark):
     assert assign_shards(docs.limit(0), ["x"], n_shards=2).isEmpty()
 
 
+def test_repeated_rows_and_null_ids_are_each_written_once(spark, tmp_path):
+    rows = [(1, 5, 0.0, 0.0)] * 3 + [(1, 5, 9.0, 1.0), (None, 5, None, 2.0), (None, 15, 8.0, 3.0)]
+    docs = local_table(spark, rows, SCHEMA)
+    write_shards(docs, assign_shards(docs, ["x"], n_shards=2), f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards").collect()
+    assert Counter(row[:4] for row in written) == Counter(rows)
+    assert {row.y: row.shard for row in written} == {0.0: 0, 1.0: 1, 2.0: 0, 3.0: 1}
+
+
 def test_documents_fill_sixteen_even_shards_and_copies_stay_together(spark, small):
     data = {row["doc_id"]: (row["text"] or "").encode() for row in stored_rows(small, "documents")}
     rows = queries.document_shards(spark, small).collect()
