@@ -1,6 +1,6 @@
 """Arithmetic on class probabilities, held as an array with one cell per class in class order."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from penprint.functions.values import constant, named, total
 
 # Probabilities are clipped to [EPSILON, 1 - EPSILON] before their logarithm is taken.
 EPSILON = 1e-15
+# Up to this many classes, each cell gets its own compiled expression. Beyond it, a loop is far quicker to plan.
+MAX_UNROLLED_CLASSES = 32
 
 
 def cells(values: Column | str, n_classes: int) -> list[Column]:
@@ -38,15 +40,24 @@ def uniform(n_classes: int) -> Column:
     return F.array_repeat(F.lit(1 / n_classes), n_classes)
 
 
-def filled(values: Sequence[Column]) -> Column:
-    """The array of these cells with 1/classes in place of null or NaN. Rows are not renormalised."""
-    share = F.lit(1 / len(values))
-    return F.array(*[F.nanvl(F.coalesce(cell, share), share) for cell in values])
+def _each_cell(values: Column | str, n_classes: int, change: Callable[[Column], Column]) -> Column:
+    """The array of ``change(cell)`` for every class. Cells that a null or short array lacks are null."""
+    if n_classes <= MAX_UNROLLED_CLASSES:
+        return F.array(*map(change, cells(values, n_classes)))
+    present = F.slice(F.coalesce(values, F.array()), 1, n_classes)
+    return F.zip_with(present, uniform(n_classes), lambda cell, _: change(cell))
 
 
-def hole_count(values: Sequence[Column]) -> Column:
-    """How many of these cells are null or NaN."""
-    return total([(F.isnull(cell) | F.isnan(cell)).cast("int") for cell in values])
+def filled(probs: Column | str, n_classes: int) -> Column:
+    """The probabilities with 1/classes in place of null or NaN. Rows are not renormalised."""
+    share = F.lit(1 / n_classes)
+    return _each_cell(probs, n_classes, lambda cell: F.nanvl(F.coalesce(cell, share), share))
+
+
+def hole_count(probs: Column | str, n_classes: int) -> Column:
+    """How many of the probabilities are null or NaN."""
+    is_hole = _each_cell(probs, n_classes, lambda cell: F.isnull(cell) | F.isnan(cell))
+    return F.array_size(F.array_remove(is_hole, False))
 
 
 def normalised(values: Sequence[Column]) -> Column:

@@ -85,7 +85,7 @@ class HeadTrainer:
 
     def evaluate(self, head: LinearHead, epoch: int) -> EpochResult:
         verdicts = metrics.with_verdict(head.score(self._rows.where("held_out")))
-        found = metrics.summarise(verdicts, [], len(head.classes)).first()
+        found = metrics.summarise(verdicts, []).first()
         return EpochResult(epoch, self._holdout.n_rows - found.n_rows, found.n_rows, found.accuracy, found.log_loss)
 
 

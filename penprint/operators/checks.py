@@ -38,7 +38,7 @@ def text_table_checks(train: CheckedTable, test: CheckedTable) -> DataFrame:
 def probability_checks(rows: DataFrame, passages: DataFrame, n_classes: int) -> DataFrame:
     """Per model: repeated rows, ids that fail to line up with the passages, and incomplete or invalid rows."""
     cells = P.cells("probs", n_classes)
-    incomplete = P.hole_count(cells) > 0
+    incomplete = P.hole_count("probs", n_classes) > 0
     off = (F.array_min("probs") < 0) | (F.array_max("probs") > 1) | (F.abs(total(cells) - 1) > SUM_TOLERANCE)
     distinct = rows.groupBy("model", "id", "fold").agg(
         F.count("*").alias("copies"), F.max(incomplete).alias("incomplete"), F.max(~incomplete & off).alias("invalid")

@@ -35,7 +35,7 @@ def usable_logits(epoch_logits: DataFrame, split: str, n_classes: int) -> DataFr
 def checkpoint_metrics(epoch_logits: DataFrame, passages: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Each epoch's validation accuracy and log loss; ``is_best`` marks the checkpoint to keep."""
     scored = usable_logits(epoch_logits, "val", len(classes)).join(metrics.true_labels(passages, classes), "id")
-    summary = metrics.summarise(metrics.with_verdict(scored, "logits"), ["epoch"], len(classes))
+    summary = metrics.summarise(metrics.with_verdict(scored, "logits"), ["epoch"])
     return metrics.with_best(summary.drop("f1_macro"), "log_loss", "epoch")
 
 

@@ -9,6 +9,7 @@ from penprint.functions import probabilities as P
 from penprint.operators.predictions import repaired
 
 REPORT_METRICS = ("n_rows", "accuracy", "f1_macro", "log_loss")
+_CLASS_F1 = "2 * n_correct / (n_true + n_predicted)"
 
 
 def true_labels(passages: DataFrame, classes: Sequence[str], *extra: Column | str) -> DataFrame:
@@ -27,28 +28,46 @@ def verdicts(rows: DataFrame, labels: DataFrame, n_classes: int, how: str = "inn
     return with_verdict(repaired(rows, n_classes).join(labels, "id", how))
 
 
-def metric_columns(n_classes: int) -> list[Column]:
-    """The aggregates behind ``REPORT_METRICS``. They skip rows without a label and also work on streams.
+def class_tallies(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and occurring ``class``: ``n_true``, ``n_predicted``, ``n_correct`` and the ``loss`` of its true rows.
 
-    Macro F1 is the plain mean over the classes that occur as truth or as prediction.
+    Rows without a label are tallied under a null class. This is a single aggregation, so it also works on streams,
+    and its plan is the same for any number of classes.
     """
-    f1_by_class = ", ".join(
-        f"try_divide(2 * count_if(label = {label} and predicted = {label}), "
-        f"sum(int(label = {label}) + int(predicted = {label})))"
-        for label in range(n_classes)
+    sides = F.expr("stack(2, true, label, false, if(label is null, null, predicted)) as (is_truth, class)")
+    return (
+        verdicts.select(*keys, F.expr("label = predicted as is_correct"), "loss", sides)
+        .groupBy(*keys, "class")
+        .agg(
+            F.expr("count_if(is_truth) as n_true"),
+            F.expr("count_if(not is_truth) as n_predicted"),
+            F.expr("count_if(is_truth and is_correct) as n_correct"),
+            F.expr("sum(if(is_truth, loss, null)) as loss"),
+        )
     )
-    defined = f"array_compact(array({f1_by_class}))"
+
+
+def metric_columns() -> list[Column]:
+    """The aggregates that turn ``class_tallies`` into ``REPORT_METRICS``. They skip rows without a label.
+
+    Macro F1 is the plain mean over the classes that occur as truth or as prediction.
+    """
+    n_rows = "coalesce(sum(if(class is null, 0, n_true)), 0)"
     return [
-        F.expr("count(label) as n_rows"),
-        F.expr("avg(double(label = predicted)) as accuracy"),
-        F.expr(f"try_divide(aggregate({defined}, 0d, (a, b) -> a + b), size({defined})) as f1_macro"),
-        F.expr("avg(loss) as log_loss"),
+        F.expr(f"{n_rows} as n_rows"),
+        F.expr(f"try_divide(sum(n_correct), {n_rows}) as accuracy"),
+        F.expr(f"avg(if(class is null, null, {_CLASS_F1})) as f1_macro"),
+        F.expr(f"try_divide(sum(loss), {n_rows}) as log_loss"),
     ]
 
 
-def summarise(verdicts: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
-    """The ``REPORT_METRICS`` of each group, in one pre-aggregated shuffle."""
-    return verdicts.groupBy(*keys).agg(*metric_columns(n_classes))
+def summarise_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return tallies.groupBy(*keys).agg(*metric_columns())
+
+
+def summarise(verdicts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``REPORT_METRICS`` of each group. A task shuffles at most one row per group and class."""
+    return summarise_tallies(class_tallies(verdicts, keys), keys)
 
 
 def confusion_matrix(verdicts: DataFrame, key: str, classes: Sequence[str]) -> DataFrame:
@@ -68,17 +87,15 @@ def confusion_matrix(verdicts: DataFrame, key: str, classes: Sequence[str]) -> D
 
 def per_class_scores(verdicts: DataFrame, key: str, classes: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 of each class that occurs in a group; 0 where a denominator is."""
-    cells = verdicts.groupBy(key, "label", "predicted").agg(F.count("*").alias("n"))
-    sides = cells.selectExpr(
-        key, "stack(2, label, n, 0L, if(label = predicted, n, 0L), predicted, 0L, n, 0L) as (class, t, p, c)"
-    )
-    return sides.groupBy(key, P.name_of("class", classes).alias("author")).agg(
-        F.expr("sum(t) as n_true"),
-        F.expr("sum(p) as n_predicted"),
-        F.expr("sum(c) as n_correct"),
-        F.expr("coalesce(try_divide(sum(c), sum(p)), 0d) as precision"),
-        F.expr("coalesce(try_divide(sum(c), sum(t)), 0d) as recall"),
-        F.expr("2 * sum(c) / (sum(t) + sum(p)) as f1"),
+    return class_tallies(verdicts, [key]).select(
+        key,
+        P.name_of("class", classes).alias("author"),
+        "n_true",
+        "n_predicted",
+        "n_correct",
+        F.expr("coalesce(try_divide(n_correct, n_predicted), 0d) as precision"),
+        F.expr("coalesce(try_divide(n_correct, n_true), 0d) as recall"),
+        F.expr(f"{_CLASS_F1} as f1"),
     )
 
 

@@ -20,10 +20,14 @@ def model_names(rows: DataFrame) -> list[str]:
 def repaired(rows: DataFrame, n_classes: int) -> DataFrame:
     """Distinct rows whose ``probs`` have 1/classes in place of null or NaN; ``n_filled`` counts those cells."""
     others = [name for name in rows.columns if name != "probs"]
-    names = [f"cell_{position}" for position in range(n_classes)]
-    cells = [F.col(name) for name in names]
-    distinct = without_copies(rows.select(*others, *P.to_class_columns("probs", names)), others)
-    return distinct.select(*others, P.filled(cells).alias("probs"), P.hole_count(cells).alias("n_filled"))
+    if n_classes <= P.MAX_UNROLLED_CLASSES:
+        # Spark groups plain columns in compiled code, but not arrays of doubles.
+        names = [f"cell_{position}" for position in range(n_classes)]
+        rows, probs = rows.select(*others, *P.to_class_columns("probs", names)), P.from_class_columns(names)
+    else:
+        probs = F.col("probs")
+    mended = [P.filled(probs, n_classes).alias("probs"), P.hole_count(probs, n_classes).alias("n_filled")]
+    return without_copies(rows, others).select(*others, *mended)
 
 
 def side_by_side(rows: DataFrame, key: str, members: Sequence, n_classes: int) -> DataFrame:
@@ -34,7 +38,7 @@ def side_by_side(rows: DataFrame, key: str, members: Sequence, n_classes: int) -
     holes_filled = rows.where(F.col(key).isin(*members)).select(
         "id",
         F.array_position(F.lit(list(members)), F.col(key)).alias("slot"),
-        P.filled(P.cells("probs", n_classes)).alias("probs"),
+        P.filled("probs", n_classes).alias("probs"),
     )
     slots = []
     for slot in range(1, len(members) + 1):

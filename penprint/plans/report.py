@@ -27,11 +27,9 @@ def _score_models(found: handoff.Probabilities, passages: DataFrame) -> list[Row
         return []
     labels = metrics.true_labels(passages, found.classes)
     verdicts = metrics.verdicts(found.rows, labels, len(found.classes), "left")
-    summary = verdicts.groupBy("model").agg(
-        *metrics.metric_columns(len(found.classes)),
-        F.expr("count_if(label is null) as n_without_label"),
-        (labels.select(F.count("*")).scalar() - F.count("label")).alias("n_without_prediction"),
-    )
+    per_model = metrics.class_tallies(verdicts, ["model"]).groupBy("model")
+    summary = per_model.agg(*metrics.metric_columns(), F.expr("sum(if(class is null, n_true, 0)) as n_without_label"))
+    summary = summary.withColumn("n_without_prediction", labels.select(F.count("*")).scalar() - F.col("n_rows"))
     return sorted(collect_bounded(summary, predictions.MAX_MODELS, "models"))
 
 
@@ -82,4 +80,4 @@ def compare_on_same_passages(
     models, epochs = predictions.repaired(oof, n_classes), encoder.usable_logits(epoch_logits, "val", n_classes)
     shared = metrics.on_shared_ids(_as_contestants(models, epochs, "id", "probs"), n_contestants)
     scored = metrics.with_verdict(shared.join(metrics.true_labels(passages, classes), "id"))
-    return metrics.summarise(scored, ["source", "model"], n_classes)
+    return metrics.summarise(scored, ["source", "model"])

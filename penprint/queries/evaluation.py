@@ -57,14 +57,14 @@ def metrics_by_length(spark: SparkSession, folder: str) -> DataFrame:
     """How each model's quality depends on passage length, in bands of ten words up to a hundred."""
     min_words = F.least(F.floor(text.word_count(text.or_missing("text")) / 10) * 10, F.lit(100))
     labels = metrics.true_labels(read_texts(spark, folder), AUTHORS, min_words.cast("int").alias("min_words"))
-    return metrics.summarise(_verdicts(spark, folder, labels), ["model", "min_words"], len(AUTHORS)).drop("f1_macro")
+    return metrics.summarise(_verdicts(spark, folder, labels), ["model", "min_words"]).drop("f1_macro")
 
 
 def metrics_by_work(spark: SparkSession, folder: str) -> DataFrame:
     """The three report metrics per source book, to find the books that a model fails on."""
     passages = read_table(spark, folder, "train_texts").where("work_id is not null")
     labels = metrics.true_labels(passages, AUTHORS, "work_id")
-    return metrics.summarise(_verdicts(spark, folder, labels), ["model", "work_id"], len(AUTHORS))
+    return metrics.summarise(_verdicts(spark, folder, labels), ["model", "work_id"])
 
 
 def calibration_by_confidence(spark: SparkSession, folder: str) -> DataFrame:

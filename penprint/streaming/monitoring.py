@@ -18,7 +18,8 @@ def follow_model_metrics(oof: DataFrame, passages: DataFrame, classes: Sequence[
     """
     with bucketed(metrics.true_labels(passages, classes), "id") as labels:
         verdicts = metrics.verdicts(oof.select("model", "id", "probs"), labels, len(classes))
-        return run.publish_state(metrics.summarise(verdicts, ["model"], len(classes)), "comparison")
+        tallies = metrics.class_tallies(verdicts, ["model"])
+        return run.publish_state(tallies, "comparison", lambda state: metrics.summarise_tallies(state, ["model"]))
 
 
 def follow_hourly_metrics(logged: DataFrame, run: StreamRun) -> DataFrame:

@@ -47,7 +47,7 @@ def follow_blend(submitted: DataFrame, weights: Mapping[str, float], n_classes:
     """
     shares = blending.scaled(list(weights.values()))
     names = [f"member_{slot}" for slot in range(len(weights))]
-    filled = P.filled(P.cells("probs", n_classes))
+    filled = P.filled("probs", n_classes)
     members = [
         without_copies(submitted.where(F.col("model") == model).select("id", filled.alias(name)), ["id"])
         for model, name in zip(weights, names)

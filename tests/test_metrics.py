@@ -6,14 +6,14 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 
 from penprint.functions import probabilities as P
-from penprint.operators import metrics
+from penprint.operators import metrics, predictions
 from penprint.runtime import local_table
 
 SCORED = "label int, probs array<double>"
 
 
-def summary_of(spark, rows, n_classes):
-    return metrics.summarise(metrics.with_verdict(local_table(spark, rows, SCORED)), [], n_classes).first()
+def summary_of(spark, rows):
+    return metrics.summarise(metrics.with_verdict(local_table(spark, rows, SCORED)), []).first()
 
 
 def test_metrics_of_a_worked_example(spark):
@@ -26,7 +26,7 @@ def test_metrics_of_a_worked_example(spark):
     # Class 2 is never predicted and scores 0; class 3 never occurs and does not count.
     f1_macro = (4 / 5 + 1 + 0) / 3
     loss = -(math.log(0.5) + math.log(0.75) + math.log(1e-15)) / 4
-    assert tuple(summary_of(spark, rows, 4)) == pytest.approx((4, 0.75, f1_macro, loss))
+    assert tuple(summary_of(spark, rows)) == pytest.approx((4, 0.75, f1_macro, loss))
 
 
 def test_metrics_agree_with_sparks_own_evaluator(spark):
@@ -39,7 +39,29 @@ def test_metrics_agree_with_sparks_own_evaluator(spark):
         return MulticlassClassificationEvaluator(metricName=name, metricLabel=label).evaluate(scored)
 
     f1_macro = np.mean([evaluate("fMeasureByLabel", label) for label in range(5)])
-    assert summary_of(spark, rows, 5)[1:] == pytest.approx((evaluate("accuracy"), f1_macro, evaluate("logLoss")))
+    assert summary_of(spark, rows)[1:] == pytest.approx((evaluate("accuracy"), f1_macro, evaluate("logLoss")))
+
+
+def test_rows_without_a_label_do_not_count(spark):
+    rows = [(0, [0.5, 0.25, 0.25]), (None, [0.0, 1.0, 0.0]), (None, [1.0, 0.0, 0.0])]
+    assert tuple(summary_of(spark, rows)) == pytest.approx((1, 1, 1, math.log(2)))
+    assert tuple(summary_of(spark, rows[1:])) == tuple(summary_of(spark, [])) == (0, None, None, None)
+
+
+def test_metrics_of_a_thousand_classes(spark):
+    # Each even class is predicted for itself and for the next class, so it scores 2/3 and the odd ones 0.
+    rows = spark.range(1000).selectExpr("id", "transform(sequence(0, 999), i -> double(i = id - id % 2)) as probs")
+    verdicts = metrics.verdicts(rows.union(rows), spark.range(1000).selectExpr("id", "int(id) as label"), 1000)
+    assert tuple(metrics.summarise(verdicts, []).first()) == pytest.approx((1000, 0.5, 1 / 3, -math.log(1e-15) / 2))
+
+
+@pytest.mark.parametrize("n_classes", [P.MAX_UNROLLED_CLASSES, P.MAX_UNROLLED_CLASSES + 1])
+def test_holes_are_filled_alike_for_few_and_many_classes(spark, n_classes):
+    share, rest = 1 / n_classes, [0.5] * (n_classes - 2)
+    rows = [(1, [None, math.nan, *rest]), (1, [None, math.nan, *rest]), (2, None), (3, rest)]
+    found = predictions.repaired(local_table(spark, rows, "id int, probs array<double>"), n_classes)
+    expected = [(1, [share, share, *rest], 2), (2, [share] * n_classes, n_classes), (3, [*rest, share, share], 2)]
+    assert sorted(found.collect()) == expected
 
 
 def test_softmax_is_stable_and_ignores_a_common_offset(spark):
