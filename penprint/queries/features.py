@@ -81,8 +81,8 @@ def tfidf_trigrams(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_within_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each passage's TF-IDF as fitted on the ensemble's other folds, so that validation is not optimistic."""
-    folds = read_table(spark, folder, "oof_probs").where("model = 'ensemble'").select("id", "fold").distinct()
-    return tfidf.weights_within_folds(read_texts(spark, folder).join(folds, "id"), BIGRAMS)
+    folds = read_table(spark, folder, "oof_probs").where("model = 'ensemble'")
+    return tfidf.weights_within_folds(tfidf.with_folds(read_table(spark, folder, "train_texts"), folds), BIGRAMS)
 
 
 def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:

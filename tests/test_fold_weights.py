@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from penprint.operators import terms
+from penprint.operators import terms, tfidf
 from penprint.operators.tfidf import TermSettings, weights_within_folds
 from penprint.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
@@ -14,3 +14,12 @@ def test_weights_within_folds_take_more_tasks_for_more_text(spark, tiny, monkeyp
     weights = weights_within_folds(passages, settings)
     assert weights.rdd.getNumPartitions() >= 20
     assert_same_rows(weights, expected)
+
+
+def test_folds_are_joined_once_and_by_more_tasks_for_more_text(spark, monkeypatch):
+    passages = spark.range(2000).selectExpr("id", "repeat('a', 10) as text")
+    folds = spark.range(200, 4200).selectExpr("id div 2 as id").selectExpr("id", "int(id % 5) as fold")
+    monkeypatch.setattr(terms, "TASK_TEXT_BYTES", 500)
+    folded = tfidf.with_folds(passages, folds)
+    assert len(folded.inputFiles()) >= 40
+    assert_same_rows(folded, [(number, "a" * 10, number % 5) for number in range(100, 2000)])
